@@ -1,31 +1,36 @@
-"""Cleaning of hand-entered and exported text."""
+"""Cleaning of hand-entered and exported text.
+
+These expressions are applied to dozens of columns at once, so they are written as SQL. One call
+then builds a whole expression, where the column API would need a hundred trips to the JVM.
+"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# What source systems write for a missing value.
-MISSING_MARKS = ("", "NA")
+
+def quoted(name: str) -> str:
+    """A column name as SQL, even if it holds dots or backticks."""
+    return "`" + name.replace("`", "``") + "`"
 
 
-def trimmed(text: Column) -> Column:
-    """`text` without the spaces and tabs around it."""
+def _trim_sql(text: str) -> str:
     # Trimming a set of characters is several times slower than trimming spaces, and tabs are rare.
-    return F.when(text.contains("\t"), F.btrim(text, F.lit(" \t"))).otherwise(F.trim(text))
+    return f"if(contains({text}, '\t'), btrim({text}, ' \t'), trim({text}))"
 
 
-def cleaned(text: Column) -> Column:
-    """`text` trimmed, or null if it only marks a missing value."""
-    value = trimmed(text)
-    return F.when(~value.isin(*MISSING_MARKS), value)
+def trimmed(text: str) -> Column:
+    """The SQL expression `text` without the spaces and tabs around it."""
+    return F.expr(_trim_sql(text))
 
 
-def column_named(name: str) -> Column:
-    """The column with exactly this name, even if it holds dots or backticks."""
-    return F.col("`" + name.replace("`", "``") + "`")
+def cleaned(text: str) -> Column:
+    """The SQL expression `text` trimmed, or null if it is then empty or `NA`."""
+    value = _trim_sql(text)
+    return F.expr(f"if({value} IN ('', 'NA'), NULL, {value})")
 
 
 def clean_text(rows: DataFrame) -> DataFrame:
     """Clean every text column. Case, inner white space and leading zeros stay."""
     return rows.withColumns(
-        {name: cleaned(column_named(name)) for name, kind in rows.dtypes if kind == "string"}
+        {name: cleaned(quoted(name)) for name, kind in rows.dtypes if kind == "string"}
     )

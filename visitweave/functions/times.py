@@ -42,7 +42,7 @@ def parse_day_first(rows: DataFrame, date_column: str, time_column: str, into: s
 
     Accepts `05/01/2024`, `5/1/24`, `5-Jan-2024` and `05JAN2024`, with `08:30:00` or `8:30:00`.
     """
-    parts = {"_date": trimmed(F.col(date_column)), "_time": trimmed(F.col(time_column))}
+    parts = {"_date": trimmed(date_column), "_time": trimmed(time_column)}
     return (
         rows.withColumns(parts)
         .withColumn("_padded", F.expr(_PAD_DAY_SQL))

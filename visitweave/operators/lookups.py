@@ -44,7 +44,7 @@ class Lookups:
 
     def entries(self) -> DataFrame:
         """One row per lookup and code, with its label and whether its listings disagree."""
-        in_use = cleaned(F.col("domain_item_name")).isin(*DOMAINS)
+        in_use = cleaned("domain_item_name").isin(*DOMAINS)
         domains = self._dictionary.where(in_use).select(*DICTIONARY_COLUMNS)
         facilities = self._facilities.select(
             "facility_row", F.lit(FACILITY_LOOKUP), "facility_code", "facility_label"

@@ -29,7 +29,7 @@ def quarantine_episodes(raw: DataFrame, path: str) -> DataFrame:
     troubled = groups.where((F.col("copies") > 1) | ~is_valid()).drop("copies")
 
     dropped = F.col("source_row") != F.col("kept_row")
-    incomplete = cleaned(F.col("arrival_date")).isNull() | cleaned(F.col("arrival_time")).isNull()
+    incomplete = cleaned("arrival_date").isNull() | cleaned("arrival_time").isNull()
     reason = (
         F.when(F.col("ppn").isNull(), "no_patient")
         .when(incomplete, "missing_arrival")

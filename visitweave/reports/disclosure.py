@@ -6,18 +6,20 @@ taking one from the others leaves every published figure as it is, so no hidden
 them, by subtraction or by any longer chain of reasoning.
 """
 
-from collections.abc import Sequence
+import json
+from collections.abc import Mapping, Sequence
 from functools import reduce
-from operator import mul
+from itertools import product
+from operator import and_, mul
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from visitweave.functions.clinical import plausible_age
 from visitweave.operators.prepare import first_per_key
-from visitweave.operators.timelines import whole
+from visitweave.operators.skew import shuffle_partitions
 from visitweave.schema import FACILITY
-from visitweave.storage import checkpoint
+from visitweave.storage import checkpoint, new_work_folder, save_table
 from visitweave.visits import Visits
 
 SMALLEST_PUBLISHED = 5
@@ -26,26 +28,41 @@ UNKNOWN = "Unknown"
 # The age groups of the release, by their lowest age.
 AGE_GROUPS = {0: "0-14", 15: "15-24", 25: "25-44", 45: "45-64", 65: "65+"}
 
-# Stands for a total while cells are joined. Cleaned text is never empty.
-_TOTAL = ""
+# The most facilities, months and so on that one released table may have in all.
+MAX_MEMBERS = 200_000
 
+# While boxes are chosen, a dimension's members are numbered from 1 by size, and this is its total.
+_TOTAL = 0
 
-def _boxes(cells: DataFrame, dimensions: Sequence[str], smallest: int) -> DataFrame:
+
+def _members(cube: DataFrame, dimensions: Sequence[str]) -> dict[str, list[str]]:
+    """The members of each dimension, smallest first."""
+    named = sum(F.col(name).isNotNull().cast("int") for name in dimensions)
+    margins = cube.where(named == 1).orderBy("count", *dimensions).limit(MAX_MEMBERS + 1).collect()
+    if len(margins) > MAX_MEMBERS:
+        raise ValueError(f"A table with over {MAX_MEMBERS} rows and columns isn't fit for release.")
+    return {name: [row[name] for row in margins if row[name] is not None] for name in dimensions}
+
+
+def _boxes(cells: DataFrame, sizes: Mapping[str, int], smallest: int) -> DataFrame:
     """For each small inner cell, the boxes worth trying, as one `<dimension>_partner` per side.
 
-    Partners are the non-empty cells closest in size along each dimension, and the total. Where the
-    total is itself small it is the only choice, so that every small total is covered too.
+    Along each dimension the partners are the total and the two non-empty cells closest in size.
+    Where there is no such cell, the member with the closest overall count steps in.
     """
-    inner = cells.where(F.least(F.lit(True), *(F.col(name) != _TOTAL for name in dimensions)))
-    for name in dimensions:
-        others = (other for other in dimensions if other != name)
-        line = Window.partitionBy(*others).orderBy("count", name)
-        nearest = F.array(F.lag(name).over(line), F.lead(name).over(line), F.lit(_TOTAL))
-        total_is_small = F.sum("count").over(whole(line)) < smallest
-        choices = F.when(total_is_small, F.array(F.lit(_TOTAL))).otherwise(F.array_compact(nearest))
+    inner = cells.where(reduce(and_, (F.col(name) != _TOTAL for name in sizes)))
+    for name, size in sizes.items():
+        member = F.col(name)
+        line = Window.partitionBy(*(other for other in sizes if other != name)).orderBy("count", name)
+        smaller = F.coalesce(F.lag(member).over(line), member - 1)
+        larger = F.coalesce(F.lead(member).over(line), (member + 1) % (size + 1))
+        choices = F.array_distinct(F.array(smaller, larger, F.lit(_TOTAL)))
         inner = inner.withColumn(f"{name}_partner", choices)
-    boxes = inner.where(F.col("count") < smallest).drop("count")
-    for name in dimensions:
+
+    # Each cell is about to become some two hundred corners, so the few cells are spread first.
+    tasks = shuffle_partitions(cells.sparkSession)
+    boxes = inner.where(F.col("count") < smallest).drop("count").repartition(tasks, *sizes)
+    for name in sizes:
         boxes = boxes.withColumn(f"{name}_partner", F.explode(f"{name}_partner"))
     return boxes
 
@@ -61,45 +78,67 @@ def _corners(boxes: DataFrame, dimensions: Sequence[str]) -> DataFrame:
     return boxes.withColumn("sign", reduce(mul, map(direction, dimensions)))
 
 
-def _cells_to_hide(cells: DataFrame, dimensions: Sequence[str], smallest: int) -> DataFrame:
-    """The corners of each small cell's cheapest box that moves no count below zero.
+def _cells_to_hide(cells: DataFrame, sizes: Mapping[str, int], smallest: int) -> DataFrame:
+    """The corners of the cheapest box around each small cell that can move without going negative.
 
-    The box that reaches to the total on every side only ever adds, so there always is one.
+    A small total takes a box of one of its inner cells. The box that reaches to the total on every
+    side only ever adds, so there always is one.
     """
+    dimensions = list(sizes)
     partners = [f"{name}_partner" for name in dimensions]
     corner = [f"{name}_corner" for name in dimensions]
     count = F.coalesce("count", F.lit(0))
+    small = count.between(1, smallest - 1)
     # A box can move in the direction in which none of its empty corners would have to fall.
     empty_signs = F.when(count == 0, F.col("sign"))
-    movable = F.min(empty_signs).eqNullSafe(F.max(empty_signs))
-    loss = F.when(count.between(1, smallest - 1), 0).otherwise(count + 1)
-    priced = (
-        _corners(_boxes(cells, dimensions, smallest), dimensions)
+
+    def if_small_corner(cell: tuple[Column, ...]) -> Column:
+        is_corner = reduce(and_, (F.col(name) == member for name, member in zip(corner, cell)))
+        return F.when(F.max(small & is_corner), F.array(*cell))
+
+    cell_and_totals = product(*((F.col(name), F.lit(_TOTAL)) for name in dimensions))
+    covers = (
+        _corners(_boxes(cells, sizes, smallest), dimensions)
         .join(cells.toDF(*corner, "count"), corner, "left")
         .groupBy(*dimensions, *partners)
-        .agg(F.sum(loss).alias("loss"), movable.alias("movable"))
+        .agg(
+            F.sum(F.when(small, 0).otherwise(count + 1)).alias("loss"),
+            F.min(empty_signs).eqNullSafe(F.max(empty_signs)).alias("movable"),
+            F.array(*map(if_small_corner, cell_and_totals)).alias("covered"),
+        )
+        .where("movable")
+        .withColumn("covered", F.explode("covered"))
+        .dropna(subset="covered")
     )
-    chosen = first_per_key(priced.where("movable"), dimensions, "loss", *partners)
+    chosen = first_per_key(covers, ["covered"], "loss", *dimensions, *partners)
     return _corners(chosen, dimensions).select(*corner).distinct().toDF(*dimensions)
 
 
 def protected_counts(
     rows: DataFrame, dimensions: Sequence[str], smallest: int = SMALLEST_PUBLISHED
 ) -> DataFrame:
-    """Count `rows` by non-empty text `dimensions`, with all totals, and hide what must be hidden.
+    """Count `rows` by non-null text `dimensions`, with all totals, and hide what must be hidden.
 
     A null dimension is the total over it. `count` is null where `suppressed`. A cell that isn't
     listed is zero, and a suppressed one may be; nothing tells small cells from those that cover
     for them.
     """
-    cube = rows.groupBy(*dimensions).count().cube(*dimensions).agg(F.sum("count").alias("count"))
-    cells = checkpoint(cube.fillna(_TOTAL, subset=list(dimensions)))
-    hidden = _cells_to_hide(cells, dimensions, smallest).withColumn("suppressed", F.lit(True))
+    inner = rows.groupBy(*dimensions).count()
+    cube = checkpoint(inner.cube(*dimensions).agg(F.sum("count").alias("count")))
+    members = _members(cube, dimensions)
+    names = {name: F.from_json(F.lit(json.dumps(members[name])), "array<string>") for name in members}
+    numbers = {
+        name: F.coalesce(F.array_position(names[name], F.col(name)).cast("int"), F.lit(_TOTAL))
+        for name in dimensions
+    }
+    # As a saved table the cells have a known size, from which Spark decides whether to broadcast.
+    cells = save_table(cube.withColumns(numbers), new_work_folder(rows.sparkSession, "cells"))
+    hidden = _cells_to_hide(cells, {name: len(members[name]) for name in dimensions}, smallest)
     return (
-        cells.join(hidden, list(dimensions), "full")
+        cells.join(hidden.withColumn("suppressed", F.lit(True)), list(dimensions), "full")
         .fillna({"suppressed": False})
         .select(
-            *(F.nullif(F.col(name), F.lit(_TOTAL)).alias(name) for name in dimensions),
+            *(F.get(names[name], F.col(name) - 1).alias(name) for name in dimensions),
             F.when(~F.col("suppressed"), F.col("count")).alias("count"),
             "suppressed",
         )

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from visitweave.functions.text import MISSING_MARKS, column_named, trimmed
+from visitweave.functions.text import cleaned, quoted, trimmed
 from visitweave.sketches.patients import SKETCH_BITS
 
 # A frequent-items sketch with m counters is off by at most 3.5 / m of the rows. With sixteen
@@ -17,10 +17,10 @@ def column_profile(rows: DataFrame) -> DataFrame:
     """Per column: nulls and estimated distinct values; for text also padding, blanks and length."""
 
     def profile(name: str, kind: str) -> Column:
-        value = column_named(name)
+        value = F.col(quoted(name))
         if kind == "string":
-            padded = F.count_if(trimmed(value) != value)
-            blank = F.count_if(trimmed(value).isin(*MISSING_MARKS))
+            padded = F.count_if(trimmed(quoted(name)) != value)
+            blank = F.count(value) - F.count(cleaned(quoted(name)))
             longest = F.max(F.length(value))
         else:
             padded = blank = longest = F.lit(None)
@@ -45,7 +45,7 @@ def frequent_values(rows: DataFrame, columns: Sequence[str], one_in: int = 1000)
 
     Every value on at least one row in `one_in` is reported, and none on fewer than half as many.
     """
-    texts = rows.select(*(column_named(name).cast("string").alias(name) for name in columns))
+    texts = rows.select(*(F.col(quoted(name)).cast("string").alias(name) for name in columns))
     top = F.expr(f"approx_top_k(value_text, {2 * one_in + 1}, {_COUNTERS_PER_VALUE * one_in})")
     return (
         texts.unpivot([], None, "column_name", "value_text")

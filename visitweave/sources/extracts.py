@@ -102,7 +102,7 @@ def _with_layout(lines: DataFrame, layouts: DataFrame, max_broadcast_files: int)
 
 
 def _field(name: str) -> Column:
-    return cleaned(F.get("fields", F.col("places")[EPISODE_COLUMNS.index(name)]))
+    return cleaned(f"get(fields, places[{EPISODE_COLUMNS.index(name)}])")
 
 
 def check_lines(
@@ -126,7 +126,7 @@ def check_lines(
     text = F.col("line_text")
     body = (
         _with_layout(lines, layouts, max_broadcast_files)
-        .where((F.col("line_id") > F.col("header_id")) & (trimmed(text) != ""))
+        .where((F.col("line_id") > F.col("header_id")) & (trimmed("line_text") != ""))
         .withColumn("fields", F.when(F.col("complete"), split_line(text)))
         .withColumns({name: _field(name) for name in EPISODE_COLUMNS})
     )

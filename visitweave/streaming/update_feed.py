@@ -101,7 +101,7 @@ class ReportingDelay(_AggregatingJob):
         upserts = parse_arrival(stream.where(F.col("change_type") == UPSERT)).select(
             "update_seq",
             F.to_date("received_at").alias("received_on"),
-            cleaned(F.col("facility_identifier")).alias("facility_identifier"),
+            cleaned("facility_identifier").alias("facility_identifier"),
             (F.col("received_at") - F.col("arrival_dtg")).cast("decimal(20, 6)").alias("delay"),
         )
         delay, day, week = F.col("delay"), SECONDS_PER_DAY, 7 * SECONDS_PER_DAY
