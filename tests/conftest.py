@@ -22,7 +22,7 @@ def spark() -> SparkSession:
             "spark.master": "local[4]",
             "spark.driver.memory": "4g",
             # Tests run many tiny jobs, on which the optimising compiler only costs time.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
             "spark.sql.shuffle.partitions": "4",
             "spark.sql.codegen.cache.maxEntries": "2000",
             "spark.sql.session.timeZone": "Australia/Sydney",

@@ -11,7 +11,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 from visitweave.functions.clinical import TERMINAL_SEPARATIONS, TRANSFER_SEPARATIONS
-from visitweave.schema import EPISODE_COLUMNS, PLACEHOLDER_PPN
+from visitweave.schema import DIAGNOSIS, EPISODE_COLUMNS, PLACEHOLDER_PPN
 
 START = datetime(2024, 1, 1)
 HOUR = 3600
@@ -209,7 +209,7 @@ def _with_details(draw: random.Random, row: dict) -> dict:
         "ed_diagnosis_code": draw.choice(["078.90", "NA", None]),
         "ed_diagnosis_code_sct": draw.choice(["900000000000000017", None]),
         "age_recode": draw.choice([0, 9, 10, 64, 119, 120, 999, -1, None]),
-        "ed_diagnosis_code_updated": draw.choice([f"{draw.choice('STJsÉ')}{draw.randrange(4)}", None]),
+        DIAGNOSIS: draw.choice([f"{draw.choice('STJsÉ')}{draw.randrange(4)}", None]),
         "text_dx": draw.choice([*AWKWARD_NOTES[:-1], " padded\t", None]),
     }
     faults = [{"arrival_date": "29/02/2023"}, {"arrival_time": "8:30"}, {"arrival_time": "NA"}]
@@ -223,7 +223,9 @@ def _odd_lines(draw: random.Random, visits: list[dict]) -> list[tuple]:
         values = ("" if row.get(name) is None else str(row[name]) for name in columns)
         flat = (" ".join(value.splitlines()) for value in values)
         return ",".join(
-            '"' + text.replace('"', '""') + '"' if {*text} & {*',"'} or draw.random() < 0.1 else text
+            '"' + text.replace('"', '""') + '"'
+            if "," in text or '"' in text or draw.random() < 0.1
+            else text
             for text in flat
         )
 

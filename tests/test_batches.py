@@ -46,7 +46,8 @@ def test_balanced_batches_keep_their_bound_in_any_row_order(spark, batch_count):
 
 
 def test_hashed_batches_are_about_even(spark):
-    sizes = Counter(row[0] for row in spark.range(4000).toDF("ppn").select(hashed_batch(4)).collect())
+    dealt = spark.range(4000).toDF("ppn").select(hashed_batch(4))
+    sizes = Counter(row[0] for row in dealt.collect())
     assert sorted(sizes) == [1, 2, 3, 4]
     assert min(sizes.values()) > 900
 

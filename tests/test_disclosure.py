@@ -45,7 +45,8 @@ def test_no_hidden_count_follows_from_the_published_ones(spark, size):
     ]
     counts = Counter(cell for row in rows for cell in with_totals(row))
     site, month, age = zip(*rows)
-    table = local_table(spark, "site string, month string, age string", site=site, month=month, age=age)
+    schema = "site string, month string, age string"
+    table = local_table(spark, schema, site=site, month=month, age=age)
     released = {tuple(row[:3]): row[3] for row in protected_counts(table, table.columns).collect()}
     hidden = {cell for cell, count in released.items() if count is None}
 

@@ -44,7 +44,7 @@ def test_csv_files_give_the_same_result_as_tables(spark, lookups, lists, tmp_pat
     write_visits(tmp_path / "visits" / "a.csv", visits[:300], line_end="\n")
     write_visits(tmp_path / "visits" / "b.csv", visits[300:], line_end="\n")
     saved = run_encounter_job(
-        spark, str(tmp_path / "visits"), *lists, str(tmp_path / "out"), input_format="multi_line_csv"
+        spark, f"{tmp_path}/visits", *lists, f"{tmp_path}/out", input_format="multi_line_csv"
     )
     expected = episodes_to_encounters(Visits(made_up.episodes(spark, visits), lookups))
     assert saved.dtypes == expected.dtypes
@@ -61,7 +61,8 @@ def test_layout_periods_and_rerun(spark, lists, tmp_path):
     output = str(tmp_path / "out")
     run_encounter_job(spark, write_visits(tmp_path / "old.csv", [visit(9, 0)]), *lists, output)
     visits = [visit(1, 0, bed_bay="07"), visit(1, 2), visit(1, None)]
-    saved = run_encounter_job(spark, write_visits(tmp_path / "new.csv", visits, columns), *lists, output)
+    path = write_visits(tmp_path / "new.csv", visits, columns)
+    saved = run_encounter_job(spark, path, *lists, output)
 
     leading = [name for name in LEADING_COLUMNS if name in saved.columns]
     assert saved.columns[: len(leading) + 2] == [*leading, "source_row", "bed_bay"]
@@ -113,7 +114,10 @@ def test_the_job_replaces_nothing_but_an_earlier_result(spark, lists, tmp_path):
     assert spark.read.text(notes).count() == 1
 
 
-@pytest.mark.parametrize(("command", "flag", "result"), [("encounters", "--episodes", "."), ("extracts", "--files", "encounters")])
+@pytest.mark.parametrize(
+    ("command", "flag", "result"),
+    [("encounters", "--episodes", "."), ("extracts", "--files", "encounters")],
+)
 def test_the_command_line_passes_the_rules_on(spark, lists, tmp_path, command, flag, result):
     visits = [visit(1, 0, "A", made_up.TRANSFERRED), visit(1, 30, "B"), visit(1, 37, "B")]
     write_visits(tmp_path / "visits" / "a.csv", visits)

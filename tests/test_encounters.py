@@ -5,7 +5,16 @@ from itertools import accumulate, groupby
 
 import pytest
 
-from tests.made_up import COMPLETED, TRANSFERRED, at, episodes, random_timeline, rows_of, setting, visit
+from tests.made_up import (
+    COMPLETED,
+    TRANSFERRED,
+    at,
+    episodes,
+    random_timeline,
+    rows_of,
+    setting,
+    visit,
+)
 from visitweave import EncounterRules, TransferRule, Visits
 from visitweave.functions.clinical import TRANSFER_SEPARATIONS
 from visitweave.operators.output import encounter_fields
@@ -45,7 +54,8 @@ def by_definition(rows, rules):
 
     def transferred_in(i):
         labels = {rows[i - 1][FACILITY], rows[i][FACILITY]}
-        return i > 0 and rows[i - 1][SEPARATION] in TRANSFER_SEPARATIONS and len(labels - {None}) == 2
+        sent_on = i > 0 and rows[i - 1][SEPARATION] in TRANSFER_SEPARATIONS
+        return sent_on and len(labels - {None}) == 2
 
     def linked(i):
         return transferred_in(i) and times[i + 1] - times[i] < transfer

@@ -29,7 +29,7 @@ def folder(request):
 
 @pytest.fixture
 def crowd(spark, lookups):
-    """Patients 0 to 199,999 at one facility in January, and 150,000 to 349,999 at another in March."""
+    """200,000 patients at one facility in January and at another in March; 50,000 are at both."""
     second = F.col("id") >= 200_000
     raw = spark.range(400_000).select(
         F.col("id").alias("source_row"),
@@ -51,7 +51,8 @@ def test_distinct_patients(spark, folder):
             periods = [("month", area, month), ("year", area, month.replace(month=1))]
             for group in [*periods, ("area", area, None), ("total", None, None)]:
                 groups[group].append(row["ppn"])
-    result = {row[:3]: row[3:] for row in estimates.approx_distinct_patients(spark, folder).collect()}
+    rows = estimates.approx_distinct_patients(spark, folder).collect()
+    result = {row[:3]: row[3:] for row in rows}
     assert result == {
         group: (len(seen), pytest.approx(len(set(seen)), rel=0.05, abs=2))
         for group, seen in groups.items()
@@ -71,7 +72,8 @@ def test_shared_patients(spark, folder):
         if None not in (row["ppn"], row["facility_identifier_chr"]):
             seen[row["facility_identifier_chr"]].add(row["ppn"])
     assert rows_of(estimates.approx_shared_patients(spark, folder)) == [
-        (a, b, len(seen[a] & seen[b]), len(seen[a] | seen[b])) for a, b in combinations(sorted(seen), 2)
+        (a, b, len(seen[a] & seen[b]), len(seen[a] | seen[b]))
+        for a, b in combinations(sorted(seen), 2)
     ]
 
 
@@ -149,7 +151,8 @@ def test_a_sample_holds_whole_timelines_of_one_patient_in_twenty(spark, data_dir
     sizes = Counter(everyone["ppn"].to_pylist())
     single = {ppn for ppn, size in sizes.items() if size == 1}
     for group in (set(sizes), single, set(sizes) - single, set(sorted(sizes)[: len(sizes) // 2])):
-        assert abs(len(chosen & group) - 0.05 * len(group)) <= 4 * math.sqrt(0.0475 * len(group)) + 1
+        allowed = 4 * math.sqrt(0.0475 * len(group)) + 1
+        assert abs(len(chosen & group) - 0.05 * len(group)) <= allowed
 
 
 def test_more_rows_do_not_change_who_is_sampled(spark, lookups):

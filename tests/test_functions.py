@@ -15,7 +15,8 @@ from visitweave.storage import local_table
 def parsed(spark, pairs):
     dates, times = zip(*pairs)
     rows = local_table(spark, "day string, time string", day=dates, time=times)
-    return dict(zip(pairs, (row.moment for row in parse_day_first(rows, *rows.columns, "moment").collect())))
+    result = parse_day_first(rows, "day", "time", "moment").collect()
+    return {(row.day, row.time): row.moment for row in result}
 
 
 def applied(spark, function, texts):
@@ -24,7 +25,8 @@ def applied(spark, function, texts):
 
 
 def test_all_spellings_give_one_moment(spark):
-    dates = ["05/01/2024", "5/1/2024", "5/01/24", "5-Jan-2024", "05-jan-24", "05JAN2024", "\t5jAn24 "]
+    dates = ["05/01/2024", "5/1/2024", "5/01/24"]
+    dates += ["5-Jan-2024", "05-jan-24", "05JAN2024", "\t5jAn24 "]
     times = ["08:03:09", "8:3:9", " 8:03:09\t"]
     moments = parsed(spark, [(day, time) for day in dates for time in times])
     assert set(moments.values()) == {datetime(2024, 1, 5, 8, 3, 9)}
@@ -46,7 +48,8 @@ def test_unreadable_times_are_null(spark):
     dates = [None, "", "NA", "31/4/2024", "29/2/1900", "0/1/2024", "1/13/2024", "2024-01-05"]
     dates += ["5/1/202", "5/1/20245", "5-1-2024", "5/Jan/2024", "5-Jan2024", "5-Foo-2024", "5anf24"]
     dates += ["5 Jan 2024", "5/1/2024\n", "٥/١/٢٠٢٤", "5/1/2024\u00a0", "5January2024"]
-    times = [None, "8:30", "24:00:00", "8:60:00", "8:30:60", "23:59:60", "8:30:00.5", "8:30:00Z", "::"]
+    times = [None, "8:30", "24:00:00", "8:60:00", "8:30:60", "23:59:60"]
+    times += ["8:30:00.5", "8:30:00Z", "::"]
     pairs = [(day, "8:30:00") for day in dates] + [("5/1/2024", time) for time in times]
     assert {pair for pair, moment in parsed(spark, pairs).items() if moment} == set()
 

@@ -71,6 +71,7 @@ def test_a_deep_hierarchy_is_followed_to_its_root(spark):
     sites = frame(spark, "facility_list", [(n, f"F{n}", f"Site {n:02}") for n in range(depth + 1)])
     moves = [visit(0, n, f"F{n}") for n in range(depth + 1)]
     others = [visit(100 * n + k, 0, f"F{n}") for n in range(depth + 1) for k in range(n)]
-    visits = Visits(episodes(spark, moves + others), Lookups(frame(spark, "code_dictionary", []), sites))
-    result = rows_of(referral_hierarchy(visits), "episodes", "root_facility", "tier", "catchment_facilities")
+    lookups = Lookups(frame(spark, "code_dictionary", []), sites)
+    hierarchy = referral_hierarchy(Visits(episodes(spark, moves + others), lookups))
+    result = rows_of(hierarchy, "episodes", "root_facility", "tier", "catchment_facilities")
     assert result == [(n + 1, f"Site {depth}", depth - n, n + 1) for n in range(depth + 1)]

@@ -14,7 +14,7 @@ from visitweave import Visits
 from visitweave.models import diagnosis_text, forecast, linkage, mixture, risks, segments
 from visitweave.operators.prepare import parse_arrival
 from visitweave.queries import period, predictions, sql
-from visitweave.schema import PLACEHOLDER_PPN
+from visitweave.schema import DIAGNOSIS, PLACEHOLDER_PPN
 from visitweave.sources.tables import read_visits
 
 CUT_OFF = date(2024, 1, 1)
@@ -86,7 +86,8 @@ def test_notes_are_coded_accurately(spark, data_dir):
     result = predictions.code_diagnosis_text(spark, data_dir).toArrow().to_pandas()
     prepared = run_sql(sql.statements()["prepare_episodes"], data_dir).to_pandas()
     taught = prepared.ed_diagnosis_code_updated.notna() & (prepared.arrival_dtg < "2024-01-01")
-    assert sorted(result.source_row) == sorted(prepared.source_row[prepared.text_dx.notna() & ~taught])
+    to_code = prepared[prepared.text_dx.notna() & ~taught]
+    assert sorted(result.source_row) == sorted(to_code.source_row)
     coded = result.dropna(subset="known_group")
     assert (coded.known_group == coded.predicted_group).mean() >= 0.75
 
@@ -135,7 +136,8 @@ def test_identical_patients_share_one_segment(spark, lookups):
 def test_the_gap_mixture_is_a_local_optimum_of_the_exact_likelihood(spark, data_dir):
     gaps = run_sql(sql.statements()["arrival_gaps"], data_dir)["hours_to_next"].drop_null()
     values = np.log(gaps.to_numpy())[:, None]
-    components, counts, weights, means, deviations = np.array(rows_of(predictions.gap_mixture(spark, data_dir))).T
+    result = rows_of(predictions.gap_mixture(spark, data_dir))
+    components, counts, weights, means, deviations = np.array(result).T
 
     def densities(weights, means, deviations):
         return weights / deviations * np.exp(-(((values - means) / deviations) ** 2) / 2)
@@ -168,7 +170,8 @@ def test_the_forecast_beats_the_last_week_and_ignores_the_future(spark, data_dir
     actual = {(row["area"], row["on_date"]): row["encounters"] for row in daily}
     last_known = date(2024, 9, 30)
     result = rows_of(predictions.forecast_area_encounters(spark, data_dir))
-    assert {row[:2]: row[2] for row in result} == {k: n for k, n in actual.items() if k[1] > last_known}
+    ahead = {(area, day): count for (area, day), count in actual.items() if day > last_known}
+    assert {row[:2]: row[2] for row in result} == ahead
 
     def last_week(area, day):
         return actual[area, last_known - timedelta(days=(last_known - day).days % 7)]
@@ -187,11 +190,13 @@ def test_the_forecast_beats_the_last_week_and_ignores_the_future(spark, data_dir
 
 def test_linking_finds_patients_whose_number_was_held_back(spark, data_dir):
     visits = read_visits(spark, data_dir)
-    truth = run_sql(sql.statements()["valid_episodes"], data_dir).to_pandas().set_index("source_row")
+    valid = run_sql(sql.statements()["valid_episodes"], data_dir)
+    truth = valid.to_pandas().set_index("source_row")
     held_back = truth[(truth.index % 10 == 0) & (truth.ppn != PLACEHOLDER_PPN)]
     masked = visits.raw.withColumn("ppn", F.when(F.col("source_row") % 10 != 0, F.col("ppn")))
     result = linkage.link_unidentified_episodes(replace(visits, raw=masked)).toArrow().to_pandas()
-    links = result[result.status == "linked"].join(held_back.ppn.rename("true_ppn"), "source_row", "inner")
+    true_ppn = held_back.ppn.rename("true_ppn")
+    links = result[result.status == "linked"].join(true_ppn, "source_row", "inner")
 
     right = (links.linked_ppn == links.true_ppn).sum()
     findable = ((held_back.hours_to_next < 24) | (held_back.hours_since_previous < 24)).sum()
@@ -203,7 +208,7 @@ def test_linking_finds_patients_whose_number_was_held_back(spark, data_dir):
 
 def test_linking_needs_evidence_the_right_order_and_a_single_patient(spark, lookups):
     def seen(ppn, hours, age, facility="A", separation="10", diagnosis="S1"):
-        details = {"age_recode": age, "area_identifier": "N", "ed_diagnosis_code_updated": diagnosis}
+        details = {"age_recode": age, "area_identifier": "N", DIAGNOSIS: diagnosis}
         return visit(ppn, hours, facility, separation, **details)
 
     unidentified = [

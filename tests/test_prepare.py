@@ -49,7 +49,7 @@ def test_lists_too_large_to_broadcast_decode_alike(spark, lookups, empty_dir, ho
 
 def test_the_first_report_stays_and_nulls_are_equal(spark, lookups):
     respelled = visit(1, 0, "B") | {"arrival_date": "1JAN24", "arrival_time": "0:00:00"}
-    visits = [visit(1, 0), respelled, visit(1, None), visit(1, None), visit(None, 0), visit(None, 0)]
+    visits = [visit(1, 0), respelled, *[visit(1, None)] * 2, *[visit(None, 0)] * 2]
     kept = prepare_episodes(episodes(spark, visits).orderBy(F.desc("source_row")), lookups)
     assert rows_of(kept, "source_row") == [(1,), (3,), (5,)]
 

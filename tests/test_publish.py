@@ -33,10 +33,11 @@ def test_saved_timelines_are_in_order_across_files(spark, odd_dir, tmp_path):
 
 def test_an_export_loses_nothing(spark, lookups, tmp_path):
     notes = [*AWKWARD_NOTES, None]
-    raw = [visit(1, hour, text_dx=note, ed_diagnosis_code="078.90") for hour, note in enumerate(notes)]
+    raw = [visit(1, n, text_dx=note, ed_diagnosis_code="078.90") for n, note in enumerate(notes)]
     raw += [visit(2, 0, arrival_date=day) for day in ("1/1/0001", "10/10/1582", "31/12/9999")]
     cohort = frame(spark, "study_cohort", [("notes", 1, None), ("years", 2, None)])
-    back = publish.export_study_extracts(Visits(episodes(spark, raw), lookups), cohort, str(tmp_path))
+    visits = Visits(episodes(spark, raw), lookups)
+    back = publish.export_study_extracts(visits, cohort, str(tmp_path))
 
     texts = rows_of(back.where("study = 'notes'"), "source_row", "text_dx", "ed_diagnosis_code")
     assert texts == [(row, note, "078.90") for row, note in enumerate(notes, 1)]

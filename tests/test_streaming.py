@@ -30,7 +30,7 @@ def folder(tmp_path):
 
 @pytest.fixture
 def deliver(spark, tmp_path, monkeypatch):
-    """Lands rows and runs a job. It can first be stopped just before or after its output commits."""
+    """Lands rows and runs a job, which can first be stopped before or after its output commits."""
     landing = tmp_path / "landing"
     landing.mkdir()
     commit = versioned.write_note
@@ -46,7 +46,8 @@ def deliver(spark, tmp_path, monkeypatch):
         pq.write_table(table(name, rows), landing / f"{len(list(landing.iterdir()))}.parquet")
         stream = landed_rows(spark, str(landing), SCHEMAS[name])
         if stop:
-            with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped"):
+            stopped = pytest.raises(StreamingQueryException, match="stopped")
+            with monkeypatch.context() as patch, stopped:
                 patch.setattr(versioned, "write_note", failing_commit)
                 job.catch_up(stream)
         job.catch_up(stream)
@@ -79,7 +80,8 @@ def test_prepared_episodes(spark, folder, lookups, deliver_all, max_broadcast_ke
 
 
 def test_overlap_encounters(spark, folder, lookups, deliver_all):
-    visits = Visits(episodes(spark, VISITS), lookups, EncounterRules(transfer_rule=TransferRule.OFF))
+    rules = EncounterRules(transfer_rule=TransferRule.OFF)
+    visits = Visits(episodes(spark, VISITS), lookups, rules)
     expected = per_encounter(visits.encounters()).drop("enctr")
     assert rows_of(deliver_all(jobs.OverlapEncounters(spark, folder))) == rows_of(expected)
 
@@ -125,7 +127,8 @@ def test_facility_load(spark, folder, lookups, deliver_all, valid):
 
 def test_older_and_repeated_updates_change_nothing(spark, folder, deliver):
     unusable = [update(6, "merge", 1), update(7, "upsert", None)]
-    first = [update(3, "delete", 1, visit(9, 0)), update(5, "upsert", 2, visit(8, None, " B", None))]
+    undated = visit(8, None, " B", None)
+    first = [update(3, "delete", 1, visit(9, 0)), update(5, "upsert", 2, undated)]
     second = [update(1, "upsert", 1, visit(9, 0)), update(4, "upsert", 2, visit(7, 0))]
     job = LatestRecords(spark, folder)
     deliver(job, first + unusable, "episode_updates", stop="after")
@@ -178,4 +181,5 @@ def test_landed_files_are_each_ingested_once(spark, folder, tmp_path):
     job = ExtractFiles(spark, folder)
     assert rows_of(job.current()) == [("a.csv", 1, 1, 1), ("b.csv", 2, 1, 0), ("d.csv", 1, 2, 0)]
     assert rows_of(job.table("episodes").read(), "ppn") == [(1,), (2,), (3,), (None,)]
-    assert rows_of(job.table("quarantine").read(), "file_name", "reason") == [("a.csv", "bad_number")]
+    quarantined = job.table("quarantine").read()
+    assert rows_of(quarantined, "file_name", "reason") == [("a.csv", "bad_number")]

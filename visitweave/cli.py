@@ -139,7 +139,8 @@ def _stream(spark: SparkSession, options: Options) -> None:
         case "latest-records":
             job, schema = update_feed.LatestRecords(*place), UPDATE_SCHEMA
         case "reporting-delay":
-            job, schema = update_feed.ReportingDelay(*place, _lookups(spark, options)), UPDATE_SCHEMA
+            job = update_feed.ReportingDelay(*place, _lookups(spark, options))
+            schema = UPDATE_SCHEMA
 
     if schema is None:
         stream = extract_files.landed_files(spark, options.landing)
@@ -169,10 +170,14 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument("--output", required=True, help="the folder for the result")
         if rules or "episodes" in paths:
             formats = ("csv", "multi_line_csv", "parquet")
-            command.add_argument("--format", choices=formats, default="csv", help="of visits and lists")
+            command.add_argument(
+                "--format", choices=formats, default="csv", help="of the visits and code lists"
+            )
         if rules:
             command.add_argument("--episode-hours", type=float, default=DEFAULT_RULES.episode_hours)
-            command.add_argument("--transfer-hours", type=float, default=DEFAULT_RULES.transfer_hours)
+            command.add_argument(
+                "--transfer-hours", type=float, default=DEFAULT_RULES.transfer_hours
+            )
             command.add_argument(
                 "--transfer-rule", choices=list(TransferRule), default=DEFAULT_RULES.transfer_rule
             )

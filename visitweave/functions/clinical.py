@@ -27,6 +27,9 @@ TERMINAL_SEPARATIONS = (
 # Separation labels that record a death.
 DEATH_SEPARATIONS = ("Admitted: Died in ED", "Dead on Arrival")
 
+# Separation labels of patients who left before their treatment was complete.
+WALK_OUT_SEPARATIONS = ("Departed: Did not wait", "Departed: Left at own risk")
+
 # Triage codes, most urgent first.
 TRIAGE_CODES = ("1", "2", "3", "4", "5")
 URGENT_TRIAGE_CODES = TRIAGE_CODES[:2]
@@ -57,6 +60,11 @@ def is_death(separation: Column) -> Column:
     return holds(separation.isin(*DEATH_SEPARATIONS))
 
 
+def is_walk_out(separation: Column) -> Column:
+    """Whether the separation label records that the patient left untreated."""
+    return holds(separation.isin(*WALK_OUT_SEPARATIONS))
+
+
 def separation_class(separation: Column) -> Column:
     """`transfer`, `terminal` or `other`. A terminal separation doesn't end an encounter."""
     return (

@@ -43,6 +43,6 @@ def score(model: PipelineModel, examples: DataFrame) -> DataFrame:
 
 
 def save_and_load(model: PipelineModel, path: str) -> PipelineModel:
-    """Save a model to a new folder and return the saved copy, so that what is used is what is kept."""
+    """Save a model to a new folder and return the saved copy, so that the kept one is used."""
     model.save(path)
     return PipelineModel.load(path)

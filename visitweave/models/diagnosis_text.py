@@ -20,7 +20,7 @@ _SMOOTHING = 0.1
 
 
 def _terms(note: Column) -> Column:
-    """Every run of four characters in the whole note. A typo leaves most of a word's runs intact."""
+    """Every run of four characters in the whole note. A typo leaves most of them intact."""
     words = F.regexp_replace(F.concat(F.lit(" "), note, F.lit(" ")), r"[^\p{L}\p{N}]+", " ")
     return F.regexp_extract_all(words, F.lit("(?=(.{4}))"), 1)
 
@@ -51,7 +51,9 @@ def code_diagnosis_text(visits: Visits, cut_off: date) -> DataFrame:
         terms = _terms(F.col("note"))
         groups = StringIndexer(inputCol="known_group", outputCol="label").fit(lessons)
         stages = [
-            HashingTF(inputCol="terms", outputCol="features", numFeatures=_FEATURE_SLOTS, binary=True),
+            HashingTF(
+                inputCol="terms", outputCol="features", numFeatures=_FEATURE_SLOTS, binary=True
+            ),
             NaiveBayes(smoothing=_SMOOTHING, weightCol="count"),
             IndexToString(inputCol="prediction", outputCol="predicted_group", labels=groups.labels),
         ]

@@ -21,7 +21,9 @@ MIN_DEVIATION = 0.1
 
 _MAX_STEPS = 2000
 _MIN_GAIN = 1e-8
-_SCHEMA = "component int, gaps bigint, mix_weight double, mean_log_hours double, sd_log_hours double"
+_SCHEMA = (
+    "component int, gaps bigint, mix_weight double, mean_log_hours double, sd_log_hours double"
+)
 
 
 class Mixture(NamedTuple):

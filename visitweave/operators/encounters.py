@@ -145,8 +145,8 @@ def build_encounters(
     """Group episodes by overlap and transfer.
 
     Adds `episode_pd_end`, `enctr` (from 1 per patient), `enctr_episode` (from 1 per encounter),
-    `max_episodes`, `enctr_start_date`, `enctr_disch_date` and `opens_encounter`. Spark computes only
-    those that are used, and the last one alone needs no sort beyond that of the timelines.
+    `max_episodes`, `enctr_start_date`, `enctr_disch_date` and `opens_encounter`. Spark computes
+    only those that are used, and the last one alone needs no sort beyond that of the timelines.
 
     Args:
         timelines: Unless transfers are off, these need the separation and facility labels.

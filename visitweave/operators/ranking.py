@@ -49,11 +49,11 @@ def number_sorted(rows: DataFrame, name: str, *order: Column | str) -> Numbered:
 
 
 def file_position() -> dict[str, Column]:
-    """The file and split of each row of a file scan, under the names `number_in_file_order` uses."""
+    """The file and split of each row of a file scan, as `number_in_file_order` needs them."""
     return {"_file": F.col("_metadata.file_path"), "_split": F.col("_metadata.file_block_start")}
 
 
 def number_in_file_order(rows: DataFrame, name: str) -> DataFrame:
-    """Number scanned rows that carry their `file_position`, taking files in order of their paths."""
+    """Number scanned rows that carry their `file_position`, taking files in order of path."""
     numbered = number_blocks(rows, name, F.col("_file"), F.col("_split"))
     return numbered.rows.drop("_file", "_split")

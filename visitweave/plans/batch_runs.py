@@ -83,7 +83,7 @@ def run_batches(
     if not wanted <= every_batch:
         raise BatchRunError(f"Batches are numbered from 1 to {batch_count}.")
     # Other input would deal patients into other batches, so its size is recorded too.
-    settings = {"batch_count": batch_count, "input_rows": visits.raw.count(), **asdict(visits.rules)}
+    settings = asdict(visits.rules) | {"batch_count": batch_count, "input_rows": visits.raw.count()}
     earlier = finished_runs(spark, folder)
     _require_same_settings(earlier, settings)
     pending = sorted(wanted.difference(*(run.batches for run in earlier)))
@@ -99,7 +99,8 @@ def run_batches(
         encounters = build_encounters(timelines.join(patients), visits.rules)
         rows = encounter_fields(encounters, visits.rules, keep=["batch_id"])
         subfolder = f"rows/run-{run_no}-{uuid.uuid4().hex}"
-        replacing_writer(rows, f"{folder}/{subfolder}", ["batch_id"]).parquet(f"{folder}/{subfolder}")
+        path = f"{folder}/{subfolder}"
+        replacing_writer(rows, path, ["batch_id"]).parquet(path)
         run = FinishedRun(run_no, list(portion), subfolder, settings, rows.schema.jsonValue())
         write_note(spark, f"{folder}/finished/{run_no:06d}.json", json.dumps(asdict(run)))
     return pending
@@ -123,7 +124,9 @@ def _read_runs(
     return reduce(DataFrame.unionByName, parts)
 
 
-def read_batches(spark: SparkSession, folder: str, batches: Iterable[int] | None = None) -> DataFrame:
+def read_batches(
+    spark: SparkSession, folder: str, batches: Iterable[int] | None = None
+) -> DataFrame:
     """The saved rows of some or all finished batches, with the `run_no` that saved them."""
     runs = finished_runs(spark, folder)
     finished = {batch for run in runs for batch in run.batches}

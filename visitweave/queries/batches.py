@@ -41,4 +41,6 @@ def combine_batch_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     for folder, batches in zip(folders, SESSIONS):
         batch_runs.run_batches(visits, folder, batches=batches, assignment=assignment)
     merged = batch_runs.combine_sessions(spark, folders, f"{root}/merged")
-    return merged.select("source_row", "ppn", "batch_id", "session_no", *ENCOUNTER_COLUMNS, "enctr_id")
+    return merged.select(
+        "source_row", "ppn", "batch_id", "session_no", *ENCOUNTER_COLUMNS, "enctr_id"
+    )

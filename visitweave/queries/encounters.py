@@ -21,7 +21,7 @@ def build_encounters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def write_encounters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The main job on the stored tables. Returns what was saved, with each period as two columns."""
+    """The main job on the stored tables. Returns what it saved, with each period as two columns."""
     episodes = encounter_job.episodes_to_encounters(read_visits(spark, data_dir))
     saved = encounter_job.write_encounters(episodes, new_work_folder(spark, "encounters"))
     periods = ("episode_pd", "enctr_pd")

@@ -44,3 +44,13 @@ def visits_after_death(spark: SparkSession, data_dir: str) -> DataFrame:
 def encounter_id_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Different encounters that get the same id."""
     return quality.encounter_id_collisions(read_visits(spark, data_dir))
+
+
+def reused_record_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Record numbers that stand for more than one visit."""
+    return quality.reused_record_numbers(read_visits(spark, data_dir))
+
+
+def age_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Patient numbers whose recorded ages can't belong to one person."""
+    return quality.age_conflicts(read_visits(spark, data_dir))

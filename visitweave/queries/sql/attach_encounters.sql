@@ -10,4 +10,5 @@ SELECT
     enctr_start_date, enctr_disch_date, enctr, enctr_episode, max_episodes, enctr_id
 FROM prepare_episodes AS episode
 LEFT JOIN build_encounters AS fields
-    ON fields.ppn = episode.ppn AND fields.project_recnum IS NOT DISTINCT FROM episode.project_recnum
+    ON fields.ppn = episode.ppn
+        AND fields.project_recnum IS NOT DISTINCT FROM episode.project_recnum

@@ -7,7 +7,8 @@ WITH starts AS (
 )
 SELECT area, on_date, count(source_row) AS encounters
 FROM (
-    SELECT area, unnest(range(DATE '2021-01-01', DATE '2025-01-01', INTERVAL 1 DAY))::DATE AS on_date
+    SELECT area, unnest(range(DATE '2021-01-01', DATE '2025-01-01', INTERVAL 1 DAY))::DATE
+        AS on_date
     FROM (SELECT DISTINCT area FROM starts)
 )
 LEFT JOIN starts USING (area, on_date)

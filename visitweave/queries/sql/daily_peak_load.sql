@@ -7,7 +7,8 @@ WITH stays AS (
     FROM valid_episodes
     WHERE facility IS NOT NULL
 ), counts AS (
-    SELECT facility, on_date, instant, count(*) AS present, count(*) FILTER (arrival_dtg = instant) AS came
+    SELECT facility, on_date, instant, count(*) AS present, count(*) FILTER (arrival_dtg = instant)
+        AS came
     FROM (SELECT DISTINCT facility, on_date, greatest(arrival_dtg, on_date) AS instant FROM stays)
     JOIN stays USING (facility, on_date)
     WHERE instant BETWEEN arrival_dtg AND leaves

@@ -8,10 +8,12 @@ FROM (
         coalesce(
             try_cast(trim(d.month, '/') AS UTINYINT),
             list_position(
-                ['jan', 'feb', 'mar', 'apr', 'may', 'jun', 'jul', 'aug', 'sep', 'oct', 'nov', 'dec'],
+                ['jan', 'feb', 'mar', 'apr', 'may', 'jun',
+                 'jul', 'aug', 'sep', 'oct', 'nov', 'dec'],
                 lower(trim(d.month, '-')))) AS month,
         try_cast(d.year AS INTEGER)
-            + CASE WHEN length(d.year) = 4 THEN 0 WHEN d.year <= '68' THEN 2000 ELSE 1900 END AS year,
+            + CASE WHEN length(d.year) = 4 THEN 0 WHEN d.year <= '68' THEN 2000 ELSE 1900 END
+                AS year,
         try_cast(t.hour AS INTEGER) AS hour,
         try_cast(t.minute AS INTEGER) AS minute,
         try_cast(t.second AS INTEGER) AS second

@@ -14,7 +14,8 @@ FROM (
     FROM (
         FROM grouped_episodes
         WHERE facility IS NOT NULL
-        QUALIFY facility IS DISTINCT FROM lag(facility) OVER (PARTITION BY ppn, enctr ORDER BY arrival_dtg)
+        QUALIFY facility IS DISTINCT FROM lag(facility)
+            OVER (PARTITION BY ppn, enctr ORDER BY arrival_dtg)
     )
     GROUP BY ppn, enctr
 )

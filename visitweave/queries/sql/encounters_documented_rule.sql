@@ -10,10 +10,12 @@ SELECT
     row_number() OVER (encounter ORDER BY arrival_dtg) AS enctr_episode,
     count(*) OVER encounter AS max_episodes
 FROM (
-    SELECT *, count(*) FILTER (joins IS NOT TRUE) OVER (PARTITION BY ppn ORDER BY arrival_dtg) AS enctr
+    SELECT *, count(*) FILTER (joins IS NOT TRUE)
+        OVER (PARTITION BY ppn ORDER BY arrival_dtg) AS enctr
     FROM (
         SELECT *, hours_since_previous <= 12
-            OR (hours_since_previous < 24 AND after_transfer AND previous_facility <> facility) AS joins
+            OR (hours_since_previous < 24 AND after_transfer AND previous_facility <> facility)
+                AS joins
         FROM valid_episodes
     )
 )

@@ -16,7 +16,8 @@ WITH stays AS (
     ) + INTERVAL 24 HOURS >= arrival_dtg AS joins
     FROM stays
 ), numbered AS (
-    SELECT *, count(*) FILTER (joins IS NOT TRUE) OVER (PARTITION BY ppn ORDER BY arrival_dtg) AS enctr
+    SELECT *, count(*) FILTER (joins IS NOT TRUE)
+        OVER (PARTITION BY ppn ORDER BY arrival_dtg) AS enctr
     FROM reached
 )
 SELECT

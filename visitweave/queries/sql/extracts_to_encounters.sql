@@ -14,7 +14,8 @@ WITH prepared AS (
 ), flagged AS (
     SELECT
         *,
-        count(*) OVER (timeline RANGE BETWEEN CURRENT ROW AND INTERVAL 12 HOURS FOLLOWING) - 1 AS lag_dist,
+        count(*) OVER (timeline RANGE BETWEEN CURRENT ROW AND INTERVAL 12 HOURS FOLLOWING) - 1
+            AS lag_dist,
         (lag(separation) OVER timeline IN (FROM transfer_labels)
             AND lag(facility) OVER timeline <> facility
             AND lead(arrival_dtg) OVER timeline < arrival_dtg + INTERVAL 24 HOURS) IS TRUE AS linked
@@ -47,6 +48,7 @@ WITH prepared AS (
 )
 SELECT
     line_id, file_name, project_recnum, ppn, arrival_dtg, separation AS mode_of_separation_chr,
-    triage_chr, facility AS facility_identifier_chr, ed_diagnosis_code_sct, fields.* EXCLUDE (line_id)
+    triage_chr, facility AS facility_identifier_chr, ed_diagnosis_code_sct,
+    fields.* EXCLUDE (line_id)
 FROM prepared
 LEFT JOIN fields USING (line_id)

@@ -15,7 +15,8 @@ FROM (
             'area_identifier', 'facility_type', 'ed_diagnosis_code', 'ed_diagnosis_code_sct'
         ] AS required,
         [
-            'age_recode', 'clinical_codeset', 'ed_visit_type', 'ed_diagnosis_code_updated', 'text_dx',
+            'age_recode', 'clinical_codeset', 'ed_visit_type', 'ed_diagnosis_code_updated',
+            'text_dx',
             'departure_date', 'departure_time'
         ] AS optional
     FROM (SELECT DISTINCT file_name FROM extract_lines)

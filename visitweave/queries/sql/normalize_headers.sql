@@ -9,7 +9,8 @@ WITH RECURSIVE words AS (
                 '([A-Z])([A-Z][a-z])', '\1 \2', 'g'),
             '[A-Za-z0-9]+'), '_')), '') AS joined
     FROM (
-        SELECT file_name, generate_subscripts(fields, 1)::INTEGER AS field_no, unnest(fields) AS raw_name
+        SELECT file_name, generate_subscripts(fields, 1)::INTEGER AS field_no, unnest(fields)
+            AS raw_name
         FROM split_lines
         WHERE is_header
     )

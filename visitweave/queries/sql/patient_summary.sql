@@ -12,6 +12,7 @@ SELECT
     first(facility ORDER BY visits_there DESC, arrival_dtg DESC) AS usual_facility,
     nullif(max(visits_there), 0) / count(*) AS usual_share
 FROM (
-    SELECT *, count(facility) OVER (PARTITION BY ppn, facility) AS visits_there FROM grouped_episodes
+    SELECT *, count(facility) OVER (PARTITION BY ppn, facility) AS visits_there
+    FROM grouped_episodes
 )
 GROUP BY ppn

@@ -1,7 +1,8 @@
 -- Which larger hospital each facility feeds, and each hospital's catchment.
 -- uses: transfer_flows
 WITH RECURSIVE sizes AS (
-    SELECT facility, count(*) AS episodes FROM valid_episodes WHERE facility IS NOT NULL GROUP BY ALL
+    SELECT facility, count(*) AS episodes
+    FROM valid_episodes WHERE facility IS NOT NULL GROUP BY ALL
 ), parents AS (
     SELECT own.*, (
         SELECT first(to_facility ORDER BY patients DESC, to_facility)

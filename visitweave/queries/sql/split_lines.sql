@@ -8,6 +8,7 @@ SELECT
 FROM (
     SELECT *, if(is_header AND starts_with(line_text, chr(65279)), line_text[2:], line_text) AS body
     FROM (
-        SELECT *, line_id = min(line_id) OVER (PARTITION BY file_name) AS is_header FROM extract_lines
+        SELECT *, line_id = min(line_id) OVER (PARTITION BY file_name) AS is_header
+        FROM extract_lines
     )
 )

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from visitweave.functions.clinical import age_band, is_admission, is_injury
 from visitweave.functions.times import as_hours, epoch_seconds, plus_seconds, seconds_between
 from visitweave.operators.encounters import of_first_episode, per_encounter
-from visitweave.operators.prepare import dedupe_episodes, only_valid
 from visitweave.operators.timelines import Summary, so_far
 from visitweave.rules import SECONDS_PER_DAY
 from visitweave.schema import AREA, DIAGNOSIS, FACILITY, SEPARATION
@@ -95,8 +94,7 @@ def daily_peak_load(visits: Visits) -> DataFrame:
     Each stay is cut at midnight into a step up and a step down per day. Days then don't depend on
     each other, and the steps are summed by the second before any day is swept.
     """
-    episodes = dedupe_episodes(only_valid(visits.records("facility_identifier")))
-    located = visits.lookups.decode(episodes, [FACILITY]).dropna(subset=FACILITY)
+    located = visits.episodes(FACILITY).dropna(subset=FACILITY)
     stays = located.select(
         F.col(FACILITY).alias("facility"), epoch_seconds(F.col("arrival_dtg")).alias("start")
     )

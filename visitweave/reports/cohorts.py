@@ -57,7 +57,7 @@ def cohort_index_encounters(visits: Visits, cohort: DataFrame, days_after: int =
 
 
 def cohort_before_after(visits: Visits, cohort: DataFrame, days: int = 365) -> DataFrame:
-    """For each enrolment, the patient's encounters in the `days` before and after the index date."""
+    """For each enrolment, the patient's encounters in the `days` around the index date."""
     encounters = per_encounter(visits.encounters(patients=cohort))
     line = _on_one_line(cohort, encounters, "enctr_start_date")
     before = _backwards().rangeBetween(1, days)

@@ -53,7 +53,8 @@ def _boxes(cells: DataFrame, sizes: Mapping[str, int], smallest: int) -> DataFra
     inner = cells.where(reduce(and_, (F.col(name) != _TOTAL for name in sizes)))
     for name, size in sizes.items():
         member = F.col(name)
-        line = Window.partitionBy(*(other for other in sizes if other != name)).orderBy("count", name)
+        others = [other for other in sizes if other != name]
+        line = Window.partitionBy(*others).orderBy("count", name)
         smaller = F.coalesce(F.lag(member).over(line), member - 1)
         larger = F.coalesce(F.lead(member).over(line), (member + 1) % (size + 1))
         choices = F.array_distinct(F.array(smaller, larger, F.lit(_TOTAL)))
@@ -126,7 +127,10 @@ def protected_counts(
     inner = rows.groupBy(*dimensions).count()
     cube = checkpoint(inner.cube(*dimensions).agg(F.sum("count").alias("count")))
     members = _members(cube, dimensions)
-    names = {name: F.from_json(F.lit(json.dumps(members[name])), "array<string>") for name in members}
+    names = {
+        name: F.from_json(F.lit(json.dumps(listed)), "array<string>")
+        for name, listed in members.items()
+    }
     numbers = {
         name: F.coalesce(F.array_position(names[name], F.col(name)).cast("int"), F.lit(_TOTAL))
         for name in dimensions

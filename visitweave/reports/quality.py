@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from visitweave.functions.clinical import is_death, is_transfer
+from visitweave.functions.clinical import holds, is_death, is_transfer, plausible_age
 from visitweave.operators.encounters import (
     encounter_id,
     encounter_key,
@@ -181,6 +181,49 @@ def encounter_id_collisions(visits: Visits) -> DataFrame:
         .withColumn("sharers", F.count("*").over(Window.partitionBy("enctr_id")))
         .where(F.col("sharers") > 1)
         .select(
-            "ppn", "enctr", "max_episodes", "enctr_id", "sharers", encounter_key().alias("enctr_key")
+            "ppn",
+            "enctr",
+            "max_episodes",
+            "enctr_id",
+            "sharers",
+            encounter_key().alias("enctr_key"),
         )
     )
+
+
+def reused_record_numbers(visits: Visits) -> DataFrame:
+    """Record numbers on several different visits. An update of one would replace them all."""
+    return (
+        visits.records("project_recnum")
+        .dropna(subset="project_recnum")
+        .groupBy("project_recnum", *VISIT_KEY)
+        .agg(F.count("*").alias("copies"), F.min("source_row").alias("first_row"))
+        .groupBy("project_recnum")
+        .agg(
+            F.sum("copies").alias("records"),
+            F.count("*").alias("visits"),
+            holds(F.min("ppn") != F.max("ppn")).alias("several_patients"),
+            F.min("first_row").alias("first_row"),
+        )
+        .where(F.col("visits") > 1)
+    )
+
+
+def age_conflicts(visits: Visits) -> DataFrame:
+    """Patient numbers whose ages imply years of birth that can't belong to one person.
+
+    An age gives the year of birth, or the year after if the birthday is still to come. One person
+    therefore shows at most two neighbouring years.
+    """
+    born = F.year("arrival_dtg") - plausible_age(F.col("age_recode"))
+    return (
+        visits.records("age_recode")
+        .dropna(subset="ppn")
+        .groupBy("ppn")
+        .agg(
+            F.count(born).alias("records"),
+            F.min(born).alias("earliest_birth_year"),
+            F.max(born).alias("latest_birth_year"),
+        )
+        .where(F.col("latest_birth_year") - F.col("earliest_birth_year") > 1)
+    )

@@ -66,8 +66,8 @@ def threshold_sensitivity(
     for cut in cuts.values():
         summaries |= cut.summaries
 
-    # Counting episodes from the latest back, an encounter's size is the difference between the count
-    # where it opens and the count where the one after it opens.
+    # Counting episodes from the latest back, an encounter's size is the difference between the
+    # count where it opens and the count where the one after it opens.
     later = latest_first().rowsBetween(Window.unboundedPreceding, -1)
     counted = F.sum("episodes").over(so_far(latest_first()))
     marks = {name: F.when(cut.opens, counted) for name, cut in cuts.items()}

@@ -80,6 +80,10 @@ def file_layouts(lines: DataFrame) -> DataFrame:
     """Per file: how its header fits the episode columns, and the `places` where they stand."""
     names = F.col("names")
     known = F.lit(list(EPISODE_COLUMNS))
+
+    def place(name: Column) -> Column:
+        return F.array_position(names, name).cast("int") - 1
+
     headers = _headers(lines).withColumn("names", F.coalesce(names, F.array()))
     return checkpoint(
         headers.select(
@@ -88,7 +92,7 @@ def file_layouts(lines: DataFrame) -> DataFrame:
             F.size(names).alias("header_fields"),
             F.array_sort(F.array_except(F.lit(list(REQUIRED_COLUMNS)), names)).alias("missing"),
             F.array_sort(F.array_except(names, known)).alias("extra"),
-            F.transform(known, lambda n: F.array_position(names, n).cast("int") - 1).alias("places"),
+            F.transform(known, place).alias("places"),
         )
     )
 

@@ -23,7 +23,9 @@ from visitweave.sources.versioned import VERSION, VersionedTable
 
 _EPISODE_FIELDS = ", ".join(f"{n} {NUMBER_TYPES.get(n, 'string')}" for n in EPISODE_COLUMNS)
 EPISODE_SCHEMA = f"source_row bigint, {_EPISODE_FIELDS}"
-UPDATE_SCHEMA = f"update_seq bigint, received_at timestamp_ntz, change_type string, {_EPISODE_FIELDS}"
+UPDATE_SCHEMA = (
+    f"update_seq bigint, received_at timestamp_ntz, change_type string, {_EPISODE_FIELDS}"
+)
 
 MAX_BROADCAST_KEYS = 1_000_000
 
@@ -73,7 +75,7 @@ class Delivery:
 
 
 class DeliveryJob(ABC):
-    """A streaming job whose tables and progress live in one folder, and which resumes from there."""
+    """A streaming job that keeps its tables and progress in one folder, and resumes from there."""
 
     output_mode = "append"
     max_broadcast_keys = MAX_BROADCAST_KEYS

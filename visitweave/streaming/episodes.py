@@ -161,7 +161,7 @@ class Encounters(_LabelledEpisodeJob):
 
 
 class TransferMatches(_LabelledEpisodeJob):
-    """Matches each transfer with the patient's first arrival elsewhere, whichever is reported first.
+    """Matches each transfer with the patient's next arrival elsewhere, whichever is reported first.
 
     A match lies within the transfer limit, so a new visit can only affect the transfers in its own
     slot of that length and in the one before. Just those slots are matched again.

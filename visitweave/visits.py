@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from visitweave.functions.text import clean_text
 from visitweave.operators.encounters import blank_invalid, build_encounters
 from visitweave.operators.lookups import Lookups
-from visitweave.operators.prepare import codes_as_text, parse_arrival
+from visitweave.operators.prepare import codes_as_text, dedupe_episodes, only_valid, parse_arrival
 from visitweave.operators.timelines import Summary, Timelines
 from visitweave.rules import DEFAULT_RULES, EncounterRules
 from visitweave.schema import CODED_COLUMNS, FACILITY, SEPARATION, require_columns
@@ -20,7 +20,7 @@ _CODE_OF_LABEL = {column.label: column.code for column in CODED_COLUMNS}
 
 @dataclass(frozen=True)
 class Visits:
-    """Offers a table of raw visits at three stages: as records, timelines and encounters.
+    """Offers raw visits at four stages: as records, episodes, timelines and encounters.
 
     Each stage takes the names of the input and label columns that the caller needs, and reads,
     cleans and decodes only those. `source_row`, `ppn` and `arrival_dtg` are always there.
@@ -41,6 +41,10 @@ class Visits:
         """Every reported row, duplicates and rows without patient or arrival included."""
         return self.lookups.decode(self._cleaned(columns), columns)
 
+    def episodes(self, *columns: str) -> DataFrame:
+        """The valid episodes, for work that never compares one visit of a patient with another."""
+        return self.lookups.decode(dedupe_episodes(only_valid(self._cleaned(columns))), columns)
+
     def timelines(
         self, *columns: str, patients: DataFrame | None = None, keep_invalid: bool = False
     ) -> Timelines:
