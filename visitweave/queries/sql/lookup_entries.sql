@@ -7,7 +7,9 @@ SELECT
     count(*) AS entries,
     count(DISTINCT [label]) > 1 AS conflicting
 FROM (
-    SELECT file_row, nullif(nullif(trim(COLUMNS(['lookup_name', 'code', 'label']), E' \t'), ''), 'NA')
+    SELECT
+        file_row,
+        nullif(nullif(trim(COLUMNS(['lookup_name', 'code', 'label']), E' \t'), ''), 'NA')
     FROM (
         SELECT dictionary_row, domain_item_name, domain_value_code, domain_value_descriptive_term
         FROM code_dictionary
