@@ -13,9 +13,13 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from visitweave.storage import checkpoint
+
 _FEATURE_SLOTS = 2**14
 _MAX_STEPS = 30
-_SHRINKAGE = 0.01
+# The precision of a normal prior on each weight. It keeps rare and mistyped codes near zero, and
+# fades as examples grow.
+_PRIOR_PRECISION = 10
 
 
 def train_classifier(examples: DataFrame, outcome: str, features: Sequence[str]) -> PipelineModel:
@@ -30,11 +34,18 @@ def train_classifier(examples: DataFrame, outcome: str, features: Sequence[str])
     # examples are empty or all alike.
     prior = examples.sparkSession.range(2, numPartitions=1).toDF("label")
     labelled = examples.select(*features, F.col(outcome).cast("bigint").alias("label"))
-    training = hasher.transform(labelled.unionByName(prior, allowMissingColumns=True))
+    cases = labelled.unionByName(prior, allowMissingColumns=True)
+    # Equal cases become one weighted row, so the optimiser's passes don't grow with the visits.
+    distinct = checkpoint(cases.groupBy(*features, "label").count())
     regression = LogisticRegression(
-        maxIter=_MAX_STEPS, regParam=_SHRINKAGE, tol=1e-4, probabilityCol="probabilities"
+        weightCol="count",
+        maxIter=_MAX_STEPS,
+        regParam=_PRIOR_PRECISION / distinct.agg(F.sum("count")).first()[0],
+        standardization=False,
+        tol=1e-4,
+        probabilityCol="probabilities",
     )
-    return PipelineModel([hasher, regression.fit(training)])
+    return PipelineModel([hasher, regression.fit(hasher.transform(distinct))])
 
 
 def score(model: PipelineModel, examples: DataFrame) -> DataFrame:

@@ -119,7 +119,7 @@ def _best_candidates(unidentified: DataFrame, candidate_days: DataFrame) -> Data
 
 
 def link_unidentified_episodes(
-    visits: Visits, placeholders: Sequence[int] = (PLACEHOLDER_PPN,)
+    visits: Visits, placeholders: Sequence[int] = (PLACEHOLDER_PPN,), min_confidence: float = 0.5
 ) -> DataFrame:
     """One row per visit whose patient number is null or one of the `placeholders`.
 
@@ -127,9 +127,10 @@ def link_unidentified_episodes(
     visit only if they also agree in facility, age and diagnosis.
 
     Returns:
-        `status` is `linked`, `ambiguous`, `no_candidate` or `no_arrival`. A linked visit has the
-        encounter's `linked_ppn` and `linked_enctr`, the `evidence`, its `confidence` from 0 to 1,
-        and `gap_hours` to the matching visit, negative if that came first.
+        `status` is `linked`, `doubtful` (one candidate, but under `min_confidence`), `ambiguous`,
+        `no_candidate` or `no_arrival`. The first two come with the encounter's `linked_ppn` and
+        `linked_enctr`, the `evidence`, its `confidence` from 0 to 1, and `gap_hours` to the
+        matching visit, negative if that came first.
     """
     identified = holds(~F.col("ppn").isin(*placeholders))
     known, unknown = (
@@ -151,7 +152,8 @@ def link_unidentified_episodes(
 
     status = (
         F.when(F.col("arrival_dtg").isNull(), "no_arrival")
-        .when(single, "linked")
+        .when(single & (F.col("confidence") >= min_confidence), "linked")
+        .when(single, "doubtful")
         .when(~single, "ambiguous")
         .otherwise("no_candidate")
     )

@@ -30,7 +30,9 @@ def _local_groups(links: DataFrame, pass_no: int, links_at_once: int) -> DataFra
     # These functions are nested so that they travel with the task and need nothing installed.
     def merge(held: list[pa.RecordBatch]) -> pa.RecordBatch:
         ends = np.concatenate([side.to_numpy() for side in pa.Table.from_batches(held).columns])
-        _, seen_at, index = np.unique(ends.view(np.uint64) * scramble, True, True)
+        _, seen_at, index = np.unique(
+            ends.view(np.uint64) * scramble, return_index=True, return_inverse=True
+        )
         one, other = np.split(index, 2)
         leader = np.arange(len(seen_at))
         while len(one):
@@ -53,10 +55,10 @@ def _local_groups(links: DataFrame, pass_no: int, links_at_once: int) -> DataFra
         if size:
             yield merge(held)
 
+    # Sorting keeps a number's links together, and makes a retried task form the same groups.
     both_ways = links.union(links.select("other", "one"))
-    return both_ways.hint("rebalance", "one").mapInArrow(
-        merge_partition, "number bigint, leader bigint"
-    )
+    arranged = both_ways.hint("rebalance", "one").sortWithinPartitions("one", "other")
+    return arranged.mapInArrow(merge_partition, "number bigint, leader bigint")
 
 
 def resolve_patient_links(notices: DataFrame, links_at_once: int = LINKS_AT_ONCE) -> DataFrame:

@@ -32,7 +32,8 @@ SECOND = "_second"
 REACH = 2
 
 _SLOT = "_slot"
-_UNDATED_SLOT = 2**63 - 1
+# A second, or a slot, that no arrival has.
+_NEVER = 2**63 - 1
 
 Step = Callable[[DataFrame], DataFrame]
 
@@ -58,7 +59,7 @@ def whole(order: WindowSpec) -> WindowSpec:
 
 
 def _slot_number(seconds: int) -> Column:
-    return F.coalesce(F.floor(F.col(SECOND) / seconds), F.lit(_UNDATED_SLOT))
+    return F.coalesce(F.floor(F.col(SECOND) / seconds), F.lit(_NEVER))
 
 
 class Neighbours:
@@ -113,7 +114,12 @@ class Timelines:
 
     @classmethod
     def of(
-        cls, episodes: DataFrame, *, patients: DataFrame | None = None, keep_invalid: bool = False
+        cls,
+        episodes: DataFrame,
+        *,
+        patients: DataFrame | None = None,
+        keep_invalid: bool = False,
+        hot: HotKeys | None = None,
     ) -> Self:
         """Arrange rows with `source_row`, `ppn` and `arrival_dtg`, keeping each visit's first.
 
@@ -121,10 +127,12 @@ class Timelines:
             episodes: Pass only the columns that are needed; long timelines carry them all.
             patients: If given, only the patients in its `ppn` column are kept.
             keep_invalid: Whether rows without patient or arrival stay.
+            hot: The hot patient numbers, if they are already known.
         """
         if not keep_invalid:
             episodes = episodes.where(F.col("ppn").isNotNull())
-        hot = find_hot_keys(episodes, ["ppn"])
+        if hot is None:
+            hot = find_hot_keys(episodes, ["ppn"])
         short = episodes.where(~hot.matches()) if hot else episodes
         long = episodes.where(hot.matches()) if hot else None
         parts = cls(short, long, hot)
@@ -135,7 +143,7 @@ class Timelines:
         def arrange_short(rows: DataFrame) -> DataFrame:
             # Sorted latest first, like the neighbour window that follows, so both share one sort.
             order = Window.partitionBy("ppn").orderBy(F.desc_nulls_first(SECOND), "source_row")
-            repeat = F.lag(SECOND, 1, _UNDATED_SLOT).over(order).eqNullSafe(F.col(SECOND))
+            repeat = F.lag(SECOND, 1, _NEVER).over(order).eqNullSafe(F.col(SECOND))
             rows = rows.withColumn(SECOND, second).withColumn("_repeat", repeat)
             kept = rows.where(~F.col("_repeat")).drop("_repeat")
             return kept if keep_invalid else kept.where(F.col(SECOND).isNotNull())

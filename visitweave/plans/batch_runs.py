@@ -23,7 +23,6 @@ from visitweave.schema import FACILITY, SEPARATION
 from visitweave.storage import (
     list_names,
     read_note,
-    replacing_writer,
     require_separate_output,
     save_table,
     write_note,
@@ -99,8 +98,9 @@ def run_batches(
         encounters = build_encounters(timelines.join(patients), visits.rules)
         rows = encounter_fields(encounters, visits.rules, keep=["batch_id"])
         subfolder = f"rows/run-{run_no}-{uuid.uuid4().hex}"
-        path = f"{folder}/{subfolder}"
-        replacing_writer(rows, path, ["batch_id"]).parquet(path)
+        # Rebalancing gives a small batch one file, and still spreads a large one over many tasks.
+        by_batch = rows.hint("rebalance", "batch_id").write.partitionBy("batch_id")
+        by_batch.parquet(f"{folder}/{subfolder}")
         run = FinishedRun(run_no, list(portion), subfolder, settings, rows.schema.jsonValue())
         write_note(spark, f"{folder}/finished/{run_no:06d}.json", json.dumps(asdict(run)))
     return pending

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from visitweave.operators import updates as feed
 from visitweave.operators.output import encounter_fields
 from visitweave.operators.prepare import VISIT_KEY, is_valid, parse_arrival
+from visitweave.operators.skew import find_hot_keys
 from visitweave.sources.versioned import VERSION, VersionedTable
 from visitweave.storage import checkpoint, save_table
 from visitweave.visits import Visits
@@ -26,7 +27,10 @@ def run_merge(stored: DataFrame, updates: DataFrame, folder: str) -> DataFrame:
 
 def updated_visits(visits: Visits, deciding: DataFrame) -> Visits:
     """`visits` after the `deciding_updates`. Stored rows win over updates among duplicates."""
-    return replace(visits, raw=feed.in_file_order(feed.merge_updates(visits.raw, deciding)))
+    merged = feed.in_file_order(feed.merge_updates(visits.raw, deciding))
+    # Sizing patients on the two inputs spares running the merge just for that.
+    numbers = visits.raw.select("ppn").union(deciding.select("ppn")).dropna()
+    return replace(visits, raw=merged, hot_patients=find_hot_keys(numbers, ["ppn"]))
 
 
 def encounter_store(spark: SparkSession, path: str) -> VersionedTable:

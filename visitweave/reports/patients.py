@@ -176,6 +176,6 @@ def relinked_encounters(visits: Visits, people: DataFrame) -> DataFrame:
     """
     needed = ("arrival_date", "arrival_time", "mode_of_separation", "facility_identifier")
     merged = checkpoint(relink(visits.raw.select("source_row", "ppn", *needed), people))
-    encounters = replace(visits, raw=merged).encounters("source_ppn")
+    encounters = Visits(merged, visits.lookups, visits.rules).encounters("source_ppn")
     summary = per_encounter(encounters, source_numbers=F.count_distinct("source_ppn"))
     return summary.withColumnRenamed("ppn", "person_ppn")

@@ -11,12 +11,10 @@ from visitweave.operators.prepare import only_valid
 from visitweave.operators.ranking import number_sorted
 from visitweave.operators.skew import shuffle_partitions
 from visitweave.schema import AREA, FACILITY, SEPARATION
+from visitweave.sketches.merging import SKETCH_BITS, branch
 from visitweave.storage import save_table
 from visitweave.visits import Visits
 
-# 2**14 registers or entries give both kinds of sketch a standard error of about 0.8%.
-SKETCH_BITS = 14
-
 
 def save_monthly_sketches(visits: Visits, path: str) -> DataFrame:
     """Save per area and month the exact `records` and a HyperLogLog `sketch` of the patients."""
@@ -71,11 +69,14 @@ def shared_patients(visits: Visits) -> DataFrame:
     The visits are reduced to one theta sketch per facility in a single pass. Only those sketches
     are paired, so that work depends on the facility list and not on the number of patients.
     """
+    spark = visits.raw.sparkSession
     sketches = (
         visits.records(FACILITY)
         .dropna(subset=["ppn", FACILITY])
-        .groupBy(F.col(FACILITY).alias("facility"))
+        .groupBy(F.col(FACILITY).alias("facility"), branch(spark))
         .agg(F.theta_sketch_agg("ppn", SKETCH_BITS).alias("sketch"))
+        .groupBy("facility")
+        .agg(F.theta_union_agg("sketch", SKETCH_BITS).alias("sketch"))
         .withColumn("patients", F.theta_sketch_estimate("sketch"))
     )
     ranked, total = number_sorted(sketches, "place", "facility")
@@ -85,7 +86,7 @@ def shared_patients(visits: Visits) -> DataFrame:
     either = F.col("patients_a") + F.col("patients_b") - F.col("approx_shared")
     return (
         one.where(F.col("place_a") < total)
-        .repartition(shuffle_partitions(ranked.sparkSession), "place_a")
+        .repartition(shuffle_partitions(spark), "place_a")
         .withColumn("place_b", F.explode(later_places))
         .join(other, "place_b")
         .withColumn("approx_shared", F.least(overlap, "patients_a", "patients_b"))
@@ -94,7 +95,7 @@ def shared_patients(visits: Visits) -> DataFrame:
 
 
 def gap_quantiles(
-    visits: Visits, percents: Sequence[int] = (10, 25, 50, 75, 90, 95), accuracy: int = 2000
+    visits: Visits, percents: Sequence[int] = (10, 25, 50, 75, 90, 95), accuracy: int = 1000
 ) -> DataFrame:
     """Percentiles of the hours to a patient's next visit, by how the visit before it ended.
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from visitweave.functions.text import cleaned, quoted, trimmed
-from visitweave.sketches.patients import SKETCH_BITS
+from visitweave.sketches.merging import SKETCH_BITS, branch
 
 # A frequent-items sketch with m counters is off by at most 3.5 / m of the rows. With sixteen
 # counters per reportable value, that is under a quarter of the share that must be reported.
@@ -16,28 +16,46 @@ _COUNTERS_PER_VALUE = 16
 def column_profile(rows: DataFrame) -> DataFrame:
     """Per column: nulls and estimated distinct values; for text also padding, blanks and length."""
 
-    def profile(name: str, kind: str) -> Column:
+    def measure(name: str, kind: str) -> Column:
         value = F.col(quoted(name))
         if kind == "string":
             padded = F.count_if(trimmed(quoted(name)) != value)
             blank = F.count(value) - F.count(cleaned(quoted(name)))
             longest = F.max(F.length(value))
         else:
-            padded = blank = longest = F.lit(None)
+            padded = blank = longest = F.lit(None).cast("int")
         # Sketches skip empty text and take few types, so they are given a hash of the value.
         sketch = F.hll_sketch_agg(F.when(value.isNotNull(), F.xxhash64(value)), SKETCH_BITS)
+        return F.struct(
+            F.count(value).alias("filled"),
+            padded.alias("padded"),
+            blank.alias("blank"),
+            longest.alias("longest"),
+            sketch.alias("sketch"),
+        ).alias(name)
+
+    def combine(name: str) -> Column:
+        part = F.col(quoted(name))
+        records = F.zeroifnull(F.sum("_records"))
         return F.struct(
             F.lit(name).alias("column_name"),
-            F.count("*").alias("records"),
-            F.count_if(value.isNull()).alias("null_rows"),
-            padded.cast("bigint").alias("padded_rows"),
-            blank.cast("bigint").alias("blank_rows"),
-            longest.cast("int").alias("max_length"),
-            F.hll_sketch_estimate(sketch).alias("approx_distinct"),
+            records.alias("records"),
+            (records - F.zeroifnull(F.sum(part.filled))).alias("null_rows"),
+            F.sum(part.padded).alias("padded_rows"),
+            F.sum(part.blank).alias("blank_rows"),
+            F.max(part.longest).alias("max_length"),
+            F.hll_sketch_estimate(F.hll_union_agg(part.sketch)).alias("approx_distinct"),
         )
 
-    profiles = F.array(*(profile(name, kind) for name, kind in rows.dtypes))
-    return rows.agg(profiles.alias("profiles")).select(F.inline("profiles"))
+    texts = [name for name, kind in rows.dtypes if kind == "string"]
+    is_text = F.col("column_name").isin(texts)
+    return (
+        rows.groupBy(branch(rows.sparkSession))
+        .agg(F.count("*").alias("_records"), *(measure(*column) for column in rows.dtypes))
+        .agg(F.array(*map(combine, rows.columns)).alias("profiles"))
+        .select(F.inline("profiles"))
+        .withColumns({n: F.when(is_text, F.zeroifnull(n)) for n in ("padded_rows", "blank_rows")})
+    )
 
 
 def frequent_values(rows: DataFrame, columns: Sequence[str], one_in: int = 1000) -> DataFrame:
@@ -46,11 +64,15 @@ def frequent_values(rows: DataFrame, columns: Sequence[str], one_in: int = 1000)
     Every value on at least one row in `one_in` is reported, and none on fewer than half as many.
     """
     texts = rows.select(*(F.col(quoted(name)).cast("string").alias(name) for name in columns))
-    top = F.expr(f"approx_top_k(value_text, {2 * one_in + 1}, {_COUNTERS_PER_VALUE * one_in})")
+    counters = _COUNTERS_PER_VALUE * one_in
+    sketch = F.expr(f"approx_top_k_accumulate(value_text, {counters})")
+    top = F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {counters}), {2 * one_in})")
     return (
         texts.unpivot([], None, "column_name", "value_text")
+        .groupBy("column_name", branch(rows.sparkSession))
+        .agg(F.count("*").alias("records"), sketch.alias("sketch"))
         .groupBy("column_name")
-        .agg(F.count("*").alias("records"), top.alias("top"))
+        .agg(F.sum("records").alias("records"), top.alias("top"))
         .select("column_name", "records", F.inline("top"))
         .where(F.col("item").isNotNull() & (F.col("count") >= 0.75 * F.col("records") / one_in))
         .select(

@@ -48,15 +48,10 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 def _headers(lines: DataFrame) -> DataFrame:
     """Per file: its `header_id`, and its `raw_names` and clean `names`, null if unreadable."""
-    # Grouping ids alone and fetching the texts afterwards spares sorting all lines by file.
-    first_ids = lines.groupBy("file_name").agg(F.min("line_id").alias("line_id")).select("line_id")
     return (
-        lines.join(first_ids, "line_id", "left_semi")
-        .select(
-            "file_name",
-            F.col("line_id").alias("header_id"),
-            split_header(F.col("line_text")).alias("raw_names"),
-        )
+        lines.groupBy("file_name")
+        .agg(F.min("line_id").alias("header_id"), F.min_by("line_text", "line_id").alias("header"))
+        .select("file_name", "header_id", split_header(F.col("header")).alias("raw_names"))
         .withColumn("names", clean_names(F.col("raw_names")))
     )
 

@@ -46,17 +46,12 @@ def local_table(spark: SparkSession, schema: StructType | str, **columns: Sequen
 
 
 def replacing_writer(rows: DataFrame, path: str, partition_by: Sequence[str]) -> DataFrameWriter:
-    """A writer that replaces the whole table at `path`, and refuses to replace anything else.
-
-    Rows are rebalanced by the partition columns, so that small partitions get one file each and
-    large ones are still written by many tasks.
-    """
+    """A writer that replaces the whole table at `path`, and refuses to replace anything else."""
     table_parts = ("part-", *(f"{name}=" for name in partition_by))
     for name in list_names(rows.sparkSession, path):
         if not name.startswith(table_parts):
             raise FileExistsError(f"{path} holds {name}, which isn't part of an earlier result.")
-    arranged = rows.hint("rebalance", *partition_by) if partition_by else rows
-    writer = arranged.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
     return writer.partitionBy(*partition_by)
 
 

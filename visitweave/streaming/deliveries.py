@@ -10,7 +10,6 @@ after a stop changes nothing.
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,17 +36,13 @@ def landed_rows(spark: SparkSession, folder: str, schema: str) -> DataFrame:
 
 @dataclass(frozen=True)
 class Delivery:
-    """The rows of one micro-batch, and its number."""
+    """One micro-batch: its rows, its number and how many rows it has."""
 
     rows: DataFrame
     number: int
+    size: int
     max_broadcast_keys: int = MAX_BROADCAST_KEYS
 
-    @cached_property
-    def size(self) -> int:
-        """The number of rows."""
-        return self.rows.count()
-
     def among(self, keys: DataFrame, keys_per_row: int = 1) -> Callable[[DataFrame], DataFrame]:
         """A filter for saved rows that match one of `keys`, null matching null.
 
@@ -112,7 +107,13 @@ class DeliveryJob(ABC):
         """The job's streaming writes, by the name under which their progress is recorded."""
 
         def on_batch(rows: DataFrame, number: int) -> None:
-            self.apply(Delivery(rows, number, self.max_broadcast_keys))
+            # Counting fills the cache. It also moves the stream's own state on, which must happen
+            # even if the tables already have this delivery.
+            rows.persist()
+            try:
+                self.apply(Delivery(rows, number, rows.count(), self.max_broadcast_keys))
+            finally:
+                rows.unpersist()
 
         writer = self.prepare(stream).writeStream.outputMode(self.output_mode)
         return {"tables": writer.foreachBatch(on_batch)}

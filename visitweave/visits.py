@@ -9,6 +9,7 @@ from visitweave.functions.text import clean_text
 from visitweave.operators.encounters import blank_invalid, build_encounters
 from visitweave.operators.lookups import Lookups
 from visitweave.operators.prepare import codes_as_text, dedupe_episodes, only_valid, parse_arrival
+from visitweave.operators.skew import HotKeys
 from visitweave.operators.timelines import Summary, Timelines
 from visitweave.rules import DEFAULT_RULES, EncounterRules
 from visitweave.schema import CODED_COLUMNS, FACILITY, SEPARATION, require_columns
@@ -24,11 +25,15 @@ class Visits:
 
     Each stage takes the names of the input and label columns that the caller needs, and reads,
     cleans and decodes only those. `source_row`, `ppn` and `arrival_dtg` are always there.
+
+    Attributes:
+        hot_patients: Normally found from `raw`. Give them if `raw` is costly to compute.
     """
 
     raw: DataFrame
     lookups: Lookups
     rules: EncounterRules = DEFAULT_RULES
+    hot_patients: HotKeys | None = None
 
     def _cleaned(self, columns: Sequence[str]) -> DataFrame:
         inputs = (_CODE_OF_LABEL.get(name, name) for name in columns)
@@ -49,8 +54,9 @@ class Visits:
         self, *columns: str, patients: DataFrame | None = None, keep_invalid: bool = False
     ) -> Timelines:
         """The first report of each visit, by patient; see `Timelines.of` for the options."""
+        cleaned = self._cleaned(columns)
         timelines = Timelines.of(
-            self._cleaned(columns), patients=patients, keep_invalid=keep_invalid
+            cleaned, patients=patients, keep_invalid=keep_invalid, hot=self.hot_patients
         )
         return timelines.transform(lambda rows: self.lookups.decode(rows, columns))
 
