@@ -1,8 +1,8 @@
 """Builders for test input. Every patient, hospital and note here is made up."""
 
 import random
-from collections.abc import Iterable, Iterator
-from contextlib import contextmanager
+from collections.abc import Iterable
+from contextlib import AbstractContextManager
 from datetime import date, datetime, timedelta
 from pathlib import Path
 
@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from visitweave.functions.clinical import TERMINAL_SEPARATIONS, TRANSFER_SEPARATIONS
 from visitweave.schema import DIAGNOSIS, EPISODE_COLUMNS, PLACEHOLDER_PPN
+from visitweave.session import temporary_settings
 
 START = datetime(2024, 1, 1)
 HOUR = 3600
@@ -92,18 +93,9 @@ AWKWARD_NOTES = [
 ]
 
 
-@contextmanager
-def setting(spark: SparkSession, key: str, value: object) -> Iterator[None]:
-    """Change a session setting for the length of a block."""
-    before = spark.conf.get(key, None)
-    spark.conf.set(key, str(value))
-    try:
-        yield
-    finally:
-        if before is None:
-            spark.conf.unset(key)
-        else:
-            spark.conf.set(key, before)
+def setting(spark: SparkSession, key: str, value: object) -> AbstractContextManager:
+    """Change one session setting for the length of a block."""
+    return temporary_settings(spark, {key: value})
 
 
 def at(hours: float) -> datetime:

@@ -69,11 +69,10 @@ class Delivery:
         return null_safe_join(first, repeated, VISIT_KEY, "left_anti")
 
 
-class DeliveryJob(ABC):
+class StreamingJob(ABC):
     """A streaming job that keeps its tables and progress in one folder, and resumes from there."""
 
     output_mode = "append"
-    max_broadcast_keys = MAX_BROADCAST_KEYS
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
@@ -93,8 +92,8 @@ class DeliveryJob(ABC):
         """The part of the work that runs on the stream itself."""
 
     @abstractmethod
-    def apply(self, delivery: Delivery) -> None:
-        """Bring the saved tables up to date with one delivery of the prepared stream."""
+    def on_batch(self, rows: DataFrame, number: int) -> None:
+        """Save the effect of one micro-batch of the prepared stream. It may come again."""
 
     def current(self) -> DataFrame:
         """The output as of the last finished delivery."""
@@ -105,18 +104,8 @@ class DeliveryJob(ABC):
 
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
         """The job's streaming writes, by the name under which their progress is recorded."""
-
-        def on_batch(rows: DataFrame, number: int) -> None:
-            # Counting fills the cache. It also moves the stream's own state on, which must happen
-            # even if the tables already have this delivery.
-            rows.persist()
-            try:
-                self.apply(Delivery(rows, number, rows.count(), self.max_broadcast_keys))
-            finally:
-                rows.unpersist()
-
         writer = self.prepare(stream).writeStream.outputMode(self.output_mode)
-        return {"tables": writer.foreachBatch(on_batch)}
+        return {"tables": writer.foreachBatch(self.on_batch)}
 
     def start(self, stream: DataFrame, interval: str | None = None) -> list[StreamingQuery]:
         """Look for deliveries at every `interval`, such as `5 minutes`, or only once."""
@@ -135,3 +124,20 @@ class DeliveryJob(ABC):
         finally:
             for query in queries:
                 query.stop()
+
+
+class DeliveryJob(StreamingJob):
+    """A streaming job that holds each delivery against the history in its saved tables."""
+
+    max_broadcast_keys = MAX_BROADCAST_KEYS
+
+    def on_batch(self, rows: DataFrame, number: int) -> None:
+        rows.persist()
+        try:
+            self.apply(Delivery(rows, number, rows.count(), self.max_broadcast_keys))
+        finally:
+            rows.unpersist()
+
+    @abstractmethod
+    def apply(self, delivery: Delivery) -> None:
+        """Bring the saved tables up to date with one delivery."""

@@ -15,8 +15,9 @@ from visitweave.operators.prepare import parse_arrival
 from visitweave.operators.updates import DELETE, UPSERT, unusable_updates, usable_updates
 from visitweave.rules import SECONDS_PER_DAY
 from visitweave.schema import FACILITY
+from visitweave.session import temporary_settings
 from visitweave.sources.versioned import VersionedTable
-from visitweave.streaming.deliveries import Delivery, DeliveryJob
+from visitweave.streaming.deliveries import StreamingJob
 
 _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -26,25 +27,36 @@ _STATE_DEFAULTS = {
 }
 
 
-class _AggregatingJob(DeliveryJob):
-    """A job whose stream emits the aggregates that changed, which it upserts into its output."""
+class _AggregatingJob(StreamingJob):
+    """A job whose stream emits the aggregates that changed, which it upserts into its output.
+
+    `state_partitions` is fixed at the first start, by default at the session's shuffle partitions.
+    Each is a store that commits with every delivery, so about one per core is right.
+    """
 
     output_mode = "update"
 
+    def __init__(
+        self, spark: SparkSession, folder: str, state_partitions: int | None = None
+    ) -> None:
+        super().__init__(spark, folder)
+        self.state_partitions = state_partitions
+
     def start(self, stream: DataFrame, interval: str | None = None) -> list[StreamingQuery]:
-        # A query copies the settings when it starts, so the session gets its own back afterwards.
-        settings = stream.sparkSession.conf
-        unset = [key for key in _STATE_DEFAULTS if settings.get(key, None) is None]
-        for key in unset:
-            settings.set(key, _STATE_DEFAULTS[key])
-        try:
+        spark = stream.sparkSession
+        settings = {key: spark.conf.get(key, value) for key, value in _STATE_DEFAULTS.items()}
+        if self.state_partitions:
+            settings["spark.sql.shuffle.partitions"] = self.state_partitions
+        # A query copies the settings when it starts, so the session can have its own back.
+        with temporary_settings(spark, settings):
             return super().start(stream, interval)
-        finally:
-            for key in unset:
-                settings.unset(key)
 
-    def apply(self, delivery: Delivery) -> None:
-        self.output.write(delivery.number, delivery.rows)
+    def on_batch(self, rows: DataFrame, number: int) -> None:
+        if number in self.output.versions():
+            # The table is ahead of the stream, whose state moves on only if the rows are computed.
+            rows.write.format("noop").mode("append").save()
+        else:
+            self.output.write(number, rows)
 
 
 class LatestRecords(_AggregatingJob):
@@ -85,8 +97,14 @@ class LatestRecords(_AggregatingJob):
 class ReportingDelay(_AggregatingJob):
     """Counts per day received and facility how long after the visit its record came in."""
 
-    def __init__(self, spark: SparkSession, folder: str, lookups: Lookups) -> None:
-        super().__init__(spark, folder)
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        lookups: Lookups,
+        state_partitions: int | None = None,
+    ) -> None:
+        super().__init__(spark, folder, state_partitions)
         self.lookups = lookups
 
     @property
