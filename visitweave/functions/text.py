@@ -4,6 +4,8 @@ These expressions are applied to dozens of columns at once, so they are written
 then builds a whole expression, where the column API would need a hundred trips to the JVM.
 """
 
+from collections.abc import Container
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,19 +20,27 @@ def _trim_sql(text: str) -> str:
     return f"if(contains({text}, '\t'), btrim({text}, ' \t'), trim({text}))"
 
 
-def trimmed(text: str) -> Column:
-    """The SQL expression `text` without the spaces and tabs around it."""
-    return F.expr(_trim_sql(text))
+def _clean_sql(text: str) -> str:
+    value = _trim_sql(text)
+    return f"if({value} IN ('', 'NA'), NULL, {value})"
+
 
+def trimmed(name: str) -> Column:
+    """A text column without the spaces and tabs around its values."""
+    return F.expr(_trim_sql(quoted(name)))
 
-def cleaned(text: str) -> Column:
-    """The SQL expression `text` trimmed, or null if it is then empty or `NA`."""
-    value = _trim_sql(text)
-    return F.expr(f"if({value} IN ('', 'NA'), NULL, {value})")
+
+def cleaned(name: str) -> Column:
+    """A text column trimmed, with null where a value is then empty or `NA`."""
+    return F.expr(_clean_sql(quoted(name)))
+
+
+def each_cleaned(name: str) -> Column:
+    """An array column with all its texts `cleaned`."""
+    return F.expr(f"transform({quoted(name)}, text -> {_clean_sql('text')})")
 
 
-def clean_text(rows: DataFrame) -> DataFrame:
-    """Clean every text column. Case, inner white space and leading zeros stay."""
-    return rows.withColumns(
-        {name: cleaned(quoted(name)) for name, kind in rows.dtypes if kind == "string"}
-    )
+def clean_text(rows: DataFrame, names: Container[str] | None = None) -> DataFrame:
+    """Clean some or all text columns. Case, inner white space and leading zeros stay."""
+    texts = [name for name, kind in rows.dtypes if kind == "string"]
+    return rows.withColumns({n: cleaned(n) for n in texts if names is None or n in names})

@@ -5,7 +5,7 @@ age, under a day away, that agrees on one of several kinds of evidence. The stro
 candidate decides, and it links only if it points to a single patient.
 
 Candidates are never paired with visits one by one. They are summed up per kind of evidence, value
-and day, and each visit looks up three such days, so the work is linear however crowded a day is.
+and day, and a visit looks up only its own and the adjoining days, so the work is linear.
 
 Strangers agree by chance too. To measure how often, every visit is also linked as a decoy, moved
 two weeks on. The confidence of a kind of evidence is the share of its links that chance doesn't
@@ -97,11 +97,13 @@ def _best_candidates(unidentified: DataFrame, candidate_days: DataFrame) -> Data
     """Per visit and decoy: the strongest evidence with a candidate, and the nearest such one."""
     moment = epoch_seconds(F.col("arrival_dtg")) + F.col("decoy").cast("int") * _DECOY_SHIFT
     own_day = F.floor(F.col("moment") / SECONDS_PER_DAY)
+    first_day = own_day - (F.col("side") <= 0).cast("int")
+    last_day = own_day + (F.col("side") >= 0).cast("int")
     probes = (
         _with_clues(unidentified.dropna(subset="arrival_dtg"), sent_on_if=1)
         .withColumn("decoy", F.explode(F.lit([False, True])))
         .select("source_row", "decoy", "step", "side", "clue", moment.alias("moment"))
-        .withColumn("day", F.explode(F.sequence(own_day - 1, own_day + 1)))
+        .withColumn("day", F.explode(F.sequence(first_day, last_day)))
     )
     gap = F.col("at") - F.col("moment")
     by_evidence = (

@@ -9,6 +9,7 @@ from visitweave.functions.text import clean_text
 from visitweave.functions.times import parse_day_first
 from visitweave.operators.lookups import Lookups
 from visitweave.schema import (
+    CODED_COLUMNS,
     ENCOUNTER_FIELDS,
     EPISODE_COLUMNS,
     LABEL_COLUMNS,
@@ -70,14 +71,28 @@ def dedupe_episodes(rows: DataFrame) -> DataFrame:
     return first_per_key(rows, VISIT_KEY, "source_row")
 
 
-def clean_episodes(raw: DataFrame) -> DataFrame:
-    """Check the layout, clean all text and parse the arrival. Unknown columns pass through.
+def parse_episodes(raw: DataFrame) -> DataFrame:
+    """Check the layout and parse the arrival. Unknown columns pass through.
 
     Columns that an earlier run derived are dropped, so that saved output can be regrouped.
     """
     require_columns(raw, ("source_row", *REQUIRED_COLUMNS), "the episodes")
     reported = raw.drop("arrival_dtg", *LABEL_COLUMNS, *ENCOUNTER_FIELDS)
-    return clean_text(parse_arrival(codes_as_text(reported)))
+    return parse_arrival(codes_as_text(reported))
+
+
+def clean_codes(episodes: DataFrame, labels: Sequence[str] = LABEL_COLUMNS) -> DataFrame:
+    """Clean the coded columns behind some or all labels."""
+    return clean_text(episodes, [column.code for column in CODED_COLUMNS if column.label in labels])
+
+
+def clean_other_text(episodes: DataFrame) -> DataFrame:
+    """Clean all text but the coded columns.
+
+    Call this and `clean_codes` on different sides of a shuffle or window. For all columns at once
+    Spark generates a method that is too long for the JVM to compile, and runs it interpreted.
+    """
+    return clean_text(episodes, set(episodes.columns) - {column.code for column in CODED_COLUMNS})
 
 
 def prepare_episodes(raw: DataFrame, lookups: Lookups) -> DataFrame:
@@ -85,4 +100,4 @@ def prepare_episodes(raw: DataFrame, lookups: Lookups) -> DataFrame:
 
     Labels are added last, so the shuffle carries short codes in place of long texts.
     """
-    return lookups.decode(dedupe_episodes(clean_episodes(raw)))
+    return lookups.decode(clean_other_text(dedupe_episodes(clean_codes(parse_episodes(raw)))))

@@ -19,8 +19,8 @@ def column_profile(rows: DataFrame) -> DataFrame:
     def measure(name: str, kind: str) -> Column:
         value = F.col(quoted(name))
         if kind == "string":
-            padded = F.count_if(trimmed(quoted(name)) != value)
-            blank = F.count(value) - F.count(cleaned(quoted(name)))
+            padded = F.count_if(trimmed(name) != value)
+            blank = F.count(value) - F.count(cleaned(name))
             longest = F.max(F.length(value))
         else:
             padded = blank = longest = F.lit(None).cast("int")

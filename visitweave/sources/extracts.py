@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from visitweave.functions.clinical import holds
 from visitweave.functions.csv_text import clean_names, split_header, split_line
-from visitweave.functions.text import cleaned, trimmed
+from visitweave.functions.text import each_cleaned, trimmed
 from visitweave.operators.prepare import parse_arrival
 from visitweave.operators.ranking import file_position, number_in_file_order
 from visitweave.operators.skew import salted_join
@@ -100,8 +100,8 @@ def _with_layout(lines: DataFrame, layouts: DataFrame, max_broadcast_files: int)
     return salted_join(lines, side, ["file_name"], spread_by="line_id")
 
 
-def _field(name: str) -> Column:
-    return cleaned(f"get(fields, places[{EPISODE_COLUMNS.index(name)}])")
+def _field(name: str) -> str:
+    return f"get(fields, places[{EPISODE_COLUMNS.index(name)}])"
 
 
 def check_lines(
@@ -127,25 +127,25 @@ def check_lines(
         _with_layout(lines, layouts, max_broadcast_files)
         .where((F.col("line_id") > F.col("header_id")) & (trimmed("line_text") != ""))
         .withColumn("fields", F.when(F.col("complete"), split_line(text)))
-        .withColumns({name: _field(name) for name in EPISODE_COLUMNS})
+        .withColumn("fields", each_cleaned("fields"))
     )
-    plain_numbers = F.col("ppn").rlike(_KEY_NUMBER) & F.col("project_recnum").rlike(_KEY_NUMBER)
+    ppn, record = (F.expr(_field(name)) for name in ("ppn", "project_recnum"))
     status = (
         F.when(~F.col("complete"), "bad_header")
         .when(~holds(F.array_size("fields") == F.col("header_fields")), "malformed")
-        .when(~plain_numbers, "bad_number")
+        .when(~ppn.rlike(_KEY_NUMBER) | ~record.rlike(_KEY_NUMBER), "bad_number")
         .otherwise(ACCEPTED)
     )
     accepted = F.col("status") == ACCEPTED
-    return body.withColumn("status", status).select(
-        "line_id",
-        "file_name",
-        "status",
-        *(
-            F.when(accepted, F.col(name).try_cast(NUMBER_TYPES.get(name, "string"))).alias(name)
-            for name in EPISODE_COLUMNS
-        ),
-        F.when(~accepted, text).alias("line_text"),
+    kept = {"fields": F.when(accepted, F.col("fields")), "line_text": F.when(~accepted, text)}
+    typed = (
+        f"try_cast({_field(name)} AS {NUMBER_TYPES.get(name, 'string')}) AS {name}"
+        for name in EPISODE_COLUMNS
+    )
+    return (
+        body.withColumn("status", status)
+        .withColumns(kept)
+        .selectExpr("line_id", "file_name", "status", *typed, "line_text")
     )
 
 

@@ -20,7 +20,14 @@ from visitweave.operators.encounters import (
     per_encounter,
 )
 from visitweave.operators.lookups import Lookups
-from visitweave.operators.prepare import VISIT_KEY, clean_episodes, only_valid, parse_arrival
+from visitweave.operators.prepare import (
+    VISIT_KEY,
+    clean_codes,
+    clean_other_text,
+    only_valid,
+    parse_arrival,
+    parse_episodes,
+)
 from visitweave.operators.timelines import Timelines, so_far
 from visitweave.rules import DEFAULT_RULES, SECONDS_PER_DAY, EncounterRules
 from visitweave.schema import FACILITY, SEPARATION
@@ -40,10 +47,11 @@ class PreparedEpisodes(DeliveryJob):
         return self.table("episodes")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return clean_episodes(stream)
+        return clean_codes(parse_episodes(stream))
 
     def apply(self, delivery: Delivery) -> None:
-        self.output.write(delivery.number, self.lookups.decode(delivery.unseen(self.output)))
+        new = clean_other_text(delivery.unseen(self.output))
+        self.output.write(delivery.number, self.lookups.decode(new))
 
 
 class _ValidEpisodeJob(DeliveryJob):
