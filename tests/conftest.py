@@ -51,6 +51,12 @@ def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     return made_up.write_tables(tmp_path_factory.mktemp("empty"))
 
 
+@pytest.fixture(params=["data_dir", "odd_dir"])
+def any_dir(request: pytest.FixtureRequest) -> str:
+    """Run a test twice: on the generated tables and on the odd ones."""
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture(scope="session")
 def lookups(spark: SparkSession, empty_dir: str) -> Lookups:
     """The made-up code lists."""

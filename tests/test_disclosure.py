@@ -64,9 +64,9 @@ def test_no_hidden_count_follows_from_the_published_ones(spark, size):
     assert (np.abs(unexplained).max(axis=1) > 1e-6).all()
 
 
-def test_the_release_keeps_its_totals_and_shows_no_small_count(spark, data_dir):
-    released = safe_release_counts(spark, data_dir).collect()
-    encounters = run_sql(sql.statements()["encounter_table"], data_dir).num_rows
+def test_the_release_keeps_its_totals_and_shows_no_small_count(spark, any_dir):
+    released = safe_release_counts(spark, any_dir).collect()
+    encounters = run_sql(sql.statements()["encounter_table"], any_dir).num_rows
     assert [row.encounters for row in released if row[:3] == (None, None, None)] == [encounters]
     assert all(row.suppressed == (row.encounters is None) for row in released)
     assert min(row.encounters for row in released if not row.suppressed) == 5

@@ -22,11 +22,6 @@ RECORDS = sql.complete(
 )
 
 
-@pytest.fixture(params=["data_dir", "odd_dir"])
-def folder(request):
-    return request.getfixturevalue(request.param)
-
-
 @pytest.fixture
 def crowd(spark, lookups):
     """200,000 patients at one facility in January and at another in March; 50,000 are at both."""
@@ -42,16 +37,16 @@ def crowd(spark, lookups):
     return Visits(raw, lookups)
 
 
-def test_distinct_patients(spark, folder):
+def test_distinct_patients(spark, any_dir):
     groups = defaultdict(list)
-    for row in run_sql(RECORDS, folder).to_pylist():
+    for row in run_sql(RECORDS, any_dir).to_pylist():
         area, arrival = row["area_identifier_chr"], row["arrival_dtg"]
         if None not in (area, arrival, row["ppn"]):
             month = arrival.date().replace(day=1)
             periods = [("month", area, month), ("year", area, month.replace(month=1))]
             for group in [*periods, ("area", area, None), ("total", None, None)]:
                 groups[group].append(row["ppn"])
-    rows = estimates.approx_distinct_patients(spark, folder).collect()
+    rows = estimates.approx_distinct_patients(spark, any_dir).collect()
     result = {row[:3]: row[3:] for row in rows}
     assert result == {
         group: (len(seen), pytest.approx(len(set(seen)), rel=0.05, abs=2))
@@ -66,12 +61,12 @@ def test_saved_sketches_answer_any_range_of_months(crowd, tmp_path):
         assert rows_of(result) == [("North", records, pytest.approx(distinct, rel=0.05))]
 
 
-def test_shared_patients(spark, folder):
+def test_shared_patients(spark, any_dir):
     seen = defaultdict(set)
-    for row in run_sql(RECORDS, folder).to_pylist():
+    for row in run_sql(RECORDS, any_dir).to_pylist():
         if None not in (row["ppn"], row["facility_identifier_chr"]):
             seen[row["facility_identifier_chr"]].add(row["ppn"])
-    assert rows_of(estimates.approx_shared_patients(spark, folder)) == [
+    assert rows_of(estimates.approx_shared_patients(spark, any_dir)) == [
         (a, b, len(seen[a] & seen[b]), len(seen[a] | seen[b]))
         for a, b in combinations(sorted(seen), 2)
     ]
@@ -83,12 +78,12 @@ def test_shared_patients_beyond_the_size_of_a_sketch(crowd):
     ]
 
 
-def test_gap_quantiles(spark, folder):
+def test_gap_quantiles(spark, any_dir):
     gaps = defaultdict(list)
-    for row in run_sql(sql.statements()["valid_episodes"], folder).to_pylist():
+    for row in run_sql(sql.statements()["valid_episodes"], any_dir).to_pylist():
         if row["hours_to_next"] is not None:
             gaps[row["mode_of_separation_chr"]].append(row["hours_to_next"])
-    result = estimates.approx_gap_quantiles(spark, folder).collect()
+    result = estimates.approx_gap_quantiles(spark, any_dir).collect()
     assert len(result) == 6 * len(gaps)
     for label, pct, count, hours in result:
         own = sorted(gaps[label])
@@ -110,9 +105,9 @@ def assert_frequent_values(result, table):
         assert abs(estimate - counts[value]) <= len(table) / 2000 <= counts[value]
 
 
-def test_frequent_values(spark, folder):
-    table = run_sql("FROM ed_episodes", folder).select(estimates.WATCHED_COLUMNS)
-    assert_frequent_values(estimates.approx_frequent_values(spark, folder), table)
+def test_frequent_values(spark, any_dir):
+    table = run_sql("FROM ed_episodes", any_dir).select(estimates.WATCHED_COLUMNS)
+    assert_frequent_values(estimates.approx_frequent_values(spark, any_dir), table)
 
 
 def test_frequent_values_among_many_rare_ones(spark):
@@ -125,8 +120,8 @@ def test_frequent_values_among_many_rare_ones(spark):
     assert_frequent_values(profile.frequent_values(rows, rows.columns), rows.toArrow())
 
 
-def test_column_profile(spark, folder):
-    table = run_sql("FROM ed_episodes", folder)
+def test_column_profile(spark, any_dir):
+    table = run_sql("FROM ed_episodes", any_dir)
     expected = {}
     for field in table.schema:
         values = table[field.name].drop_null().to_pylist()
@@ -137,7 +132,7 @@ def test_column_profile(spark, folder):
             text = (padded, blank, max(map(len, values), default=None))
         distinct = pytest.approx(len(set(values)), rel=0.05, abs=2)
         expected[field.name] = (len(table), len(table) - len(values), *text, distinct)
-    result = estimates.approx_column_profile(spark, folder).collect()
+    result = estimates.approx_column_profile(spark, any_dir).collect()
     assert {row[0]: row[1:] for row in result} == expected
 
 

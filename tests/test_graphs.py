@@ -48,11 +48,11 @@ def test_chains_hubs_and_cycles_resolve_to_one_number(spark, hot_keys, links_at_
     assert rows_of(resolve_patient_links(notices, links_at_once)) == people_by_merging_sets(links)
 
 
-def test_hub_ranks_solve_their_equations(spark, data_dir):
-    flows = run_sql(sql.statements()["transfer_flows"], data_dir).to_pylist()
+def test_hub_ranks_solve_their_equations(spark, any_dir):
+    flows = run_sql(sql.statements()["transfer_flows"], any_dir).to_pylist()
     edges = [(flow["from_facility"], flow["to_facility"], flow["patients"]) for flow in flows]
     totals, ranks = ranks_by_solving(edges, 0.85)
-    result = rows_of(transfer_hub_rank(spark, data_dir))
+    result = rows_of(transfer_hub_rank(spark, any_dir))
     assert [row[:3] for row in result] == totals
     assert [row[3] for row in result] == pytest.approx(ranks, abs=1e-13)
 

@@ -128,6 +128,21 @@ def test_segments_are_tight_and_settled(spark, data_dir):
     assert (own <= distances.min(axis=1)).mean() >= 0.95
 
 
+def test_six_kinds_of_patient_fall_into_six_segments(spark, lookups):
+    kinds = [("10", None, 1), ("11", None, 1), ("3", "NA", 1), (None, "1", 1), ("12", " 2", 1)]
+    kinds.append(("10", "03", 20))
+    raw = [
+        visit(100 * kind + copy, 48 * n, "A", separation, triage_category=triage)
+        for kind, (separation, triage, encounters) in enumerate(kinds)
+        for copy in range(3 + kind)
+        for n in range(encounters)
+    ]
+    raw += [visit(None, 0), visit(999, None), raw[0]]
+    result = segments.patient_segments(Visits(episodes(spark, raw), lookups))
+    pairs = {(ppn // 100, segment) for ppn, segment in rows_of(result, "ppn", "segment")}
+    assert len(pairs) == len({segment for _, segment in pairs}) == 6
+
+
 def test_identical_patients_share_one_segment(spark, lookups):
     visits = Visits(episodes(spark, [visit(1, 0), visit(2, 0)]), lookups)
     assert rows_of(segments.patient_segments(visits), "segment") == [(1,), (1,)]
@@ -188,6 +203,22 @@ def test_the_forecast_beats_the_last_week_and_ignores_the_future(spark, data_dir
     assert [row[3] for row in rows_of(blind)] == pytest.approx([row[3] for row in result])
 
 
+def test_the_forecast_learns_a_weekly_pattern(spark, lookups):
+    first, last_known = date(2024, 1, 1), date(2025, 12, 28)
+    raw = [
+        visit(10 * day + n, 24 * day, area_identifier="N")
+        for day in range((last_known - first).days + 1)
+        for n in range(6 if day % 7 == 0 else 2)
+    ]
+    raw += [visit(None, 0, area_identifier="N"), visit(-1, 0), visit(-2, -5, area_identifier="S")]
+    visits = Visits(episodes(spark, raw), lookups)
+    result = forecast.forecast_area_encounters(visits, first, last_known, date(2025, 12, 30))
+    assert rows_of(result) == [
+        ("North", date(2025, 12, 29), 0, pytest.approx(6, rel=0.05)),
+        ("North", date(2025, 12, 30), 0, pytest.approx(2, rel=0.05)),
+    ]
+
+
 def test_linking_finds_patients_whose_number_was_held_back(spark, data_dir):
     visits = read_visits(spark, data_dir)
     valid = run_sql(sql.statements()["valid_episodes"], data_dir)

@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tests.made_up import episodes, odd_visits, rows_of, visit
+from tests.made_up import episodes, frame, odd_visits, rows_of, visit
 from visitweave import Lookups
 from visitweave.operators.prepare import prepare_episodes
 from visitweave.schema import FACILITY, LABEL_COLUMNS, SEPARATION, MissingColumnsError
@@ -47,6 +47,23 @@ def test_lists_too_large_to_broadcast_decode_alike(spark, lookups, empty_dir, ho
     assert rows_of(joined, *columns) == rows_of(broadcast, *columns)
 
 
+def test_chosen_columns_match_their_codes_as_numbers(spark, empty_dir):
+    listed = [(1, "Triage Category", "03", "Pressing"), (2, "Triage Category", "3", "Too late")]
+    dictionary = frame(spark, "code_dictionary", [*listed, (3, "Mode of Arrival", "3", "On foot")])
+    facilities = read_table(spark, empty_dir, "facility_list")
+    codes = ["3", "3.0", "003", "30", "3.5"]
+    raw = [visit(n, 0, triage_category=code, mode_of_arrival=code) for n, code in enumerate(codes)]
+    numeric = Lookups(dictionary, facilities, numeric_codes=["triage_category"])
+    prepared = prepare_episodes(episodes(spark, raw), numeric)
+    assert rows_of(prepared, "triage_category", "triage_chr", "mode_of_arrival_chr") == [
+        ("003", "Pressing", None),
+        ("3", "Pressing", "On foot"),
+        ("3.0", "Pressing", None),
+        ("3.5", None, None),
+        ("30", None, None),
+    ]
+
+
 def test_the_first_report_stays_and_nulls_are_equal(spark, lookups):
     respelled = visit(1, 0, "B") | {"arrival_date": "1JAN24", "arrival_time": "0:00:00"}
     visits = [visit(1, 0), respelled, *[visit(1, None)] * 2, *[visit(None, 0)] * 2]

@@ -9,12 +9,14 @@ from tests.made_up import rows_of, setting
 from visitweave import EncounterRules, TransferRule
 from visitweave.functions.times import plus_seconds, wall_clock
 from visitweave.operators.encounters import build_encounters
+from visitweave.operators.prepare import prepare_episodes
 from visitweave.operators.ranking import number_sorted
 from visitweave.operators.skew import find_hot_keys, null_safe_join, salted_join
 from visitweave.operators.timelines import Timelines
 from visitweave.plans.encounter_job import episodes_to_encounters
 from visitweave.queries.catalogue import all_queries
-from visitweave.sources.tables import read_visits
+from visitweave.sources.extracts import check_lines
+from visitweave.sources.tables import read_table, read_visits
 
 
 def plan_of(result, capsys):
@@ -65,6 +67,16 @@ def test_the_main_job_scans_parses_and_shuffles_once(spark, data_dir, capsys):
     assert [plan.count(step) for step in ("FileScan", "find_in_set", " Exchange ")] == [1, 1, 1]
 
 
+def test_wide_stages_stay_short_enough_for_the_jvm_to_compile(spark, data_dir, capsys):
+    visits = read_visits(spark, data_dir)
+    with setting(spark, "spark.sql.adaptive.enabled", False):
+        episodes_to_encounters(visits).explain("codegen")
+        prepare_episodes(visits.raw, visits.lookups).explain("codegen")
+        check_lines(read_table(spark, data_dir, "extract_lines")).explain("codegen")
+    sizes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
+    assert max(map(int, sizes)) <= 8000
+
+
 def test_copies_are_thinned_before_the_shuffle(spark, data_dir, capsys):
     plan = plan_of(all_queries()["prepare_episodes"](spark, data_dir), capsys)
     assert re.search(r"Exchange hashpartitioning.*\n.*WindowGroupLimit.*Partial", plan)

@@ -10,6 +10,7 @@ from visitweave.operators.lookups import Lookups
 from visitweave.plans import batch_runs, encounter_job, publish, quarantine, refresh
 from visitweave.queries.catalogue import all_queries
 from visitweave.rules import DEFAULT_RULES, EncounterRules, TransferRule
+from visitweave.schema import CODED_COLUMNS
 from visitweave.session import start_session
 from visitweave.sources.extracts import read_lines
 from visitweave.storage import require_separate_output, save_table
@@ -52,7 +53,9 @@ def _rules(options: Options) -> EncounterRules:
 def _lookups(spark: SparkSession, options: Options) -> Lookups:
     if not (options.dictionary and options.facilities):
         raise ValueError("This job needs --dictionary and --facilities.")
-    return encounter_job.open_lookups(spark, options.dictionary, options.facilities, options.format)
+    return encounter_job.open_lookups(
+        spark, options.dictionary, options.facilities, options.format, options.numeric_codes
+    )
 
 
 def _visits(spark: SparkSession, options: Options) -> Visits:
@@ -63,7 +66,9 @@ def _visits(spark: SparkSession, options: Options) -> Visits:
 def _encounters(spark: SparkSession, options: Options) -> None:
     """Save every episode with the fields of its encounter."""
     inputs = (options.episodes, options.dictionary, options.facilities)
-    encounter_job.run_encounter_job(spark, *inputs, options.output, _rules(options), options.format)
+    encounter_job.run_encounter_job(
+        spark, *inputs, options.output, _rules(options), options.format, options.numeric_codes
+    )
 
 
 def _extracts(spark: SparkSession, options: Options) -> None:
@@ -158,6 +163,37 @@ def _query(spark: SparkSession, options: Options) -> None:
     save_table(all_queries()[options.name](spark, options.data), options.output)
 
 
+def _add_rule_options(command: argparse.ArgumentParser) -> None:
+    option = command.add_argument_group("rules").add_argument
+    option(
+        "--episode-hours",
+        type=float,
+        default=DEFAULT_RULES.episode_hours,
+        help="the assumed length of a visit (%(default)s)",
+    )
+    option(
+        "--transfer-hours",
+        type=float,
+        default=DEFAULT_RULES.transfer_hours,
+        help="a transfer joins arrivals less than this far apart (%(default)s)",
+    )
+    option(
+        "--transfer-rule",
+        choices=[rule.value for rule in TransferRule],
+        default=DEFAULT_RULES.transfer_rule.value,
+        help="which two visits a transfer joins (%(default)s)",
+    )
+    option("--id-separator", default="", help="put between the parts of enctr_id to make it unique")
+    option(
+        "--numeric-codes",
+        nargs="+",
+        default=(),
+        choices=[column.code for column in CODED_COLUMNS],
+        metavar="COLUMN",
+        help="coded columns in which 03 and 3.0 mean 3",
+    )
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("visitweave", description="Turn visits into encounters.")
     commands = parser.add_subparsers(required=True, metavar="command")
@@ -174,14 +210,7 @@ def _parser() -> argparse.ArgumentParser:
                 "--format", choices=formats, default="csv", help="of the visits and code lists"
             )
         if rules:
-            command.add_argument("--episode-hours", type=float, default=DEFAULT_RULES.episode_hours)
-            command.add_argument(
-                "--transfer-hours", type=float, default=DEFAULT_RULES.transfer_hours
-            )
-            command.add_argument(
-                "--transfer-rule", choices=list(TransferRule), default=DEFAULT_RULES.transfer_rule
-            )
-            command.add_argument("--id-separator", default="", help="makes enctr_id unique")
+            _add_rule_options(command)
         return command
 
     add(_encounters, *_VISIT_PATHS, rules=True)

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from visitweave.functions.text import clean_text, cleaned
@@ -18,6 +18,7 @@ DICTIONARY_COLUMNS = (
 )
 FACILITY_COLUMNS = ("facility_row", "facility_code", "facility_label")
 DOMAINS = tuple(column.lookup for column in CODED_COLUMNS if column.lookup != FACILITY_LOOKUP)
+_LOOKUP_OF_CODE = {column.code: column.lookup for column in CODED_COLUMNS}
 
 MAX_BROADCAST_CODES = 100_000
 MAX_BROADCAST_BYTES = 16 * 1024 * 1024
@@ -28,20 +29,34 @@ class Lookups:
 
     Text is cleaned and then compared exactly. Null is a code like any other. Where a code is
     listed more than once, the entry that comes first in its file wins, even if it has no label.
+
+    Args:
+        numeric_codes: Coded episode columns in which `03` and `3.0` are to mean `3`, as in files
+            that went through a spreadsheet.
+        max_broadcast_codes: Lists with more codes than this are joined and not broadcast.
     """
 
     def __init__(
         self,
         dictionary: DataFrame,
         facilities: DataFrame,
+        numeric_codes: Sequence[str] = (),
         max_broadcast_codes: int = MAX_BROADCAST_CODES,
     ) -> None:
         require_columns(dictionary, DICTIONARY_COLUMNS, "the code dictionary")
         require_columns(facilities, FACILITY_COLUMNS, "the facility list")
         self._dictionary = dictionary
         self._facilities = facilities
+        self._numeric = [_LOOKUP_OF_CODE[name] for name in numeric_codes]
         self._max_broadcast_codes = max_broadcast_codes
 
+    def _compared_form(self, lookup_name: Column, code: str) -> Column:
+        """A code as it is matched: as it stands, or as a plain number in a numeric lookup."""
+        if not self._numeric:
+            return F.col(code)
+        plain = F.regexp_replace(code, r"^0*(\d+)(?:\.0*)?\z", "$1")
+        return F.when(lookup_name.isin(self._numeric), plain).otherwise(F.col(code))
+
     def entries(self) -> DataFrame:
         """One row per lookup and code, with its label and whether its listings disagree."""
         in_use = cleaned("domain_item_name").isin(*DOMAINS)
@@ -54,6 +69,7 @@ class Lookups:
         label = F.struct("label")
         return (
             clean_text(listed)
+            .withColumn("code", self._compared_form(F.col("lookup_name"), "code"))
             .groupBy("lookup_name", "code")
             .agg(
                 F.min_by("label", "file_row").alias("code_label"),
@@ -81,18 +97,23 @@ class Lookups:
         """Add label columns to cleaned episodes. Unknown codes give null; no row is added."""
         for column in CODED_COLUMNS:
             if column.label in labels:
-                pairs = self.domain(column.lookup).toDF(column.code, column.label)
-                episodes = self._attach(episodes, pairs, [column.code])
-        return episodes
+                code = self._compared_form(F.lit(column.lookup), column.code)
+                pairs = self.domain(column.lookup).toDF("_code", column.label)
+                episodes = self._attach(episodes.withColumn("_code", code), pairs, ["_code"])
+        return episodes.drop("_code")
 
     def look_up(self, codes: DataFrame) -> DataFrame:
         """Add `code_label` and `listed` to rows with `source_row`, `lookup_name` and `code`."""
         labels, _ = self._labels
-        found = self._attach(codes, labels.withColumn("listed", F.lit(True)), labels.columns[:2])
-        return found.fillna({"listed": False})
+        listed = labels.withColumnRenamed("code", "_code").withColumn("listed", F.lit(True))
+        compared = codes.withColumn("_code", self._compared_form(F.col("lookup_name"), "code"))
+        found = self._attach(compared, listed, ["lookup_name", "_code"])
+        return found.drop("_code").fillna({"listed": False})
 
     def _attach(self, rows: DataFrame, side: DataFrame, keys: Sequence[str]) -> DataFrame:
         _, small = self._labels
         if small:
             return null_safe_join(rows, F.broadcast(side), keys, "left")
+        if rows.isStreaming:
+            return null_safe_join(rows, side, keys, "left")
         return salted_join(rows, side, keys, "left", nulls_match=True)

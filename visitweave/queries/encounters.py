@@ -9,7 +9,7 @@ from visitweave.plans import encounter_job, publish
 from visitweave.reports import rule_checks
 from visitweave.rules import EncounterRules, TransferRule
 from visitweave.schema import ENCOUNTER_COLUMNS
-from visitweave.sources.tables import read_visits
+from visitweave.sources.tables import read_unlabelled_visits, read_visits
 from visitweave.storage import checkpoint, new_work_folder
 
 _EPISODE = ("source_row", "ppn", "arrival_dtg")
@@ -38,14 +38,14 @@ def encounters_documented_rule(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def encounters_overlap_only(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encounters by time alone."""
-    visits = read_visits(spark, data_dir, EncounterRules(transfer_rule=TransferRule.OFF))
+    visits = read_unlabelled_visits(spark, data_dir)
     return visits.encounters().select(*_EPISODE, *ENCOUNTER_COLUMNS)
 
 
 def encounters_recorded_stays(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encounters from recorded departures, allowing 24 hours between stays."""
-    timelines = read_visits(spark, data_dir).timelines("departure_date", "departure_time")
-    stays = group_recorded_stays(timelines)
+    visits = read_unlabelled_visits(spark, data_dir)
+    stays = group_recorded_stays(visits.timelines("departure_date", "departure_time"))
     return stays.select(*_EPISODE, "episode_pd_end", "end_assumed", *ENCOUNTER_COLUMNS)
 
 

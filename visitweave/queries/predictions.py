@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from visitweave.models import diagnosis_text, forecast, linkage, mixture, risks, segments
 from visitweave.queries import period
-from visitweave.sources.tables import read_visits
+from visitweave.sources.tables import read_unlabelled_visits, read_visits
 from visitweave.storage import new_work_folder
 
 
@@ -29,7 +29,8 @@ def predict_return(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def code_diagnosis_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """A diagnosis group for every note of the last year and every note without a code."""
-    return diagnosis_text.code_diagnosis_text(read_visits(spark, data_dir), period.LAST_YEAR_START)
+    visits = read_unlabelled_visits(spark, data_dir)
+    return diagnosis_text.code_diagnosis_text(visits, period.LAST_YEAR_START)
 
 
 def patient_segments(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,7 +40,7 @@ def patient_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gap_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three kinds of gap between a patient's visits."""
-    return mixture.gap_mixture(read_visits(spark, data_dir))
+    return mixture.gap_mixture(read_unlabelled_visits(spark, data_dir))
 
 
 def forecast_area_encounters(spark: SparkSession, data_dir: str) -> DataFrame:

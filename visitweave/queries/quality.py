@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from visitweave.plans import quarantine
 from visitweave.reports import quality
-from visitweave.sources.tables import read_table, read_visits
+from visitweave.sources.tables import read_table, read_unlabelled_visits, read_visits
 from visitweave.storage import new_work_folder
 
 
@@ -48,9 +48,9 @@ def encounter_id_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reused_record_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Record numbers that stand for more than one visit."""
-    return quality.reused_record_numbers(read_visits(spark, data_dir))
+    return quality.reused_record_numbers(read_unlabelled_visits(spark, data_dir))
 
 
 def age_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Patient numbers whose recorded ages can't belong to one person."""
-    return quality.age_conflicts(read_visits(spark, data_dir))
+    return quality.age_conflicts(read_unlabelled_visits(spark, data_dir))

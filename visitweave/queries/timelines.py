@@ -5,24 +5,25 @@ from pyspark.sql import functions as F
 
 from visitweave.operators import link_steps, overlaps
 from visitweave.schema import FACILITY, SEPARATION
-from visitweave.sources.tables import read_table, read_visits
+from visitweave.sources.tables import read_table, read_unlabelled_visits, read_visits
 
 
 def arrival_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hours from each visit to the patient's visits before and after it."""
-    gaps = overlaps.with_arrival_gaps(read_visits(spark, data_dir).timelines())
+    gaps = overlaps.with_arrival_gaps(read_unlabelled_visits(spark, data_dir).timelines())
     return gaps.select("source_row", "ppn", "arrival_dtg", "hours_to_next", "hours_since_previous")
 
 
 def overlap_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each visit's assumed end, and whether it overlaps another of the same patient."""
-    flags = overlaps.with_overlap_flags(read_visits(spark, data_dir).timelines())
+    flags = overlaps.with_overlap_flags(read_unlabelled_visits(spark, data_dir).timelines())
     return flags.select("source_row", "ppn", "arrival_dtg", "episode_pd_end", "has_overlap")
 
 
 def overlap_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each visit's recency rank, the ranks that it overlaps, and its anchor."""
-    return overlaps.with_overlap_ranges(read_visits(spark, data_dir).timelines()).select(
+    timelines = read_unlabelled_visits(spark, data_dir).timelines()
+    return overlaps.with_overlap_ranges(timelines).select(
         "source_row",
         "ppn",
         "item_no",
@@ -37,7 +38,8 @@ def overlap_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
 def overlap_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every pair of overlapping visits of the study patients."""
     cohort = read_table(spark, data_dir, "study_cohort")
-    return overlaps.overlap_pairs(read_visits(spark, data_dir).timelines(patients=cohort))
+    timelines = read_unlabelled_visits(spark, data_dir).timelines(patients=cohort)
+    return overlaps.overlap_pairs(timelines)
 
 
 def transfer_links(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from visitweave.operators.lookups import Lookups
-from visitweave.rules import DEFAULT_RULES, EncounterRules
+from visitweave.rules import DEFAULT_RULES, EncounterRules, TransferRule
 from visitweave.visits import Visits
 
 
@@ -24,3 +24,9 @@ def read_visits(
 ) -> Visits:
     """The table `ed_episodes` with its code lists."""
     return Visits(read_table(spark, data_dir, "ed_episodes"), read_lookups(spark, data_dir), rules)
+
+
+def read_unlabelled_visits(spark: SparkSession, data_dir: str) -> Visits:
+    """The table `ed_episodes` alone, for work that needs no labels and so no transfers."""
+    rules = EncounterRules(transfer_rule=TransferRule.OFF)
+    return Visits(read_table(spark, data_dir, "ed_episodes"), rules=rules)

@@ -27,11 +27,12 @@ class Visits:
     cleans and decodes only those. `source_row`, `ppn` and `arrival_dtg` are always there.
 
     Attributes:
+        lookups: May be left out as long as no label is needed, also not for transfers.
         hot_patients: Normally found from `raw`. Give them if `raw` is costly to compute.
     """
 
     raw: DataFrame
-    lookups: Lookups
+    lookups: Lookups | None = None
     rules: EncounterRules = DEFAULT_RULES
     hot_patients: HotKeys | None = None
 
@@ -42,13 +43,19 @@ class Visits:
         parsed = parse_arrival(codes_as_text(self.raw.select(*needed)))
         return clean_text(parsed.drop(*(name for name in _ARRIVAL_TEXT if name not in columns)))
 
+    def _decoded(self, rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+        labels = [name for name in columns if name in _CODE_OF_LABEL]
+        if labels and self.lookups is None:
+            raise ValueError(f"The code lists are needed for {', '.join(labels)}.")
+        return self.lookups.decode(rows, labels) if labels else rows
+
     def records(self, *columns: str) -> DataFrame:
         """Every reported row, duplicates and rows without patient or arrival included."""
-        return self.lookups.decode(self._cleaned(columns), columns)
+        return self._decoded(self._cleaned(columns), columns)
 
     def episodes(self, *columns: str) -> DataFrame:
         """The valid episodes, for work that never compares one visit of a patient with another."""
-        return self.lookups.decode(dedupe_episodes(only_valid(self._cleaned(columns))), columns)
+        return self._decoded(dedupe_episodes(only_valid(self._cleaned(columns))), columns)
 
     def timelines(
         self, *columns: str, patients: DataFrame | None = None, keep_invalid: bool = False
@@ -58,7 +65,7 @@ class Visits:
         timelines = Timelines.of(
             cleaned, patients=patients, keep_invalid=keep_invalid, hot=self.hot_patients
         )
-        return timelines.transform(lambda rows: self.lookups.decode(rows, columns))
+        return timelines.transform(lambda rows: self._decoded(rows, columns))
 
     def encounters(
         self,
