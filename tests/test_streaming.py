@@ -161,6 +161,13 @@ def test_reporting_delays_fall_on_the_right_side_of_each_limit(spark, folder, lo
     ]
 
 
+def test_a_job_that_lost_its_progress_refuses_to_start(spark, folder, deliver):
+    job = jobs.OverlapEncounters(spark, folder)
+    job.output.write(0, spark.range(1).toDF("ppn"))
+    with pytest.raises(ValueError, match="lost the record"):
+        deliver(job, VISITS)
+
+
 def test_landed_files_are_each_ingested_once(spark, folder, tmp_path):
     def land(name, *patients):
         records = [f"1,{ppn},1/1/2024,8:00:00" + "," * 9 for ppn in patients]
@@ -180,6 +187,7 @@ def test_landed_files_are_each_ingested_once(spark, folder, tmp_path):
 
     job = ExtractFiles(spark, folder)
     assert rows_of(job.current()) == [("a.csv", 1, 1, 1), ("b.csv", 2, 1, 0), ("d.csv", 1, 2, 0)]
-    assert rows_of(job.table("episodes").read(), "ppn") == [(1,), (2,), (3,), (None,)]
+    saved = rows_of(job.table("episodes").read(), "source_row", "ppn")
+    assert [ppn for _, ppn in saved] == [1, 2, None, 3]
     quarantined = job.table("quarantine").read()
     assert rows_of(quarantined, "file_name", "reason") == [("a.csv", "bad_number")]

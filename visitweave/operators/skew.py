@@ -7,7 +7,8 @@ chooses the route that its rows take: every row is processed, and results are th
 import math
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -47,6 +48,15 @@ class HotKeys:
         """Whether a row's key is hot; never null."""
         return self._key_hash().isin([h for tier in self.hashes_by_parts.values() for h in tier])
 
+    def among(self, rows: DataFrame) -> Self:
+        """Only those of the hot keys that occur in `rows`."""
+        if not self:
+            return self
+        found = rows.where(self.matches()).select(self._key_hash()).distinct()
+        present = {row[0] for row in found.collect()}
+        tiers = {n: [h for h in tier if h in present] for n, tier in self.hashes_by_parts.items()}
+        return replace(self, hashes_by_parts={n: tier for n, tier in tiers.items() if tier})
+
     def parts(self) -> Column:
         """The number of parts for a row's key: 1 unless it is hot."""
         tiers = [F.when(self._key_hash().isin(tier), n) for n, tier in self.hashes_by_parts.items()]

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from visitweave.functions.times import epoch_seconds
 from visitweave.operators.prepare import dedupe_episodes, only_dated
-from visitweave.operators.skew import HotKeys, find_hot_keys, salted_join
+from visitweave.operators.skew import HotKeys, find_hot_keys
 from visitweave.rules import SECONDS_PER_DAY
 from visitweave.storage import checkpoint
 
@@ -134,8 +134,9 @@ class Timelines:
         if hot is None:
             hot = find_hot_keys(episodes, ["ppn"])
         short = episodes.where(~hot.matches()) if hot else episodes
-        long = episodes.where(hot.matches()) if hot else None
-        parts = cls(short, long, hot)
+        if patients is not None:
+            hot = hot.among(patients)
+        parts = cls(short, episodes.where(hot.matches()) if hot else None, hot)
         if patients is not None:
             parts = parts.join(patients.select("ppn").distinct(), "left_semi")
         second = epoch_seconds(F.col("arrival_dtg"))
@@ -175,10 +176,13 @@ class Timelines:
         return self.transform(lambda rows: rows.drop(*names))
 
     def join(self, side: DataFrame, how: str = "inner") -> Self:
-        """Join a table about patients on `ppn`, without gathering a long timeline in one task."""
+        """Join a table with at most one row per patient, on `ppn`.
+
+        Long timelines need only the hot patients' rows of it, which are few enough to broadcast.
+        """
         return self._apply(
             lambda rows: rows.join(side, "ppn", how),
-            lambda rows: salted_join(rows, side, ["ppn"], how, hot=self.hot),
+            lambda rows: rows.join(F.broadcast(side.where(self.hot.matches())), "ppn", how),
         )
 
     def per_patient(self, step: Step) -> DataFrame:

@@ -19,6 +19,7 @@ from visitweave.operators.prepare import VISIT_KEY, first_per_key
 from visitweave.operators.skew import null_safe_join, salted_join
 from visitweave.schema import EPISODE_COLUMNS, NUMBER_TYPES
 from visitweave.sources.versioned import VERSION, VersionedTable
+from visitweave.storage import list_names
 
 _EPISODE_FIELDS = ", ".join(f"{n} {NUMBER_TYPES.get(n, 'string')}" for n in EPISODE_COLUMNS)
 EPISODE_SCHEMA = f"source_row bigint, {_EPISODE_FIELDS}"
@@ -109,6 +110,9 @@ class StreamingJob(ABC):
 
     def start(self, stream: DataFrame, interval: str | None = None) -> list[StreamingQuery]:
         """Look for deliveries at every `interval`, such as `5 minutes`, or only once."""
+        if self.output.versions() and not list_names(self.spark, f"{self.folder}/progress"):
+            # Deliveries would be numbered from zero again, and be taken for ones already saved.
+            raise ValueError(f"{self.folder} has tables but has lost the record of its progress.")
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         return [
             writer.trigger(**trigger).start(checkpointLocation=f"{self.folder}/progress/{name}")

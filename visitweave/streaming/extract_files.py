@@ -12,6 +12,9 @@ from visitweave.sources.versioned import VersionedTable
 from visitweave.storage import checkpoint
 from visitweave.streaming.deliveries import Delivery, DeliveryJob
 
+# Each delivery numbers its lines in a range of its own, so that ids rise from one to the next.
+_IDS_PER_DELIVERY = 10**12
+
 
 def landed_files(spark: SparkSession, folder: str) -> DataFrame:
     """A stream of the lines of the CSV files that land anywhere below `folder`, each read once."""
@@ -37,7 +40,8 @@ class ExtractFiles(DeliveryJob):
     def apply(self, delivery: Delivery) -> None:
         lines = delivery.rows
         if "line_id" not in lines.columns:
-            lines = number_in_file_order(lines, "line_id")
+            line_id = F.col("line_id") + delivery.number * _IDS_PER_DELIVERY
+            lines = number_in_file_order(lines, "line_id").withColumn("line_id", line_id)
         checked = checkpoint(extracts.check_lines(lines))
         self.table("quarantine").write(delivery.number, extracts.rejected_lines(checked))
 
