@@ -262,7 +262,21 @@ def test_linking_needs_evidence_the_right_order_and_a_single_patient(spark, look
         (2, "ambiguous", *nothing),
         (3, "linked", 4, 1, "area_transfer", -10),
         (4, "no_candidate", *nothing),
-        (5, "no_candidate", *nothing),
+        (5, "grouped", *nothing),
         (6, "no_candidate", *nothing),
         (7, "no_arrival", *nothing),
     ]
+
+
+def test_visits_that_stay_unidentified_are_grouped_by_patient(spark, data_dir):
+    visits = read_visits(spark, data_dir)
+    valid = run_sql(sql.statements()["valid_episodes"], data_dir).to_pandas()
+    held_back = valid[valid.ppn % 5 == 0].set_index("source_row")
+    masked = visits.raw.withColumn("ppn", F.when(F.col("ppn") % 5 != 0, F.col("ppn")))
+    result = linkage.link_unidentified_episodes(replace(visits, raw=masked)).toArrow().to_pandas()
+    own = result[result.source_row.isin(held_back.index)]
+    followers = own[own.group_row < own.source_row]
+
+    right = followers.source_row.map(held_back.ppn) == followers.group_row.map(held_back.ppn)
+    assert right.mean() >= 0.95
+    assert right.sum() >= 0.4 * (held_back.hours_to_next <= 24).sum()

@@ -10,6 +10,9 @@ and day, and a visit looks up only its own and the adjoining days, so the work i
 Strangers agree by chance too. To measure how often, every visit is also linked as a decoy, moved
 two weeks on. The confidence of a kind of evidence is the share of its links that chance doesn't
 explain.
+
+Often a patient stays unidentified through a transfer, so that there is no identified visit to find.
+Such visits are grouped with each other.
 """
 
 from collections.abc import Sequence
@@ -20,15 +23,19 @@ from pyspark.sql import functions as F
 
 from visitweave.functions.clinical import diagnosis_group, holds, is_transfer, plausible_age
 from visitweave.functions.times import as_hours, epoch_seconds
+from visitweave.operators.encounters import build_encounters
 from visitweave.operators.prepare import first_per_key
 from visitweave.operators.skew import salted_join
-from visitweave.operators.timelines import SECOND
-from visitweave.rules import SECONDS_PER_DAY
+from visitweave.operators.timelines import SECOND, Summary, Timelines
+from visitweave.rules import SECONDS_PER_DAY, EncounterRules, TransferRule
 from visitweave.schema import AREA, DIAGNOSIS, FACILITY, PLACEHOLDER_PPN, SEPARATION
 from visitweave.storage import checkpoint
 from visitweave.visits import Visits
 
 _DECOY_SHIFT = 14 * SECONDS_PER_DAY
+# A profile is rare if, apart from the days of its own run, it occurs on at most this share of days.
+_RARE_SHARE_OF_DAYS = 0.05
+_OWN_DAYS = 2
 _COMPARED = ("age_recode", DIAGNOSIS, FACILITY, AREA, SEPARATION)
 
 
@@ -120,6 +127,28 @@ def _best_candidates(unidentified: DataFrame, candidate_days: DataFrame) -> Data
     return first_per_key(by_evidence, ["source_row", "decoy"], "step")
 
 
+def _groups(unidentified: DataFrame) -> DataFrame:
+    """Runs of unidentified visits, at most a day apart, with one age and diagnosis.
+
+    That profile stands in for the patient number. Profiles that turn up on many days are left
+    alone, since their neighbours in time may well be strangers.
+    """
+    profiled = (
+        unidentified.withColumn("age", plausible_age(F.col("age_recode")))
+        .dropna(subset=["age", DIAGNOSIS, "arrival_dtg"])
+        .select("source_row", F.xxhash64("age", DIAGNOSIS).alias("ppn"), "arrival_dtg")
+    )
+    days = F.count_distinct(F.to_date("arrival_dtg")).alias("days")
+    most_days = _OWN_DAYS + _RARE_SHARE_OF_DAYS * profiled.agg(days).first().days
+    rare = profiled.groupBy("ppn").agg(days).where(F.col("days") <= most_days)
+    runs = build_encounters(
+        Timelines.of(profiled, patients=rare),
+        EncounterRules(episode_hours=24, transfer_rule=TransferRule.OFF),
+        totals={"group_row": Summary(F.min, F.col("source_row"))},
+    )
+    return runs.where(F.col("max_episodes") > 1).select("source_row", "group_row")
+
+
 def link_unidentified_episodes(
     visits: Visits, placeholders: Sequence[int] = (PLACEHOLDER_PPN,), min_confidence: float = 0.5
 ) -> DataFrame:
@@ -129,10 +158,11 @@ def link_unidentified_episodes(
     visit only if they also agree in facility, age and diagnosis.
 
     Returns:
-        `status` is `linked`, `doubtful` (one candidate, but under `min_confidence`), `ambiguous`,
-        `no_candidate` or `no_arrival`. The first two come with the encounter's `linked_ppn` and
-        `linked_enctr`, the `evidence`, its `confidence` from 0 to 1, and `gap_hours` to the
-        matching visit, negative if that came first.
+        `status` is the first that applies of `no_arrival`, `linked`, `grouped`, `doubtful` (one
+        candidate, but under `min_confidence`), `ambiguous` and `no_candidate`. Visits that are
+        grouped with each other share a `group_row`, their lowest `source_row`. A single candidate
+        is given by `linked_ppn` and `linked_enctr`, with the `evidence`, its `confidence` from 0
+        to 1, and `gap_hours` to the matching visit, negative if that came first.
     """
     identified = holds(~F.col("ppn").isin(*placeholders))
     known, unknown = (
@@ -155,6 +185,7 @@ def link_unidentified_episodes(
     status = (
         F.when(F.col("arrival_dtg").isNull(), "no_arrival")
         .when(single & (F.col("confidence") >= min_confidence), "linked")
+        .when(F.col("group_row").isNotNull(), "grouped")
         .when(single, "doubtful")
         .when(~single, "ambiguous")
         .otherwise("no_candidate")
@@ -166,11 +197,13 @@ def link_unidentified_episodes(
         "gap_hours": as_hours(F.col("nearest.gap")),
         "confidence": F.col("confidence"),
     }
-    return unidentified.join(links, "source_row", "left").select(
+    grouped = unidentified.join(_groups(unidentified), "source_row", "left")
+    return grouped.join(links, "source_row", "left").select(
         "source_row",
         "ppn",
         "arrival_dtg",
         F.col(FACILITY).alias("facility"),
         status.alias("status"),
+        "group_row",
         *(F.when(single, value).alias(name) for name, value in link.items()),
     )
