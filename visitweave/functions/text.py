@@ -40,7 +40,35 @@ def each_cleaned(name: str) -> Column:
     return F.expr(f"transform({quoted(name)}, text -> {_clean_sql('text')})")
 
 
-def clean_text(rows: DataFrame, names: Container[str] | None = None) -> DataFrame:
-    """Clean some or all text columns. Case, inner white space and leading zeros stay."""
-    texts = [name for name, kind in rows.dtypes if kind == "string"]
-    return rows.withColumns({n: cleaned(n) for n in texts if names is None or n in names})
+def _text_columns(rows: DataFrame) -> list[str]:
+    return [name for name, kind in rows.dtypes if kind == "string"]
+
+
+def clean_text(rows: DataFrame) -> DataFrame:
+    """Clean every text column. Case, inner white space and leading zeros stay."""
+    return rows.withColumns({name: cleaned(name) for name in _text_columns(rows)})
+
+
+class PackedText:
+    """Cleans the text of a wide table, and packs it into one array until it is needed again.
+
+    Every sort and window copies each column on its own. Packed, the text that only rides along is a
+    single copy, which saves about a third of the time. It also keeps Spark's generated methods
+    short enough for the JVM to compile, which cleaning twenty columns one by one doesn't.
+
+    Attributes:
+        rows: The packed table. The text columns named in `loose` are cleaned but not packed.
+    """
+
+    def __init__(self, table: DataFrame, loose: Container[str] = ()) -> None:
+        self._columns = table.columns
+        self._packed = [name for name in _text_columns(table) if name not in loose]
+        texts = F.expr(f"array({', '.join(map(quoted, self._packed))})")
+        packed = table.withColumn("_texts", texts).withColumn("_texts", each_cleaned("_texts"))
+        self.rows = clean_text(packed.drop(*self._packed))
+
+    def unpack(self, rows: DataFrame) -> DataFrame:
+        """Restore the table's columns in their order. Columns added since come after them."""
+        sources = {name: f"get(_texts, {index})" for index, name in enumerate(self._packed)}
+        names = dict.fromkeys([*self._columns, *rows.drop("_texts").columns])
+        return rows.selectExpr(*(f"{sources.get(n, quoted(n))} AS {quoted(n)}" for n in names))

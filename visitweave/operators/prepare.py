@@ -5,11 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from visitweave.functions.text import clean_text
+from visitweave.functions.text import PackedText
 from visitweave.functions.times import parse_day_first
 from visitweave.operators.lookups import Lookups
 from visitweave.schema import (
-    CODED_COLUMNS,
     ENCOUNTER_FIELDS,
     EPISODE_COLUMNS,
     LABEL_COLUMNS,
@@ -81,23 +80,10 @@ def parse_episodes(raw: DataFrame) -> DataFrame:
     return parse_arrival(codes_as_text(reported))
 
 
-def clean_codes(episodes: DataFrame, labels: Sequence[str] = LABEL_COLUMNS) -> DataFrame:
-    """Clean the coded columns behind some or all labels."""
-    return clean_text(episodes, [column.code for column in CODED_COLUMNS if column.label in labels])
-
-
-def clean_other_text(episodes: DataFrame) -> DataFrame:
-    """Clean all text but the coded columns.
-
-    Call this and `clean_codes` on different sides of a shuffle or window. For all columns at once
-    Spark generates a method that is too long for the JVM to compile, and runs it interpreted.
-    """
-    return clean_text(episodes, set(episodes.columns) - {column.code for column in CODED_COLUMNS})
-
-
 def prepare_episodes(raw: DataFrame, lookups: Lookups) -> DataFrame:
     """Clean episodes without duplicates, with `arrival_dtg` and the seven labels.
 
     Labels are added last, so the shuffle carries short codes in place of long texts.
     """
-    return lookups.decode(clean_other_text(dedupe_episodes(clean_codes(parse_episodes(raw)))))
+    text = PackedText(parse_episodes(raw))
+    return lookups.decode(text.unpack(dedupe_episodes(text.rows)))

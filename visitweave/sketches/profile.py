@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from visitweave.functions.text import cleaned, quoted, trimmed
 from visitweave.sketches.merging import SKETCH_BITS, branch
+from visitweave.storage import local_table
 
 # A frequent-items sketch with m counters is off by at most 3.5 / m of the rows. With sixteen
 # counters per reportable value, that is under a quarter of the share that must be reported.
@@ -15,46 +16,50 @@ _COUNTERS_PER_VALUE = 16
 
 def column_profile(rows: DataFrame) -> DataFrame:
     """Per column: nulls and estimated distinct values; for text also padding, blanks and length."""
+    spark = rows.sparkSession
+    is_text = [kind == "string" for _, kind in rows.dtypes]
 
-    def measure(name: str, kind: str) -> Column:
-        value = F.col(quoted(name))
-        if kind == "string":
-            padded = F.count_if(trimmed(name) != value)
-            blank = F.count(value) - F.count(cleaned(name))
-            longest = F.max(F.length(value))
-        else:
-            padded = blank = longest = F.lit(None).cast("int")
-        # Sketches skip empty text and take few types, so they are given a hash of the value.
-        sketch = F.hll_sketch_agg(F.when(value.isNotNull(), F.xxhash64(value)), SKETCH_BITS)
-        return F.struct(
-            F.count(value).alias("filled"),
-            padded.alias("padded"),
-            blank.alias("blank"),
-            longest.alias("longest"),
-            sketch.alias("sketch"),
-        ).alias(name)
+    # Sketches skip empty text and take few types, so they are given a hash of the value.
+    def cell(place: int, name: str) -> str:
+        value = quoted(name)
+        text = value if is_text[place] else "string(NULL)"
+        hashed = f"if({value} IS NULL, NULL, xxhash64({value}))"
+        return f"struct({place} AS place, {text} AS text, {hashed} AS hashed)"
 
-    def combine(name: str) -> Column:
-        part = F.col(quoted(name))
-        records = F.zeroifnull(F.sum("_records"))
-        return F.struct(
-            F.lit(name).alias("column_name"),
-            records.alias("records"),
-            (records - F.zeroifnull(F.sum(part.filled))).alias("null_rows"),
-            F.sum(part.padded).alias("padded_rows"),
-            F.sum(part.blank).alias("blank_rows"),
-            F.max(part.longest).alias("max_length"),
-            F.hll_sketch_estimate(F.hll_union_agg(part.sketch)).alias("approx_distinct"),
+    cells = ", ".join(cell(place, name) for place, name in enumerate(rows.columns))
+    counts = {
+        "records": F.count("*"),
+        "null_rows": F.count_if(F.col("hashed").isNull()),
+        "padded_rows": F.count_if(trimmed("text") != F.col("text")),
+        "blank_rows": F.count("text") - F.count(cleaned("text")),
+    }
+    measured = (
+        rows.selectExpr(f"inline(array({cells}))")
+        .groupBy("place", branch(spark))
+        .agg(
+            *(count.alias(name) for name, count in counts.items()),
+            F.max(F.length("text")).alias("max_length"),
+            F.hll_sketch_agg("hashed", SKETCH_BITS).alias("sketch"),
         )
-
-    texts = [name for name, kind in rows.dtypes if kind == "string"]
-    is_text = F.col("column_name").isin(texts)
+        .groupBy("place")
+        .agg(
+            *(F.sum(name).alias(name) for name in counts),
+            F.max("max_length").alias("max_length"),
+            F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("approx_distinct"),
+        )
+    )
+    columns = local_table(
+        spark,
+        "place int, column_name string, is_text boolean",
+        place=range(len(is_text)),
+        column_name=rows.columns,
+        is_text=is_text,
+    )
     return (
-        rows.groupBy(branch(rows.sparkSession))
-        .agg(F.count("*").alias("_records"), *(measure(*column) for column in rows.dtypes))
-        .agg(F.array(*map(combine, rows.columns)).alias("profiles"))
-        .select(F.inline("profiles"))
-        .withColumns({n: F.when(is_text, F.zeroifnull(n)) for n in ("padded_rows", "blank_rows")})
+        columns.join(measured, "place", "left")
+        .fillna(0, subset=[*counts, "approx_distinct"])
+        .withColumns({n: F.when(F.col("is_text"), F.col(n)) for n in ("padded_rows", "blank_rows")})
+        .drop("place", "is_text")
     )
 
 

@@ -4,12 +4,13 @@ Every job first saves the episodes that it hasn't seen before, and then works fr
 """
 
 from abc import abstractmethod
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from visitweave.functions.clinical import holds, is_transfer, is_urgent
-from visitweave.functions.text import clean_text
+from visitweave.functions.text import PackedText, clean_text
 from visitweave.functions.times import as_hours, epoch_seconds
 from visitweave.operators.encounters import (
     assumed_end,
@@ -20,14 +21,7 @@ from visitweave.operators.encounters import (
     per_encounter,
 )
 from visitweave.operators.lookups import Lookups
-from visitweave.operators.prepare import (
-    VISIT_KEY,
-    clean_codes,
-    clean_other_text,
-    only_valid,
-    parse_arrival,
-    parse_episodes,
-)
+from visitweave.operators.prepare import VISIT_KEY, only_valid, parse_arrival, parse_episodes
 from visitweave.operators.timelines import Timelines, so_far
 from visitweave.rules import DEFAULT_RULES, SECONDS_PER_DAY, EncounterRules
 from visitweave.schema import FACILITY, SEPARATION
@@ -47,10 +41,11 @@ class PreparedEpisodes(DeliveryJob):
         return self.table("episodes")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return clean_codes(parse_episodes(stream))
+        return parse_episodes(stream)
 
     def apply(self, delivery: Delivery) -> None:
-        new = clean_other_text(delivery.unseen(self.output))
+        text = PackedText(delivery.rows)
+        new = text.unpack(replace(delivery, rows=text.rows).unseen(self.output))
         self.output.write(delivery.number, self.lookups.decode(new))
 
 
