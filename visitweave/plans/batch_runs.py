@@ -6,6 +6,7 @@ halfway is simply done again.
 """
 
 import json
+import math
 import uuid
 from collections.abc import Iterable, Sequence
 from dataclasses import asdict, dataclass
@@ -19,6 +20,7 @@ from pyspark.sql.types import StructType
 from visitweave.operators.batches import DEFAULT_BATCH_COUNT, consecutive_batches
 from visitweave.operators.encounters import build_encounters
 from visitweave.operators.output import encounter_fields
+from visitweave.operators.skew import HotKeys, shuffle_partitions
 from visitweave.schema import FACILITY, SEPARATION
 from visitweave.storage import (
     list_names,
@@ -59,6 +61,14 @@ def _require_same_settings(runs: Iterable[FinishedRun], settings: dict) -> None:
             raise BatchRunError(f"Runs made with {run.settings} and {settings} can't be mixed.")
 
 
+def _arranged_by_batch(rows: DataFrame, batches: int, hot: HotKeys) -> DataFrame:
+    """Give each batch as few files as keep all tasks busy, and a hot patient as many as needed."""
+    tasks = shuffle_partitions(rows.sparkSession)
+    files = F.lit(math.ceil(tasks / batches))
+    file_no = F.pmod(F.hash("source_row"), F.greatest(files, hot.parts()))
+    return rows.repartition(tasks, "batch_id", file_no)
+
+
 def run_batches(
     visits: Visits,
     folder: str,
@@ -98,9 +108,8 @@ def run_batches(
         encounters = build_encounters(timelines.join(patients), visits.rules)
         rows = encounter_fields(encounters, visits.rules, keep=["batch_id"])
         subfolder = f"rows/run-{run_no}-{uuid.uuid4().hex}"
-        # Rebalancing gives a small batch one file, and still spreads a large one over many tasks.
-        by_batch = rows.hint("rebalance", "batch_id").write.partitionBy("batch_id")
-        by_batch.parquet(f"{folder}/{subfolder}")
+        by_batch = _arranged_by_batch(rows, len(portion), timelines.hot)
+        by_batch.write.partitionBy("batch_id").parquet(f"{folder}/{subfolder}")
         run = FinishedRun(run_no, list(portion), subfolder, settings, rows.schema.jsonValue())
         write_note(spark, f"{folder}/finished/{run_no:06d}.json", json.dumps(asdict(run)))
     return pending
