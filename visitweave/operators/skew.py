@@ -23,6 +23,8 @@ PAIRING_ROWS = 1_000
 _SIGHTINGS_AT_LIMIT = 100
 # A key is left whole until it would fill a quarter of an average shuffle partition.
 _KEYS_PER_PARTITION = 4
+# Parts are hashed to tasks, so they must be small enough for a few to share one without harm.
+_PARTS_AT_LIMIT = 32
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -75,7 +77,7 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str], min_rows: int | None = N
     rate = min(1.0, _SIGHTINGS_AT_LIMIT / min_rows)
     largest = (
         rows.select(*keys)
-        .sample(rate, seed=0)
+        .sample(fraction=rate, seed=0)
         .select(F.xxhash64(*keys).alias("key_hash"))
         .rollup("key_hash")
         .count()
@@ -88,7 +90,7 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str], min_rows: int | None = N
     hashes_by_parts = defaultdict(list)
     for key_hash, seen in sightings.items():
         if seen > limit:
-            parts = _KEYS_PER_PARTITION * 2 ** math.ceil(math.log2(seen / limit))
+            parts = _PARTS_AT_LIMIT * 2 ** math.ceil(math.log2(seen / limit))
             hashes_by_parts[parts].append(key_hash)
     return HotKeys({key: rows.schema[key].dataType for key in keys}, dict(hashes_by_parts))
 
