@@ -13,7 +13,10 @@ from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
+from visitweave.session import temporary_settings
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -61,6 +64,17 @@ def save_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
     return rows.sparkSession.read.schema(rows.schema).parquet(path).to(rows.schema.toNullable())
 
 
+def work_table(rows: DataFrame, purpose: str) -> DataFrame:
+    """Compute `rows` once into a new Parquet table in the shared folder, and read that.
+
+    Unlike a checkpoint, the table is compressed and can be read by column. Nothing needs the
+    step's shuffle files afterwards, so Spark is told to release them at once.
+    """
+    spark = rows.sparkSession
+    with temporary_settings(spark, _RELEASE_SHUFFLES):
+        return save_table(rows, new_work_folder(spark, purpose))
+
+
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
