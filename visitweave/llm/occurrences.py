@@ -1,0 +1,114 @@
+"""Finding, for keys that occur all over a corpus, the first document that holds each.
+
+A corpus has a key for nearly every word, which is too many to shuffle as rows. So it is cut into
+numbered blocks, and the keys into as many shards. A block settles what it can by itself and asks
+the shards about the rest, once per different key and in one packed message per shard. However
+common a key is, its shard therefore gets at most one record from each block.
+"""
+
+from collections.abc import Iterable
+from enum import Enum
+from itertools import pairwise
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import from_arrow_schema
+
+from visitweave.llm.arrays import covered, run_starts
+
+# `count` positions of a block, from `start` on, that have one key of up to 96 bits. They share the
+# fate of the occurrence that starts at `proxy`, unless that is `_MARKED`.
+OCCURRENCE = np.dtype(
+    [
+        ("key", "<u8"),
+        ("key_tail", "<u4"),
+        ("owner", "<i8"),
+        *((name, "<i4") for name in ("block", "start", "count", "proxy")),
+    ]
+)
+_MARKED = -1
+_MESSAGE = pa.schema([("to", pa.int32()), ("is_question", pa.bool_()), ("records", pa.binary())])
+MESSAGE_SCHEMA = from_arrow_schema(_MESSAGE)
+
+
+class Wanted(Enum):
+    """Which occurrences of a key to mark."""
+
+    SHARED = "all, if the key has more than one owner"
+    LATER = "those of every owner but the smallest"
+
+
+def ask(found: np.ndarray, wanted: Wanted, shards: int) -> pa.Table:
+    """A block's messages: questions to the shards, and a note to itself on its other occurrences."""
+    firsts, marked = _judge(found, wanted)
+    asked = firsts == np.arange(len(found))
+    questions = found[asked]
+    notes = _positions_only(found)
+    notes["proxy"] = np.where(marked, _MARKED, found["start"][firsts])
+    notes = notes[marked | ~asked]
+    shard = questions["key"] % np.uint64(shards)
+    return pa.concat_tables([_send(questions, shard, True), _send(notes, notes["block"], False)])
+
+
+def answer(messages: DataFrame, wanted: Wanted) -> DataFrame:
+    """Let every shard answer its questions. The result is addressed to the blocks."""
+
+    def answer_shard(inbox: pa.Table) -> pa.Table:
+        is_question = inbox["is_question"].to_numpy()
+        questions = _receive(inbox["records"].filter(is_question))
+        marked = _positions_only(questions[_judge(questions, wanted)[1]])
+        notes = inbox.filter(~is_question).cast(_MESSAGE)
+        return pa.concat_tables([_send(marked, marked["block"], False), notes])
+
+    return messages.groupBy("to").applyInArrow(answer_shard, MESSAGE_SCHEMA)
+
+
+def marked_positions(inbox: pa.Table, length: int, reach: int = 1) -> np.ndarray:
+    """Which positions of a block lie within `reach` of the start of a marked one."""
+    records = _receive(inbox["records"])
+    marked = records["proxy"] == _MARKED
+    records = records[marked | np.isin(records["proxy"], records["start"][marked])]
+    return covered(records["start"], records["start"] + records["count"] + reach - 1, length)
+
+
+def _judge(found: np.ndarray, wanted: Wanted) -> tuple[np.ndarray, np.ndarray]:
+    """For each occurrence, the first one with its key, and whether these records mark it."""
+    firsts, marked = np.arange(len(found)), np.zeros(len(found), bool)
+    order = np.argsort(found["key"])
+    sizes = np.diff(run_starts(found["key"][order]), append=len(found))
+    repeated = np.sort(order[np.repeat(sizes > 1, sizes)])
+    keys, tails, owners = (found[name][repeated] for name in ("key", "key_tail", "owner"))
+    order = np.lexsort((owners, tails, keys))
+    repeated, owners = repeated[order], owners[order]
+    heads = run_starts(keys[order], tails[order])
+    sizes = np.diff(heads, append=len(order))
+    firsts[repeated] = np.repeat(repeated[heads], sizes)
+    latest = np.repeat(owners[heads + sizes - 1], sizes) if wanted is Wanted.SHARED else owners
+    marked[repeated] = latest > np.repeat(owners[heads], sizes)
+    return firsts, marked
+
+
+def _positions_only(found: np.ndarray) -> np.ndarray:
+    records = np.zeros(len(found), OCCURRENCE)
+    for name in ("block", "start", "count"):
+        records[name] = found[name]
+    records["proxy"] = _MARKED
+    return records
+
+
+def _send(records: np.ndarray, to: np.ndarray, is_question: bool) -> pa.Table:
+    """One message per address, laid out byte column by byte column so that shuffles compress it."""
+    order = np.argsort(to, kind="stable")
+    rows = records.view(np.uint8).reshape(len(records), OCCURRENCE.itemsize)[order]
+    heads = run_starts(to[order])
+    packed = [rows[first:end].T.tobytes() for first, end in pairwise([*heads, len(rows)])]
+    addresses = to[order][heads].astype(np.int32)
+    return pa.table([addresses, [is_question] * len(heads), packed], schema=_MESSAGE)
+
+
+def _receive(packed: Iterable[pa.BinaryScalar]) -> np.ndarray:
+    width = OCCURRENCE.itemsize
+    parts = [np.frombuffer(part.as_buffer(), np.uint8).reshape(width, -1) for part in packed]
+    columns = np.concatenate([np.empty((width, 0), np.uint8), *parts], axis=1)
+    return columns.T.ravel().view(OCCURRENCE)
