@@ -88,10 +88,10 @@ def window_anchors(word_hashes: np.ndarray, width: int) -> np.ndarray:
     """For the `width` words from each position on, a key of their highest interior symbol.
 
     Equal windows always get the same key, and neighbouring windows mostly do. A symbol's context
-    may take up to three quarters of a window, so that the symbol can serve several. Within a
+    may take little more than half a window, so that the symbol can serve several. Within a
     level, symbols with a shorter context rank first, and then the hash decides.
     """
-    longest_context = max(1, width * 3 // 4)
+    longest_context = min(width, width // 2 + _CONTEXT_PER_ROUND)
     by_context: dict[int, list[tuple[np.ndarray, np.ndarray]]] = {}
     for level, symbols in enumerate(levels(word_hashes)):
         context_words = symbols.context_end - symbols.context_start
