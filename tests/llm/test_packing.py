@@ -13,7 +13,7 @@ from tokenizers import Tokenizer
 
 from tests.llm.corpus import ODD_TEXTS, documents, generated_texts, numbered, prose
 from visitweave.llm import encoding, queries
-from visitweave.llm.encoding import Encoder, splits_into_words, tokenizer_file
+from visitweave.llm.encoding import Encoder, token_sizes, tokenizer_file
 from visitweave.llm.packing import (
     BestFitPacker,
     PackingRules,
@@ -35,6 +35,11 @@ def tokenizer(path):
     return Tokenizer.from_file(str(path))
 
 
+@pytest.fixture(scope="module")
+def sizes(tokenizer):
+    return token_sizes(tokenizer)
+
+
 def ids_of(tokenizer, text):
     return tokenizer.encode(text or "", add_special_tokens=False).ids
 
@@ -63,21 +68,21 @@ def sequence_lengths(pieces):
 
 @given(st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=14).map("".join), max_size=5))
 @settings(database=None, deadline=None, max_examples=400)
-def test_remembered_chunks_give_the_tokenizers_own_ids(tokenizer, texts):
-    assert encoded(Encoder(tokenizer, True), texts) == [ids_of(tokenizer, text) for text in texts]
+def test_remembered_chunks_give_the_tokenizers_own_ids(tokenizer, sizes, texts):
+    assert encoded(Encoder(tokenizer, sizes), texts) == [ids_of(tokenizer, text) for text in texts]
 
 
-def test_a_full_memory_is_dropped_without_harm(tokenizer, monkeypatch):
+def test_a_full_memory_is_dropped_without_harm(tokenizer, sizes, monkeypatch):
     monkeypatch.setattr(encoding, "MAX_REMEMBERED_IDS", 100)
-    encoder, draw = Encoder(tokenizer, True), random.Random(1)
+    encoder, draw = Encoder(tokenizer, sizes), random.Random(1)
     for text in (prose(draw, 20, 60) for _ in range(20)):
         assert encoded(encoder, [text]) == [ids_of(tokenizer, text)]
 
 
 def test_other_kinds_of_tokenizer_get_whole_texts(tokenizer):
     other = Tokenizer.from_file(str(tokenizer_file("word_bpe_49k.json")))
-    assert splits_into_words(tokenizer) and not splits_into_words(other)
-    assert encoded(Encoder(other, False), ["It's  Here.", ""]) == [ids_of(other, "It's  Here."), []]
+    assert token_sizes(other) is None
+    assert encoded(Encoder(other, None), ["It's  Here.", ""]) == [ids_of(other, "It's  Here."), []]
 
 
 def test_the_tightest_window_takes_a_piece_and_the_fullest_makes_room():

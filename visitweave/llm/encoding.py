@@ -2,7 +2,7 @@
 
 import json
 import os
-from itertools import chain
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -13,6 +13,7 @@ from tokenizers import Tokenizer
 from visitweave.llm.arrays import between, bounds_of, range_positions, strings_of, utf8_bytes
 
 MAX_REMEMBERED_IDS = 4_000_000
+_CHUNKS_PER_CALL = 64
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> Path:
@@ -20,35 +21,44 @@ def tokenizer_file(name: str, folder: str | None = None) -> Path:
     return Path(folder or os.environ["TOKENIZER_DIR"]) / name
 
 
-def splits_into_words(tokenizer: Tokenizer) -> bool:
-    """Whether it is a plain byte-level tokenizer, none of whose tokens reaches across words."""
+def token_sizes(tokenizer: Tokenizer) -> np.ndarray | None:
+    """The bytes that each id stands for, if it is a plain byte-level tokenizer; else None."""
     spec = json.loads(tokenizer.to_str())
     splitter = spec["pre_tokenizer"] or {}
-    return (
-        spec["normalizer"] is None
-        and splitter.get("type") == "ByteLevel"
-        and splitter["use_regex"]
-        and not splitter["add_prefix_space"]
-    )
+    plain = splitter.get("type") == "ByteLevel" and splitter["use_regex"]
+    greedy = any(t["lstrip"] or t["rstrip"] or t["single_word"] for t in spec["added_tokens"])
+    if not plain or splitter["add_prefix_space"] or spec["normalizer"] or greedy:
+        return None
+    sizes = {number: len(token) for token, number in tokenizer.get_vocab().items()}
+    sizes |= {token["id"]: len(token["content"].encode()) for token in spec["added_tokens"]}
+    return np.array([sizes.get(number, 0) for number in range(max(sizes) + 1)], np.int32)
 
 
 class Encoder:
     """Gives exactly the tokenizer's ids, several times faster, by remembering chunks of text.
 
-    Texts are cut only where the tokenizer is certain to start a new token, and the tokenizer
-    encodes each chunk that wasn't seen before. The memory is dropped whenever it gets too large.
+    Texts are cut only where a byte-level tokenizer is certain to start a new token, and it encodes
+    just the chunks that weren't seen before. The memory is dropped whenever it gets too large.
+    Without `token_sizes`, every text goes through the tokenizer whole.
     """
 
-    def __init__(self, tokenizer: Tokenizer, by_word: bool):
+    def __init__(self, tokenizer: Tokenizer, token_sizes: np.ndarray | None):
         self._tokenizer = tokenizer
-        self._by_word = by_word
+        self._token_sizes = token_sizes
         self._markers = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
         self._forget()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the bounds of each text in them."""
+        if self._token_sizes is None:
+            return self._tokenize(texts)
         data, bounds = utf8_bytes(texts)
-        cuts = self._safe_cuts(texts, data, bounds)
+        cut = _token_starts(data, bounds)
+        for marker in self._markers:
+            for row in pc.indices_nonzero(pc.match_substring(texts, marker)).to_pylist():
+                cut[bounds[row] : bounds[row + 1]] = False
+        cut[bounds] = True
+        cuts = np.flatnonzero(cut)
         chunks = strings_of(data, cuts).dictionary_encode()
         entries = self._entries(chunks.dictionary)[chunks.indices.to_numpy()]
         starts = self._bounds[entries]
@@ -56,20 +66,14 @@ class Encoder:
         ids = self._ids[range_positions(starts, lengths)]
         return ids, bounds_of(lengths)[np.searchsorted(cuts, bounds)]
 
-    def _safe_cuts(self, texts: pa.Array, data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-        cut = np.zeros(len(data) + 1, bool)
-        if self._by_word and len(data) > 1:
-            letter = between(data | np.uint8(32), "a", "z")
-            cut[1:-1] = letter[:-1] & ~letter[1:] & (data[1:] < 128)
-            # All Unicode whitespace beyond ASCII begins with one of the bytes C2, E1, E2 and E3.
-            visible = (data > 32) & (data != 0xC2) & ~between(data, "\xe1", "\xe3")
-            visible[bounds[bounds < len(data)]] = False
-            cut[:-2] |= (data[:-1] == 32) & visible[1:]
-            for marker in self._markers:
-                for row in pc.indices_nonzero(pc.match_substring(texts, marker)).to_pylist():
-                    cut[bounds[row] : bounds[row + 1]] = False
-        cut[bounds] = True
-        return np.flatnonzero(cut)
+    def _tokenize(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """One text per call, since a larger batch would start threads beyond the task's core."""
+        encodings = (
+            self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0]
+            for text in texts.to_numpy(zero_copy_only=False)
+        )
+        ids = [np.array(encoding.ids, "<u4") for encoding in encodings]
+        return np.concatenate([np.empty(0, "<u4"), *ids]), bounds_of([len(own) for own in ids])
 
     def _entries(self, chunks: pa.Array) -> np.ndarray:
         """Each chunk's place in the memory, after adding the new ones."""
@@ -83,20 +87,36 @@ class Encoder:
         self._remember(chunks.take(missing))
         return entries
 
-    def _remember(self, chunks: pa.Array, per_call: int = 256) -> None:
-        strings = chunks.to_numpy(zero_copy_only=False).tolist()
-        ids, lengths = [], []
-        for first in range(0, len(strings), per_call):
-            encodings = self._tokenizer.encode_batch_fast(
-                strings[first : first + per_call], add_special_tokens=False
-            )
-            ids.extend(chain.from_iterable(encoding.ids for encoding in encodings))
-            lengths.extend(map(len, encodings))
+    def _remember(self, chunks: pa.Array) -> None:
+        """Encode chunks as one text where a space keeps them apart, and divide the ids by size."""
+        data, bounds = utf8_bytes(chunks)
+        joinable = _spaces_before_words(data, bounds)[bounds]
+        joinable[::_CHUNKS_PER_CALL] = False
+        ids, _ = self._tokenize(strings_of(data, bounds[~joinable]))
+        ends = np.searchsorted(bounds_of(self._token_sizes[ids]), bounds[1:])
         self._chunks = pa.concat_arrays([self._chunks, chunks])
-        self._bounds = np.append(self._bounds, len(self._ids) + np.cumsum(lengths, dtype=np.int64))
-        self._ids = np.append(self._ids, np.array(ids, "<u4"))
+        self._bounds = np.append(self._bounds, len(self._ids) + ends)
+        self._ids = np.append(self._ids, ids)
 
     def _forget(self) -> None:
         self._chunks = pa.array([], pa.large_string())
         self._ids = np.empty(0, "<u4")
         self._bounds = np.zeros(1, np.int64)
+
+
+def _spaces_before_words(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """The spaces that are followed by something other than whitespace in the same text."""
+    # All Unicode whitespace beyond ASCII begins with one of the bytes C2, E1, E2 and E3.
+    visible = (data > 32) & (data != 0xC2) & ~between(data, "\xe1", "\xe3")
+    visible[bounds[bounds < len(data)]] = False
+    spaces = np.zeros(len(data) + 1, bool)
+    spaces[:-2] = (data[:-1] == 32) & visible[1:]
+    return spaces
+
+
+def _token_starts(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """Positions at which a token must start: before such a space, and after a run of letters."""
+    letter = between(data | np.uint8(32), "a", "z")
+    starts = _spaces_before_words(data, bounds)
+    starts[1:-1] |= letter[:-1] & ~letter[1:] & (data[1:] < 128)
+    return starts

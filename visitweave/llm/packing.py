@@ -16,7 +16,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from tokenizers import Tokenizer
 
 from visitweave.llm.arrays import text_batches
-from visitweave.llm.encoding import Encoder, splits_into_words
+from visitweave.llm.encoding import Encoder, token_sizes
 from visitweave.llm.frames import id_and_text
 from visitweave.storage import work_table
 
@@ -148,13 +148,12 @@ def pack_documents(
     tokenizer = Tokenizer.from_file(str(tokenizer_path))
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    by_word = splits_into_words(tokenizer)
-    vocabulary = docs.sparkSession.sparkContext.broadcast(tokenizer)
+    vocabulary = docs.sparkSession.sparkContext.broadcast((tokenizer, token_sizes(tokenizer)))
 
     def pack_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         packer = BestFitPacker(rules)
         numbers = count(TaskContext.get().partitionId() << 33)
-        documents = _tokenized(batches, Encoder(vocabulary.value, by_word), rules.end_id)
+        documents = _tokenized(batches, Encoder(*vocabulary.value), rules.end_id)
         yield from _rows((window for doc in documents for window in packer.place(doc)), numbers)
         filled = sum(window.room <= rules.max_padding for window in packer.windows)
         yield from _rows(packer.windows[:filled], numbers)
