@@ -2,9 +2,11 @@
 
 from collections.abc import Iterator
 from dataclasses import asdict
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -12,7 +14,8 @@ from visitweave.llm.arrays import part_sums, split_words, text_batches
 from visitweave.llm.frames import id_and_text
 from visitweave.llm.unigram import ForwardTrie, UnigramVocabulary
 
-_BATCH_BYTES = 4 << 20
+_BATCHES_PER_PASS = 32
+_STRINGS_AT_ONCE = 50_000
 _SPLIT = np.dtype([("tokens", np.int64), ("log_prob", np.float64)])
 _COUNTS = pa.schema(
     [
@@ -25,14 +28,15 @@ _COUNTS = pa.schema(
 
 
 def count_tokens(
-    docs: DataFrame, vocabulary: UnigramVocabulary, max_trie_nodes: int = 600_000
+    docs: DataFrame, vocabulary: UnigramVocabulary, max_trie_nodes: int = 20_000
 ) -> DataFrame:
     """Count the tokens in the likeliest split of each document, in one pass without a shuffle.
 
     A pre-token is a word between ASCII whitespace, behind the vocabulary's mark for the start of a
-    word. Each task inserts the different pre-tokens of its batches into one `ForwardTrie`, so that
-    a prefix is scored once however many words and documents share it. `max_trie_nodes` bounds the
-    task's memory and has no effect on the result.
+    word. A task gathers the different pre-tokens of some tens of megabytes of text at a time and
+    inserts them into a `ForwardTrie`, so that a prefix is scored once however many words share it.
+    They go in sorted order, so a trie that starts afresh at `max_trie_nodes` has finished with all
+    but one of its branches. That bound has no effect on the result.
 
     Returns `doc_id`, `n_pre_tokens`, `n_tokens` and the split's `log_prob` for every input row. A
     null or empty text has zero of each, and long texts and words are split whole. Of equally likely
@@ -44,13 +48,35 @@ def count_tokens(
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         trie = ForwardTrie(UnigramVocabulary(**shared.value), max_trie_nodes)
-        for batch in text_batches(batches, _BATCH_BYTES):
-            words = split_words(batch["text"])
-            different, codes = words.distinct()
-            pre_tokens = word_start + different.to_numpy(zero_copy_only=False)
-            splits = np.fromiter(map(trie.insert, pre_tokens), _SPLIT, len(pre_tokens))
-            totals = [part_sums(splits[name][codes], words.bounds) for name in _SPLIT.names]
-            columns = [batch["doc_id"], np.diff(words.bounds), totals[0], totals[1].round(6)]
-            yield pa.record_batch(columns, schema=_COUNTS)
+        for some_batches in batched(map(_words_by_code, text_batches(batches)), _BATCHES_PER_PASS):
+            ids, bounds, words = zip(*some_batches)
+            words = pa.chunked_array(words).unify_dictionaries().chunks
+            splits = _best_splits(words[0].dictionary, word_start, trie)
+            yield from (_totals(*batch, splits) for batch in zip(ids, bounds, words))
 
     return id_and_text(docs).mapInArrow(count, from_arrow_schema(_COUNTS))
+
+
+def _words_by_code(batch: pa.RecordBatch) -> tuple[list[int], np.ndarray, pa.DictionaryArray]:
+    words = split_words(batch["text"])
+    different, codes = words.distinct()
+    coded = pa.DictionaryArray.from_arrays(codes, different)
+    return batch["doc_id"].to_pylist(), words.bounds, coded
+
+
+def _best_splits(words: pa.Array, word_start: str, trie: ForwardTrie) -> np.ndarray:
+    splits = np.empty(len(words), _SPLIT)
+    order = pc.sort_indices(words).to_numpy()
+    for first in range(0, len(order), _STRINGS_AT_ONCE):
+        chosen = order[first : first + _STRINGS_AT_ONCE]
+        pre_tokens = word_start + words.take(chosen).to_numpy(zero_copy_only=False)
+        splits[chosen] = np.fromiter(map(trie.insert, pre_tokens), _SPLIT, len(chosen))
+    return splits
+
+
+def _totals(
+    ids: list[int], bounds: np.ndarray, words: pa.DictionaryArray, splits: np.ndarray
+) -> pa.RecordBatch:
+    codes = words.indices.to_numpy()
+    tokens, log_prob = (part_sums(splits[name][codes], bounds) for name in _SPLIT.names)
+    return pa.record_batch([ids, np.diff(bounds), tokens, log_prob.round(6)], schema=_COUNTS)
