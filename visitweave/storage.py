@@ -4,13 +4,15 @@ Intermediate data goes under the shared folder named by `spark.checkpoint.dir`,
 any executor. Paths are resolved by Hadoop, so they may name any file system that Spark can reach.
 """
 
+import json
 import tempfile
 import uuid
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 import pyarrow as pa
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from visitweave.session import temporary_settings
@@ -61,6 +63,18 @@ def replacing_writer(rows: DataFrame, path: str, partition_by: Sequence[str]) ->
 def save_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write `rows` as Parquet in place of any earlier table at `path`, and read them back."""
     replacing_writer(rows, path, partition_by).parquet(path)
+    return _read_back(rows, path)
+
+
+def save_new_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Write `rows` as Parquet to a new or empty folder, and read them back."""
+    if list_names(rows.sparkSession, path):
+        raise FileExistsError(f"{path} isn't empty.")
+    rows.write.mode("append").partitionBy(*partition_by).parquet(path)
+    return _read_back(rows, path)
+
+
+def _read_back(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path).to(rows.schema.toNullable())
 
 
@@ -72,7 +86,7 @@ def work_table(rows: DataFrame, purpose: str) -> DataFrame:
     """
     spark = rows.sparkSession
     with temporary_settings(spark, _RELEASE_SHUFFLES):
-        return save_table(rows, new_work_folder(spark, purpose))
+        return save_new_table(rows, new_work_folder(spark, purpose))
 
 
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
@@ -125,3 +139,21 @@ def write_note(spark: SparkSession, path: str, text: str) -> None:
         stream.close()
     if file_system.exists(location) or not file_system.rename(draft, location):
         raise FileExistsError(f"{path} already exists; is another run using the same folder?")
+
+
+def content_fingerprint(rows: DataFrame) -> str:
+    """A digest of all rows that doesn't depend on their order or partitioning."""
+    values = [rows[index] for index in range(len(rows.columns))]
+    row_hash = F.xxhash64(*values, *(value.isNull() for value in values))
+    count, total = rows.agg(F.count("*"), F.sum(row_hash.cast("decimal(38, 0)"))).first()
+    return f"{count}:{total or 0}"
+
+
+def require_same_settings(spark: SparkSession, folder: str, settings: Mapping[str, object]) -> None:
+    """Record what a folder's tables are built from, and refuse to go on with anything else."""
+    path = f"{folder}/settings.json"
+    if "settings.json" not in list_names(spark, folder):
+        write_note(spark, path, json.dumps(settings))
+    recorded = json.loads(read_note(spark, path))
+    if changed := [name for name in recorded | settings if recorded.get(name) != settings.get(name)]:
+        raise ValueError(f"{folder} was built with other {', '.join(changed)}; use a new folder.")
