@@ -61,6 +61,20 @@ def test_patient_queries_shuffle_once_and_read_only_what_they_need(spark, data_d
     assert not re.search("text_dx|Python|Cartesian|NestedLoop", plan)
 
 
+def test_the_split_route_scans_each_part_once_and_filters_at_the_scan(spark, data_dir, hot_keys, capsys):
+    plan = plan_of(all_queries()["arrival_gaps"](spark, data_dir), capsys)
+    assert [plan.count("FileScan"), plan.count(" Exchange ")] == [2, 4]
+    assert len(re.findall(r"PushedFilters: [^\n]*EqualTo\(ppn,9999999999\)", plan)) == 2
+
+
+def test_hot_patients_are_found_once(spark, data_dir, monkeypatch):
+    source = read_visits(spark, data_dir)
+    source.timelines()
+    monkeypatch.delattr("visitweave.visits.find_hot_keys")
+    monkeypatch.delattr("visitweave.operators.timelines.find_hot_keys")
+    assert "enctr" in episodes_to_encounters(source).columns
+
+
 def test_the_main_job_scans_parses_and_shuffles_once(spark, data_dir, capsys):
     with setting(spark, "spark.sql.debug.maxToStringFields", 1000):
         plan = plan_of(episodes_to_encounters(read_visits(spark, data_dir)), capsys)

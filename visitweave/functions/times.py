@@ -13,6 +13,8 @@ from visitweave.rules import SECONDS_PER_HOUR
 # D/M/Y, D-Mon-Y or DMonY, with a year of two or four digits; and H:M:S.
 _DATE_PATTERN = r"^\d\d?(?:/\d\d?/|-[A-Za-z]{3}-|[A-Za-z]{3})\d\d(?:\d\d)?\z"
 _TIME_PATTERN = r"^\d\d?:\d\d?:\d\d?\z"
+# The start of D-M-Y or D.M.Y.
+_OTHER_SEPARATORS = r"^(\d\d?)([-.])(\d\d?)\2"
 _MONTH_NAMES = "jan,feb,mar,apr,may,jun,jul,aug,sep,oct,nov,dec"
 # Two-digit years from this one on belong to the twentieth century.
 _FIRST_OLD_YEAR = "69"
@@ -37,12 +39,18 @@ _PARSE_SQL = f"""
 _PAD_DAY_SQL = "if(substr(_date, 2, 1) BETWEEN '0' AND '9', _date, concat('0', _date))"
 
 
-def parse_day_first(rows: DataFrame, date_column: str, time_column: str, into: str) -> DataFrame:
+def parse_day_first(
+    rows: DataFrame, date_column: str, time_column: str, into: str, more_spellings: bool = False
+) -> DataFrame:
     """Combine day-first date text and time text into the column `into`; null if unreadable.
 
-    Accepts `05/01/2024`, `5/1/24`, `5-Jan-2024` and `05JAN2024`, with `08:30:00` or `8:30:00`.
+    Accepts `05/01/2024`, `5/1/24`, `5-Jan-2024` and `05JAN2024`, with `08:30:00` or `8:30:00`. With
+    `more_spellings`, two hyphens or two dots may stand for the slashes.
     """
-    parts = {"_date": trimmed(date_column), "_time": trimmed(time_column)}
+    date = trimmed(date_column)
+    if more_spellings:
+        date = F.regexp_replace(date, _OTHER_SEPARATORS, "$1/$3/")
+    parts = {"_date": date, "_time": trimmed(time_column)}
     return (
         rows.withColumns(parts)
         .withColumn("_padded", F.expr(_PAD_DAY_SQL))

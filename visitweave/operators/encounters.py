@@ -42,6 +42,12 @@ class Boundaries(NamedTuple):
     opens: Column
 
 
+def transferred_in(near: Neighbours) -> Column:
+    """Whether the visit before an episode ended in a transfer at another facility."""
+    moved = facilities_differ(near.before(FACILITY), F.col(FACILITY))
+    return moved & near.before(is_transfer(F.col(SEPARATION)))
+
+
 def with_link_facts(timelines: Timelines, uses_transfers: bool = True) -> Timelines:
     """Add what every rule needs to know about an episode's neighbours, whatever its limits."""
 
@@ -52,10 +58,9 @@ def with_link_facts(timelines: Timelines, uses_transfers: bool = True) -> Timeli
             "_until_second_next": near.seconds_until(2),
         }
         if uses_transfers:
-            sent_on, came_from = is_transfer(F.col(SEPARATION)), near.before(FACILITY)
-            moved = facilities_differ(came_from, F.col(FACILITY))
-            moved_before = facilities_differ(near.before(FACILITY, 2), came_from)
-            columns["_transferred_in"] = moved & near.before(sent_on)
+            sent_on = is_transfer(F.col(SEPARATION))
+            moved_before = facilities_differ(near.before(FACILITY, 2), near.before(FACILITY))
+            columns["_transferred_in"] = transferred_in(near)
             columns["_previous_transferred_in"] = moved_before & near.before(sent_on, 2)
         return columns
 
@@ -153,7 +158,13 @@ def build_encounters(
         rules: The limits and the transfer rule.
         totals: Further columns that combine a value over each episode's whole encounter.
     """
-    linked = with_link_facts(timelines, rules.uses_transfers)
+    return group_linked(with_link_facts(timelines, rules.uses_transfers), rules, totals)
+
+
+def group_linked(
+    linked: Timelines, rules: EncounterRules, totals: Mapping[str, Summary] | None = None
+) -> Timelines:
+    """`build_encounters` for timelines that are already `with_link_facts`."""
     timed = linked.with_columns({"episode_pd_end": assumed_end(rules)})
     numbered = _number_encounters(timed, rules.episode_seconds, boundaries(rules), totals or {})
     return numbered.drop(*_LINK_FACTS)
@@ -178,8 +189,9 @@ def with_recorded_ends(episodes: DataFrame, rules: EncounterRules = DEFAULT_RULE
     departure = F.col("_departure")
     usable = holds(departure >= F.col("arrival_dtg"))
     end = F.when(usable, departure).otherwise(assumed_end(rules))
+    texts = ("departure_date", "departure_time")
     return (
-        parse_day_first(episodes, "departure_date", "departure_time", "_departure")
+        parse_day_first(episodes, *texts, "_departure", rules.more_date_spellings)
         .withColumns({"episode_pd_end": end, "end_assumed": ~usable})
         .drop("_departure")
     )

@@ -88,6 +88,10 @@ class Lookups:
             return labels, False
         return labels.sparkSession.createDataFrame(head, labels.schema), True
 
+    def labels(self) -> DataFrame:
+        """The `code_label` of each `lookup_name` and `code`."""
+        return self._labels[0]
+
     def domain(self, lookup_name: str) -> DataFrame:
         """The `code` and `code_label` pairs of one lookup."""
         labels, _ = self._labels

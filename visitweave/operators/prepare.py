@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from visitweave.functions.text import PackedText
 from visitweave.functions.times import parse_day_first
 from visitweave.operators.lookups import Lookups
+from visitweave.rules import DEFAULT_RULES, EncounterRules
 from visitweave.schema import (
     ENCOUNTER_FIELDS,
     EPISODE_COLUMNS,
@@ -21,9 +22,10 @@ from visitweave.schema import (
 VISIT_KEY = ("ppn", "arrival_dtg")
 
 
-def parse_arrival(rows: DataFrame) -> DataFrame:
+def parse_arrival(rows: DataFrame, rules: EncounterRules = DEFAULT_RULES) -> DataFrame:
     """Add `arrival_dtg`, which is null where date or time can't be read."""
-    return parse_day_first(rows, "arrival_date", "arrival_time", "arrival_dtg")
+    texts = ("arrival_date", "arrival_time")
+    return parse_day_first(rows, *texts, "arrival_dtg", rules.more_date_spellings)
 
 
 def is_valid() -> Column:
@@ -70,14 +72,14 @@ def dedupe_episodes(rows: DataFrame) -> DataFrame:
     return first_per_key(rows, VISIT_KEY, "source_row")
 
 
-def parse_episodes(raw: DataFrame) -> DataFrame:
+def parse_episodes(raw: DataFrame, rules: EncounterRules = DEFAULT_RULES) -> DataFrame:
     """Check the layout and parse the arrival. Unknown columns pass through.
 
     Columns that an earlier run derived are dropped, so that saved output can be regrouped.
     """
     require_columns(raw, ("source_row", *REQUIRED_COLUMNS), "the episodes")
     reported = raw.drop("arrival_dtg", *LABEL_COLUMNS, *ENCOUNTER_FIELDS)
-    return parse_arrival(codes_as_text(reported))
+    return parse_arrival(codes_as_text(reported), rules)
 
 
 def prepare_episodes(raw: DataFrame, lookups: Lookups) -> DataFrame:

@@ -1,15 +1,16 @@
 """Numbering all rows of a table without moving them through one task."""
 
+from collections.abc import Sequence
 from itertools import accumulate
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
+from visitweave.operators.skew import salted_join
 from visitweave.storage import checkpoint, local_table
 
-MAX_BROADCAST_BLOCKS = 200_000
+MAX_BROADCAST_BLOCKS = 1_000_000
 
 
 class Numbered(NamedTuple):
@@ -19,33 +20,37 @@ class Numbered(NamedTuple):
     total: int
 
 
-def number_blocks(rows: DataFrame, name: str, *block_key: Column) -> Numbered:
-    """Number rows that already lie in order inside blocks, such as the splits of a file.
+def _in_sorted_parts(rows: DataFrame, size: Column, order: Sequence[Column | str]) -> Numbered:
+    """Sort by range, and give each row its `_part`, its `_place` there and the size `_before` it.
 
-    A block must be an unbroken run of rows in one partition; blocks follow in key order. Only one
-    count per block leaves the executors. The checkpoint fixes each row's place, so that a retried
-    task can't number it differently.
+    Only one total per shuffle partition leaves the executors. The checkpoint fixes each row's
+    place, so that a retried task can't number it differently.
     """
-    keys = {f"_block_{index}": key for index, key in enumerate(block_key)}
-    placed = checkpoint(rows.withColumns({**keys, "_serial": F.monotonically_increasing_id()}))
-    sizes = placed.groupBy(*keys).agg(F.count("*").alias("size"), F.min("_serial").alias("first"))
-    blocks = sorted(sizes.collect())
-    starts = list(accumulate((block.size for block in blocks), initial=1))
-    shifts = local_table(
-        rows.sparkSession,
-        StructType([placed.schema[key] for key in keys]).add("_shift", "long"),
-        **{key: [block[key] for block in blocks] for key in keys},
-        _shift=[start - block.first for start, block in zip(starts, blocks)],
-    )
-    if len(blocks) <= MAX_BROADCAST_BLOCKS:
-        shifts = F.broadcast(shifts)
-    numbered = placed.join(shifts, list(keys)).withColumn(name, F.col("_serial") + F.col("_shift"))
-    return Numbered(numbered.drop(*keys, "_serial", "_shift"), starts[-1] - 1)
+    part = F.spark_partition_id().cast("bigint")
+    place = F.monotonically_increasing_id() - F.shiftleft(part, 33)
+    placed = checkpoint(rows.orderBy(*order).withColumns({"_part": part, "_place": place}))
+    sizes = dict(sorted(placed.groupBy("_part").agg(F.sum(size)).collect()))
+    *before, total = accumulate(sizes.values(), initial=0)
+    schema = "_part bigint, _before bigint"
+    offsets = local_table(rows.sparkSession, schema, _part=list(sizes), _before=before)
+    return Numbered(placed.join(F.broadcast(offsets), "_part"), total)
 
 
 def number_sorted(rows: DataFrame, name: str, *order: Column | str) -> Numbered:
     """Number rows in an order that has no ties, using a distributed sort."""
-    return number_blocks(rows.orderBy(*order), name, F.spark_partition_id())
+    placed, total = _in_sorted_parts(rows, F.lit(1), order)
+    numbered = placed.withColumn(name, F.col("_before") + F.col("_place") + 1)
+    return Numbered(numbered.drop("_part", "_place", "_before"), total)
+
+
+def number_within(
+    rows: DataFrame, name: str, group: Sequence[str], *order: Column | str
+) -> DataFrame:
+    """Number each group's rows from 1. Unlike a window, this spreads a large group over tasks."""
+    numbered = number_sorted(rows, name, *group, *order).rows
+    firsts = numbered.groupBy(*group).agg(F.min(name).alias("_first"))
+    joined = salted_join(numbered, firsts, group, spread_by=name, nulls_match=True)
+    return joined.withColumn(name, F.col(name) - F.col("_first") + 1).drop("_first")
 
 
 def file_position() -> dict[str, Column]:
@@ -53,7 +58,20 @@ def file_position() -> dict[str, Column]:
     return {"_file": F.col("_metadata.file_path"), "_split": F.col("_metadata.file_block_start")}
 
 
+def with_rows_before(splits: DataFrame, size: Column) -> DataFrame:
+    """Add `_rows_before` to a table with one row per file split, ready to be joined to the scan."""
+    placed = _in_sorted_parts(splits, size, list(file_position())).rows
+    so_far = Window.partitionBy("_part").orderBy("_place")
+    before = F.col("_before") + F.sum(size).over(so_far) - size
+    offsets = placed.withColumn("_rows_before", before).drop("_part", "_place", "_before")
+    return F.broadcast(offsets) if placed.count() <= MAX_BROADCAST_BLOCKS else offsets
+
+
 def number_in_file_order(rows: DataFrame, name: str) -> DataFrame:
     """Number scanned rows that carry their `file_position`, taking files in order of path."""
-    numbered = number_blocks(rows, name, F.col("_file"), F.col("_split"))
-    return numbered.rows.drop("_file", "_split")
+    split = list(file_position())
+    placed = checkpoint(rows.withColumn("_serial", F.monotonically_increasing_id()))
+    sizes = placed.groupBy(*split).agg(F.count("*").alias("_size"), F.min("_serial").alias("_first"))
+    number = F.col("_rows_before") + F.col("_serial") - F.col("_first") + 1
+    numbered = placed.join(with_rows_before(sizes, F.col("_size")), split).withColumn(name, number)
+    return numbered.drop(*split, "_serial", "_size", "_first", "_rows_before")

@@ -6,13 +6,13 @@ chooses the route that its rows take: every row is processed, and results are th
 
 import math
 from collections import defaultdict
-from collections.abc import Mapping, Sequence
+from collections.abc import Container, Mapping, Sequence
 from dataclasses import dataclass, replace
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType
+from pyspark.sql.types import DataType, IntegralType, StringType
 
 HOT_KEY_SETTING = "spark.visitweave.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 50_000
@@ -34,35 +34,58 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The hot values of a key, and the number of parts that each should be cut into."""
+    """The hot values of a key, by their hashes, and the number of parts to cut each into.
+
+    For a key of one integer or text column, `values` has the value behind each hash.
+    """
 
     key_types: Mapping[str, DataType]
-    hashes_by_parts: Mapping[int, Sequence[int]]
+    parts_by_hash: Mapping[int, int]
+    values: Mapping[int, object] | None = None
 
     def __bool__(self) -> bool:
-        return bool(self.hashes_by_parts)
+        return bool(self.parts_by_hash)
 
-    def _key_hash(self) -> Column:
+    def _keys(self) -> list[Column]:
         # The casts make both sides of a join hash alike, even if their key types differ.
-        return F.xxhash64(*(F.col(key).try_cast(kind) for key, kind in self.key_types.items()))
+        return [F.col(key).try_cast(kind) for key, kind in self.key_types.items()]
+
+    def _only(self, hashes: Container[int]) -> Self:
+        kept = {key_hash: n for key_hash, n in self.parts_by_hash.items() if key_hash in hashes}
+        return replace(self, parts_by_hash=kept)
 
     def matches(self) -> Column:
-        """Whether a row's key is hot; never null."""
-        return self._key_hash().isin([h for tier in self.hashes_by_parts.values() for h in tier])
+        """Whether a row's key is hot; never null. A test on values reaches the file scan."""
+        if self.values is None:
+            return F.xxhash64(*self._keys()).isin(list(self.parts_by_hash))
+        (key,) = self._keys()
+        hot = [self.values[key_hash] for key_hash in self.parts_by_hash]
+        listed = key.isNotNull() & key.isin([value for value in hot if value is not None])
+        return listed | key.isNull() if None in hot else listed
 
     def among(self, rows: DataFrame) -> Self:
         """Only those of the hot keys that occur in `rows`."""
         if not self:
             return self
-        found = rows.where(self.matches()).select(self._key_hash()).distinct()
-        present = {row[0] for row in found.collect()}
-        tiers = {n: [h for h in tier if h in present] for n, tier in self.hashes_by_parts.items()}
-        return replace(self, hashes_by_parts={n: tier for n, tier in tiers.items() if tier})
+        found = rows.where(self.matches()).select(F.xxhash64(*self._keys())).distinct()
+        return self._only({row[0] for row in found.collect()})
+
+    def without_null(self) -> Self:
+        """The hot keys of the rows that have a key."""
+        if self.values is None:
+            return self
+        return self._only({key_hash for key_hash, key in self.values.items() if key is not None})
 
     def parts(self) -> Column:
         """The number of parts for a row's key: 1 unless it is hot."""
-        tiers = [F.when(self._key_hash().isin(tier), n) for n, tier in self.hashes_by_parts.items()]
-        return F.coalesce(*tiers, F.lit(1))
+        tiers = defaultdict(list)
+        for key_hash, parts in self.parts_by_hash.items():
+            tiers[parts].append(key_hash)
+        cases = [F.when(F.xxhash64(*self._keys()).isin(tier), n) for n, tier in tiers.items()]
+        return F.coalesce(*cases, F.lit(1))
+
+
+NO_HOT_KEYS = HotKeys({}, {})
 
 
 def find_hot_keys(rows: DataFrame, keys: Sequence[str], min_rows: int | None = None) -> HotKeys:
@@ -75,24 +98,28 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str], min_rows: int | None = N
     min_rows = min_rows or int(spark.conf.get(HOT_KEY_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
     most_keys = _KEYS_PER_PARTITION * shuffle_partitions(spark)
     rate = min(1.0, _SIGHTINGS_AT_LIMIT / min_rows)
+    key_types = {key: rows.schema[key].dataType for key in keys}
+    by_value = len(keys) == 1 and isinstance(key_types[keys[0]], IntegralType | StringType)
     largest = (
         rows.select(*keys)
         .sample(fraction=rate, seed=0)
-        .select(F.xxhash64(*keys).alias("key_hash"))
+        .select(F.xxhash64(*keys), F.col(keys[0]) if by_value else F.lit(0))
+        .toDF("key_hash", "value")
         .rollup("key_hash")
-        .count()
-        .orderBy(F.desc("count"))
+        .agg(F.count("*").alias("seen"), F.max("value").alias("value"))
+        .orderBy(F.desc("seen"))
         .limit(most_keys + 1)
+        .collect()
     )
-    sightings = dict(largest.collect())
+    sightings = {row.key_hash: row.seen for row in largest}
     limit = max(min_rows * rate, sightings.pop(None, 0) / most_keys)
-
-    hashes_by_parts = defaultdict(list)
-    for key_hash, seen in sightings.items():
-        if seen > limit:
-            parts = _PARTS_AT_LIMIT * 2 ** math.ceil(math.log2(seen / limit))
-            hashes_by_parts[parts].append(key_hash)
-    return HotKeys({key: rows.schema[key].dataType for key in keys}, dict(hashes_by_parts))
+    parts = {
+        key_hash: _PARTS_AT_LIMIT * 2 ** math.ceil(math.log2(seen / limit))
+        for key_hash, seen in sightings.items()
+        if seen > limit
+    }
+    values = {row.key_hash: row.value for row in largest if row.key_hash in parts}
+    return HotKeys(key_types, parts, values if by_value else None)
 
 
 def null_safe_join(rows: DataFrame, side: DataFrame, keys: Sequence[str], how: str) -> DataFrame:

@@ -133,6 +133,8 @@ class Timelines:
             episodes = episodes.where(F.col("ppn").isNotNull())
         if hot is None:
             hot = find_hot_keys(episodes, ["ppn"])
+        elif not keep_invalid:
+            hot = hot.without_null()
         short = episodes.where(~hot.matches()) if hot else episodes
         if patients is not None:
             hot = hot.among(patients)
@@ -215,13 +217,14 @@ class Timelines:
             place = F.row_number().over(day)
             depth = F.least(place, F.count("*").over(whole(day)) + 1 - place)
             rows = rows.withColumn(_SLOT, _slot_number(SECONDS_PER_DAY)).withColumn("_depth", depth)
-            inside = rows.withColumns(columns(Neighbours(_SLOT))).where(F.col("_depth") > REACH)
-            ends = (
-                rows.where(F.col("_depth") <= 2 * REACH)
-                .withColumns(columns(Neighbours()))
-                .where(F.col("_depth") <= REACH)
-            )
-            return inside.unionByName(ends).drop(_SLOT, "_depth")
+            in_day = {f"_day{name}": value for name, value in columns(Neighbours(_SLOT)).items()}
+            company = F.when(F.col("_depth") > 2 * REACH, F.col(_SLOT))
+            chosen = {
+                name: F.when(F.col("_depth") > REACH, F.col(f"_day{name}")).otherwise(value)
+                for name, value in columns(Neighbours("_company")).items()
+            }
+            rows = rows.withColumns({**in_day, "_company": company}).withColumns(chosen)
+            return rows.drop(_SLOT, "_depth", "_company", *in_day)
 
         return self._apply(lambda rows: rows.withColumns(columns(Neighbours())), by_day)
 

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from visitweave.functions.text import cleaned
 from visitweave.operators.prepare import VISIT_KEY, is_valid, parse_arrival
 from visitweave.operators.skew import salted_join
+from visitweave.rules import DEFAULT_RULES, EncounterRules
 from visitweave.storage import checkpoint, save_table
 
 
@@ -13,14 +14,16 @@ class ReconciliationError(RuntimeError):
     """Valid and quarantined rows don't add up to the input."""
 
 
-def quarantine_episodes(raw: DataFrame, path: str) -> DataFrame:
+def quarantine_episodes(
+    raw: DataFrame, path: str, rules: EncounterRules = DEFAULT_RULES
+) -> DataFrame:
     """Save the raw rows that aren't valid episodes, in one folder per `reason`, and return them.
 
     The reason is the first that applies of `no_patient`, `missing_arrival`, `bad_arrival` and
     `duplicate`. `kept_row` is the first row with the same patient and arrival, and `dropped` says
     whether that is another row. The saved rows are counted against the input.
     """
-    parsed = parse_arrival(raw)
+    parsed = parse_arrival(raw, rules)
     groups = checkpoint(
         parsed.groupBy(*VISIT_KEY).agg(
             F.min("source_row").alias("kept_row"), F.count("*").alias("copies")

@@ -36,12 +36,14 @@ class EncounterRules:
         transfer_hours: A transfer joins arrivals that are strictly less than this far apart.
         transfer_rule: Which two visits a transfer joins.
         id_separator: Put between the parts of `enctr_id`. Without one, ids can collide.
+        more_date_spellings: Whether dates such as `05-01-2024` and `5.1.24` are read too.
     """
 
     episode_hours: float = 12
     transfer_hours: float = 24
     transfer_rule: TransferRule = TransferRule.AS_CODED
     id_separator: str = ""
+    more_date_spellings: bool = False
 
     def __post_init__(self) -> None:
         object.__setattr__(self, "transfer_rule", TransferRule(self.transfer_rule))

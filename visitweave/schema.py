@@ -31,6 +31,16 @@ OPTIONAL_COLUMNS = (
 )
 EPISODE_COLUMNS = REQUIRED_COLUMNS + OPTIONAL_COLUMNS
 
+# The columns that an episode's encounter fields depend on, besides its position in file order.
+GROUPING_COLUMNS = (
+    "project_recnum",
+    "ppn",
+    "arrival_date",
+    "arrival_time",
+    "mode_of_separation",
+    "facility_identifier",
+)
+
 # Every other episode column is text, so that codes keep their leading zeros and all their digits.
 NUMBER_TYPES = {"project_recnum": "bigint", "ppn": "bigint", "age_recode": "int"}
 
@@ -108,9 +118,9 @@ class MissingColumnsError(ValueError):
     """An input lacks columns that the job can't do without."""
 
 
-def require_columns(rows: DataFrame, names: Iterable[str], table: str) -> None:
+def require_columns(rows: DataFrame | list[str], names: Iterable[str], table: str) -> None:
     """Raise `MissingColumnsError`, naming every absent column, before any work starts."""
-    present = rows.columns
+    present = rows.columns if isinstance(rows, DataFrame) else rows
     missing = [name for name in names if name not in present]
     if missing:
         raise MissingColumnsError(

@@ -1,7 +1,8 @@
 """The starting point of every report: raw visits, their code lists and the grouping rules."""
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 
@@ -9,10 +10,11 @@ from visitweave.functions.text import clean_text
 from visitweave.operators.encounters import blank_invalid, build_encounters
 from visitweave.operators.lookups import Lookups
 from visitweave.operators.prepare import codes_as_text, dedupe_episodes, only_valid, parse_arrival
-from visitweave.operators.skew import HotKeys
+from visitweave.operators.skew import HotKeys, find_hot_keys
 from visitweave.operators.timelines import Summary, Timelines
 from visitweave.rules import DEFAULT_RULES, EncounterRules
-from visitweave.schema import CODED_COLUMNS, FACILITY, SEPARATION, require_columns
+from visitweave.schema import CODED_COLUMNS, FACILITY, GROUPING_COLUMNS, SEPARATION, require_columns
+from visitweave.storage import content_fingerprint
 
 _ALWAYS_READ = ("source_row", "ppn")
 _ARRIVAL_TEXT = ("arrival_date", "arrival_time")
@@ -36,11 +38,25 @@ class Visits:
     rules: EncounterRules = DEFAULT_RULES
     hot_patients: HotKeys | None = None
 
+    @cached_property
+    def hot(self) -> HotKeys:
+        """The patient numbers with too many rows for one task, found once."""
+        if self.hot_patients is not None:
+            return self.hot_patients
+        return find_hot_keys(self.raw, ["ppn"])
+
+    @cached_property
+    def fingerprint(self) -> dict[str, object]:
+        """The rules, and digests of all that grouping reads, for jobs that resume saved work."""
+        episodes = content_fingerprint(self.raw.select("source_row", *GROUPING_COLUMNS))
+        code_lists = self.lookups and content_fingerprint(self.lookups.labels())
+        return asdict(self.rules) | {"episodes": episodes, "code_lists": code_lists}
+
     def _cleaned(self, columns: Sequence[str]) -> DataFrame:
         inputs = (_CODE_OF_LABEL.get(name, name) for name in columns)
         needed = list(dict.fromkeys((*_ALWAYS_READ, *_ARRIVAL_TEXT, *inputs)))
         require_columns(self.raw, needed, "the episodes")
-        parsed = parse_arrival(codes_as_text(self.raw.select(*needed)))
+        parsed = parse_arrival(codes_as_text(self.raw.select(*needed)), self.rules)
         return clean_text(parsed.drop(*(name for name in _ARRIVAL_TEXT if name not in columns)))
 
     def _decoded(self, rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -62,9 +78,7 @@ class Visits:
     ) -> Timelines:
         """The first report of each visit, by patient; see `Timelines.of` for the options."""
         cleaned = self._cleaned(columns)
-        timelines = Timelines.of(
-            cleaned, patients=patients, keep_invalid=keep_invalid, hot=self.hot_patients
-        )
+        timelines = Timelines.of(cleaned, patients=patients, keep_invalid=keep_invalid, hot=self.hot)
         return timelines.transform(lambda rows: self._decoded(rows, columns))
 
     def encounters(
