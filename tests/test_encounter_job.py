@@ -1,13 +1,18 @@
 """The main job on files, through the library and through the command line."""
 
 import csv
+import random
 
 import pytest
 
 from tests import made_up
 from tests.made_up import at, rows_of, setting, visit
 from visitweave import Visits, cli
-from visitweave.plans.encounter_job import episodes_to_encounters, run_encounter_job
+from visitweave.plans.encounter_job import (
+    episodes_to_encounters,
+    read_with_positions,
+    run_encounter_job,
+)
 from visitweave.schema import (
     EPISODE_COLUMNS,
     LEADING_COLUMNS,
@@ -15,6 +20,7 @@ from visitweave.schema import (
     MissingColumnsError,
 )
 from visitweave.sources.csv_files import read_episodes
+from visitweave.sources.csv_records import read_lines
 
 
 def write_csv(path, header, rows, encoding="utf-8", line_end="\r\n"):
@@ -39,21 +45,72 @@ def lists(tmp_path):
     )
 
 
-def test_csv_files_give_the_same_result_as_tables(spark, lookups, lists, tmp_path):
+@pytest.mark.parametrize(("line_end", "in_first_file"), [("\n", 300), ("\r\n", 0)])
+def test_csv_files_give_the_same_result_as_tables(
+    spark, lookups, lists, tmp_path, line_end, in_first_file
+):
     visits = [row | {"source_row": n} for n, row in enumerate(made_up.odd_visits(), 1)]
-    write_visits(tmp_path / "visits" / "a.csv", visits[:300], line_end="\n")
-    write_visits(tmp_path / "visits" / "b.csv", visits[300:], line_end="\n")
-    saved = run_encounter_job(
-        spark, f"{tmp_path}/visits", *lists, f"{tmp_path}/out", input_format="multi_line_csv"
-    )
+    write_visits(tmp_path / "visits" / "a.csv", visits[:in_first_file], line_end=line_end)
+    write_visits(tmp_path / "visits" / "b.csv", visits[in_first_file:], line_end=line_end)
+    with setting(spark, "spark.sql.files.maxPartitionBytes", 10_000):
+        saved = run_encounter_job(spark, f"{tmp_path}/visits", *lists, f"{tmp_path}/out")
     expected = episodes_to_encounters(Visits(made_up.episodes(spark, visits), lookups))
     assert saved.dtypes == expected.dtypes
     assert sorted(saved.collect(), key=repr) == sorted(expected.collect(), key=repr)
 
 
-def test_a_files_own_line_end_inside_a_value_is_read_as_a_newline(spark, tmp_path):
-    path = write_visits(tmp_path / "visits.csv", [visit(1, 0, text_dx="two\r\nlines")])
-    assert rows_of(read_episodes(spark, path, multi_line=True), "text_dx") == [("two\nlines",)]
+def test_values_that_run_over_lines_and_splits_lose_nothing(spark, tmp_path):
+    draw = random.Random(1)
+    parts = ['"', '""', ",", "\n", "\r\n", "\n\n", "\r", "\x00", " ", "é"]
+    notes = ["".join(draw.choices(parts, k=draw.randrange(1, 30))) for _ in range(150)]
+    notes += [*made_up.AWKWARD_NOTES, "a line without quotes\r\n" * 200]
+    path = write_visits(tmp_path / "visits.csv", [visit(1, 0, text_dx=note) for note in notes])
+    with setting(spark, "spark.sql.files.maxPartitionBytes", 500):
+        assert read_lines(spark, path).rdd.getNumPartitions() > 50
+        raw = read_episodes(spark, path)
+    assert rows_of(raw, "source_row", "text_dx") == list(enumerate(notes, 1))
+
+
+def test_stray_quotes_blank_lines_and_a_worded_age_do_not_stop_the_job(spark, tmp_path):
+    empty = "," * len(REQUIRED_COLUMNS)
+    header = ",".join([*REQUIRED_COLUMNS, "age_recode", "text_dx"])
+    (tmp_path / "a.csv").write_text(f'\n{header}\n{empty}85+,5" cut\n \n{empty}7,"a,\n\nb"')
+    raw = read_episodes(spark, str(tmp_path))
+    assert rows_of(raw, "source_row", "age_recode", "text_dx") == [
+        (1, None, '5" cut'),
+        (2, 7, "a,\n\nb"),
+    ]
+
+
+@pytest.mark.parametrize(
+    ("ending", "complaint"),
+    [('"open', "ends inside a quoted value"), ('"a"b', "wrongly quoted"), (",", "hasn't 13 fields")],
+)
+def test_a_broken_record_stops_the_job(spark, tmp_path, ending, complaint):
+    (tmp_path / "a.csv").write_text(",".join(REQUIRED_COLUMNS) + "\n" + "," * 12 + ending)
+    with pytest.raises(Exception, match=complaint):
+        read_episodes(spark, str(tmp_path))
+
+
+def test_text_keys_other_dates_and_input_order_on_request(spark, lists, tmp_path, either_route):
+    visits = [
+        visit("P07", 30, arrival_date="2.1.2024", age_recode="85+"),
+        visit("P7", 31, arrival_date="02-01-24"),
+        visit(" P07", 20, project_recnum="007"),
+        visit("P07", 30),
+        visit("P07", 32, arrival_date="2.1-2024"),
+    ]
+    path, output = write_visits(tmp_path / "visits.csv", visits), str(tmp_path / "out")
+    inputs = ["--episodes", path, "--dictionary", lists[0], "--facilities", lists[1]]
+    wishes = "--as-text ppn project_recnum age_recode --more-date-spellings --in-input-order"
+    cli.main(["encounters", *inputs, *wishes.split(), "--output", output])
+    shown = ("source_row", "project_recnum", "age_recode", "arrival_dtg", "enctr_id")
+    assert rows_of(read_with_positions(spark, output, *shown)) == [
+        (1, None, "85+", at(30), "P0721", 1),
+        (2, None, None, at(31), "P711", 2),
+        (3, "007", None, at(20), "P0721", 3),
+        (5, None, None, None, None, 4),
+    ]
 
 
 def test_layout_periods_and_rerun(spark, lists, tmp_path):

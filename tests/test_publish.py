@@ -32,7 +32,7 @@ def test_saved_timelines_are_in_order_across_files(spark, odd_dir, tmp_path):
 
 
 def test_an_export_loses_nothing(spark, lookups, tmp_path):
-    notes = [*AWKWARD_NOTES, None]
+    notes = [*AWKWARD_NOTES, None, 'a "quote" and\x00a nul', '"\x00"', "\x00"]
     raw = [visit(1, n, text_dx=note, ed_diagnosis_code="078.90") for n, note in enumerate(notes)]
     raw += [visit(2, 0, arrival_date=day) for day in ("1/1/0001", "10/10/1582", "31/12/9999")]
     cohort = frame(spark, "study_cohort", [("notes", 1, None), ("years", 2, None)])
