@@ -1,12 +1,16 @@
 """Merging updates, refreshing encounters, and the table that takes the changes."""
 
+import random
 from dataclasses import replace
 
 import pytest
 
 from tests.made_up import at, episodes, frame, rows_of, update, visit
-from visitweave import Visits
-from visitweave.plans.refresh import refresh_encounters, run_merge
+from visitweave import EncounterRules, Visits
+from visitweave.operators.output import encounter_fields
+from visitweave.operators.updates import deciding_updates
+from visitweave.plans import refresh
+from visitweave.plans.refresh import read_merged, refresh_encounters, run_merge
 from visitweave.sources import versioned
 from visitweave.sources.versioned import VersionedTable
 from visitweave.storage import local_table
@@ -34,7 +38,7 @@ def test_the_newest_usable_update_decides_and_merging_again_changes_nothing(spar
         update(6, "delete", 999),
     )
     merged = run_merge(episodes(spark, STORED), updates, str(tmp_path / "once"))
-    assert rows_of(merged, "origin", "origin_row") == [
+    assert rows_of(merged.rows, "origin", "origin_row") == [
         *(("stored", row) for row in (3, 4, 5, 6)),
         ("update", 2),
     ]
@@ -43,7 +47,21 @@ def test_the_newest_usable_update_decides_and_merging_again_changes_nothing(spar
         (4, "unknown_change_type"),
         (5, "no_record_number"),
     ]
-    assert rows_of(run_merge(merged, updates, str(tmp_path / "twice"))) == rows_of(merged)
+    assert rows_of(run_merge(merged, updates, str(tmp_path / "twice")).rows) == rows_of(merged.rows)
+
+
+@pytest.mark.parametrize("order", [1, -1])
+def test_late_updates_neither_overwrite_newer_ones_nor_revive_deleted_records(spark, tmp_path, order):
+    newer = feed(spark, update(9, "upsert", 101, visit(9, 0)), update(8, "delete", 102))
+    older = feed(spark, update(3, "upsert", 101, visit(3, 0)), update(2, "upsert", 102, visit(2, 0)))
+    first, second = [newer, older][::order]
+    run_merge(episodes(spark, STORED[:3]), first, str(tmp_path / "once"))
+    once = read_merged(spark, str(tmp_path / "once"))
+    twice = run_merge(once, second, str(tmp_path / "twice"))
+    assert rows_of(twice.rows, "project_recnum", "origin_row") == [(101, 9), (103, 3)]
+    assert rows_of(twice.decisions) == [(101, 9), (102, 8)]
+    with pytest.raises(ValueError, match="which records were deleted"):
+        run_merge(once.rows, second, str(tmp_path / "blind"))
 
 
 def test_refresh_follows_two_deliveries_and_can_be_repeated(spark, lookups, tmp_path):
@@ -62,20 +80,46 @@ def test_refresh_follows_two_deliveries_and_can_be_repeated(spark, lookups, tmp_
     for _ in range(2):
         assert rows_of(refresh_encounters(visits, first, path), *shown) == expected
 
-    merged = replace(visits, raw=run_merge(visits.raw, first, str(tmp_path / "merged")))
     second = feed(spark, update(3, "delete", 104), update(4, "delete", 106))
-    with pytest.raises(ValueError, match="doesn't follow"):
-        refresh_encounters(merged, second, path, delivery_no=3)
-    assert rows_of(refresh_encounters(merged, second, path, delivery_no=2), *shown) == [
+    assert rows_of(refresh_encounters(visits, second, path), *shown) == [
         (1, at(0), 101, 1, True),
         (1, at(20), 103, 2, True),
         (4, at(0), 105, 1, False),
     ]
+    with pytest.raises(ValueError, match="other episodes"):
+        refresh_encounters(replace(visits, raw=episodes(spark, STORED[::-1])), second, path)
+    with pytest.raises(ValueError, match="other episode_hours"):
+        refresh_encounters(replace(visits, rules=EncounterRules(episode_hours=6)), second, path)
+
+
+def test_any_split_and_order_of_a_feed_gives_one_table_despite_a_stop(
+    spark, lookups, tmp_path, monkeypatch
+):
+    draw = random.Random(3)
+    changes = [
+        update(
+            seq,
+            draw.choice(["upsert", "upsert", "delete"]),
+            draw.randrange(100, 125),
+            visit(draw.randrange(5), draw.randrange(6) * 10),
+        )
+        for seq in draw.sample(range(60), 60)
+    ]
+    visits, path = Visits(episodes(spark, STORED * 4), lookups), str(tmp_path)
+    refresh_encounters(visits, feed(spark, *changes[:25]), path)
+    with monkeypatch.context() as patch:
+        patch.setattr(refresh, "_regroup", lambda *_: None)
+        refresh_encounters(visits, feed(spark, *changes[20:40]), path)
+    saved = refresh_encounters(visits, feed(spark, *changes[40:]), path).drop("regrouped")
+
+    at_once = refresh.updated_visits(visits, deciding_updates(feed(spark, *changes)))
+    expected = encounter_fields(at_once.encounters("project_recnum"))
+    assert rows_of(saved) == rows_of(expected, *saved.columns)
 
 
-@pytest.mark.parametrize("snapshot_every", [2, 20])
-def test_versions_replace_remove_and_stay_readable(spark, tmp_path, snapshot_every):
-    table = VersionedTable(spark, str(tmp_path), ["key"], snapshot_every)
+@pytest.mark.parametrize("compact_every", [2, 20])
+def test_versions_replace_remove_and_stay_readable(spark, tmp_path, compact_every):
+    table = VersionedTable(spark, str(tmp_path), ["key"], compact_every)
     assert table.read() is None
     table.write(0, pairs(spark, a=0, b=0, c=0))
     table.write(1, pairs(spark, a=1), removed=pairs(spark, a=0, b=0))
@@ -87,6 +131,24 @@ def test_versions_replace_remove_and_stay_readable(spark, tmp_path, snapshot_eve
     assert rows_of(table.written_by(2)) == [("d", 2)]
 
 
+def test_appended_versions_are_compacted(spark, tmp_path):
+    table = VersionedTable(spark, str(tmp_path), compact_every=2, partition_by=["key"])
+    for version in range(6):
+        table.write(version, pairs(spark, a=version))
+    assert rows_of(table.read(), "value") == [(version,) for version in range(6)]
+    assert len(table.read().inputFiles()) == 2
+
+
+def test_reading_shuffles_only_the_changes(spark, tmp_path, capsys):
+    table = VersionedTable(spark, str(tmp_path), ["key"])
+    table.write(0, pairs(spark, a=0, b=0))
+    table.write(1, pairs(spark, a=1))
+    table.read().explain()
+    untouched, _, changed = capsys.readouterr().out.partition("Window")
+    assert "BroadcastHashJoin" in untouched and " Exchange " not in untouched
+    assert changed.count("FileScan") == 1
+
+
 def test_a_half_written_version_is_invisible(spark, tmp_path, monkeypatch):
     table = VersionedTable(spark, str(tmp_path))
     with monkeypatch.context() as patch:

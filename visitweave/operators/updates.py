@@ -11,6 +11,7 @@ from visitweave.schema import require_columns
 UPSERT = "upsert"
 DELETE = "delete"
 FEED_COLUMNS = ("update_seq", "received_at", "change_type")
+DECISION_COLUMNS = ("project_recnum", "update_seq")
 
 
 def _fault() -> Column:
@@ -36,6 +37,13 @@ def deciding_updates(updates: DataFrame) -> DataFrame:
     return first_per_key(usable_updates(updates), ["project_recnum"], F.desc("update_seq"))
 
 
+def newer_than(deciding: DataFrame, decisions: DataFrame) -> DataFrame:
+    """The `deciding_updates` that are newer than what earlier deliveries decided for their record."""
+    decided = decisions.select(*DECISION_COLUMNS).toDF("project_recnum", "_decided")
+    compared = deciding.join(decided, "project_recnum", "left")
+    return compared.where(~holds(F.col("update_seq") <= F.col("_decided"))).drop("_decided")
+
+
 def with_origin(stored: DataFrame) -> DataFrame:
     """Replace `source_row` by `origin` and `origin_row`, unless an earlier merge has done so."""
     if "origin_row" in stored.columns:
@@ -66,7 +74,7 @@ def merge_updates(stored: DataFrame, deciding: DataFrame) -> DataFrame:
     """The stored rows that no update touches, and the rows of the deciding upserts.
 
     Values stay as reported. `origin` is `stored` or `update`, and `origin_row` the row's position
-    there. The result can be merged again: the same updates then change nothing.
+    there. Before merging a further delivery into the result, reduce it with `newer_than`.
     """
     kept = _by_record(stored, deciding, "left_anti")
     return kept.unionByName(added_rows(deciding), allowMissingColumns=True)

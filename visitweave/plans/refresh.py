@@ -1,6 +1,11 @@
-"""Keeping saved episodes and encounters in step with a feed of updates."""
+"""Keeping saved episodes and encounters in step with a feed of updates.
+
+Both jobs remember the deciding update of every record, deletes included, and apply only newer
+ones. So a feed may come in any number of deliveries, in any order, and more than once.
+"""
 
 from dataclasses import replace
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,20 +14,51 @@ from visitweave.operators import updates as feed
 from visitweave.operators.output import encounter_fields
 from visitweave.operators.prepare import VISIT_KEY, is_valid, parse_arrival
 from visitweave.operators.skew import find_hot_keys
+from visitweave.schema import GROUPING_COLUMNS
 from visitweave.sources.versioned import VERSION, VersionedTable
-from visitweave.storage import checkpoint, save_table
+from visitweave.storage import checkpoint, list_names, require_same_settings, save_table
 from visitweave.visits import Visits
 
 
-def run_merge(stored: DataFrame, updates: DataFrame, folder: str) -> DataFrame:
-    """Save and return the merged `episodes` in `folder`; unusable updates go to `quarantine`.
+class MergedEpisodes(NamedTuple):
+    """The rows after a merge, and the `update_seq` that decided each updated `project_recnum`."""
+
+    rows: DataFrame
+    decisions: DataFrame
+
+
+def read_merged(spark: SparkSession, folder: str) -> MergedEpisodes | None:
+    """What a finished merge saved in `folder`; None if it holds no such thing."""
+    if "decisions" not in list_names(spark, folder):
+        return None
+    return MergedEpisodes(*(spark.read.parquet(f"{folder}/{n}") for n in ("episodes", "decisions")))
+
 
-    The stored table itself is never changed, so a merge that stopped can simply be run again. Pass
-    all updates received since that table was made: an update wins over any stored row.
+def run_merge(
+    stored: DataFrame | MergedEpisodes, updates: DataFrame, folder: str
+) -> MergedEpisodes:
+    """Save the merged `episodes` and their `decisions` in `folder`, and quarantine unusable updates.
+
+    `stored` is the original episode table, or the result of the merge before. It is never changed,
+    so a merge that stopped can simply be run again.
     """
-    merged = feed.merge_updates(stored, feed.deciding_updates(updates))
+    deciding = feed.deciding_updates(updates)
+    decisions = deciding.select(*feed.DECISION_COLUMNS)
+    if isinstance(stored, MergedEpisodes):
+        stored, earlier = stored
+        deciding = feed.newer_than(deciding, earlier)
+        newest = F.max("update_seq").alias("update_seq")
+        decisions = decisions.unionByName(earlier).groupBy("project_recnum").agg(newest)
+    else:
+        _require_original(stored)
     save_table(feed.unusable_updates(updates), f"{folder}/quarantine")
-    return save_table(merged, f"{folder}/episodes")
+    rows = save_table(feed.merge_updates(stored, deciding), f"{folder}/episodes")
+    return MergedEpisodes(rows, save_table(decisions, f"{folder}/decisions"))
+
+
+def _require_original(episodes: DataFrame) -> None:
+    if "origin_row" in episodes.columns:
+        raise ValueError("Merged rows alone don't tell which records were deleted, and by what.")
 
 
 def updated_visits(visits: Visits, deciding: DataFrame) -> Visits:
@@ -43,36 +79,49 @@ def _stored_rows(visits: Visits, patients: DataFrame | None = None) -> DataFrame
     return encounter_fields(encounters, visits.rules).drop("source_row")
 
 
-def refresh_encounters(
-    visits: Visits, updates: DataFrame, path: str, delivery_no: int = 1
-) -> DataFrame:
+def refresh_encounters(visits: Visits, updates: DataFrame, path: str) -> DataFrame:
     """Bring the encounters saved at `path` up to date, regrouping only the patients touched.
 
-    A patient is touched by an upsert with their number, and by any update of one of their stored
-    rows. Other patients' saved rows are neither read nor rewritten. Repeating or restarting a
-    delivery gives the same table.
+    A patient is touched by an upsert with their number, and by any update of one of their rows.
+    Other patients' saved rows are neither read nor rewritten. A delivery's new updates are recorded
+    first, so a refresh that stopped is finished by the next one, whatever feed that brings.
 
     Args:
-        visits: The episodes from before this delivery. If nothing is saved yet, their encounters
-            are saved first.
-        delivery_no: Counts the deliveries from 1.
+        visits: The original episodes, the same for every delivery. If nothing is saved yet, their
+            encounters are saved first. Other episodes, code lists or rules are refused.
 
     Returns:
-        The table after this delivery, in which `regrouped` marks the touched patients' rows.
+        The current table, in which `regrouped` marks the rows of the patients touched by the last
+        delivery that held anything new.
     """
-    table = encounter_store(visits.raw.sparkSession, path)
-    if delivery_no < 1 or delivery_no > max(table.versions(), default=0) + 1:
-        raise ValueError(f"Delivery {delivery_no} doesn't follow the versions {table.versions()}.")
+    spark = visits.raw.sparkSession
+    _require_original(visits.raw)
+    require_same_settings(spark, path, visits.fingerprint)
+    table = encounter_store(spark, path)
+    applied = VersionedTable(spark, f"{path}/updates", ["project_recnum"])
     if not table.versions():
         table.write(0, _stored_rows(visits))
 
-    if delivery_no not in table.versions():
-        deciding = checkpoint(feed.deciding_updates(updates))
-        replaced = parse_arrival(feed.replaced_rows(visits.raw, deciding))
-        withdrawn = checkpoint(replaced.select(*VISIT_KEY))
-        touched = withdrawn.select("ppn").union(feed.added_rows(deciding).select("ppn"))
-        regrouped = _stored_rows(updated_visits(visits, deciding), touched)
-        table.write(delivery_no, regrouped, removed=withdrawn.where(is_valid()))
-
-    rows = table.read(before=delivery_no + 1)
-    return rows.withColumn("regrouped", F.col(VERSION) == delivery_no).drop(VERSION)
+    fresh = feed.deciding_updates(updates).select("update_seq", "change_type", *GROUPING_COLUMNS)
+    if applied.versions():
+        fresh = feed.newer_than(fresh, applied.read())
+    fresh = checkpoint(fresh)
+    if not fresh.isEmpty():
+        applied.write(len(applied.versions()) + 1, fresh)
+    for version in sorted(set(applied.versions()) - set(table.versions())):
+        _regroup(visits, applied, version, table)
+
+    latest = max(table.versions()[-1], 1)
+    return table.read().withColumn("regrouped", F.col(VERSION) == latest).drop(VERSION)
+
+
+def _regroup(visits: Visits, applied: VersionedTable, version: int, table: VersionedTable) -> None:
+    fresh, earlier = applied.written_by(version), applied.read(before=version)
+    replaced = feed.replaced_rows(visits.raw, fresh)
+    if earlier is not None:
+        overtaken = earlier.drop(VERSION).join(fresh, "project_recnum", "left_semi")
+        replaced = feed.merge_updates(checkpoint(replaced), overtaken)
+    withdrawn = checkpoint(parse_arrival(replaced, visits.rules).select(*VISIT_KEY))
+    touched = withdrawn.select("ppn").union(feed.added_rows(fresh).select("ppn"))
+    current = updated_visits(visits, applied.read(before=version + 1).drop(VERSION))
+    table.write(version, _stored_rows(current, touched), removed=withdrawn.where(is_valid()))

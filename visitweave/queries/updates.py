@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from visitweave.operators.updates import deciding_updates
-from visitweave.plans import refresh
+from visitweave.plans import history, refresh
 from visitweave.reports import rule_checks
-from visitweave.schema import DIAGNOSIS, ENCOUNTER_COLUMNS
+from visitweave.schema import DIAGNOSIS, ENCOUNTER_COLUMNS, GROUPING_COLUMNS
 from visitweave.sources.tables import read_table, read_visits
 from visitweave.storage import checkpoint, new_work_folder
 
@@ -14,17 +14,17 @@ def merge_episode_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored episodes after all usable updates, with the origin of each row."""
     stored = read_table(spark, data_dir, "ed_episodes")
     updates = read_table(spark, data_dir, "episode_updates")
-    return refresh.run_merge(stored, updates, new_work_folder(spark, "merge")).select(
-        "origin",
-        "origin_row",
-        "project_recnum",
-        "ppn",
-        "arrival_date",
-        "arrival_time",
-        "mode_of_separation",
-        "facility_identifier",
-        DIAGNOSIS,
-    )
+    merged = refresh.run_merge(stored, updates, new_work_folder(spark, "merge"))
+    return merged.rows.select("origin", "origin_row", *GROUPING_COLUMNS, DIAGNOSIS)
+
+
+def episode_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of every record, with the period in which it held."""
+    stored = read_table(spark, data_dir, "ed_episodes")
+    updates = read_table(spark, data_dir, "episode_updates")
+    record, *values = GROUPING_COLUMNS
+    saved = history.save_episode_history(stored, updates, new_work_folder(spark, "history"))
+    return saved.select("origin", "origin_row", record, *history.VERSION_COLUMNS, *values, DIAGNOSIS)
 
 
 def refresh_encounters(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,18 +9,21 @@ import json
 import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from visitweave.operators.skew import null_safe_join
 from visitweave.storage import list_names, read_note, write_note
 
 # The version that last wrote a row.
 VERSION = "table_version"
 
+MAX_BROADCAST_CHANGES = 1_000_000
+
 _REMOVED = "row_removed"
-_SNAPSHOT = "snapshot"
 
 
 @dataclass(frozen=True)
@@ -30,14 +33,17 @@ class VersionedTable:
     Attributes:
         key: A version's rows replace all earlier rows with the same key, so a key should cover
             few rows. Without a key, versions only append.
-        snapshot_every: After this many versions a keyed table is written whole, which keeps the
-            cost of reading it from growing with its history.
+        compact_every: So many folders are merged into one, and so many of those again. The folders
+            to read, and the times that a row is rewritten, then grow only with the logarithm of
+            the number of versions.
+        partition_by: Columns with a subfolder per value, so that a filter on them skips files.
     """
 
     spark: SparkSession
     path: str
     key: Sequence[str] = ()
-    snapshot_every: int = 20
+    compact_every: int = 8
+    partition_by: Sequence[str] = ()
 
     def _commits(self) -> dict[int, str]:
         names = list_names(self.spark, f"{self.path}/commits")
@@ -47,15 +53,20 @@ class VersionedTable:
         """The committed versions, oldest first."""
         return list(self._commits())
 
-    def _current_folders(self, before: int | None) -> list[str]:
-        names = [name for n, name in self._commits().items() if before is None or n < before]
-        snapshots = [index for index, name in enumerate(names) if _SNAPSHOT in name]
-        return names[max(snapshots, default=0) :]
+    def _current_folders(self, before: int | None) -> dict[int, str]:
+        """The folders that hold the table, by version. Each names the first version it covers."""
+        folders: dict[int, str] = {}
+        for version, name in self._commits().items():
+            if before is None or version < before:
+                first = int(name.split("-")[2])
+                folders = {n: older for n, older in folders.items() if n < first} | {version: name}
+        return folders
 
     def _scan(self, folders: Sequence[str]) -> DataFrame:
-        schema = json.loads(read_note(self.spark, f"{self.path}/commits/{folders[-1]}"))
-        reader = self.spark.read.schema(StructType.fromJson(schema))
-        return reader.parquet(*(f"{self.path}/data/{folder}" for folder in folders))
+        note = read_note(self.spark, f"{self.path}/commits/{folders[-1]}")
+        schema = StructType.fromJson(json.loads(note))
+        parts = (self.spark.read.schema(schema).parquet(f"{self.path}/data/{f}") for f in folders)
+        return reduce(DataFrame.union, parts)
 
     def _newest(self, rows: DataFrame) -> DataFrame:
         newest_first = Window.partitionBy(*self.key).orderBy(F.desc(VERSION), _REMOVED)
@@ -66,18 +77,26 @@ class VersionedTable:
     ) -> DataFrame | None:
         """The rows with their `VERSION`; None if there is no version to read.
 
+        Only the changes since the oldest folder are sorted. While they are few, their keys are
+        broadcast and the bulk of the table isn't shuffled at all.
+
         Args:
             before: Read the table as it was before this version.
             among: A filter on the key, applied before older rows are sorted out.
         """
-        folders = self._current_folders(before)
+        folders = list(self._current_folders(before).values())
         if not folders:
             return None
-        rows = self._scan(folders)
-        if among is not None:
-            rows = among(rows)
+        among = among or (lambda rows: rows)
         if self.key and len(folders) > 1:
-            rows = self._newest(rows)
+            changes = self._scan(folders[1:])
+            changed = changes.select(*self.key)
+            if changes.count() <= MAX_BROADCAST_CHANGES:
+                changed = F.broadcast(changed)
+            untouched = null_safe_join(among(self._scan(folders[:1])), changed, self.key, "left_anti")
+            rows = untouched.unionByName(self._newest(among(changes)))
+        else:
+            rows = among(self._scan(folders))
         return rows.where(~F.col(_REMOVED)).drop(_REMOVED)
 
     def written_by(self, version: int) -> DataFrame:
@@ -92,7 +111,8 @@ class VersionedTable:
             rows: The new and changed rows.
             removed: Keys to remove, unless `rows` has them too.
         """
-        if version in self._commits():
+        versions = self.versions()
+        if version in versions:
             return
         changes = rows.withColumn(_REMOVED, F.lit(False))
         if removed is not None:
@@ -100,11 +120,21 @@ class VersionedTable:
             changes = changes.unionByName(gone, allowMissingColumns=True)
         changes = changes.withColumn(VERSION, F.lit(version).cast("bigint"))
 
-        kind = "changes"
-        earlier = self._current_folders(version)
-        if self.key and len(earlier) >= self.snapshot_every:
-            kind = _SNAPSHOT
-            changes = self._newest(self._scan(earlier).unionByName(changes)).where(~F.col(_REMOVED))
-        folder = f"{version:012d}-{kind}-{uuid.uuid4().hex}"
-        changes.write.parquet(f"{self.path}/data/{folder}")
+        first = self._first_to_merge([*versions, version])
+        if absorbed := [name for n, name in self._current_folders(version).items() if n >= first]:
+            changes = changes.unionByName(self._scan(absorbed))
+            if self.key:
+                changes = self._newest(changes)
+            if first == versions[0]:
+                changes = changes.where(~F.col(_REMOVED))
+        if self.partition_by:
+            changes = changes.hint("rebalance", *self.partition_by)
+        folder = f"{version:012d}-changes-{first}-{uuid.uuid4().hex}"
+        changes.write.partitionBy(*self.partition_by).parquet(f"{self.path}/data/{folder}")
         write_note(self.spark, f"{self.path}/commits/{folder}", changes.schema.json())
+
+    def _first_to_merge(self, versions: Sequence[int]) -> int:
+        span = 1
+        while self.compact_every > 1 and len(versions) % (span * self.compact_every) == 0:
+            span *= self.compact_every
+        return versions[-span]
