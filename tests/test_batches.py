@@ -84,6 +84,22 @@ def test_runs_with_other_settings_or_input_are_not_mixed(visits, tmp_path):
             run_batches(changed, str(tmp_path), batch_count)
 
 
+def test_a_resumed_run_deals_patients_as_the_first_did(spark, lookups, tmp_path):
+    def in_file_order(*patients):
+        return Visits(episodes(spark, [visit(ppn, 0) for ppn in patients]), lookups)
+
+    folder, visits = str(tmp_path), in_file_order(1, 2, 3, 4)
+    odd_and_even = visits.raw.selectExpr("ppn", "ppn % 2 + 1 AS batch_id")
+    run_batches(visits, folder, 2, [1], assignment=odd_and_even)
+    with pytest.raises(BatchRunError, match="differ in episodes"):
+        run_batches(in_file_order(4, 3, 2, 1), folder, 2)
+    with pytest.raises(BatchRunError, match="differ in assignment"):
+        run_batches(visits, folder, 2, assignment=consecutive_batches(visits.raw, 2))
+    run_batches(visits, folder, 2)
+    saved = read_batches(spark, folder)
+    assert rows_of(saved, "ppn", "batch_id") == [(1, 2), (2, 1), (3, 2), (4, 1)]
+
+
 def test_sessions_must_cover_every_batch_even_an_empty_one(spark, visits, tmp_path):
     folders, output = [str(tmp_path / "a"), str(tmp_path / "b")], str(tmp_path / "merged")
     run_batches(visits, folders[0], 20, [1, *range(3, 13)])

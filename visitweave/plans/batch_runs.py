@@ -2,7 +2,8 @@
 
 A run writes its rows to a new folder, with one subfolder per batch, and then records under
 `finished` which batches it did. Rows without such a record are never read, so a run that stopped
-halfway is simply done again.
+halfway is simply done again. The record also holds fingerprints of the input and of the assignment
+of patients to batches, so that runs which would deal patients differently are never mixed.
 """
 
 import json
@@ -23,6 +24,7 @@ from visitweave.operators.output import encounter_fields
 from visitweave.operators.skew import HotKeys, shuffle_partitions
 from visitweave.schema import FACILITY, SEPARATION
 from visitweave.storage import (
+    content_fingerprint,
     list_names,
     read_note,
     require_separate_output,
@@ -45,6 +47,7 @@ class FinishedRun:
     subfolder: str
     settings: dict
     schema: dict
+    assignment_folder: str
 
 
 def finished_runs(spark: SparkSession, folder: str) -> list[FinishedRun]:
@@ -57,8 +60,28 @@ def finished_runs(spark: SparkSession, folder: str) -> list[FinishedRun]:
 
 def _require_same_settings(runs: Iterable[FinishedRun], settings: dict) -> None:
     for run in runs:
-        if run.settings != settings:
-            raise BatchRunError(f"Runs made with {run.settings} and {settings} can't be mixed.")
+        if changed := [name for name, value in settings.items() if run.settings.get(name) != value]:
+            raise BatchRunError(f"Runs that differ in {', '.join(changed)} can't be mixed.")
+
+
+def _settled_assignment(
+    visits: Visits,
+    folder: str,
+    batch_count: int,
+    given: DataFrame | None,
+    earlier: Sequence[FinishedRun],
+) -> tuple[str, str]:
+    """The subfolder and fingerprint of the assignment, which the first run saves for all others."""
+    if given is not None:
+        given = given.select("ppn", F.col("batch_id").cast("int"))
+    if earlier:
+        if given is not None:
+            _require_same_settings(earlier, {"assignment": content_fingerprint(given)})
+        return earlier[0].assignment_folder, earlier[0].settings["assignment"]
+    if given is None:
+        given = consecutive_batches(visits.raw, batch_count).select("ppn", "batch_id")
+    subfolder = f"assignment-{uuid.uuid4().hex}"
+    return subfolder, content_fingerprint(save_table(given, f"{folder}/{subfolder}"))
 
 
 def _arranged_by_batch(rows: DataFrame, batches: int, hot: HotKeys) -> DataFrame:
@@ -85,22 +108,24 @@ def run_batches(
         batches: The batches to do, by default all.
         batches_per_run: Record progress after this many, at the price of reading the input again.
         assignment: `ppn` and `batch_id`, if the patients have already been dealt into batches.
+            A resumed run reuses the saved assignment, and refuses another.
     """
     spark = visits.raw.sparkSession
     every_batch = set(range(1, batch_count + 1))
     wanted = every_batch if batches is None else set(batches)
     if not wanted <= every_batch:
         raise BatchRunError(f"Batches are numbered from 1 to {batch_count}.")
-    # Other input would deal patients into other batches, so its size is recorded too.
-    settings = asdict(visits.rules) | {"batch_count": batch_count, "input_rows": visits.raw.count()}
+    settings = visits.fingerprint | {"batch_count": batch_count}
     earlier = finished_runs(spark, folder)
     _require_same_settings(earlier, settings)
+    dealt, settings["assignment"] = _settled_assignment(
+        visits, folder, batch_count, assignment, earlier
+    )
     pending = sorted(wanted.difference(*(run.batches for run in earlier)))
     if not pending:
         return []
 
-    if assignment is None:
-        assignment = consecutive_batches(visits.raw, batch_count)
+    assignment = spark.read.parquet(f"{folder}/{dealt}")
     timelines = visits.timelines("project_recnum", SEPARATION, FACILITY)
     portions = batched(pending, batches_per_run or len(pending))
     for run_no, portion in enumerate(portions, start=len(earlier) + 1):
@@ -110,7 +135,8 @@ def run_batches(
         subfolder = f"rows/run-{run_no}-{uuid.uuid4().hex}"
         by_batch = _arranged_by_batch(rows, len(portion), timelines.hot)
         by_batch.write.partitionBy("batch_id").parquet(f"{folder}/{subfolder}")
-        run = FinishedRun(run_no, list(portion), subfolder, settings, rows.schema.jsonValue())
+        schema = rows.schema.jsonValue()
+        run = FinishedRun(run_no, list(portion), subfolder, settings, schema, dealt)
         write_note(spark, f"{folder}/finished/{run_no:06d}.json", json.dumps(asdict(run)))
     return pending
 
