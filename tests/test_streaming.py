@@ -1,5 +1,7 @@
 """Streaming jobs agree with the batch result, wherever deliveries are cut and jobs are stopped."""
 
+import random
+import re
 from collections import Counter
 from datetime import timedelta
 
@@ -7,16 +9,27 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.made_up import at, episodes, odd_visits, rows_of, table, update, visit
+from tests.made_up import (
+    TRANSFERRED,
+    at,
+    episodes,
+    in_order,
+    odd_visits,
+    rows_of,
+    table,
+    update,
+    visit,
+)
 from visitweave import EncounterRules, TransferRule, Visits, cli
 from visitweave.functions.clinical import TRANSFER_SEPARATIONS
 from visitweave.operators.encounters import per_encounter
 from visitweave.operators.prepare import is_valid, prepare_episodes
-from visitweave.schema import FACILITY, REQUIRED_COLUMNS, SEPARATION
+from visitweave.schema import FACILITY, PLACEHOLDER_PPN, REQUIRED_COLUMNS, SEPARATION
 from visitweave.sources import versioned
 from visitweave.streaming import episodes as jobs
 from visitweave.streaming.deliveries import EPISODE_SCHEMA, UPDATE_SCHEMA, landed_rows
 from visitweave.streaming.extract_files import ExtractFiles
+from visitweave.streaming.outlines import encounters_of, outline, outline_slot
 from visitweave.streaming.update_feed import LatestRecords, ReportingDelay
 
 VISITS = odd_visits()
@@ -94,6 +107,51 @@ def test_encounters_are_right_after_every_delivery(spark, folder, lookups, deliv
         assert rows_of(saved, *expected.columns) == rows_of(expected)
 
 
+@pytest.mark.parametrize(
+    "rules",
+    [EncounterRules(), EncounterRules(48, 60), EncounterRules(48, 17), EncounterRules(6, 48, "documented")],
+)
+def test_outlines_group_like_the_visits_they_stand_for(spark, lookups, rules):
+    draw = random.Random(1)
+    bursts = [
+        visit(500 + ppn, hours, "AB"[n % 2], draw.choice([TRANSFERRED] * 9 + ["10"]))
+        for ppn in range(60)
+        for n, hours in enumerate([-900, -55 if ppn % 2 else -18, *range(1, draw.randrange(2, 12))])
+    ]
+    raw = [row | {"source_row": n} for n, row in enumerate([*VISITS, *bursts])]
+    visits = Visits(episodes(spark, raw), lookups, rules)
+    outlined = outline(visits.episodes(SEPARATION, FACILITY).withColumn("slot", outline_slot(rules)))
+    expected = per_encounter(visits.encounters())
+    assert rows_of(encounters_of(outlined, rules), *expected.columns) == rows_of(expected)
+    assert max(Counter(rows_of(outlined, "ppn", "slot")).values()) == 5
+
+
+def test_a_small_delivery_reads_only_its_months_and_outlines_only_its_slot(
+    spark, folder, lookups, deliver, monkeypatch, capsys
+):
+    job = jobs.Encounters(spark, folder, lookups)
+    deliver(job, in_order(visit(PLACEHOLDER_PPN, hour) for hour in range(3000)))
+    write = versioned.VersionedTable.write
+
+    def explaining(self, version, rows):
+        rows.explain("formatted")
+        write(self, version, rows)
+
+    monkeypatch.setattr(versioned.VersionedTable, "write", explaining)
+    saved = deliver(job, [visit(PLACEHOLDER_PPN, 1000.5, source_row=9999)])
+    plans, february = capsys.readouterr().out, 12 * 2024 + 1
+    filters = re.findall(r"/episodes/data/0+-.*\n(.*)", plans)
+    assert filters and all(re.match(rf"PartitionFilters: .* = {february}\)", line) for line in filters)
+    assert job.table("outlines").written_by(1).count() == 5
+    assert rows_of(saved, "max_episodes", "first_row", "last_row") == [(3001, 1, 3000)]
+
+
+def test_a_restart_with_other_rules_is_refused(spark, folder, deliver):
+    deliver(jobs.OverlapEncounters(spark, folder), VISITS[:2])
+    with pytest.raises(ValueError, match="other episode_hours"):
+        deliver(jobs.OverlapEncounters(spark, folder, EncounterRules(episode_hours=6)), VISITS[2:4])
+
+
 def test_transfer_matches(spark, folder, lookups, deliver_all, valid):
     def match(sent):
         for other in valid:

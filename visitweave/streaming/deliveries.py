@@ -2,24 +2,26 @@
 
 Visits are reported up to years late and none may be dropped, so no watermark could ever release
 state about them. Jobs on visits therefore keep their history in saved tables and not in the state
-store. A delivery scans the columns of that history that it needs, but shuffles and writes only
-what it touches. Each delivery becomes one version of each table, so a delivery that Spark repeats
-after a stop changes nothing.
+store. That history is partitioned by month of arrival. A delivery reads only the months that it
+touches, and shuffles and writes only the rows that it touches. Each delivery becomes one version of
+each table, so a delivery that Spark repeats after a stop changes nothing.
 """
 
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from visitweave.functions.times import plus_seconds
 from visitweave.operators.prepare import VISIT_KEY, first_per_key
 from visitweave.operators.skew import null_safe_join, salted_join
+from visitweave.rules import DEFAULT_RULES
 from visitweave.schema import EPISODE_COLUMNS, NUMBER_TYPES
 from visitweave.sources.versioned import VERSION, VersionedTable
-from visitweave.storage import list_names
+from visitweave.storage import list_names, require_same_settings
 
 _EPISODE_FIELDS = ", ".join(f"{n} {NUMBER_TYPES.get(n, 'string')}" for n in EPISODE_COLUMNS)
 EPISODE_SCHEMA = f"source_row bigint, {_EPISODE_FIELDS}"
@@ -29,6 +31,20 @@ UPDATE_SCHEMA = (
 
 MAX_BROADCAST_KEYS = 1_000_000
 
+# Partitions a history of visits: months since the year 0, or -1 without a readable arrival.
+MONTH = "arrival_month"
+
+
+def _month(seconds_later: int = 0) -> Column:
+    moment = plus_seconds(F.col("arrival_dtg"), seconds_later)
+    return F.coalesce(12 * F.year(moment) + F.month(moment) - 1, F.lit(-1))
+
+
+def in_months_of(visits: DataFrame, within_seconds: int = 0) -> Column:
+    """A partition filter for the months around these visits, of which the calendar has only so many."""
+    months = F.explode(F.sequence(_month(-within_seconds), _month(within_seconds)))
+    return F.col(MONTH).isin(sorted(row[0] for row in visits.select(months).distinct().collect()))
+
 
 def landed_rows(spark: SparkSession, folder: str, schema: str) -> DataFrame:
     """A stream of the Parquet files that land anywhere below `folder`, each read once."""
@@ -62,11 +78,12 @@ class Delivery:
 
     def unseen(self, saved: VersionedTable, order: Sequence[str] = ("source_row",)) -> DataFrame:
         """The first row of each patient and arrival that no earlier delivery put in `saved`."""
-        first = first_per_key(self.rows, VISIT_KEY, *order)
+        first = first_per_key(self.rows, VISIT_KEY, *order).withColumn(MONTH, _month())
         seen = saved.read(before=self.number)
         if seen is None:
             return first
-        repeated = self.among(self.rows.select(*VISIT_KEY))(seen.select(*VISIT_KEY))
+        nearby = seen.where(in_months_of(self.rows)).select(*VISIT_KEY)
+        repeated = self.among(self.rows.select(*VISIT_KEY))(nearby)
         return null_safe_join(first, repeated, VISIT_KEY, "left_anti")
 
 
@@ -74,6 +91,7 @@ class StreamingJob(ABC):
     """A streaming job that keeps its tables and progress in one folder, and resumes from there."""
 
     output_mode = "append"
+    rules = DEFAULT_RULES
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
@@ -83,6 +101,11 @@ class StreamingJob(ABC):
         """One of the job's saved tables."""
         return VersionedTable(self.spark, f"{self.folder}/{name}", key)
 
+    @property
+    def episodes(self) -> VersionedTable:
+        """The history of visits, for a job that keeps one."""
+        return VersionedTable(self.spark, f"{self.folder}/episodes", partition_by=[MONTH])
+
     @property
     @abstractmethod
     def output(self) -> VersionedTable:
@@ -101,7 +124,7 @@ class StreamingJob(ABC):
         rows = self.output.read()
         if rows is None:
             raise FileNotFoundError(f"No delivery has reached {self.output.path} yet.")
-        return rows.drop(VERSION)
+        return rows.drop(VERSION, MONTH)
 
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
         """The job's streaming writes, by the name under which their progress is recorded."""
@@ -113,6 +136,8 @@ class StreamingJob(ABC):
         if self.output.versions() and not list_names(self.spark, f"{self.folder}/progress"):
             # Deliveries would be numbered from zero again, and be taken for ones already saved.
             raise ValueError(f"{self.folder} has tables but has lost the record of its progress.")
+        settings = {"job": type(self).__name__, **asdict(self.rules)}
+        require_same_settings(self.spark, self.folder, settings)
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         return [
             writer.trigger(**trigger).start(checkpointLocation=f"{self.folder}/progress/{name}")

@@ -12,36 +12,37 @@ from pyspark.sql import functions as F
 from visitweave.functions.clinical import holds, is_transfer, is_urgent
 from visitweave.functions.text import PackedText, clean_text
 from visitweave.functions.times import as_hours, epoch_seconds
-from visitweave.operators.encounters import (
-    assumed_end,
-    build_encounters,
-    encounter_id,
-    of_first_episode,
-    of_last_episode,
-    per_encounter,
-)
+from visitweave.operators.encounters import assumed_end, encounter_id
 from visitweave.operators.lookups import Lookups
 from visitweave.operators.prepare import VISIT_KEY, only_valid, parse_arrival, parse_episodes
-from visitweave.operators.timelines import Timelines, so_far
+from visitweave.operators.timelines import so_far
 from visitweave.rules import DEFAULT_RULES, SECONDS_PER_DAY, EncounterRules
 from visitweave.schema import FACILITY, SEPARATION
 from visitweave.sources.versioned import VersionedTable
-from visitweave.streaming.deliveries import Delivery, DeliveryJob
+from visitweave.streaming.deliveries import Delivery, DeliveryJob, in_months_of
+from visitweave.streaming.outlines import encounters_of, outline, outline_slot
 
 
 class PreparedEpisodes(DeliveryJob):
     """Keeps the clean, decoded, duplicate-free episode table current."""
 
-    def __init__(self, spark: SparkSession, folder: str, lookups: Lookups) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        lookups: Lookups,
+        rules: EncounterRules = DEFAULT_RULES,
+    ) -> None:
         super().__init__(spark, folder)
+        self.rules = rules
         self.lookups = lookups
 
     @property
     def output(self) -> VersionedTable:
-        return self.table("episodes")
+        return self.episodes
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return parse_episodes(stream)
+        return parse_episodes(stream, self.rules)
 
     def apply(self, delivery: Delivery) -> None:
         text = PackedText(delivery.rows)
@@ -59,10 +60,9 @@ class _ValidEpisodeJob(DeliveryJob):
     ) -> None:
         super().__init__(spark, folder)
         self.rules = rules
-        self.episodes = self.table("episodes")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        valid = only_valid(parse_arrival(stream))
+        valid = only_valid(parse_arrival(stream, self.rules))
         return clean_text(valid.select("source_row", *VISIT_KEY, *self.codes))
 
     def apply(self, delivery: Delivery) -> None:
@@ -70,6 +70,10 @@ class _ValidEpisodeJob(DeliveryJob):
         new = self.episodes.written_by(delivery.number)
         self.output.write(delivery.number, self.changes(delivery, new))
 
+    def history_around(self, delivery: Delivery, new: DataFrame, seconds: int) -> DataFrame:
+        """The saved episodes, `new` included, of the months that lie within `seconds` of those."""
+        return self.episodes.read(delivery.number + 1).where(in_months_of(new, seconds))
+
     @abstractmethod
     def changes(self, delivery: Delivery, new: DataFrame) -> DataFrame:
         """The output rows that the `new` episodes add or replace."""
@@ -137,7 +141,8 @@ class Encounters(_LabelledEpisodeJob):
     """Keeps the full encounter table current, transfers included.
 
     A late visit can merge, split or renumber any later encounter of its patient. Patients with a
-    new visit are therefore regrouped, and all their saved encounters replaced.
+    new visit therefore get all their saved encounters replaced. These are worked out from their
+    outlines, so only the visits in the slots of the new ones are read again.
     """
 
     @property
@@ -145,13 +150,13 @@ class Encounters(_LabelledEpisodeJob):
         return self.table("encounters", key=["ppn"])
 
     def changes(self, delivery: Delivery, new: DataFrame) -> DataFrame:
-        history = self.episodes.read(delivery.number + 1, delivery.among(new.select("ppn")))
-        encounters = per_encounter(
-            build_encounters(Timelines.of(history).transform(self.labelled), self.rules),
-            first_row=of_first_episode("source_row"),
-            last_row=of_last_episode("source_row"),
-        )
-        return encounters.select(
+        slot = outline_slot(self.rules).alias("slot")
+        history = self.history_around(delivery, new, self.rules.episode_seconds).select("*", slot)
+        touched = delivery.among(new.select("ppn", slot))(history)
+        outlines = self.table("outlines", key=["ppn", "slot"])
+        outlines.write(delivery.number, outline(self.labelled(touched)))
+        patients = outlines.read(delivery.number + 1, delivery.among(new.select("ppn")))
+        return encounters_of(patients, self.rules).select(
             "ppn",
             "enctr",
             "enctr_start_date",
@@ -177,14 +182,15 @@ class TransferMatches(_LabelledEpisodeJob):
     def changes(self, delivery: Delivery, new: DataFrame) -> DataFrame:
         limit = self.rules.transfer_seconds
         second = epoch_seconds(F.col("arrival_dtg"))
-        own_slot = F.floor(second / max(limit, SECONDS_PER_DAY))
+        width = max(limit, SECONDS_PER_DAY)
+        own_slot = F.floor(second / width)
 
         def in_slots(episodes: DataFrame) -> DataFrame:
             timed = episodes.withColumns({"second": second, "own_slot": own_slot})
             return timed.withColumn("slot", F.explode(F.array("own_slot", F.col("own_slot") - 1)))
 
         touched = delivery.among(in_slots(new).select("ppn", "slot"), keys_per_row=2)
-        nearby = self.labelled(touched(in_slots(self.episodes.read(delivery.number + 1))))
+        nearby = self.labelled(touched(in_slots(self.history_around(delivery, new, 2 * width))))
 
         # Walking back in time, a visit keeps the match of the next located visit as long as the
         # facility stays the same. Where it changes, that next visit is the match.

@@ -45,7 +45,7 @@ class ExtractFiles(DeliveryJob):
         checked = checkpoint(extracts.check_lines(lines))
         self.table("quarantine").write(delivery.number, extracts.rejected_lines(checked))
 
-        episodes = self.table("episodes")
+        episodes = self.episodes
         records = replace(delivery, rows=parse_arrival(extracts.accepted_records(checked)))
         episodes.write(delivery.number, records.unseen(episodes, ("file_name", "source_row")))
 
