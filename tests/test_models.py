@@ -2,6 +2,7 @@
 
 from dataclasses import replace
 from datetime import date, timedelta
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -76,6 +77,35 @@ def test_transfer_risk_ignores_the_outcome_and_later_visits(spark, lookups, tmp_
     assert PipelineModel.load(path).stages
 
 
+def test_admission_risk_ignores_all_that_follows_the_first_arrival(spark, lookups):
+    def urgent(ppn, hours, admitted):
+        codes = {"triage_category": "1", DIAGNOSIS: "S1" if admitted else "J1"}
+        return visit(ppn, hours, "A", "3" if admitted else "10", **codes)
+
+    past = [urgent(10 + n, -100, True) for n in range(20)]
+    past += [visit(50 + n, -100, triage_category="2") for n in range(20)]
+    alike = [urgent(1, 5, True), urgent(2, 5, False), urgent(3, 5, False), urgent(3, 9, True)]
+    alike += [urgent(1, 500, True), visit(4, 5, triage_category="2")]
+    scored = risks.predict_admission(Visits(episodes(spark, alike + past), lookups), CUT_OFF)
+    first = rows_of(scored.where("enctr = 1"), "ppn", "was_admitted", "probability")
+    assert [row[1] for row in first] == [True, False, True, False]
+    assert first[0][2] == first[1][2] == first[2][2] > first[3][2]
+
+
+def test_return_risk_ignores_later_visits_in_scoring_and_in_training(spark, lookups):
+    def first_scores(raw):
+        visits = Visits(episodes(spark, raw), lookups)
+        scored = risks.predict_return(visits, CUT_OFF, date(2025, 1, 1))
+        return rows_of(scored.where("enctr = 1"), "ppn", "came_back", "probability")
+
+    past = [visit(10 + n, -2000 + 100 * k) for n in range(20) for k in range(1 + n % 2)]
+    known = [*past, *(visit(50 + n, -100) for n in range(20)), visit(1, 5), visit(2, 5)]
+    later = [visit(1, 100), *(visit(50 + n, 100) for n in range(20))]
+    (_, _, chance), _ = first_scores(known)
+    chance = pytest.approx(chance)
+    assert first_scores(known + later) == [(1, True, chance), (2, False, chance)]
+
+
 @pytest.mark.parametrize("name", ["predict_admission", "predict_return"])
 def test_odd_rows_get_a_probability(spark, odd_dir, hot_keys, name):
     scores = [row.probability for row in getattr(predictions, name)(spark, odd_dir).collect()]
@@ -237,11 +267,62 @@ def test_linking_finds_patients_whose_number_was_held_back(spark, data_dir):
     assert links.confidence.mean() >= 0.8
 
 
-def test_linking_needs_evidence_the_right_order_and_a_single_patient(spark, lookups):
-    def seen(ppn, hours, age, facility="A", separation="10", diagnosis="S1"):
-        details = {"age_recode": age, "area_identifier": "N", DIAGNOSIS: diagnosis}
-        return visit(ppn, hours, facility, separation, **details)
+def seen(ppn, hours, age, facility="A", separation="10", diagnosis="S1", area="N"):
+    details = {"age_recode": age, "area_identifier": area, DIAGNOSIS: diagnosis}
+    return visit(ppn, hours, facility, separation, **details)
+
+
+def test_linking_compares_every_candidate_within_exactly_a_day(spark, lookups):
+    unidentified = [seen(None, 110, age) for age in (30, 40, 50, 60)]
+    identified = [seen(1, 110 - 15, 30), seen(2, 110 - 37, 30)]
+    identified += [seen(3, 110 + gap, 40) for gap in (-11, -1, 10)]
+    identified += [seen(4, 110 - 24, 50), seen(5, 110 + 24, 50), seen(6, 110 + 23.75, 50)]
+    identified += [seen(7, 97, 60), seen(8, 100, 60), seen(7, 119, 60)]
+    visits = Visits(episodes(spark, unidentified + identified), lookups)
+    result = linkage.link_unidentified_episodes(visits)
+    assert rows_of(result, "source_row", "status", "linked_ppn", "gap_hours") == [
+        (1, "linked", 1, -15),
+        (2, "linked", 3, -1),
+        (3, "linked", 6, 23.75),
+        (4, "ambiguous", None, None),
+    ]
+
+
+def test_common_profiles_are_grouped_too_but_by_place_and_with_less_confidence(spark, lookups):
+    pairs = {30: 40, 40: 100}
+    raw = [seen(None, 72 * n + hour, age) for age in pairs for n in range(pairs[age]) for hour in (0, 1)]
+    raw.append(seen(None, 2, 30, "B", area="S"))
+    result = linkage.link_unidentified_episodes(Visits(episodes(spark, raw), lookups))
+    *grouped, elsewhere = rows_of(result, "source_row", "status", "group_row", "group_confidence")
+    assert [row[1:3] for row in grouped] == [("grouped", n // 2 * 2 + 1) for n in range(280)]
+    assert 0 < grouped[-1][3] < grouped[0][3] < 1
+    assert elsewhere[1:] == ("no_candidate", None, None)
+
+
+def test_suggestions_find_the_other_numbers_of_transferred_patients(spark, data_dir):
+    larger = str(Path(data_dir).with_name("sf0.1"))
+    right_arrivals = """-- uses: unmatched_transfers, valid_episodes, resolve_patient_links
+        SELECT sent.source_row, list(came.source_row) FILTER (came.ppn IS NOT NULL) AS arrivals
+        FROM (FROM unmatched_transfers LEFT JOIN resolve_patient_links USING (ppn)) AS sent
+        LEFT JOIN (FROM valid_episodes JOIN resolve_patient_links USING (ppn)) AS came
+            ON came.person_ppn = sent.person_ppn AND came.ppn NOT IN (sent.ppn, 9999999999)
+            AND date_diff('second', sent.arrival_dtg, came.arrival_dtg) BETWEEN 1 AND 86399
+        WHERE reason IN ('no_later_visit', 'too_late') AND sent.ppn <> 9999999999
+            AND sent.arrival_dtg >= '2024-01-01'
+        GROUP BY sent.source_row
+    """
+    truth = run_sql(sql.complete(right_arrivals), larger).to_pylist()
+    truth = {row["source_row"]: row["arrivals"] or [] for row in truth}
+    result = predictions.suggest_patient_links(spark, larger).toArrow().to_pandas()
+    known = sorted(zip(result.source_row, result.has_known_link))
+    assert known == sorted((row, bool(arrivals)) for row, arrivals in truth.items())
 
+    right = np.array([row.suggested_row in truth[row.source_row] for row in result.itertuples()])
+    assert right.sum() >= 0.85 * result.has_known_link.sum() >= 85
+    assert area_under_curve(right, result.confidence.fillna(0)) >= 0.9
+
+
+def test_linking_needs_evidence_the_right_order_and_a_single_patient(spark, lookups):
     unidentified = [
         seen(None, 110, 30),
         seen(PLACEHOLDER_PPN, 110, 40),

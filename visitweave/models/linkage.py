@@ -2,17 +2,15 @@
 
 This is stepwise deterministic linkage. A candidate is an identified visit by someone of the same
 age, under a day away, that agrees on one of several kinds of evidence. The strongest kind with any
-candidate decides, and it links only if it points to a single patient.
-
-Candidates are never paired with visits one by one. They are summed up per kind of evidence, value
-and day, and a visit looks up only its own and the adjoining days, so the work is linear.
+candidate decides, and it links only if it points to a single patient. Every candidate counts, but
+none is paired with a visit: they are summarised over exactly the day before and the day after.
 
 Strangers agree by chance too. To measure how often, every visit is also linked as a decoy, moved
 two weeks on. The confidence of a kind of evidence is the share of its links that chance doesn't
 explain.
 
 Often a patient stays unidentified through a transfer, so that there is no identified visit to find.
-Such visits are grouped with each other.
+Such visits are grouped with each other, by age, complaint and place.
 """
 
 from collections.abc import Sequence
@@ -23,20 +21,18 @@ from pyspark.sql import functions as F
 
 from visitweave.functions.clinical import diagnosis_group, holds, is_transfer, plausible_age
 from visitweave.functions.times import as_hours, epoch_seconds
-from visitweave.operators.encounters import build_encounters
+from visitweave.operators.periods import summarise_periods
 from visitweave.operators.prepare import first_per_key
 from visitweave.operators.skew import salted_join
-from visitweave.operators.timelines import SECOND, Summary, Timelines
-from visitweave.rules import SECONDS_PER_DAY, EncounterRules, TransferRule
+from visitweave.operators.timelines import SECOND, Summary
+from visitweave.operators.unidentified import COMPARED, group_unidentified
+from visitweave.rules import SECONDS_PER_DAY, EncounterRules
 from visitweave.schema import AREA, DIAGNOSIS, FACILITY, PLACEHOLDER_PPN, SEPARATION
 from visitweave.storage import checkpoint
 from visitweave.visits import Visits
 
 _DECOY_SHIFT = 14 * SECONDS_PER_DAY
-# A profile is rare if, apart from the days of its own run, it occurs on at most this share of days.
-_RARE_SHARE_OF_DAYS = 0.05
-_OWN_DAYS = 2
-_COMPARED = ("age_recode", DIAGNOSIS, FACILITY, AREA, SEPARATION)
+_WITHIN_A_DAY = EncounterRules(episode_hours=24, transfer_hours=24)
 
 
 class Evidence(NamedTuple):
@@ -83,70 +79,49 @@ def _with_clues(visits: DataFrame, sent_on_if: int) -> DataFrame:
     return grouped.select("*", F.inline(F.array(*clues))).dropna(subset="clue")
 
 
-def _candidate_days(identified: Visits) -> DataFrame:
-    """Per clue and day: whether several patients have it, and its first and last visit."""
-    episodes = identified.encounters(*_COMPARED).select("ppn", "enctr", SECOND, *_COMPARED)
-    return (
-        _with_clues(episodes, sent_on_if=-1)
-        .groupBy("clue", F.floor(F.col(SECOND) / SECONDS_PER_DAY).alias("day"))
-        .agg(
-            F.min("ppn").alias("lowest_ppn"),
-            F.max("ppn").alias("highest_ppn"),
-            F.array(
-                F.struct(F.min(SECOND).alias("at"), F.min_by("enctr", SECOND).alias("enctr")),
-                F.struct(F.max(SECOND).alias("at"), F.max_by("enctr", SECOND).alias("enctr")),
-            ).alias("ends"),
-        )
-    )
-
-
-def _best_candidates(unidentified: DataFrame, candidate_days: DataFrame) -> DataFrame:
+def _best_candidates(unidentified: DataFrame, identified: Visits) -> DataFrame:
     """Per visit and decoy: the strongest evidence with a candidate, and the nearest such one."""
-    moment = epoch_seconds(F.col("arrival_dtg")) + F.col("decoy").cast("int") * _DECOY_SHIFT
-    own_day = F.floor(F.col("moment") / SECONDS_PER_DAY)
-    first_day = own_day - (F.col("side") <= 0).cast("int")
-    last_day = own_day + (F.col("side") >= 0).cast("int")
+    moment, side = F.col("moment"), F.col("side")
+    shifted = epoch_seconds(F.col("arrival_dtg")) + F.col("decoy").cast("int") * _DECOY_SHIFT
+    days = F.array(F.when(side <= 0, moment - SECONDS_PER_DAY + 1), F.when(side >= 0, moment))
     probes = (
         _with_clues(unidentified.dropna(subset="arrival_dtg"), sent_on_if=1)
         .withColumn("decoy", F.explode(F.lit([False, True])))
-        .select("source_row", "decoy", "step", "side", "clue", moment.alias("moment"))
-        .withColumn("day", F.explode(F.sequence(first_day, last_day)))
+        .select("source_row", "decoy", "step", "side", "clue", shifted.alias("moment"))
+        .withColumn("period_start", F.explode(F.array_compact(days)))
     )
-    gap = F.col("at") - F.col("moment")
-    by_evidence = (
-        salted_join(probes, candidate_days, ["clue", "day"])
-        .select("*", F.inline("ends"))
-        .where((F.abs(gap) < SECONDS_PER_DAY) & (gap * F.col("side") >= 0))
-        .groupBy("source_row", "decoy", "step")
-        .agg(
-            (F.min("lowest_ppn") == F.max("highest_ppn")).alias("single"),
-            F.min("lowest_ppn").alias("linked_ppn"),
-            F.min(F.struct(F.abs(gap), gap.alias("gap"), "enctr")).alias("nearest"),
-        )
+    episodes = identified.encounters(*COMPARED).select("ppn", "enctr", SECOND, *COMPARED)
+    values = {"ppn": "ppn", "at": SECOND, "enctr": "enctr"}
+    ranges = {f"lowest_{name}": Summary(F.min, F.col(value)) for name, value in values.items()}
+    ranges |= {f"highest_{name}": Summary(F.max, F.col(value)) for name, value in values.items()}
+    found = summarise_periods(probes, _with_clues(episodes, sent_on_if=-1), SECONDS_PER_DAY, ranges)
+
+    # One patient's encounter numbers rise with time, so the nearest visit has the extreme of both.
+    def nearest(name: str) -> Column:
+        looks_ahead = F.col("period_start") == moment
+        return F.when(looks_ahead, F.col(f"lowest_{name}")).otherwise(F.col(f"highest_{name}"))
+
+    gap = nearest("at") - moment
+    visit = F.struct(F.abs(gap), gap.alias("gap"), nearest("enctr").alias("enctr"))
+    by_evidence = found.groupBy("source_row", "decoy", "step").agg(
+        (F.min("lowest_ppn") == F.max("highest_ppn")).alias("single"),
+        F.min("lowest_ppn").alias("linked_ppn"),
+        F.min(visit).alias("nearest"),
     )
     return first_per_key(by_evidence, ["source_row", "decoy"], "step")
 
 
 def _groups(unidentified: DataFrame) -> DataFrame:
-    """Runs of unidentified visits, at most a day apart, with one age and diagnosis.
-
-    That profile stands in for the patient number. Profiles that turn up on many days are left
-    alone, since their neighbours in time may well be strangers.
-    """
-    profiled = (
-        unidentified.withColumn("age", plausible_age(F.col("age_recode")))
-        .dropna(subset=["age", DIAGNOSIS, "arrival_dtg"])
-        .select("source_row", F.xxhash64("age", DIAGNOSIS).alias("ppn"), "arrival_dtg")
-    )
-    days = F.count_distinct(F.to_date("arrival_dtg")).alias("days")
-    most_days = _OWN_DAYS + _RARE_SHARE_OF_DAYS * profiled.agg(days).first().days
-    rare = profiled.groupBy("ppn").agg(days).where(F.col("days") <= most_days)
-    runs = build_encounters(
-        Timelines.of(profiled, patients=rare),
-        EncounterRules(episode_hours=24, transfer_rule=TransferRule.OFF),
-        totals={"group_row": Summary(F.min, F.col("source_row"))},
+    """The grouped visits, with the chance that no stranger of their profile came on the same day."""
+    profile = ["age_recode", DIAGNOSIS, AREA]
+    span = F.datediff(F.max("arrival_dtg"), F.min("arrival_dtg")) + 1
+    days = unidentified.agg(span).first()[0] or 1
+    members = unidentified.join(group_unidentified(unidentified, _WITHIN_A_DAY), "source_row")
+    alike = unidentified.groupBy(*profile).agg(F.count("*").alias("alike"))
+    strangers = F.greatest(F.col("alike") - F.col("group_size"), F.lit(0))
+    return salted_join(members, alike, profile, nulls_match=True).select(
+        "source_row", "group_row", F.exp(-strangers / days).alias("group_confidence")
     )
-    return runs.where(F.col("max_episodes") > 1).select("source_row", "group_row")
 
 
 def link_unidentified_episodes(
@@ -160,21 +135,22 @@ def link_unidentified_episodes(
     Returns:
         `status` is the first that applies of `no_arrival`, `linked`, `grouped`, `doubtful` (one
         candidate, but under `min_confidence`), `ambiguous` and `no_candidate`. Visits that are
-        grouped with each other share a `group_row`, their lowest `source_row`. A single candidate
-        is given by `linked_ppn` and `linked_enctr`, with the `evidence`, its `confidence` from 0
-        to 1, and `gap_hours` to the matching visit, negative if that came first.
+        grouped with each other share a `group_row`, their lowest `source_row`; the commoner their
+        profile, the lower is their `group_confidence`. A single candidate is given by `linked_ppn`
+        and `linked_enctr`, with the `evidence`, its `confidence` from 0 to 1, and `gap_hours` to
+        the nearest matching visit, negative if that came first.
     """
     identified = holds(~F.col("ppn").isin(*placeholders))
     known, unknown = (
         Visits(visits.raw.where(part), visits.lookups, visits.rules)
         for part in (identified, ~identified)
     )
-    reports = unknown.records(*_COMPARED, "project_recnum").withColumn(
+    reports = unknown.records(*COMPARED, "project_recnum").withColumn(
         "undated_record", F.when(F.col("arrival_dtg").isNull(), F.col("project_recnum"))
     )
     same_visit = ["ppn", "arrival_dtg", "undated_record", FACILITY, "age_recode", DIAGNOSIS]
     unidentified = checkpoint(first_per_key(reports, same_visit, "source_row"))
-    best = checkpoint(_best_candidates(unidentified, _candidate_days(known)))
+    best = checkpoint(_best_candidates(unidentified, known))
 
     decoy, single = F.col("decoy"), F.col("single")
     by_chance = (F.count_if(decoy) + 1) / (F.count_if(~decoy) + 1)
@@ -205,5 +181,6 @@ def link_unidentified_episodes(
         F.col(FACILITY).alias("facility"),
         status.alias("status"),
         "group_row",
+        "group_confidence",
         *(F.when(single, value).alias(name) for name, value in link.items()),
     )

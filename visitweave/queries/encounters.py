@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from visitweave.operators import output
+from visitweave.operators import output, unidentified
 from visitweave.operators.encounters import group_recorded_stays
 from visitweave.plans import encounter_job, publish
 from visitweave.reports import rule_checks
@@ -49,6 +49,12 @@ def encounters_recorded_stays(spark: SparkSession, data_dir: str) -> DataFrame:
     return stays.select(*_EPISODE, "episode_pd_end", "end_assumed", *ENCOUNTER_COLUMNS)
 
 
+def split_placeholder_encounters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The placeholder's visits in plausible encounters, by age, place and complaint."""
+    split = unidentified.split_placeholder_encounters(read_visits(spark, data_dir))
+    return split.select("source_row", "arrival_dtg", *ENCOUNTER_COLUMNS)
+
+
 def attach_encounters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encounter fields joined on by record number, showing where repeated numbers multiply rows."""
     grouped = read_visits(spark, data_dir).encounters("project_recnum", keep_invalid=True)

@@ -4,9 +4,18 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from visitweave.models import diagnosis_text, forecast, linkage, mixture, risks, segments
+from visitweave.models import (
+    diagnosis_text,
+    forecast,
+    link_suggestions,
+    linkage,
+    mixture,
+    risks,
+    segments,
+)
+from visitweave.operators.identity import resolve_patient_links
 from visitweave.queries import period
-from visitweave.sources.tables import read_unlabelled_visits, read_visits
+from visitweave.sources.tables import read_table, read_unlabelled_visits, read_visits
 from visitweave.storage import new_work_folder
 
 
@@ -54,3 +63,10 @@ def forecast_area_encounters(spark: SparkSession, data_dir: str) -> DataFrame:
 def link_unidentified_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The probable encounter of each visit without a usable patient number."""
     return linkage.link_unidentified_episodes(read_visits(spark, data_dir))
+
+
+def suggest_patient_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each transfer of the last year that never arrived, its likeliest arrival."""
+    people = resolve_patient_links(read_table(spark, data_dir, "patient_links"))
+    visits = read_visits(spark, data_dir)
+    return link_suggestions.suggest_patient_links(visits, people, period.LAST_YEAR_START)
