@@ -66,7 +66,20 @@ def test_no_hidden_count_follows_from_the_published_ones(spark, size):
 
 def test_the_release_keeps_its_totals_and_shows_no_small_count(spark, any_dir):
     released = safe_release_counts(spark, any_dir).collect()
-    encounters = run_sql(sql.statements()["encounter_table"], any_dir).num_rows
-    assert [row.encounters for row in released if row[:3] == (None, None, None)] == [encounters]
+    cells = """-- uses: grouped_episodes
+        SELECT
+            coalesce(facility, 'Unknown'),
+            strftime(arrival_dtg, '%Y-%m'),
+            CASE WHEN age_recode IS NULL OR age_recode NOT BETWEEN 0 AND 119 THEN 'Unknown'
+                WHEN age_recode < 15 THEN '0-14' WHEN age_recode < 25 THEN '15-24'
+                WHEN age_recode < 45 THEN '25-44' WHEN age_recode < 65 THEN '45-64' ELSE '65+' END
+        FROM grouped_episodes WHERE enctr_episode = 1
+    """
+    encounters = run_sql(sql.complete(cells), any_dir).to_pylist()
+    counts = Counter(cell for row in encounters for cell in with_totals(row.values()))
+    published = {row[:3]: row.encounters for row in released if not row.suppressed}
+    assert published.items() <= counts.items()
+    assert set(counts) <= {row[:3] for row in released}
+    assert published[None, None, None] == len(encounters)
     assert all(row.suppressed == (row.encounters is None) for row in released)
     assert min(row.encounters for row in released if not row.suppressed) == 5

@@ -6,7 +6,6 @@ taking one from the others leaves every published figure as it is, so no hidden
 them, by subtraction or by any longer chain of reasoning.
 """
 
-import json
 from collections.abc import Mapping, Sequence
 from functools import reduce
 from itertools import product
@@ -17,9 +16,10 @@ from pyspark.sql import functions as F
 
 from visitweave.functions.clinical import plausible_age
 from visitweave.operators.prepare import first_per_key
+from visitweave.operators.ranking import Numbered, number_sorted
 from visitweave.operators.skew import shuffle_partitions
 from visitweave.schema import FACILITY
-from visitweave.storage import checkpoint, new_work_folder, save_table
+from visitweave.storage import checkpoint, work_table
 from visitweave.visits import Visits
 
 SMALLEST_PUBLISHED = 5
@@ -28,20 +28,24 @@ UNKNOWN = "Unknown"
 # The age groups of the release, by their lowest age.
 AGE_GROUPS = {0: "0-14", 15: "15-24", 25: "25-44", 45: "45-64", 65: "65+"}
 
-# The most facilities, months and so on that one released table may have in all.
-MAX_MEMBERS = 200_000
-
 # While boxes are chosen, a dimension's members are numbered from 1 by size, and this is its total.
 _TOTAL = 0
 
 
-def _members(cube: DataFrame, dimensions: Sequence[str]) -> dict[str, list[str]]:
-    """The members of each dimension, smallest first."""
-    named = sum(F.col(name).isNotNull().cast("int") for name in dimensions)
-    margins = cube.where(named == 1).orderBy("count", *dimensions).limit(MAX_MEMBERS + 1).collect()
-    if len(margins) > MAX_MEMBERS:
-        raise ValueError(f"A table with over {MAX_MEMBERS} rows and columns isn't fit for release.")
-    return {name: [row[name] for row in margins if row[name] is not None] for name in dimensions}
+def _members(cube: DataFrame, dimensions: Sequence[str], name: str) -> Numbered:
+    """The members of one dimension as `_member`, each with its `_number` in order of size."""
+    named = sum(F.col(other).isNotNull().cast("int") for other in dimensions)
+    margin = cube.where((named == 1) & F.col(name).isNotNull())
+    numbered, total = number_sorted(margin, "_number", "count", name)
+    return Numbered(numbered.select(F.col(name).alias("_member"), "_number"), total)
+
+
+def _translated(cells: DataFrame, members: Mapping[str, Numbered], old: str, new: str) -> DataFrame:
+    """Replace each dimension's members by their numbers, or the other way round."""
+    for name, (listed, _) in members.items():
+        cells = cells.join(listed, F.col(name) == F.col(old), "left")
+        cells = cells.withColumn(name, F.col(new)).drop(old, new)
+    return cells
 
 
 def _boxes(cells: DataFrame, sizes: Mapping[str, int], smallest: int) -> DataFrame:
@@ -126,26 +130,14 @@ def protected_counts(
     """
     inner = rows.groupBy(*dimensions).count()
     cube = checkpoint(inner.cube(*dimensions).agg(F.sum("count").alias("count")))
-    members = _members(cube, dimensions)
-    names = {
-        name: F.from_json(F.lit(json.dumps(listed)), "array<string>")
-        for name, listed in members.items()
-    }
-    numbers = {
-        name: F.coalesce(F.array_position(names[name], F.col(name)).cast("int"), F.lit(_TOTAL))
-        for name in dimensions
-    }
+    members = {name: _members(cube, dimensions, name) for name in dimensions}
+    numbered = _translated(cube, members, "_member", "_number").fillna(_TOTAL, list(dimensions))
     # As a saved table the cells have a known size, from which Spark decides whether to broadcast.
-    cells = save_table(cube.withColumns(numbers), new_work_folder(rows.sparkSession, "cells"))
-    hidden = _cells_to_hide(cells, {name: len(members[name]) for name in dimensions}, smallest)
-    return (
-        cells.join(hidden.withColumn("suppressed", F.lit(True)), list(dimensions), "full")
-        .fillna({"suppressed": False})
-        .select(
-            *(F.get(names[name], F.col(name) - 1).alias(name) for name in dimensions),
-            F.when(~F.col("suppressed"), F.col("count")).alias("count"),
-            "suppressed",
-        )
+    cells = work_table(numbered, "cells")
+    hidden = _cells_to_hide(cells, {name: members[name].total for name in dimensions}, smallest)
+    marked = cells.join(hidden.withColumn("suppressed", F.lit(True)), list(dimensions), "full")
+    return _translated(marked.fillna({"suppressed": False}), members, "_number", "_member").select(
+        *dimensions, F.when(~F.col("suppressed"), F.col("count")).alias("count"), "suppressed"
     )
 
 

@@ -6,16 +6,17 @@ list and not with the visits.
 
 import math
 
-import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from visitweave.reports.transfers import with_next_visit
 from visitweave.schema import FACILITY
-from visitweave.storage import checkpoint, local_table
+from visitweave.session import temporary_settings
+from visitweave.storage import checkpoint, work_table
 from visitweave.visits import Visits
 
-MAX_LOCAL_EDGES = 250_000
+_EDGES_PER_TASK = 1_000_000
+_STEPS_PER_JOB = 10
 
 
 def facility_graph(visits: Visits) -> tuple[DataFrame, DataFrame]:
@@ -38,46 +39,12 @@ def facility_graph(visits: Visits) -> tuple[DataFrame, DataFrame]:
     return facilities, counts.dropna(subset="destination").drop("episodes")
 
 
-def _rank_in_memory(edges: DataFrame, damping: float, steps: int) -> DataFrame:
-    ends = edges.select("facility", "destination", "patients").toArrow().to_pydict()
-    names = sorted({*ends["facility"], *ends["destination"]})
-    place = {name: index for index, name in enumerate(names)}
-    source, target = (np.array([place[n] for n in ends[e]]) for e in ("facility", "destination"))
-    weight = np.array(ends["patients"], dtype=float)
-    share = weight / np.bincount(source, weight)[source]
-    rank = np.full(len(names), 1 / len(names))
-    for _ in range(steps):
-        received = damping * np.bincount(target, rank[source] * share, len(names))
-        rank = received + (1 - received.sum()) / len(names)
-    schema = "facility string, hub_rank double"
-    return local_table(edges.sparkSession, schema, facility=names, hub_rank=rank)
-
-
-def _rank_by_joins(nodes: DataFrame, edges: DataFrame, damping: float, steps: int) -> DataFrame:
-    size = nodes.count()
-    shares = checkpoint(edges.join(nodes.select("facility", "weight_out"), "facility"))
-    handed_on = damping * F.col("hub_rank") * F.col("patients") / F.col("weight_out")
-    nothing = nodes.select("facility", F.lit(0.0).alias("received"))
-    ranks = nodes.select("facility", F.lit(1 / size).alias("hub_rank"))
-    for _ in range(steps):
-        flows = nothing.union(shares.join(ranks, "facility").select("destination", handed_on))
-        received = checkpoint(flows.groupBy("facility").agg(F.sum("received").alias("received")))
-        spread = (1 - received.agg(F.sum("received")).first()[0]) / size
-        ranks = received.select("facility", (F.col("received") + spread).alias("hub_rank"))
-    return ranks
-
-
-def page_rank(
-    edges: DataFrame,
-    damping: float = 0.85,
-    tolerance: float = 1e-15,
-    max_local_edges: int = MAX_LOCAL_EDGES,
-) -> DataFrame:
+def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-13) -> DataFrame:
     """Weighted PageRank over edges `facility`, `destination`, `patients`.
 
-    Whatever isn't handed on along an edge is spread evenly, which covers both the damping and the
-    facilities that send nobody. A graph measured as small is iterated in memory, where a step
-    takes microseconds and not a Spark job; a larger one by joins.
+    Whatever isn't handed on along an edge is spread evenly, which only scales all ranks alike. So
+    each step gives every facility one unit plus what it receives, and the scale is fixed at the
+    end. These scores only grow, and the steps stop once their total grows by less than `tolerance`.
     """
     ends = edges.select("facility", F.lit(0).alias("inward"), F.col("patients").alias("outward"))
     nodes = (
@@ -85,14 +52,27 @@ def page_rank(
         .groupBy("facility")
         .agg(F.sum("inward").alias("weight_in"), F.sum("outward").alias("weight_out"))
     )
-    steps = math.ceil(math.log(tolerance) / math.log(damping))
-    edge_count = edges.count()
-    if edge_count == 0:
-        return nodes.withColumn("hub_rank", F.lit(None).cast("double"))
-    if edge_count <= max_local_edges:
-        return nodes.join(_rank_in_memory(edges, damping, steps), "facility")
-    nodes = checkpoint(nodes)
-    return nodes.join(_rank_by_joins(nodes, edges, damping, steps), "facility")
+    # Every step is the same small job, so it is sized once instead of being planned anew.
+    fixed_plan = {
+        "spark.sql.adaptive.enabled": False,
+        "spark.sql.autoBroadcastJoinThreshold": -1,
+        "spark.sql.shuffle.partitions": 1 + edges.count() // _EDGES_PER_TASK,
+    }
+    with temporary_settings(edges.sparkSession, fixed_plan):
+        nodes = checkpoint(nodes)
+        share = (damping * F.col("patients") / F.col("weight_out")).alias("share")
+        shares = checkpoint(edges.join(nodes, "facility").select("facility", "destination", share))
+        scores = units = nodes.select("facility", F.lit(1.0).alias("score"))
+        total, grown = 0.0, math.inf
+        while grown > tolerance * total:
+            for _ in range(_STEPS_PER_JOB):
+                flows = scores.join(shares, "facility").selectExpr("destination", "share * score")
+                scores = units.union(flows).groupBy("facility").agg(F.sum("score").alias("score"))
+            scores = work_table(scores, "ranks")
+            grown = (scores.agg(F.sum("score")).first()[0] or 0.0) - total
+            total += grown
+    ranks = scores.select("facility", (F.col("score") / total).alias("hub_rank"))
+    return nodes.join(ranks, "facility")
 
 
 def transfer_hub_rank(visits: Visits) -> DataFrame:
