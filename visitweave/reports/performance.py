@@ -13,7 +13,7 @@ from visitweave.functions.clinical import (
 from visitweave.functions.times import seconds_between
 from visitweave.operators.encounters import of_first_episode, per_encounter, with_recorded_ends
 from visitweave.rules import SECONDS_PER_HOUR
-from visitweave.schema import DIAGNOSIS, FACILITY, SEPARATION
+from visitweave.schema import DIAGNOSIS, FACILITY, PLACEHOLDER_PPN, SEPARATION
 from visitweave.visits import Visits
 
 
@@ -23,7 +23,8 @@ def length_of_stay(visits: Visits, target_hours: float = 4) -> DataFrame:
     `over_assumed` counts the stays that outlast the length which grouping assumes, and so shows
     where that assumption may part visits that really overlapped.
     """
-    episodes = with_recorded_ends(visits.episodes(FACILITY, "departure_date", "departure_time"))
+    episodes = visits.episodes(FACILITY, "departure_date", "departure_time")
+    episodes = with_recorded_ends(episodes, visits.rules)
     length = seconds_between(F.col("arrival_dtg"), F.col("episode_pd_end"))
     stay = F.when(~F.col("end_assumed"), length)
     counts = {
@@ -49,6 +50,7 @@ def walk_out_returns(visits: Visits, hours: float = 48) -> DataFrame:
     """Per facility and triage level: patients who left untreated, and what became of them.
 
     A walk-out has `returned` if the patient's next visit, anywhere, is at most `hours` later.
+    Walk-outs under the placeholder can't be followed, and are counted as `unidentified` instead.
     """
     timelines = visits.timelines(FACILITY, SEPARATION, "triage_category").with_neighbours(
         lambda near: {
@@ -57,7 +59,8 @@ def walk_out_returns(visits: Visits, hours: float = 48) -> DataFrame:
         }
     )
     left = is_walk_out(F.col(SEPARATION))
-    returned = left & (F.col("gap") <= hours * SECONDS_PER_HOUR)
+    unidentified = F.col("ppn") == PLACEHOLDER_PPN
+    returned = left & ~unidentified & (F.col("gap") <= hours * SECONDS_PER_HOUR)
     triage = triage_level(F.col("triage_category"))
     return (
         timelines.to_frame()
@@ -65,6 +68,7 @@ def walk_out_returns(visits: Visits, hours: float = 48) -> DataFrame:
         .agg(
             F.count("*").alias("episodes"),
             F.count_if(left).alias("walk_outs"),
+            F.count_if(left & unidentified).alias("unidentified"),
             F.count_if(returned).alias("returned"),
             F.count_if(returned & F.col("next_admitted")).alias("admitted_on_return"),
         )
