@@ -2,6 +2,7 @@
 
 import pytest
 
+from tests.made_up import rows_of
 from visitweave import cli
 
 LISTS = "--dictionary {data}/code_dictionary.parquet --facilities {data}/facility_list.parquet"
@@ -35,3 +36,23 @@ def test_two_sessions_are_combined(spark, odd_dir, tmp_path):
     run("combine {out}/a {out}/b --output {out}/all", out=tmp_path)
     merged = spark.read.parquet(str(tmp_path / "all")).select("batch_id", "session_no")
     assert sorted(merged.distinct().collect()) == [(1, 1), (2, 2), (3, 2)]
+
+
+def test_a_merge_follows_a_merge_and_agrees_with_the_history(spark, odd_dir, tmp_path):
+    lines = [
+        f"merge {EPISODES} {UPDATES} --output {{out}}/once",
+        f"merge --episodes {{out}}/once {UPDATES} --output {{out}}/twice",
+        f"history {EPISODES} {UPDATES} --output {{out}}/history",
+        "rewind --history {out}/history --to 2030-01-01 --output {out}/rewound",
+    ]
+    for line in lines:
+        run(line, data=odd_dir, out=tmp_path)
+    merged, rewound = (spark.read.parquet(f"{tmp_path}/{n}") for n in ("twice/episodes", "rewound"))
+    assert rows_of(merged) == rows_of(rewound, *merged.columns)
+
+
+def test_a_release_takes_its_secret_from_the_environment(spark, odd_dir, tmp_path, monkeypatch):
+    monkeypatch.setenv("VISITWEAVE_RELEASE_SECRET", "a secret made up for the test")
+    places = "--output {out}/rows --key {out}/key"
+    run(f"release {EPISODES} {LISTS} {places}", data=odd_dir, out=tmp_path)
+    assert list(tmp_path.glob("rows/*.parquet")) and list(tmp_path.glob("key/*.parquet"))

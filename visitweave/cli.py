@@ -1,19 +1,28 @@
 """The command line: one subcommand per job."""
 
 import argparse
+import os
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from visitweave.operators.batches import DEFAULT_BATCH_COUNT
 from visitweave.operators.lookups import Lookups
-from visitweave.plans import batch_runs, encounter_job, publish, quarantine, refresh
+from visitweave.plans import (
+    batch_runs,
+    encounter_job,
+    history,
+    publish,
+    quarantine,
+    refresh,
+    release,
+)
 from visitweave.queries.catalogue import all_queries
 from visitweave.rules import DEFAULT_RULES, EncounterRules, TransferRule
-from visitweave.schema import CODED_COLUMNS
+from visitweave.schema import CODED_COLUMNS, NUMBER_TYPES
 from visitweave.session import start_session
 from visitweave.sources.extracts import read_lines
-from visitweave.storage import require_separate_output, save_table
+from visitweave.storage import require_separate_output, save_new_table, save_table
 from visitweave.streaming import episodes, extract_files, update_feed
 from visitweave.streaming.deliveries import EPISODE_SCHEMA, UPDATE_SCHEMA, landed_rows
 from visitweave.visits import Visits
@@ -29,6 +38,7 @@ _PATHS = {
     "updates": "the feed of updates, as Parquet",
     "cohort": "study, ppn and index_date of each enrolment, as Parquet",
     "data": "a folder with the Parquet tables",
+    "history": "a saved history of the episodes",
     "landing": "the folder in which deliveries land",
 }
 _VISIT_PATHS = ("episodes", "dictionary", "facilities")
@@ -46,7 +56,11 @@ _STREAMS = (
 
 def _rules(options: Options) -> EncounterRules:
     return EncounterRules(
-        options.episode_hours, options.transfer_hours, options.transfer_rule, options.id_separator
+        options.episode_hours,
+        options.transfer_hours,
+        options.transfer_rule,
+        options.id_separator,
+        options.more_date_spellings,
     )
 
 
@@ -58,16 +72,26 @@ def _lookups(spark: SparkSession, options: Options) -> Lookups:
     )
 
 
+def _episodes(spark: SparkSession, options: Options) -> DataFrame:
+    return encounter_job.open_episodes(spark, options.episodes, options.format, options.as_text)
+
+
 def _visits(spark: SparkSession, options: Options) -> Visits:
-    raw = encounter_job.open_episodes(spark, options.episodes, options.format)
-    return Visits(raw, _lookups(spark, options), _rules(options))
+    return Visits(_episodes(spark, options), _lookups(spark, options), _rules(options))
 
 
 def _encounters(spark: SparkSession, options: Options) -> None:
     """Save every episode with the fields of its encounter."""
     inputs = (options.episodes, options.dictionary, options.facilities)
     encounter_job.run_encounter_job(
-        spark, *inputs, options.output, _rules(options), options.format, options.numeric_codes
+        spark,
+        *inputs,
+        options.output,
+        _rules(options),
+        options.format,
+        options.numeric_codes,
+        text_columns=options.as_text,
+        in_input_order=options.in_input_order,
     )
 
 
@@ -96,21 +120,40 @@ def _combine(spark: SparkSession, options: Options) -> None:
 
 
 def _merge(spark: SparkSession, options: Options) -> None:
-    """Merge a feed of updates into the stored episodes."""
-    stored = encounter_job.open_episodes(spark, options.episodes, options.format)
+    """Merge a feed of updates into the stored episodes, or into the output of an earlier merge."""
+    stored = refresh.read_merged(spark, options.episodes) or _episodes(spark, options)
     refresh.run_merge(stored, spark.read.parquet(options.updates), options.output)
 
 
 def _refresh(spark: SparkSession, options: Options) -> None:
     """Bring saved encounters up to date with a delivery of updates."""
     updates = spark.read.parquet(options.updates)
-    refresh.refresh_encounters(_visits(spark, options), updates, options.output, options.delivery)
+    refresh.refresh_encounters(_visits(spark, options), updates, options.output)
+
+
+def _history(spark: SparkSession, options: Options) -> None:
+    """Save every version of every record with the period in which it held."""
+    updates = spark.read.parquet(options.updates)
+    history.save_episode_history(_episodes(spark, options), updates, options.output)
+
+
+def _rewind(spark: SparkSession, options: Options) -> None:
+    """Save the episode table as it stood at a chosen time."""
+    saved = spark.read.parquet(options.history)
+    save_new_table(history.episodes_as_of(saved, options.to), options.output)
+
+
+def _release(spark: SparkSession, options: Options) -> None:
+    """Release the episodes under pseudonyms, with the secret in VISITWEAVE_RELEASE_SECRET."""
+    require_separate_output(spark, options.key, *(getattr(options, name) for name in _VISIT_PATHS))
+    secret = os.environ.get(release.SECRET_VARIABLE, "").encode()
+    release.release_episodes(_visits(spark, options), secret, options.output, options.key)
 
 
 def _quarantine(spark: SparkSession, options: Options) -> None:
     """Set aside the raw visits that reach no encounter, by reason."""
-    raw = encounter_job.open_episodes(spark, options.episodes, options.format)
-    quarantine.quarantine_episodes(raw, options.output)
+    rules = EncounterRules(more_date_spellings=options.more_date_spellings)
+    quarantine.quarantine_episodes(_episodes(spark, options), options.output, rules)
 
 
 def _publish(spark: SparkSession, options: Options) -> None:
@@ -132,7 +175,7 @@ def _stream(spark: SparkSession, options: Options) -> None:
         case "extract-files":
             job, schema = extract_files.ExtractFiles(*place), None
         case "prepared-episodes":
-            job = episodes.PreparedEpisodes(*place, _lookups(spark, options))
+            job = episodes.PreparedEpisodes(*place, _lookups(spark, options), _rules(options))
         case "overlap-encounters":
             job = episodes.OverlapEncounters(*place, _rules(options))
         case "encounters":
@@ -140,7 +183,7 @@ def _stream(spark: SparkSession, options: Options) -> None:
         case "transfer-matches":
             job = episodes.TransferMatches(*place, _lookups(spark, options), _rules(options))
         case "facility-load":
-            job = episodes.FacilityLoad(*place, _lookups(spark, options))
+            job = episodes.FacilityLoad(*place, _lookups(spark, options), _rules(options))
         case "latest-records":
             job, schema = update_feed.LatestRecords(*place), UPDATE_SCHEMA
         case "reporting-delay":
@@ -163,6 +206,20 @@ def _query(spark: SparkSession, options: Options) -> None:
     save_table(all_queries()[options.name](spark, options.data), options.output)
 
 
+def _add_input_options(command: argparse.ArgumentParser, with_episodes: bool) -> None:
+    option = command.add_argument_group("input").add_argument
+    option("--format", choices=("csv", "parquet"), default="csv", help="of visits and code lists")
+    option("--more-date-spellings", action="store_true", help="also read 05-01-2024 and 5.1.24")
+    if with_episodes:
+        option(
+            "--as-text",
+            nargs="+",
+            default=(),
+            choices=list(NUMBER_TYPES),
+            help="number columns of CSV input that may hold any text",
+        )
+
+
 def _add_rule_options(command: argparse.ArgumentParser) -> None:
     option = command.add_argument_group("rules").add_argument
     option(
@@ -205,15 +262,14 @@ def _parser() -> argparse.ArgumentParser:
             command.add_argument(f"--{name}", required=True, help=_PATHS[name])
         command.add_argument("--output", required=True, help="the folder for the result")
         if rules or "episodes" in paths:
-            formats = ("csv", "multi_line_csv", "parquet")
-            command.add_argument(
-                "--format", choices=formats, default="csv", help="of the visits and code lists"
-            )
+            _add_input_options(command, with_episodes="episodes" in paths)
         if rules:
             _add_rule_options(command)
         return command
 
-    add(_encounters, *_VISIT_PATHS, rules=True)
+    add(_encounters, *_VISIT_PATHS, rules=True).add_argument(
+        "--in-input-order", action="store_true", help="save the rows in the order of the input"
+    )
     add(_extracts, "files", "dictionary", "facilities", rules=True)
     batches = add(_batches, *_VISIT_PATHS, rules=True)
     batches.add_argument("--batch-count", type=int, default=DEFAULT_BATCH_COUNT)
@@ -222,8 +278,11 @@ def _parser() -> argparse.ArgumentParser:
     batches.add_argument("--batches-per-run", type=int, help="record progress this often")
     add(_combine).add_argument("sessions", nargs="+", help="their folders; later ones win")
     add(_merge, "episodes", "updates")
-    add(_refresh, *_VISIT_PATHS, "updates", rules=True).add_argument(
-        "--delivery", type=int, default=1, help="counts the deliveries from 1"
+    add(_refresh, *_VISIT_PATHS, "updates", rules=True)
+    add(_history, "episodes", "updates")
+    add(_rewind, "history").add_argument("--to", required=True, help="such as '2025-02-01 08:00'")
+    add(_release, *_VISIT_PATHS, rules=True).add_argument(
+        "--key", required=True, help="the folder for the key that leads back to the patients"
     )
     add(_quarantine, "episodes")
     add(_publish, *_VISIT_PATHS, rules=True)
