@@ -18,8 +18,8 @@ ODD_TEXTS = [
     "one",
     "One",
     "two  words",
-    "no break and wide\u0085spaces stay\x1cinside words",
-    "ÉCOLE Straße İstanbul ǅ 𝔘𝔫𝔦 😀 漢字かな ﻿",
+    "no\u00a0break and\u2003wide\u0085spaces stay\x1cinside words",
+    "ÉCOLE Straße İstanbul ǅ 𝔘𝔫𝔦 😀 漢字かな \ufeff",
     "nul\x00inside a text\r\nwith\r\n\r\nwindows lines\n\n",
     "it's we'll ' s 'd   <|endoftext|> between <|endof text|>",
     "1,200.50 3.5km ,7 8. ...",
@@ -39,11 +39,11 @@ def words_of(text: str | None) -> list[str]:
     return re.findall(r"[^\x20\x09-\x0D]+", text or "")
 
 
-def prose(draw: random.Random, words: int, vocabulary: int = 5000) -> str:
+def prose(draw: random.Random, words: int, vocabulary: int = 4900) -> str:
     """Made-up lower-case words."""
     syllables = [consonant + vowel for consonant in "bdfgklmnprstvz" for vowel in "aeiou"]
     numbers = (draw.randrange(vocabulary) for _ in range(words))
-    return " ".join(f"{syllables[n % 70]}{syllables[n // 70 % 70]}{'q' * (n // 4900)}" for n in numbers)
+    return " ".join(syllables[number % 70] + syllables[number // 70] for number in numbers)
 
 
 def edited(draw: random.Random, text: str, edits: int) -> str:

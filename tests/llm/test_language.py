@@ -52,7 +52,8 @@ def test_each_script_of_a_language_gets_centroids_of_its_own(spark, model):
 def test_far_texts_are_rejected_and_whole_texts_count(spark, model):
     mostly_second = f"{text_in(0, 40)} {text_in(2, 50_000)}"
     docs = documents(spark, {1: "γνῶθι σεαυτόν ka", 2: mostly_second})
-    assert rows_of(identify_languages(docs, model), "doc_id", "nearest", "rejected", "language") == [
+    result = identify_languages(docs, model)
+    assert rows_of(result, "doc_id", "nearest", "rejected", "language") == [
         (1, "aa", True, "und"),
         (2, "bb", False, "bb"),
     ]
@@ -60,15 +61,18 @@ def test_far_texts_are_rejected_and_whole_texts_count(spark, model):
 
 def test_odd_rows(spark, model):
     rows = [*numbered(ODD_TEXTS), (99, "ka"), (99, "ka"), (None, "ka")]
-    result = rows_of(identify_languages(documents(spark, rows), model), "doc_id", "nearest", "score")
-    assert [row[1] == "und" for row in result] == [not any(map(str.isalpha, t or "")) for _, t in rows]
+    predicted = identify_languages(documents(spark, rows), model)
+    result = rows_of(predicted, "doc_id", "nearest", "score")
+    has_letters = [any(map(str.isalpha, text or "")) for _, text in rows]
+    assert [nearest != "und" for _, nearest, _ in result] == has_letters
     assert all(0 <= score <= (nearest != "und") for _, nearest, score in result)
     assert identify_languages(documents(spark, []), model).count() == 0
 
 
 def test_without_examples_nothing_is_identified(spark):
     model = train_language_model(documents(spark, []).withColumn("lang", F.lit("aa")))
-    assert rows_of(identify_languages(documents(spark, {1: "ka"}), model)) == [(1, "und", 0, True, "und")]
+    result = identify_languages(documents(spark, {1: "ka"}), model)
+    assert rows_of(result) == [(1, "und", 0, True, "und")]
 
 
 def test_held_out_accuracy_owes_nothing_to_held_out_labels(spark, data_dir, tmp_path):

@@ -3,7 +3,6 @@
 import random
 from collections import Counter, defaultdict
 
-import numpy as np
 import pyarrow as pa
 import pytest
 
@@ -70,7 +69,8 @@ def test_groups_are_those_of_comparing_all_pairs(spark, cell_weight):
 
 
 def test_generated_documents(spark, data_dir):
-    assert rows_of(queries.near_duplicates(spark, data_dir)) == by_all_pairs(generated_texts(data_dir))
+    expected = by_all_pairs(generated_texts(data_dir))
+    assert rows_of(queries.near_duplicates(spark, data_dir)) == expected
 
 
 def test_large_groups_cost_a_few_trips_per_document_to_small_cells(spark, monkeypatch):
@@ -91,7 +91,7 @@ def test_large_groups_cost_a_few_trips_per_document_to_small_cells(spark, monkey
 
 
 def test_null_and_repeated_ids(spark):
-    rows = [(2, "a b"), (2, "a b"), (1, "c"), (1, "c"), (3, "A  b"), *[(None, "a b")] * 2, (4, None)]
+    rows = [*[(2, "a b"), (None, "a b")] * 2, (1, "c"), (1, "d"), (3, "A  b"), (4, None)]
     docs = documents(spark, rows)
     assert rows_of(near_duplicate_groups(docs)) == [
         *[(1, 1, 1, True)] * 2,
@@ -123,7 +123,9 @@ def test_minima_agree_as_often_and_as_independently_as_theory_says():
 def test_stars_settle_chains_hubs_and_cycles(spark):
     draw = random.Random(6)
     path = draw.sample(range(100, 200), 60)
-    links = [*zip(path, path[1:]), *((999, n) for n in range(300, 600)), (1, 2), (2, 3), (3, 1), (5, 5)]
+    links = [*zip(path, path[1:]), *((999, n) for n in range(300, 600))]
+    links += [(1, 2), (2, 3), (3, 1), (5, 5)]
     frame = spark.createDataFrame([*links, *links[:9], (None, 1)], "a long, b long")
     lowest = smallest_reachable({node for link in links for node in link}, links)
-    assert rows_of(connected_components(frame)) == sorted((n, c) for n, c in lowest.items() if n != c)
+    expected = sorted((node, root) for node, root in lowest.items() if node != root)
+    assert rows_of(connected_components(frame)) == expected

@@ -22,7 +22,7 @@ from visitweave.llm.packing import (
     pack_documents,
 )
 
-FRAGMENTS = [*"asdZ09'.<|é漢😀 \t\n  　\x85\x1c", "'ll", "  ", "<|endoftext|>"]
+FRAGMENTS = [*"asdZ09'.<|é漢😀 \t\n\u00a0\u2003\u3000\x85\x1c", "'ll", "  ", "<|endoftext|>"]
 
 
 @pytest.fixture(scope="module")

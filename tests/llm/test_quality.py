@@ -25,7 +25,7 @@ BROKEN = {
     "few_letters": GOOD.replace(" ", " 1234567 "),
     "shouting": GOOD.upper(),
     "exclamations": GOOD.replace(" ", "! "),
-    "broken_encoding": GOOD.replace(" ", "� ", 5),
+    "broken_encoding": GOOD.replace(" ", "\ufffd ", 5),
     "insults": f"Idiot, {GOOD} moron.",
 }
 
@@ -81,17 +81,12 @@ def test_ablations_say_what_changing_one_rule_would_do(ledger):
     def kept(rules):
         return [words for bits, words in entries if not bits & rule_mask(*rules)]
 
-    expected = [
-        (
-            policy.version,
-            rule,
-            rule in policy.rules,
-            len(entries) - len(kept([rule])),
-            *(abs(size(kept(policy.rules)) - size(kept({rule} ^ {*policy.rules}))) for size in (len, sum)),
-        )
-        for policy in POLICIES
-        for rule in RULES
-    ]
+    def ablation(policy, rule):
+        now, changed = kept(policy.rules), kept({rule} ^ {*policy.rules})
+        effect = abs(len(now) - len(changed)), abs(sum(now) - sum(changed))
+        return policy.version, rule, rule in policy.rules, len(entries) - len(kept([rule])), *effect
+
+    expected = [ablation(policy, rule) for policy in POLICIES for rule in RULES]
     assert rows_of(quality.rule_ablations(ledger)) == sorted(expected)
 
 

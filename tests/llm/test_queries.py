@@ -23,6 +23,7 @@ from tests.llm.corpus import (
 )
 from tests.made_up import rows_of
 from visitweave.llm import queries, sql
+from visitweave.llm.__main__ import main
 from visitweave.llm.encoding import tokenizer_file
 
 
@@ -68,6 +69,28 @@ def test_every_stage_of_the_pipeline_takes_effect(spark, tmp_path):
     }
 
 
+@pytest.mark.parametrize(
+    ("name", "survivors"),
+    [
+        ("quality_rules", [99, 99]),
+        ("near_dedup", [*(n for n in range(len(ODD_TEXTS)) if n != 4), 99, None]),
+        ("decontamination", [*range(len(ODD_TEXTS)), 99, 99, None]),
+        ("secret_scan", [*range(len(ODD_TEXTS)), 99, 99, None]),
+        ("packing", [*range(len(ODD_TEXTS)), 99, 99, None]),
+    ],
+)
+def test_each_stage_takes_odd_rows_on_its_own(spark, data_dir, name, survivors):
+    long_text = prose(random.Random(2), 30_000)
+    docs = documents(spark, [*numbered(ODD_TEXTS), *[(99, long_text)] * 2, (None, None)])
+    docs = docs.withColumns({column: F.lit(None).cast("string") for column in ("lang", "source")})
+    result = dict(corpus_pipeline.STAGES)[name](spark, docs, data_dir)
+    if name == "packing":
+        result = result.where("start = 0")
+    else:
+        assert result.dtypes == docs.dtypes
+    assert [doc_id for (doc_id,) in rows_of(result, "doc_id")] == survivors
+
+
 def test_scrubbing_brings_the_length_up_to_date(spark):
     # The token is made up for the test.
     docs = documents(spark, {1: "my token=abcdef123456", 2: None}).withColumn("n_chars", F.lit(21))
@@ -80,3 +103,12 @@ def test_an_empty_corpus_passes_through_the_pipeline(spark, tmp_path):
     pq.write_table(table([]), tmp_path / "documents.parquet")
     pq.write_table(table([], "item_id"), tmp_path / "benchmark.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
+
+
+def test_the_command_line_saves_a_query_and_replaces_nothing(spark, tmp_path):
+    pq.write_table(table({1: "two words"}), tmp_path / "documents.parquet")
+    arguments = ["token_counts", "--data", str(tmp_path), "--output", str(tmp_path / "out")]
+    main(arguments)
+    with pytest.raises(FileExistsError):
+        main(arguments)
+    assert rows_of(spark.read.parquet(str(tmp_path / "out")), "doc_id", "n_pre_tokens") == [(1, 2)]

@@ -49,7 +49,8 @@ def test_no_other_cuts_have_a_smaller_largest_run(spark, groups, runs, fan_out,
     cuts = minimax_cuts(frame, runs, fan_out)
 
     edges = [0, *map(keys.index, cuts.keys), groups]
-    assert max(sum(sizes[first:end]) for first, end in pairwise(edges)) == best_possible(sizes, runs)
+    largest_run = max(sum(sizes[first:end]) for first, end in pairwise(edges))
+    assert largest_run == best_possible(sizes, runs)
     assert edges == sorted(set(edges)) and len(edges) - 1 == min(groups, runs)
     assert cuts.rows_before == [2 * edge for edge in edges[:-1]]
 
@@ -62,7 +63,7 @@ def test_the_search_sees_only_an_outline_of_many_groups(spark, monkeypatch):
         return parts
 
     monkeypatch.setattr(minimax, "_summarise", recording)
-    groups = spark.range(400_000).selectExpr("xxhash64(id) >>> 2 AS key", "1L AS size", "1L AS rows")
+    groups = spark.range(400_000).selectExpr("xxhash64(id) >>> 2 AS key", "1 AS size", "1 AS rows")
     assert minimax_cuts(groups, 4).rows_before == [0, 100_000, 200_000, 300_000]
     assert len(seen) < 4000
 
@@ -77,17 +78,20 @@ def test_odd_rows_and_a_giant_group(spark, tmp_path):
     encoded = ((doc_id, (text or "").encode()) for doc_id, text in rows)
     expected = ((doc_id, len(data) + 8, zlib.crc32(data)) for doc_id, data in encoded)
     assert in_order(tuple(row[:3]) for row in placed) == in_order(expected)
-    assert len({(row.text_crc32, row.shard) for row in placed}) == len({text or "" for _, text in rows})
+    groups = {text or "" for _, text in rows}
+    assert len({(row.text_crc32, row.shard) for row in placed}) == len(groups)
     *others, giant = sorted(loads(placed).values())
     assert giant == 400 * 208 and len(others) == 5 and max(others) < sum(others) / 3
 
     written = write_shards(docs, str(tmp_path / "shards"), 6)
-    assert rows_of(written, "doc_id", "shard") == in_order((row.doc_id, row.shard) for row in placed)
+    assigned = in_order((row.doc_id, row.shard) for row in placed)
+    assert rows_of(written, "doc_id", "shard") == assigned
 
 
 @pytest.mark.parametrize("rows", [[], [(1, "only")]])
 def test_fewer_documents_than_shards(spark, rows):
-    assert rows_of(assign_shards(documents(spark, rows), 4), "shard", "slot") == [(0, 0)] * len(rows)
+    placed = assign_shards(documents(spark, rows), 4)
+    assert rows_of(placed, "shard", "slot") == [(0, 0)] * len(rows)
 
 
 def test_generated_documents_fill_all_shards_evenly(spark, data_dir):

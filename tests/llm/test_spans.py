@@ -49,7 +49,8 @@ SECRET = {
     "access": ("AKIA[A-Z0-9]+", lambda match: len(match[0]) >= 20),
     "hex": ("[0-9a-f]+", lambda match: len(match[0]) >= 24),
 }
-PERSONAL_PARTS = [*"a@.-+ (_😀", "b.c", "@d.e", "0", "1.2", ".255", ".0256", "+44 20", "7946 0", CARD]
+PERSONAL_PARTS = [*"a@.-+ (_😀", "b.c", "@d.e", "0", "1.2", ".255", ".0256"]
+PERSONAL_PARTS += ["+44 20", "7946 0", CARD]
 SECRET_PARTS = [*"=: '\"😀g", "ToKen", "toKen", "api_key", "abc", "AKIA", "ZZZZ9999", HEX_KEY[:12]]
 
 
@@ -169,7 +170,8 @@ def test_hostile_texts_take_linear_time(unit):
     ],
 )
 def test_reports_count_and_digest_the_base_spans(spark, data_dir, tmp_path, query, kinds, plain):
-    mixed = f"😀 {HEX_KEY} +1 202 555 0143 x 1.2.3.4 a@b.org secret: {HEX_KEY} AKIA{'Q' * 16} {RANDOM_KEY}"
+    mixed = f"😀 {HEX_KEY} +1 202 555 0143 x 1.2.3.4 a@b.org "
+    mixed += f"secret: {HEX_KEY} AKIA{'Q' * 16} {RANDOM_KEY}"
     rows = numbered([mixed, *ODD_TEXTS[:-3], *(text for _, text in generated_texts(data_dir))])
     rows += [rows[0], (None, mixed)]
     pq.write_table(table(rows), tmp_path / "documents.parquet")

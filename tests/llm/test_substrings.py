@@ -26,7 +26,7 @@ def by_all_windows(rows, width):
         return [tuple(words[at : at + width]) for at in range(len(words) - width + 1)]
 
     first = {}
-    for doc_id, text in sorted((row for row in rows if row[0] is not None), key=lambda row: -row[0]):
+    for doc_id, text in reversed(in_order(rows)):
         first |= dict.fromkeys(windows(words_of(text)), doc_id)
     for doc_id, text in rows:
         words = words_of(text)
@@ -55,7 +55,9 @@ def test_rounds_shrink_the_text_and_anchors_are_few_and_telling():
         assert len(np.unique(different)) > 0.99 * len(different)
 
 
-@pytest.mark.parametrize(("width", "block_bytes"), [(13, 4 << 20), (13, 9000), (2, 50_000), (50, 50_000)])
+@pytest.mark.parametrize(
+    ("width", "block_bytes"), [(13, 4 << 20), (13, 9000), (2, 50_000), (50, 50_000)]
+)
 def test_removed_words_are_those_of_comparing_all_windows(spark, width, block_bytes):
     draw = random.Random(width)
     source = prose(draw, 400)

@@ -22,7 +22,7 @@ def is_card_number(text: str) -> bool:
 
 
 def is_iban(text: str) -> bool:
-    """The mod-97 test: with its head moved to the end and letters as numbers, the remainder is 1."""
+    """The mod-97 test: with its head moved to the end and letters as numbers, 1 remains."""
     compact = text.replace(" ", "")
     if not 15 <= len(compact) <= 34:
         return False

@@ -18,8 +18,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     That smallest node itself gets no row. Repeated links, self-links and nulls are ignored.
     """
     left, right = F.col("left"), F.col("right")
-    edges = links.toDF("left", "right").where(left != right)
-    edges = edges.select(F.greatest(left, right).alias("node"), F.least(left, right).alias("parent"))
+    downhill = F.greatest(left, right).alias("node"), F.least(left, right).alias("parent")
+    edges = links.toDF("left", "right").where(left != right).select(*downhill)
     while True:
         edges = work_table(small_star(large_star(edges)), "stars")
         if _only_stars(edges):

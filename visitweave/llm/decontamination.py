@@ -110,10 +110,12 @@ def flag_contaminated(
 ) -> DataFrame:
     """Say for every input row whether it is `contaminated`, by the leaks of `find_leaks`.
 
-    `n_items` counts the leaked items, and `item_id`, `matched_tokens` and `reparameterised` describe
-    the longest leak; of equally long ones, that of the smallest item. A null or empty text is clean,
-    and so is a row with a null id. A long text is searched whole. Repeated rows, on either side,
-    change nothing. An empty benchmark leaves all documents clean, and no documents give no rows.
+    `n_items` counts the leaked items. `item_id`, `matched_tokens` and `reparameterised` describe
+    the longest leak; of equally long ones, that of the smallest item.
+
+    A null or empty text is clean, and so is a row with a null id. A long text is searched whole.
+    Rows with one id share their result, and repeated items change nothing. An empty benchmark
+    leaves all documents clean, and no documents give no rows. Other columns are ignored.
     """
     longest = F.struct(-F.col("matched_tokens"), "item_id")
     leaks = find_leaks(docs, benchmark, rules).groupBy("doc_id")

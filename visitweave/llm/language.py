@@ -91,7 +91,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     A text that is null or has no letter is nearest to `und` with score 0, and so is every text if
     the model knows no language. Of equally near languages the first by name wins. Each row stands
-    alone, so null and repeated ids pass through. An empty table gives no rows.
+    alone, so null and repeated ids pass through. An empty table gives no rows. Other
+    columns are ignored.
     """
     idf = model.idf
     languages = np.array([UNDETERMINED, *model.languages], object)

@@ -129,7 +129,8 @@ class _SharedShingles:
 
     def __init__(self, sets: Sequence[np.ndarray]):
         self._sizes = np.array([len(shingles) for shingles in sets])
-        _, numbers, counts = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+        together = np.concatenate(sets)
+        _, numbers, counts = np.unique(together, return_inverse=True, return_counts=True)
         shared = counts[numbers] > 1
         self._numbers = numbers[shared]
         self._lengths = part_sums(shared, bounds_of(self._sizes))

@@ -60,7 +60,8 @@ def near_duplicate_groups(
     Returns `doc_id`, `n_shingles`, `component_id` and `kept` (the group's smallest id) for every
     input row. A text with fewer words than a shingle is one shingle, and a long one is used whole.
     A null or wordless text is linked with nothing, and so is a row with a null id, which is kept
-    and has a null component. Repeated rows get the same result. An empty table gives no rows.
+    and has a null component. Repeated rows get the same result, and different texts under one id
+    link as one document. An empty table gives no rows. Other columns are ignored.
     """
     texts = id_and_text(docs)
     sketches = work_table(_sketches(texts, likeness), "sketches")
@@ -112,7 +113,7 @@ def _components(
     placed = suspects.select("node", "home").join(components, "node", "left")
     placed = placed.withColumn("component", F.coalesce("component", "node"))
     regions = work_table(_open_regions(members.join(placed, "node")), "regions")
-    regions = _without_hopeless_guests(regions, suspects, likeness, cell_weight)
+    regions = _without_hopeless_nodes(regions, suspects, likeness, cell_weight)
     tiles = _tiles(regions, cell_weight).join(suspects.select("node", "signature", "text"), "node")
     links = work_table(_links(tiles, likeness), "links")
     return connected_components(components.union(links)) if links.count() else components
@@ -198,13 +199,13 @@ def _is_guest() -> Column:
     return F.col("component") != F.col("host")
 
 
-def _without_hopeless_guests(
+def _without_hopeless_nodes(
     regions: DataFrame, suspects: DataFrame, likeness: Likeness, cell_weight: int
 ) -> DataFrame:
     """Thin out crowded regions, such as short pages around one notice, without losing any link.
 
-    A guest can have no more in common with a partner than the shingles that it shares with other
-    components, and the partner is no smaller than the region's smallest node. A guest for which
+    A node can have no more in common with a partner than the shingles that it shares with other
+    components, and the partner is no smaller than the region's smallest node. A node for which
     even this falls short can't be linked there.
     """
     crowded = regions.groupBy("host").agg(
@@ -237,12 +238,13 @@ def _without_hopeless_guests(
 
 
 def _tiles(regions: DataFrame, cell_weight: int) -> DataFrame:
-    """Cut each region into blocks, guests first, and give a block of guests a cell with each other."""
+    """Cut each region into blocks, guests first, and pair each guest block with all others."""
 
     def blocks(chosen: Column) -> Column:
         return F.greatest(F.ceil(F.sum(F.when(chosen, _weight())) / cell_weight), F.lit(1))
 
-    sized = with_group_totals(regions, "host", guests=blocks(_is_guest()), hosts=blocks(~_is_guest()))
+    counts = {"guests": blocks(_is_guest()), "hosts": blocks(~_is_guest())}
+    sized = with_group_totals(regions, "host", **counts)
     guests, hosts, draw = F.col("guests"), F.col("hosts"), F.xxhash64("node")
     own = F.when(_is_guest(), F.pmod(draw, guests)).otherwise(guests + F.pmod(draw, hosts))
     partners = F.sequence(F.lit(0), F.when(_is_guest(), guests + hosts).otherwise(guests) - 1)

@@ -40,7 +40,7 @@ class Wanted(Enum):
 
 
 def ask(found: np.ndarray, wanted: Wanted, shards: int) -> pa.Table:
-    """A block's messages: questions to the shards, and a note to itself on its other occurrences."""
+    """A block's messages: questions to the shards, and a note to itself on the rest."""
     firsts, marked = _judge(found, wanted)
     asked = firsts == np.arange(len(found))
     questions = found[asked]

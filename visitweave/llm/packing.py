@@ -143,7 +143,7 @@ def pack_documents(
 
     A null or empty text is the end id alone, and a long one fills whole sequences. Repeated rows
     and rows with a null id are packed like any other. Of windows that fit equally well, the one
-    that has waited longest is taken. An empty table gives no pieces.
+    that has waited longest is taken. An empty table gives no pieces. Other columns are ignored.
     """
     tokenizer = Tokenizer.from_file(str(tokenizer_path))
     tokenizer.no_truncation()

@@ -186,7 +186,8 @@ def find_personal_data(
     reaches `min_score` and it isn't part of a longer finding.
 
     A null or empty text has no spans, and a long one is searched whole, in linear time. Each row
-    stands alone, so null and repeated ids pass through. An empty table gives no rows.
+    stands alone, so null and repeated ids pass through. An empty table gives no rows. Other
+    columns are ignored.
     """
     return find_spans(docs, _scanner(recognizers, min_score))
 

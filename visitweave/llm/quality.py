@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from visitweave.llm.frames import WHITESPACE, id_and_text, whole_text
-from visitweave.storage import save_table, work_table
+from visitweave.storage import save_new_table, work_table
 
 REPEAT_WORDS = 8
 
@@ -83,15 +83,15 @@ def failed_rules(*rules: str) -> Column:
 def build_ledger(docs: DataFrame, path: str | None = None) -> DataFrame:
     """Measure every document once and save `doc_id`, the measurements and `failure_bits`.
 
-    The ledger goes to `path`, or else to the shared folder. Words are separated by ASCII
-    whitespace, and lengths are in code points.
+    The ledger goes to the new folder `path`, or else to the shared one. Words are separated by
+    ASCII whitespace, and lengths are in code points.
 
     A null or empty text has zero of everything and fails as too short. A long one is measured
     whole. Each row stands alone, so null and repeated ids pass through, and a value exactly at a
-    rule's limit passes it. An empty table gives an empty ledger.
+    rule's limit passes it. An empty table gives an empty ledger. Other columns are ignored.
     """
     ledger = _evaluated(id_and_text(docs), F.col("doc_id"))
-    return save_table(ledger, path) if path else work_table(ledger, "quality-ledger")
+    return save_new_table(ledger, path) if path else work_table(ledger, "quality-ledger")
 
 
 def apply_policy(ledger: DataFrame, policy: Policy = CURRENT_POLICY) -> DataFrame:
@@ -175,7 +175,7 @@ def _measurements(text: Column, words: Column) -> Column:
         "n_letters": word_chars - chars_except(rf"\p{{L}}{WHITESPACE}\p{{M}}"),
         "n_capitals": chars_except(r"^\p{Lu}"),
         "n_exclamations": chars_except("^!"),
-        "n_broken": chars_except(r"^\x00-\x08\x0E-\x1F�"),
+        "n_broken": chars_except(r"^\x00-\x08\x0E-\x1F\ufffd"),
         "n_insults": count(words, lambda word: F.lower(F.btrim(word, punctuation)).isin(INSULTS)),
     }
     return F.struct(*(value.cast("long").alias(name) for name, value in measurements.items()))

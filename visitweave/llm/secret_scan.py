@@ -125,7 +125,8 @@ def find_secrets(docs: DataFrame, rules: SecretRules = SecretRules()) -> DataFra
     entropy for one of its character classes, unless the allow-list lets it through.
 
     A null or empty text has no spans, and a long one is searched whole, in linear time. Each row
-    stands alone, so null and repeated ids pass through. An empty table gives no rows.
+    stands alone, so null and repeated ids pass through. An empty table gives no rows. Other
+    columns are ignored.
     """
     return find_spans(docs, rules.scanner())
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from visitweave.llm.frames import id_and_text, whole_text
 from visitweave.llm.minimax import KEY_BITS, Cuts, long_array, minimax_cuts
 from visitweave.operators.ranking import number_sorted
-from visitweave.storage import save_table, work_table
+from visitweave.storage import save_new_table, work_table
 
 # What a stored record takes besides its text.
 RECORD_BYTES = 8
@@ -24,6 +24,7 @@ def assign_shards(docs: DataFrame, shards: int) -> DataFrame:
     for every input row. A null text counts as empty. A text or group larger than a shard's share
     gets a shard to itself. Repeated rows and rows with a null id get slots like any other. Shards
     stay empty only if there are fewer groups than shards, and an empty table gives no rows.
+    Other columns are ignored.
     """
     records = id_and_text(docs).select(
         "doc_id", _size().alias("size"), F.crc32("text").alias("text_crc32"), _key().alias("key")
@@ -39,11 +40,12 @@ def assign_shards(docs: DataFrame, shards: int) -> DataFrame:
 def write_shards(docs: DataFrame, path: str, shards: int) -> DataFrame:
     """Save the documents under `path/shard=N`, in the shards and order of `assign_shards`.
 
-    A large shard is written by many tasks. An input column named `shard` is replaced.
+    The folder must be new. A large shard is written by many tasks. An input column named `shard`
+    is replaced.
     """
     cuts = _plan(docs.select(_key().alias("key"), _size().alias("size")), shards)
     placed = docs.withColumn("shard", cuts.run_of(_key()))
-    return save_table(placed.orderBy("shard", _key(), "doc_id"), path, ["shard"])
+    return save_new_table(placed.orderBy("shard", _key(), "doc_id"), path, ["shard"])
 
 
 def _plan(records: DataFrame, shards: int) -> Cuts:

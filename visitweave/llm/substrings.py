@@ -4,7 +4,7 @@ from math import ceil
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -38,7 +38,7 @@ _RESULT = pa.schema(
 def remove_repeated_passages(
     docs: DataFrame, window: int = 13, block_bytes: int = 4 << 20
 ) -> DataFrame:
-    """Remove every word inside `window` consecutive words that a document with a smaller id has too.
+    """Remove every run of `window` words that a document with a smaller id has too.
 
     The documents are dealt into blocks of about `block_bytes`, once, and each block is visited
     three times:
@@ -54,7 +54,7 @@ def remove_repeated_passages(
     Returns `doc_id`, `n_words`, `n_removed` and the remaining `text` for every input row. A null
     text counts as empty, a text shorter than a window stays, and a long one is handled whole. Rows
     with the same id don't count as earlier than each other. A row with a null id is compared with
-    nothing. An empty table gives no rows.
+    nothing. An empty table gives no rows. Other columns are ignored.
     """
     if window < 1:
         raise ValueError("A window needs at least one word.")
@@ -96,7 +96,7 @@ def remove_repeated_passages(
 
     block_no = F.pmod(F.xxhash64("doc_id", "text"), F.lit(n_blocks)).cast("int")
 
-    def blocks():
+    def blocks() -> GroupedData:
         # Each visit needs column identities of its own; Spark still shuffles the texts only once.
         return texts.withColumn("block", block_no).toDF("doc_id", "text", "block").groupBy("block")
 
@@ -120,7 +120,9 @@ def _window_starts(block: pa.RecordBatch, words: Words, window: int) -> np.ndarr
     return starts[starts < words.bounds[block.num_rows - block["doc_id"].null_count]]
 
 
-def _occurrences(number: int, block: pa.RecordBatch, words: Words, starts: np.ndarray) -> np.ndarray:
+def _occurrences(
+    number: int, block: pa.RecordBatch, words: Words, starts: np.ndarray
+) -> np.ndarray:
     found = np.zeros(len(starts), OCCURRENCE)
     found["owner"] = block["doc_id"].fill_null(0).to_numpy()[words.text_of(starts)]
     found["block"] = number

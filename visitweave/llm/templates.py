@@ -34,8 +34,8 @@ UNIT_FORMS = """
 # Words that often begin an English sentence, and are no names for having a capital there.
 SENTENCE_OPENERS = """
     a after all an and are as at before but by calculate can compute did do does each every find for
-    from given he her his how i if in is it its let of on or she so suppose that the their then there
-    these they this to was we what when where which while who why with you
+    from given he her his how i if in is it its let of on or she so suppose that the their then
+    there these they this to was we what when where which while who why with you
 """.split()
 
 _UNITS = [*UNIT_NAMES, *(f"{name}s" for name in UNIT_NAMES), *UNIT_FORMS]

@@ -41,7 +41,7 @@ def count_tokens(
     Returns `doc_id`, `n_pre_tokens`, `n_tokens` and the split's `log_prob` for every input row. A
     null or empty text has zero of each, and long texts and words are split whole. Of equally likely
     splits, the one with the longer last piece wins. Each row stands alone, so null and repeated ids
-    pass through. An empty table gives no rows.
+    pass through. An empty table gives no rows. Other columns are ignored.
     """
     shared = docs.sparkSession.sparkContext.broadcast(asdict(vocabulary))
     word_start = vocabulary.word_start
