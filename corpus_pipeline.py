@@ -2,41 +2,58 @@
 
 Each stage takes `(spark, docs, sf_dir)` and works on all that the stage before it kept. `sf_dir`
 is the folder with the tables `documents` and `benchmark`. All stages but the last return the
-columns that they were given. Odd rows are treated as each operator describes, and an empty table
-stays empty.
+columns that they were given, whatever their names and whether or not they hold nulls. Every stage
+reads long texts whole, and leaves an empty table empty.
+
+Run it as `python corpus_pipeline.py DATA_FOLDER OUTPUT_FOLDER`, or the same with `spark-submit`.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from visitweave.llm.decontamination import drop_contaminated
 from visitweave.llm.encoding import tokenizer_file
 from visitweave.llm.near_duplicates import drop_near_duplicates
-from visitweave.llm.packing import pack_documents
+from visitweave.llm.packing import assemble_sequences, pack_documents
 from visitweave.llm.quality import keep_good_documents
 from visitweave.llm.queries import PACKING_TOKENIZER
 from visitweave.llm.secret_scan import redact_secrets
+from visitweave.session import start_session
 from visitweave.sources.tables import read_table
-from visitweave.storage import work_table
+from visitweave.storage import save_new_table, work_table
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the current quality policy rejects, null and empty ones included."""
+    """Drop the documents that the current quality policy rejects, null and empty ones included.
+
+    Each row is judged alone, so null and repeated ids play no part.
+    """
     return keep_good_documents(docs)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of exact or near copies."""
+    """Keep the document with the smallest id of each group of exact or near copies.
+
+    A repeated id stays once. Rows without an id or without a word are copies of nothing, and stay.
+    """
     return drop_near_duplicates(docs)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold a benchmark item, as written or with other values."""
+    """Drop the documents that hold a benchmark item, as written or with other values.
+
+    Rows with one id stay or go together. Rows without an id or without a text stay.
+    """
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def scrub_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace every secret by a marker and keep the document, bringing `n_chars` up to date."""
+    """Replace every secret by a marker and keep the document, bringing `n_chars` up to date.
+
+    Every row stays, and a null text stays null.
+    """
     scrubbed = redact_secrets(docs)
     if "n_chars" not in docs.columns:
         return scrubbed
@@ -44,7 +61,10 @@ def scrub_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Lay the documents' token ids into sequences of 1,024: one row per piece, with a checksum."""
+    """Lay the documents' token ids into sequences of 1,024: one row per piece, with a checksum.
+
+    Every row is packed, a null or empty text as the end id alone.
+    """
     pieces = pack_documents(docs, tokenizer_file(PACKING_TOKENIZER))
     return pieces.withColumn("ids_crc32", F.crc32("ids"))
 
@@ -64,3 +84,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = work_table(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def main() -> None:
+    """Run the pipeline and save one row per padded training sequence."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("data", help="the folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="a new folder for the sequences")
+    options = parser.parse_args()
+    save_new_table(assemble_sequences(run(start_session(), options.data)), options.output)
+
+
+if __name__ == "__main__":
+    main()
