@@ -84,7 +84,7 @@ def test_stray_quotes_blank_lines_and_a_worded_age_do_not_stop_the_job(spark, tm
 
 @pytest.mark.parametrize(
     ("ending", "complaint"),
-    [('"open', "ends inside a quoted value"), ('"a"b', "wrongly quoted"), (",", "hasn't 13 fields")],
+    [('"open', "inside a quoted value"), ('"a"b', "wrongly quoted"), (",", "hasn't 13 fields")],
 )
 def test_a_broken_record_stops_the_job(spark, tmp_path, ending, complaint):
     (tmp_path / "a.csv").write_text(",".join(REQUIRED_COLUMNS) + "\n" + "," * 12 + ending)

@@ -58,7 +58,8 @@ def test_hub_ranks_solve_their_equations(spark, any_dir):
 
 
 def test_ranks_settle_despite_a_closed_cycle_and_a_dead_end(spark):
-    edges = [("a", "b", 3), ("a", "c", 1), ("b", "a", 1), ("d", "b", 2), ("x", "y", 1), ("y", "x", 5)]
+    edges = [("a", "b", 3), ("a", "c", 1), ("b", "a", 1), ("d", "b", 2)]
+    edges += [("x", "y", 1), ("y", "x", 5)]
     source, target, weight = zip(*edges)
     schema = "facility string, destination string, patients bigint"
     graph = local_table(spark, schema, facility=source, destination=target, patients=weight)

@@ -289,8 +289,8 @@ def test_linking_compares_every_candidate_within_exactly_a_day(spark, lookups):
 
 
 def test_common_profiles_are_grouped_too_but_by_place_and_with_less_confidence(spark, lookups):
-    pairs = {30: 40, 40: 100}
-    raw = [seen(None, 72 * n + hour, age) for age in pairs for n in range(pairs[age]) for hour in (0, 1)]
+    starts = [(age, 72 * n) for age, pairs in [(30, 40), (40, 100)] for n in range(pairs)]
+    raw = [seen(None, start + hour, age) for age, start in starts for hour in (0, 1)]
     raw.append(seen(None, 2, 30, "B", area="S"))
     result = linkage.link_unidentified_episodes(Visits(episodes(spark, raw), lookups))
     *grouped, elsewhere = rows_of(result, "source_row", "status", "group_row", "group_confidence")

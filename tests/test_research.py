@@ -23,9 +23,11 @@ from visitweave.sources.tables import read_table
 SECRET = b"correct horse battery staple"
 
 STRATA = """-- uses: grouped_episodes
-    SELECT ppn, enctr, CASE WHEN age_recode BETWEEN 0 AND 119 THEN age_recode // 10 * 10 END AS band,
+    SELECT ppn, enctr,
+        CASE WHEN age_recode BETWEEN 0 AND 119 THEN age_recode // 10 * 10 END AS band,
         area_identifier_chr, date_trunc('month', arrival_dtg)::DATE AS month,
-        ppn <> 9999999999 AND ppn NOT IN (SELECT ppn FROM study_cohort WHERE ppn IS NOT NULL) AS free
+        ppn <> 9999999999
+            AND ppn NOT IN (SELECT ppn FROM study_cohort WHERE ppn IS NOT NULL) AS free
     FROM grouped_episodes WHERE enctr_episode = 1 ORDER BY enctr
 """
 
@@ -77,7 +79,8 @@ def test_the_keyed_hash_is_the_standard_one(spark, secret):
 def test_a_release_keeps_encounters_and_moves_each_patient_by_whole_weeks(spark, data_dir):
     true = run_sql(sql.complete("-- uses: grouped_episodes\nFROM grouped_episodes"), data_dir)
     true = true.sort_by("source_row").to_pandas()
-    shown = studies.deidentified_release(spark, data_dir).toArrow().sort_by("source_row").to_pandas()
+    shown = studies.deidentified_release(spark, data_dir).toArrow()
+    shown = shown.sort_by("source_row").to_pandas()
     for name in ("source_row", "ppn", "triage_chr", "enctr", "enctr_episode", "max_episodes"):
         assert shown[name].equals(true[name])
     ages = true.age_recode.where(true.age_recode.between(0, 119))
@@ -86,7 +89,8 @@ def test_a_release_keeps_encounters_and_moves_each_patient_by_whole_weeks(spark,
     shift = shown.shifted_arrival - true.arrival_dtg
     assert shift.equals(shown.shifted_start - true.enctr_start_date)
     assert shift.equals(shown.shifted_disch - true.enctr_disch_date)
-    patients = shown[["ppn", "pseudonym"]].assign(weeks=shift / timedelta(weeks=1)).drop_duplicates()
+    weeks = shift / timedelta(weeks=1)
+    patients = shown[["ppn", "pseudonym"]].assign(weeks=weeks).drop_duplicates()
     assert patients.ppn.is_unique and patients.pseudonym.is_unique
     assert set(patients.weeks) == set(range(-26, 27)) - {0}
     assert patients.weeks.value_counts(normalize=True).max() < 0.03
@@ -132,7 +136,8 @@ def test_a_record_with_many_updates_is_numbered_in_runs(spark, tmp_path):
         | {"received_at": at(seq + draw.randrange(30))}
         for seq in range(-20, 200)
     ]
-    folder = write_tables(tmp_path, ed_episodes=in_order([visit(1, 0)]), episode_updates=changes * 2)
+    stored = in_order([visit(1, 0)])
+    folder = write_tables(tmp_path, ed_episodes=stored, episode_updates=changes * 2)
     tables = (read_table(spark, folder, name) for name in ("ed_episodes", "episode_updates"))
     history = save_episode_history(*tables, f"{folder}/history", updates_per_run=7)
     statement = sql.statements()["episode_history"]

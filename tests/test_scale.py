@@ -61,7 +61,9 @@ def test_patient_queries_shuffle_once_and_read_only_what_they_need(spark, data_d
     assert not re.search("text_dx|Python|Cartesian|NestedLoop", plan)
 
 
-def test_the_split_route_scans_each_part_once_and_filters_at_the_scan(spark, data_dir, hot_keys, capsys):
+def test_the_split_route_scans_each_part_once_and_filters_at_the_scan(
+    spark, data_dir, hot_keys, capsys
+):
     plan = plan_of(all_queries()["arrival_gaps"](spark, data_dir), capsys)
     assert [plan.count("FileScan"), plan.count(" Exchange ")] == [2, 4]
     assert len(re.findall(r"PushedFilters: [^\n]*EqualTo\(ppn,9999999999\)", plan)) == 2

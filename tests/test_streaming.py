@@ -107,12 +107,9 @@ def test_encounters_are_right_after_every_delivery(spark, folder, lookups, deliv
         assert rows_of(saved, *expected.columns) == rows_of(expected)
 
 
-@pytest.mark.parametrize(
-    "rules",
-    [EncounterRules(), EncounterRules(48, 60), EncounterRules(48, 17), EncounterRules(6, 48, "documented")],
-)
-def test_outlines_group_like_the_visits_they_stand_for(spark, lookups, rules):
-    draw = random.Random(1)
+@pytest.mark.parametrize("limits", [(12, 24), (48, 60), (48, 17), (6, 48, "documented")])
+def test_outlines_group_like_the_visits_they_stand_for(spark, lookups, limits):
+    draw, rules = random.Random(1), EncounterRules(*limits)
     bursts = [
         visit(500 + ppn, hours, "AB"[n % 2], draw.choice([TRANSFERRED] * 9 + ["10"]))
         for ppn in range(60)
@@ -120,7 +117,8 @@ def test_outlines_group_like_the_visits_they_stand_for(spark, lookups, rules):
     ]
     raw = [row | {"source_row": n} for n, row in enumerate([*VISITS, *bursts])]
     visits = Visits(episodes(spark, raw), lookups, rules)
-    outlined = outline(visits.episodes(SEPARATION, FACILITY).withColumn("slot", outline_slot(rules)))
+    labelled = visits.episodes(SEPARATION, FACILITY)
+    outlined = outline(labelled.withColumn("slot", outline_slot(rules)))
     expected = per_encounter(visits.encounters())
     assert rows_of(encounters_of(outlined, rules), *expected.columns) == rows_of(expected)
     assert max(Counter(rows_of(outlined, "ppn", "slot")).values()) == 5
@@ -141,7 +139,8 @@ def test_a_small_delivery_reads_only_its_months_and_outlines_only_its_slot(
     saved = deliver(job, [visit(PLACEHOLDER_PPN, 1000.5, source_row=9999)])
     plans, february = capsys.readouterr().out, 12 * 2024 + 1
     filters = re.findall(r"/episodes/data/0+-.*\n(.*)", plans)
-    assert filters and all(re.match(rf"PartitionFilters: .* = {february}\)", line) for line in filters)
+    assert filters
+    assert all(re.match(rf"PartitionFilters: .* = {february}\)", line) for line in filters)
     assert job.table("outlines").written_by(1).count() == 5
     assert rows_of(saved, "max_episodes", "first_row", "last_row") == [(3001, 1, 3000)]
 

@@ -126,7 +126,10 @@ def test_the_next_stranger_under_the_placeholder_is_no_return(visits_of):
 
 def test_expected_admissions_follow_the_case_mix(visits_of):
     cases = [("A", "1", ADMITTED)] * 3 + [("C", "1", "10"), ("C", "5", "10")]
-    raw = [visit(n, 0, site, end, triage_category=code) for n, (site, code, end) in enumerate(cases)]
+    raw = [
+        visit(ppn, 0, site, ending, triage_category=triage)
+        for ppn, (site, triage, ending) in enumerate(cases)
+    ]
     assert rows_of(performance.standardised_admissions(visits_of(*raw))) == [
         ("Alder", 3, 3, 2.25, pytest.approx(4 / 3), pytest.approx(1)),
         ("Cèdre", 2, 0, 0.75, 0, pytest.approx(-sqrt(3))),

@@ -51,9 +51,9 @@ def test_the_newest_usable_update_decides_and_merging_again_changes_nothing(spar
 
 
 @pytest.mark.parametrize("order", [1, -1])
-def test_late_updates_neither_overwrite_newer_ones_nor_revive_deleted_records(spark, tmp_path, order):
+def test_late_updates_neither_overwrite_newer_ones_nor_undo_deletes(spark, tmp_path, order):
     newer = feed(spark, update(9, "upsert", 101, visit(9, 0)), update(8, "delete", 102))
-    older = feed(spark, update(3, "upsert", 101, visit(3, 0)), update(2, "upsert", 102, visit(2, 0)))
+    older = feed(spark, update(3, "upsert", 101), update(2, "upsert", 102))
     first, second = [newer, older][::order]
     run_merge(episodes(spark, STORED[:3]), first, str(tmp_path / "once"))
     once = read_merged(spark, str(tmp_path / "once"))

@@ -47,7 +47,7 @@ def suggest_patient_links(
         `confidence`, or nulls. The placeholder's visits are left out on both sides.
     """
     limit = visits.rules.transfer_seconds
-    identified = Visits(visits.raw.where(F.col("ppn") != PLACEHOLDER_PPN), visits.lookups, visits.rules)
+    identified = visits.where(F.col("ppn") != PLACEHOLDER_PPN)
     timelines = identified.timelines(*_WAY_IN, *_COMPARED, SEPARATION, "triage_category")
     timelines = timelines.with_neighbours(lambda near: {"arrived": near.seconds_until() < limit})
     episodes = checkpoint(timelines.join(people.select("ppn", "person_ppn"), "left").select("*"))
@@ -66,7 +66,8 @@ def suggest_patient_links(
     )
     best = first_per_key(suggestions, ["source_row"], F.desc("confidence"), "suggested_row")
     known = F.col("known_row").isNotNull().alias("has_known_link")
-    return transfers.where(~past).select("source_row", "ppn", known).join(best, "source_row", "left")
+    recent = transfers.where(~past).select("source_row", "ppn", known)
+    return recent.join(best, "source_row", "left")
 
 
 def _with_known_arrival(transfers: DataFrame, episodes: DataFrame, seconds: int) -> DataFrame:
@@ -82,7 +83,7 @@ def _with_known_arrival(transfers: DataFrame, episodes: DataFrame, seconds: int)
 
 
 def _rated(episodes: DataFrame, taught: DataFrame, past: Column) -> DataFrame:
-    """The episodes with the `probability`, from their way in alone, that they end such a transfer."""
+    """Add the `probability`, from its way in alone, that an episode ends such a transfer."""
     ends = taught.select(F.col("known_row").alias("source_row"), F.lit(True).alias("ends_one"))
     examples = episodes.where(past).join(ends.distinct(), "source_row", "left")
     model = train_classifier(examples.fillna({"ends_one": False}), "ends_one", _WAY_IN)
@@ -105,7 +106,7 @@ def _finalists(transfers: DataFrame, rated: DataFrame, seconds: int) -> tuple[Da
     best = {"best": Summary(F.max, arrival)}
     found = summarise_periods(with_clues(transfers), with_clues(rated), seconds, best)
 
-    other = F.col("best")
+    other, sent_as = F.col("best"), triage_level(F.col("triage_category"))
     agreement = {
         f"same_{name}": F.coalesce((other[name] == F.col(name)).cast("string"), F.lit("unknown"))
         for name in _COMPARED
@@ -114,7 +115,7 @@ def _finalists(transfers: DataFrame, rated: DataFrame, seconds: int) -> tuple[Da
         **agreement,
         **{name: other[name] for name in _WAY_IN},
         "agreement": F.concat_ws("/", *list(agreement.values())[:3]),
-        "triage_change": triage_level(other.triage_category) - triage_level(F.col("triage_category")),
+        "triage_change": triage_level(other.triage_category) - sent_as,
     }
     finalists = found.select(
         "source_row",

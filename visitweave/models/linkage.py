@@ -112,7 +112,7 @@ def _best_candidates(unidentified: DataFrame, identified: Visits) -> DataFrame:
 
 
 def _groups(unidentified: DataFrame) -> DataFrame:
-    """The grouped visits, with the chance that no stranger of their profile came on the same day."""
+    """The grouped visits, with the chance that no stranger of their profile came that day."""
     profile = ["age_recode", DIAGNOSIS, AREA]
     span = F.datediff(F.max("arrival_dtg"), F.min("arrival_dtg")) + 1
     days = unidentified.agg(span).first()[0] or 1
@@ -141,10 +141,7 @@ def link_unidentified_episodes(
         the nearest matching visit, negative if that came first.
     """
     identified = holds(~F.col("ppn").isin(*placeholders))
-    known, unknown = (
-        Visits(visits.raw.where(part), visits.lookups, visits.rules)
-        for part in (identified, ~identified)
-    )
+    known, unknown = visits.where(identified), visits.where(~identified)
     reports = unknown.records(*COMPARED, "project_recnum").withColumn(
         "undated_record", F.when(F.col("arrival_dtg").isNull(), F.col("project_recnum"))
     )

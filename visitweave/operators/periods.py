@@ -45,7 +45,7 @@ def summarise_periods(
     )
 
     def half(marked: str, start: Column, frame: WindowSpec) -> Column:
-        values = (summary.combine(F.col(n)).over(frame).alias(n) for n, summary in summaries.items())
+        values = (combine(F.col(n)).over(frame).alias(n) for n, (combine, _) in summaries.items())
         return F.when(F.col(marked), F.struct(start.alias("period_start"), *values))
 
     slot = Window.partitionBy("clue", "slot")

@@ -71,7 +71,9 @@ def number_in_file_order(rows: DataFrame, name: str) -> DataFrame:
     """Number scanned rows that carry their `file_position`, taking files in order of path."""
     split = list(file_position())
     placed = checkpoint(rows.withColumn("_serial", F.monotonically_increasing_id()))
-    sizes = placed.groupBy(*split).agg(F.count("*").alias("_size"), F.min("_serial").alias("_first"))
+    sizes = placed.groupBy(*split).agg(
+        F.count("*").alias("_size"), F.min("_serial").alias("_first")
+    )
     number = F.col("_rows_before") + F.col("_serial") - F.col("_first") + 1
     numbered = placed.join(with_rows_before(sizes, F.col("_size")), split).withColumn(name, number)
     return numbered.drop(*split, "_serial", "_size", "_first", "_rows_before")

@@ -94,7 +94,7 @@ def split_placeholder_encounters(visits: Visits, placeholder: int = PLACEHOLDER_
     Unidentified people who arrive at one moment are one visit only if age, area and diagnosis
     agree too. `enctr` numbers all their encounters together, oldest first.
     """
-    own = Visits(visits.raw.where(F.col("ppn") == placeholder), visits.lookups, visits.rules)
+    own = visits.where(F.col("ppn") == placeholder)
     same_visit = ["arrival_dtg", AREA, *_PROFILE]
     kept = checkpoint(first_per_key(only_dated(own.records(*COMPARED)), same_visit, "source_row"))
     in_time = ("arrival_dtg", "source_row")

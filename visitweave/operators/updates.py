@@ -38,7 +38,7 @@ def deciding_updates(updates: DataFrame) -> DataFrame:
 
 
 def newer_than(deciding: DataFrame, decisions: DataFrame) -> DataFrame:
-    """The `deciding_updates` that are newer than what earlier deliveries decided for their record."""
+    """The `deciding_updates` that are newer than their record's earlier decision, if any."""
     decided = decisions.select(*DECISION_COLUMNS).toDF("project_recnum", "_decided")
     compared = deciding.join(decided, "project_recnum", "left")
     return compared.where(~holds(F.col("update_seq") <= F.col("_decided"))).drop("_decided")

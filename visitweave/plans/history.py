@@ -27,12 +27,14 @@ def save_episode_history(
 
     A version holds from `valid_from` up to but not including `valid_to`, and null is unbounded.
     An update takes effect only once all lower-numbered ones of its record have been received, so
-    one that was overtaken has an empty period. A delete `is_deleted` and has only its record number.
+    one that was overtaken has an empty period. A delete `is_deleted` and has only its record
+    number. The folder must be new.
     """
-    usable = usable_updates(updates).dropDuplicates(["update_seq"])
-    usable = work_table(usable.withColumn("_run", F.expr(f"update_seq DIV {updates_per_run}")), "feed")
-    first_change = usable.groupBy(_RECORD).agg(F.min_by("received_at", "update_seq").alias("valid_to"))
-    originals = salted_join(with_origin(stored), first_change, [_RECORD], "left", spread_by="origin_row")
+    run = F.expr(f"update_seq DIV {updates_per_run}")
+    usable = usable_updates(updates).dropDuplicates(["update_seq"]).withColumn("_run", run)
+    usable = work_table(usable, "feed")
+    ends = usable.groupBy(_RECORD).agg(F.min_by("received_at", "update_seq").alias("valid_to"))
+    originals = salted_join(with_origin(stored), ends, [_RECORD], "left", spread_by="origin_row")
     originals = originals.withColumns({"version_no": F.lit(0), "is_deleted": F.lit(False)})
     return save_new_table(originals.unionByName(_versions(usable), allowMissingColumns=True), path)
 

@@ -37,7 +37,7 @@ def read_merged(spark: SparkSession, folder: str) -> MergedEpisodes | None:
 def run_merge(
     stored: DataFrame | MergedEpisodes, updates: DataFrame, folder: str
 ) -> MergedEpisodes:
-    """Save the merged `episodes` and their `decisions` in `folder`, and quarantine unusable updates.
+    """Save merged `episodes`, `decisions` and a `quarantine` of unusable updates in `folder`.
 
     `stored` is the original episode table, or the result of the merge before. It is never changed,
     so a merge that stopped can simply be run again.
@@ -58,7 +58,10 @@ def run_merge(
 
 def _require_original(episodes: DataFrame) -> None:
     if "origin_row" in episodes.columns:
-        raise ValueError("Merged rows alone don't tell which records were deleted, and by what.")
+        raise ValueError(
+            "Merged rows alone don't tell which records were deleted. Give a merge the whole "
+            "result of the one before, and a refresh the original episodes."
+        )
 
 
 def updated_visits(visits: Visits, deciding: DataFrame) -> Visits:

@@ -24,7 +24,8 @@ def episode_history(spark: SparkSession, data_dir: str) -> DataFrame:
     updates = read_table(spark, data_dir, "episode_updates")
     record, *values = GROUPING_COLUMNS
     saved = history.save_episode_history(stored, updates, new_work_folder(spark, "history"))
-    return saved.select("origin", "origin_row", record, *history.VERSION_COLUMNS, *values, DIAGNOSIS)
+    version = ("origin", "origin_row", record, *history.VERSION_COLUMNS)
+    return saved.select(*version, *values, DIAGNOSIS)
 
 
 def refresh_encounters(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -38,7 +38,8 @@ def matched_controls(visits: Visits, cohort: DataFrame) -> DataFrame:
             F.trunc(F.to_date("arrival_dtg"), "month").alias("month_start"),
         )
     )
-    outsiders = strata.dropna().where(F.col("ppn") != PLACEHOLDER_PPN).join(cohort, "ppn", "left_anti")
+    identified = strata.dropna().where(F.col("ppn") != PLACEHOLDER_PPN)
+    outsiders = identified.join(cohort, "ppn", "left_anti")
     pool = outsiders.groupBy(*_STRATUM, F.col("ppn").alias("control_ppn")).agg(
         F.min("enctr").alias("control_enctr")
     )

@@ -93,7 +93,8 @@ class VersionedTable:
             changed = changes.select(*self.key)
             if changes.count() <= MAX_BROADCAST_CHANGES:
                 changed = F.broadcast(changed)
-            untouched = null_safe_join(among(self._scan(folders[:1])), changed, self.key, "left_anti")
+            oldest = among(self._scan(folders[:1]))
+            untouched = null_safe_join(oldest, changed, self.key, "left_anti")
             rows = untouched.unionByName(self._newest(among(changes)))
         else:
             rows = among(self._scan(folders))

@@ -155,5 +155,5 @@ def require_same_settings(spark: SparkSession, folder: str, settings: Mapping[st
     if "settings.json" not in list_names(spark, folder):
         write_note(spark, path, json.dumps(settings))
     recorded = json.loads(read_note(spark, path))
-    if changed := [name for name in recorded | settings if recorded.get(name) != settings.get(name)]:
+    if changed := [name for name, value in settings.items() if recorded.get(name) != value]:
         raise ValueError(f"{folder} was built with other {', '.join(changed)}; use a new folder.")

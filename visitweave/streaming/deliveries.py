@@ -41,7 +41,7 @@ def _month(seconds_later: int = 0) -> Column:
 
 
 def in_months_of(visits: DataFrame, within_seconds: int = 0) -> Column:
-    """A partition filter for the months around these visits, of which the calendar has only so many."""
+    """A partition filter for the months around these visits; the calendar bounds their number."""
     months = F.explode(F.sequence(_month(-within_seconds), _month(within_seconds)))
     return F.col(MONTH).isin(sorted(row[0] for row in visits.select(months).distinct().collect()))
 

@@ -4,7 +4,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 from visitweave.functions.text import clean_text
 from visitweave.operators.encounters import blank_invalid, build_encounters
@@ -52,6 +52,10 @@ class Visits:
         code_lists = self.lookups and content_fingerprint(self.lookups.labels())
         return asdict(self.rules) | {"episodes": episodes, "code_lists": code_lists}
 
+    def where(self, condition: Column) -> "Visits":
+        """The raw visits that meet a condition, with the same code lists and rules."""
+        return Visits(self.raw.where(condition), self.lookups, self.rules)
+
     def _cleaned(self, columns: Sequence[str]) -> DataFrame:
         inputs = (_CODE_OF_LABEL.get(name, name) for name in columns)
         needed = list(dict.fromkeys((*_ALWAYS_READ, *_ARRIVAL_TEXT, *inputs)))
@@ -77,8 +81,9 @@ class Visits:
         self, *columns: str, patients: DataFrame | None = None, keep_invalid: bool = False
     ) -> Timelines:
         """The first report of each visit, by patient; see `Timelines.of` for the options."""
-        cleaned = self._cleaned(columns)
-        timelines = Timelines.of(cleaned, patients=patients, keep_invalid=keep_invalid, hot=self.hot)
+        timelines = Timelines.of(
+            self._cleaned(columns), patients=patients, keep_invalid=keep_invalid, hot=self.hot
+        )
         return timelines.transform(lambda rows: self._decoded(rows, columns))
 
     def encounters(
