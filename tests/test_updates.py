@@ -135,6 +135,7 @@ def test_appended_versions_are_compacted(spark, tmp_path):
     table = VersionedTable(spark, str(tmp_path), compact_every=2, partition_by=["key"])
     for version in range(6):
         table.write(version, pairs(spark, a=version))
+    table.write(6, pairs(spark, a=6).limit(0))
     assert rows_of(table.read(), "value") == [(version,) for version in range(6)]
     assert len(table.read().inputFiles()) == 2
 
