@@ -21,6 +21,8 @@ from visitweave.llm.arrays import combine, run_starts
 _RANK_BITS = 8
 # A round widens every context by at least two words for its runs and one for its pairs.
 _CONTEXT_PER_ROUND = 3
+# About so many words are rarely equal by chance.
+_TELLING_CONTEXT = 9
 
 
 class Symbols(NamedTuple):
@@ -88,10 +90,10 @@ def window_anchors(word_hashes: np.ndarray, width: int) -> np.ndarray:
     """For the `width` words from each position on, a key of their highest interior symbol.
 
     Equal windows always get the same key, and neighbouring windows mostly do. A symbol's context
-    may take little more than half a window, so that the symbol can serve several. Within a
-    level, symbols with a shorter context rank first, and then the hash decides.
+    may be long enough to be telling, or a third of a wide window, so that the symbol can serve
+    many. Within a level, symbols with a shorter context rank first, and then the hash decides.
     """
-    longest_context = min(width, width // 2 + _CONTEXT_PER_ROUND)
+    longest_context = min(width, max(_TELLING_CONTEXT, width // 3))
     by_context: dict[int, list[tuple[np.ndarray, np.ndarray]]] = {}
     for level, symbols in enumerate(levels(word_hashes)):
         context_words = symbols.context_end - symbols.context_start
