@@ -37,7 +37,7 @@ def spark() -> SparkSession:
 def data_dir() -> str:
     """The generated tables at scale 0.01."""
     if "TEST_DATA_DIR" not in os.environ:
-        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.01.", pytrace=False)
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.01 and sf0.1.", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
