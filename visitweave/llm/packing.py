@@ -21,7 +21,7 @@ from visitweave.llm.frames import id_and_text
 from visitweave.storage import work_table
 
 ID_BYTES = 4
-PARTITIONS_PER_MERGE = 64
+PARTITIONS_PER_MERGE = 16
 _SEQUENCES_PER_BATCH = 512
 _PLACED = pa.schema(
     [
