@@ -57,13 +57,13 @@ def test_hub_ranks_solve_their_equations(spark, any_dir):
     assert [row[3] for row in result] == pytest.approx(ranks, abs=1e-13)
 
 
-def test_ranks_settle_despite_a_closed_cycle_and_a_dead_end(spark):
+def test_ranks_settle_across_blocks_despite_a_closed_cycle_and_a_dead_end(spark):
     edges = [("a", "b", 3), ("a", "c", 1), ("b", "a", 1), ("d", "b", 2)]
     edges += [("x", "y", 1), ("y", "x", 5)]
     source, target, weight = zip(*edges)
     schema = "facility string, destination string, patients bigint"
     graph = local_table(spark, schema, facility=source, destination=target, patients=weight)
-    result = rows_of(page_rank(graph, tolerance=1e-6))
+    result = rows_of(page_rank(graph, tolerance=1e-7, edges_per_block=4))
     assert [row[3] for row in result] == pytest.approx(ranks_by_solving(edges, 0.85)[1], abs=1e-6)
 
 

@@ -6,17 +6,18 @@ list and not with the visits.
 
 import math
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from visitweave.reports.transfers import with_next_visit
 from visitweave.schema import FACILITY
-from visitweave.session import temporary_settings
 from visitweave.storage import checkpoint, work_table
 from visitweave.visits import Visits
 
-_EDGES_PER_TASK = 1_000_000
-_STEPS_PER_JOB = 10
+EDGES_PER_BLOCK = 250_000
 
 
 def facility_graph(visits: Visits) -> tuple[DataFrame, DataFrame]:
@@ -39,38 +40,59 @@ def facility_graph(visits: Visits) -> tuple[DataFrame, DataFrame]:
     return facilities, counts.dropna(subset="destination").drop("episodes")
 
 
-def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-13) -> DataFrame:
-    """Weighted PageRank over edges `facility`, `destination`, `patients`.
+def _settled_in_blocks(inflows: DataFrame, blocks: int) -> DataFrame:
+    """New scores, with each block of facilities iterated to rest on the others' current scores."""
 
-    Whatever isn't handed on along an edge is spread evenly, which only scales all ranks alike. So
-    each step gives every facility one unit plus what it receives, and the scale is fixed at the
-    end. These scores only grow, and the steps stop once their total grows by less than `tolerance`.
+    # This function is nested so that it travels with the task and needs nothing installed.
+    def settle(block: pa.Table) -> pa.Table:
+        names = pc.unique(block["destination"])
+        source, target = (
+            pc.index_in(block[end], names).fill_null(-1).to_numpy()
+            for end in ("facility", "destination")
+        )
+        share, outside = block["share"].to_numpy(), block["score"].to_numpy()
+        score, grown = np.zeros(len(names)), np.ones(len(names))
+        while (grown > score).any():
+            score = grown
+            grown = 1 + np.bincount(target, share * np.where(source < 0, outside, score[source]))
+        return pa.table({"facility": names, "score": score})
+
+    dealt = inflows.withColumn("block", F.pmod(F.hash("destination"), F.lit(blocks)))
+    return dealt.groupBy("block").applyInArrow(settle, "facility string, score double")
+
+
+def page_rank(
+    edges: DataFrame,
+    damping: float = 0.85,
+    tolerance: float = 1e-13,
+    edges_per_block: int = EDGES_PER_BLOCK,
+) -> DataFrame:
+    """Weighted PageRank over edges `facility`, `destination`, `patients`, by block iteration.
+
+    Whatever isn't handed on along an edge is spread evenly, which only scales all ranks alike. So a
+    facility's score is one unit plus what it receives, and the scale is fixed at the end. Scores
+    only grow from round to round, and the rounds stop once their total grows by under `tolerance`.
     """
+    if not 0 <= damping < 1:
+        raise ValueError(f"The damping must be at least 0 and under 1, not {damping}.")
     ends = edges.select("facility", F.lit(0).alias("inward"), F.col("patients").alias("outward"))
-    nodes = (
+    nodes = checkpoint(
         ends.union(edges.select("destination", "patients", F.lit(0)))
         .groupBy("facility")
         .agg(F.sum("inward").alias("weight_in"), F.sum("outward").alias("weight_out"))
     )
-    # Every step is the same small job, so it is sized once instead of being planned anew.
-    fixed_plan = {
-        "spark.sql.adaptive.enabled": False,
-        "spark.sql.autoBroadcastJoinThreshold": -1,
-        "spark.sql.shuffle.partitions": 1 + edges.count() // _EDGES_PER_TASK,
-    }
-    with temporary_settings(edges.sparkSession, fixed_plan):
-        nodes = checkpoint(nodes)
-        share = (damping * F.col("patients") / F.col("weight_out")).alias("share")
-        shares = checkpoint(edges.join(nodes, "facility").select("facility", "destination", share))
-        scores = units = nodes.select("facility", F.lit(1.0).alias("score"))
-        total, grown = 0.0, math.inf
-        while grown > tolerance * total:
-            for _ in range(_STEPS_PER_JOB):
-                flows = scores.join(shares, "facility").selectExpr("destination", "share * score")
-                scores = units.union(flows).groupBy("facility").agg(F.sum("score").alias("score"))
-            scores = work_table(scores, "ranks")
-            grown = (scores.agg(F.sum("score")).first()[0] or 0.0) - total
-            total += grown
+    share = (damping * F.col("patients") / F.col("weight_out")).alias("share")
+    shares = edges.join(nodes, "facility").select("facility", "destination", share)
+    # An empty edge to itself gives a facility that receives nothing a place in its block.
+    shares = checkpoint(shares.union(nodes.select("facility", "facility", F.lit(0.0))))
+    blocks = 1 + shares.count() // edges_per_block
+
+    scores = nodes.select("facility", F.lit(1.0).alias("score"))
+    total, grown = 0.0, math.inf
+    while grown > tolerance * total:
+        scores = work_table(_settled_in_blocks(shares.join(scores, "facility"), blocks), "ranks")
+        grown = (scores.agg(F.sum("score")).first()[0] or 0.0) - total
+        total += grown
     ranks = scores.select("facility", (F.col("score") / total).alias("hub_rank"))
     return nodes.join(ranks, "facility")
 
