@@ -85,13 +85,14 @@ def near_duplicate_groups(
 def drop_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
     """One row of each group of `near_duplicate_groups`, with all its columns.
 
-    Of rows that repeat an id, the one whose text sorts first stays. Rows with a null id all stay.
+    Of rows that repeat an id, a hash of the text picks one. Rows with a null id all stay.
     """
-    dropped = near_duplicate_groups(docs, likeness).where("NOT kept")
-    kept = without_ids(docs.where(F.col("doc_id").isNotNull()), dropped)
-    place = F.row_number().over(Window.partitionBy("doc_id").orderBy("text"))
-    once = kept.select(F.struct("*").alias("row"), place.alias("place")).where("place = 1")
-    return once.select("row.*").union(docs.where(F.col("doc_id").isNull()))
+    dropped = near_duplicate_groups(docs, likeness).where("NOT kept").select("doc_id")
+    has_id = F.col("doc_id").isNotNull()
+    place = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.xxhash64("text")))
+    placed = docs.where(has_id).select(F.struct("*").alias("row"), "doc_id", place.alias("place"))
+    kept = without_ids(placed.where("place = 1"), work_table(dropped, "near-duplicates"))
+    return kept.select("row.*").union(docs.where(~has_id))
 
 
 def _components(
