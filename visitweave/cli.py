@@ -169,25 +169,25 @@ def _export(spark: SparkSession, options: Options) -> None:
 
 def _stream(spark: SparkSession, options: Options) -> None:
     """Keep a table current as deliveries land."""
-    place = (spark, options.output)
+    place, rules = (spark, options.output), _rules(options)
     schema = EPISODE_SCHEMA
     match options.job:
         case "extract-files":
-            job, schema = extract_files.ExtractFiles(*place), None
+            job, schema = extract_files.ExtractFiles(*place, rules), None
         case "prepared-episodes":
-            job = episodes.PreparedEpisodes(*place, _lookups(spark, options), _rules(options))
+            job = episodes.PreparedEpisodes(*place, _lookups(spark, options), rules)
         case "overlap-encounters":
-            job = episodes.OverlapEncounters(*place, _rules(options))
+            job = episodes.OverlapEncounters(*place, rules)
         case "encounters":
-            job = episodes.Encounters(*place, _lookups(spark, options), _rules(options))
+            job = episodes.Encounters(*place, _lookups(spark, options), rules)
         case "transfer-matches":
-            job = episodes.TransferMatches(*place, _lookups(spark, options), _rules(options))
+            job = episodes.TransferMatches(*place, _lookups(spark, options), rules)
         case "facility-load":
-            job = episodes.FacilityLoad(*place, _lookups(spark, options), _rules(options))
+            job = episodes.FacilityLoad(*place, _lookups(spark, options), rules)
         case "latest-records":
-            job, schema = update_feed.LatestRecords(*place), UPDATE_SCHEMA
+            job, schema = update_feed.LatestRecords(*place, rules=rules), UPDATE_SCHEMA
         case "reporting-delay":
-            job = update_feed.ReportingDelay(*place, _lookups(spark, options))
+            job = update_feed.ReportingDelay(*place, _lookups(spark, options), rules=rules)
             schema = UPDATE_SCHEMA
 
     if schema is None:

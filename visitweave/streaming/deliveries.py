@@ -18,7 +18,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from visitweave.functions.times import plus_seconds
 from visitweave.operators.prepare import VISIT_KEY, first_per_key
 from visitweave.operators.skew import null_safe_join, salted_join
-from visitweave.rules import DEFAULT_RULES
+from visitweave.rules import DEFAULT_RULES, EncounterRules
 from visitweave.schema import EPISODE_COLUMNS, NUMBER_TYPES
 from visitweave.sources.versioned import VERSION, VersionedTable
 from visitweave.storage import list_names, require_same_settings
@@ -91,11 +91,13 @@ class StreamingJob(ABC):
     """A streaming job that keeps its tables and progress in one folder, and resumes from there."""
 
     output_mode = "append"
-    rules = DEFAULT_RULES
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
+    def __init__(
+        self, spark: SparkSession, folder: str, rules: EncounterRules = DEFAULT_RULES
+    ) -> None:
         self.spark = spark
         self.folder = folder
+        self.rules = rules
 
     def table(self, name: str, key: Sequence[str] = ()) -> VersionedTable:
         """One of the job's saved tables."""

@@ -46,7 +46,8 @@ class ExtractFiles(DeliveryJob):
         self.table("quarantine").write(delivery.number, extracts.rejected_lines(checked))
 
         episodes = self.episodes
-        records = replace(delivery, rows=parse_arrival(extracts.accepted_records(checked)))
+        parsed = parse_arrival(extracts.accepted_records(checked), self.rules)
+        records = replace(delivery, rows=parsed)
         episodes.write(delivery.number, records.unseen(episodes, ("file_name", "source_row")))
 
         accepted = F.col("status") == extracts.ACCEPTED

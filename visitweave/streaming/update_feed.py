@@ -13,7 +13,7 @@ from visitweave.functions.times import as_hours
 from visitweave.operators.lookups import Lookups
 from visitweave.operators.prepare import parse_arrival
 from visitweave.operators.updates import DELETE, UPSERT, unusable_updates, usable_updates
-from visitweave.rules import SECONDS_PER_DAY
+from visitweave.rules import DEFAULT_RULES, SECONDS_PER_DAY, EncounterRules
 from visitweave.schema import FACILITY
 from visitweave.session import temporary_settings
 from visitweave.sources.versioned import VersionedTable
@@ -37,9 +37,13 @@ class _AggregatingJob(StreamingJob):
     output_mode = "update"
 
     def __init__(
-        self, spark: SparkSession, folder: str, state_partitions: int | None = None
+        self,
+        spark: SparkSession,
+        folder: str,
+        state_partitions: int | None = None,
+        rules: EncounterRules = DEFAULT_RULES,
     ) -> None:
-        super().__init__(spark, folder)
+        super().__init__(spark, folder, rules)
         self.state_partitions = state_partitions
 
     def start(self, stream: DataFrame, interval: str | None = None) -> list[StreamingQuery]:
@@ -76,7 +80,7 @@ class LatestRecords(_AggregatingJob):
             deleted.alias("is_deleted"), *(F.when(~deleted, F.col(n)).alias(n) for n in values)
         )
         return (
-            parse_arrival(usable_updates(stream))
+            parse_arrival(usable_updates(stream), self.rules)
             .select("project_recnum", "update_seq", state.alias("state"))
             .dropDuplicates(["update_seq"])
             .groupBy("project_recnum")
@@ -103,8 +107,9 @@ class ReportingDelay(_AggregatingJob):
         folder: str,
         lookups: Lookups,
         state_partitions: int | None = None,
+        rules: EncounterRules = DEFAULT_RULES,
     ) -> None:
-        super().__init__(spark, folder, state_partitions)
+        super().__init__(spark, folder, state_partitions, rules)
         self.lookups = lookups
 
     @property
@@ -112,7 +117,7 @@ class ReportingDelay(_AggregatingJob):
         return self.table("delays", key=["received_on", "facility"])
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        upserts = parse_arrival(stream.where(F.col("change_type") == UPSERT)).select(
+        upserts = parse_arrival(stream.where(F.col("change_type") == UPSERT), self.rules).select(
             "update_seq",
             F.to_date("received_at").alias("received_on"),
             cleaned("facility_identifier").alias("facility_identifier"),
