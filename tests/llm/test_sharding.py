@@ -55,6 +55,13 @@ def test_no_other_cuts_have_a_smaller_largest_run(spark, groups, runs, fan_out,
     assert cuts.rows_before == [2 * edge for edge in edges[:-1]]
 
 
+def test_the_last_run_is_not_left_with_all_the_slack(spark):
+    sizes = [10, *[1] * 13]
+    groups = pa.table({"key": [n << 55 for n in range(14)], "size": sizes, "rows": sizes})
+    starts = minimax_cuts(spark.createDataFrame(groups), 5).rows_before
+    assert sorted(end - start for start, end in pairwise([*starts, 23])) == [3, 3, 3, 4, 10]
+
+
 def test_the_search_sees_only_an_outline_of_many_groups(spark, monkeypatch):
     seen, summarise = [], minimax._summarise
 

@@ -47,8 +47,9 @@ def minimax_cuts(groups: DataFrame, runs: int, fan_out: int = FAN_OUT) -> Cuts:
     """Cut groups with a unique `key` below 2^62, a positive `size` and `rows`, in order of key.
 
     A group above the capacity gets a run to itself, so that one giant doesn't let all other runs
-    grow to its size. No run is empty unless there are fewer groups than runs. `fan_out` is the
-    number of parts that a range is refined into, and has no effect on the capacity.
+    grow to its size. Greedy filling leaves all slack to the last run, so neighbours then share it
+    out, within that capacity. No run is empty unless there are fewer groups than runs. `fan_out` is
+    the number of parts that a range is refined into, and has no effect on the capacity.
     """
     if runs < 1 or fan_out < 2:
         raise ValueError("There must be at least one run, and a fan-out of at least two.")
@@ -63,6 +64,7 @@ def minimax_cuts(groups: DataFrame, runs: int, fan_out: int = FAN_OUT) -> Cuts:
         doubtful = range(len(outline)) if len(outline) < runs else {*stops, *failing}
         coarse = {outline[at] for at in doubtful if outline[at].first < outline[at].last}
         if not coarse:
+            stops = _with_slack_shared(stops, ends)
             rows = list(accumulate((part.rows for part in outline), initial=0))
             return Cuts([outline[at].first for at in stops], [rows[at] for at in (0, *stops)])
         outline = sorted([*set(outline) - coarse, *_summarise(groups, sorted(coarse), fan_out)])
@@ -91,11 +93,28 @@ def _with_every_run_used(stops: list[int], ends: Sequence[int], runs: int) -> li
         divisible = [(ends[b] - ends[a], a, b) for a, b in pairwise(edges) if b - a > 1]
         if not divisible:
             break
-        size, first, end = max(divisible)
-        edges = sorted([*edges, bisect_left(ends, ends[first] + size // 2, first + 1, end - 1)])
+        _, first, end = max(divisible)
+        edges = sorted([*edges, _halfway(ends, first, end)])
     return edges[1:-1]
 
 
+def _with_slack_shared(stops: list[int], ends: Sequence[int]) -> list[int]:
+    """Move each cut to where it divides its two runs most evenly, which never raises the larger."""
+    edges, before = [0, *stops, len(ends) - 1], None
+    while edges != before:
+        before = list(edges)
+        for cut in range(len(stops), 0, -1):
+            edges[cut] = _halfway(ends, edges[cut - 1], edges[cut + 1])
+    return edges[1:-1]
+
+
+def _halfway(ends: Sequence[int], first: int, end: int) -> int:
+    """The edge strictly between two others that lies nearest to their middle; of two, the first."""
+    twice_middle = ends[first] + ends[end]
+    above = bisect_left(ends, (twice_middle + 1) // 2, first + 1, end - 1)
+    return min(max(above - 1, first + 1), above, key=lambda at: abs(2 * ends[at] - twice_middle))
+
+
 def _summarise(groups: DataFrame, ranges: Sequence[KeyRange], fan_out: int) -> list[KeyRange]:
     """Each of the sorted ranges as at most `fan_out` smaller ones."""
 
