@@ -1,9 +1,12 @@
 """Every subcommand reaches its job and leaves its result where it says."""
 
+from pathlib import Path
+
 import pytest
 
 from tests.made_up import rows_of
 from visitweave import cli
+from visitweave.plans.refresh import read_merged
 
 LISTS = "--dictionary {data}/code_dictionary.parquet --facilities {data}/facility_list.parquet"
 EPISODES = "--format parquet --episodes {data}/ed_episodes.parquet"
@@ -25,9 +28,10 @@ def run(line, **places):
     ],
     ids=lambda value: value.split()[0],
 )
-def test_a_job_saves_its_result(spark, odd_dir, tmp_path, line, files):
+def test_a_job_saves_its_result(spark, odd_dir, tmp_path, capsys, line, files):
     run(line + " --output {out}", data=odd_dir, out=tmp_path)
-    assert list(tmp_path.glob(files))
+    announced = Path(capsys.readouterr().out.split()[-1])
+    assert announced.is_relative_to(tmp_path) and list(announced.glob(files))
 
 
 def test_two_sessions_are_combined(spark, odd_dir, tmp_path):
@@ -47,7 +51,8 @@ def test_a_merge_follows_a_merge_and_agrees_with_the_history(spark, odd_dir, tmp
     ]
     for line in lines:
         run(line, data=odd_dir, out=tmp_path)
-    merged, rewound = (spark.read.parquet(f"{tmp_path}/{n}") for n in ("twice/episodes", "rewound"))
+    merged = read_merged(spark, f"{tmp_path}/twice").rows
+    rewound = spark.read.parquet(f"{tmp_path}/rewound")
     assert rows_of(merged) == rows_of(rewound, *merged.columns)
 
 

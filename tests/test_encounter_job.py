@@ -21,6 +21,7 @@ from visitweave.schema import (
 )
 from visitweave.sources.csv_files import read_episodes
 from visitweave.sources.csv_records import read_lines
+from visitweave.sources.editions import current_edition
 
 
 def write_csv(path, header, rows, encoding="utf-8", line_end="\r\n"):
@@ -181,7 +182,8 @@ def test_the_command_line_passes_the_rules_on(spark, lists, tmp_path, command, f
     inputs = [flag, str(tmp_path / "visits"), "--dictionary", lists[0], "--facilities", lists[1]]
     rules = "--episode-hours 6 --transfer-hours 48 --transfer-rule documented --id-separator _"
     cli.main([command, *inputs, *rules.split(), "--output", str(tmp_path / "out")])
-    saved = spark.read.parquet(str(tmp_path / "out" / result))
+    edition = current_edition(spark, str(tmp_path / "out"))
+    saved = spark.read.parquet(f"{edition}/{result}")
     assert rows_of(saved, "arrival_dtg", "enctr_id") == [
         (at(0), "1_2_1"),
         (at(30), "1_2_1"),

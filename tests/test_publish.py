@@ -2,6 +2,7 @@
 
 import csv
 from datetime import datetime
+from pathlib import Path
 
 import pyarrow.parquet as pq
 
@@ -9,6 +10,7 @@ from tests.made_up import AWKWARD_NOTES, episodes, frame, rows_of, visit
 from visitweave import Visits
 from visitweave.plans import publish
 from visitweave.plans.quarantine import quarantine_episodes
+from visitweave.sources.editions import current_edition
 from visitweave.sources.tables import read_table, read_visits
 
 
@@ -20,7 +22,8 @@ def test_a_rerun_leaves_no_stale_year(spark, lookups, tmp_path):
     for hours, years in [([-100, 0], [2023, 2024]), ([0], [2024])]:
         visits = Visits(episodes(spark, [visit(1, hour) for hour in hours]), lookups)
         publish.publish_encounter_table(visits, str(tmp_path))
-        assert folders(tmp_path) == [f"start_year={year}" for year in years]
+        edition = Path(current_edition(spark, str(tmp_path)))
+        assert folders(edition) == [f"start_year={year}" for year in years]
 
 
 def test_saved_timelines_are_in_order_across_files(spark, odd_dir, tmp_path):
@@ -49,9 +52,9 @@ def test_each_study_gets_only_its_own_patients_and_a_rerun_replaces_all(spark, l
     def export(*enrolments):
         cohort = frame(spark, "study_cohort", [(*pair, None) for pair in enrolments])
         publish.export_study_extracts(visits, cohort, str(tmp_path))
-        contents = []
-        for name in folders(tmp_path):
-            texts = (file.read_text().splitlines() for file in (tmp_path / name).glob("*.csv"))
+        edition, contents = Path(current_edition(spark, str(tmp_path))), []
+        for name in folders(edition):
+            texts = (file.read_text().splitlines() for file in (edition / name).glob("*.csv"))
             rows = (row for text in texts for row in csv.DictReader(text))
             contents.append(sorted((row["study"], row["ppn"]) for row in rows))
         return sorted(contents)

@@ -12,6 +12,7 @@ from visitweave.operators.updates import deciding_updates
 from visitweave.plans import refresh
 from visitweave.plans.refresh import read_merged, refresh_encounters, run_merge
 from visitweave.sources import versioned
+from visitweave.sources.editions import current_edition
 from visitweave.sources.versioned import VersionedTable
 from visitweave.storage import local_table
 
@@ -42,7 +43,7 @@ def test_the_newest_usable_update_decides_and_merging_again_changes_nothing(spar
         *(("stored", row) for row in (3, 4, 5, 6)),
         ("update", 2),
     ]
-    quarantined = spark.read.parquet(str(tmp_path / "once" / "quarantine"))
+    quarantined = spark.read.parquet(current_edition(spark, f"{tmp_path}/once") + "/quarantine")
     assert rows_of(quarantined, "update_seq", "reason") == [
         (4, "unknown_change_type"),
         (5, "no_record_number"),
@@ -50,6 +51,19 @@ def test_the_newest_usable_update_decides_and_merging_again_changes_nothing(spar
     assert rows_of(run_merge(merged, updates, str(tmp_path / "twice")).rows) == rows_of(merged.rows)
 
 
+def test_a_merge_that_stopped_halfway_can_be_run_again(spark, tmp_path, monkeypatch):
+    def stop(*_):
+        raise InterruptedError
+
+    arguments = episodes(spark, STORED[:2]), feed(spark, update(1, "delete", 101)), str(tmp_path)
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(refresh.feed, "merge_updates", stop)
+        run_merge(*arguments)
+    assert read_merged(spark, str(tmp_path)) is None
+    run_merge(*arguments)
+    assert rows_of(read_merged(spark, str(tmp_path)).rows, "project_recnum") == [(102,)]
+
+
 @pytest.mark.parametrize("order", [1, -1])
 def test_late_updates_neither_overwrite_newer_ones_nor_undo_deletes(spark, tmp_path, order):
     newer = feed(spark, update(9, "upsert", 101, visit(9, 0)), update(8, "delete", 102))

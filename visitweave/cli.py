@@ -21,8 +21,9 @@ from visitweave.queries.catalogue import all_queries
 from visitweave.rules import DEFAULT_RULES, EncounterRules, TransferRule
 from visitweave.schema import CODED_COLUMNS, NUMBER_TYPES
 from visitweave.session import start_session
+from visitweave.sources.editions import current_edition
 from visitweave.sources.extracts import read_lines
-from visitweave.storage import require_separate_output, save_new_table, save_table
+from visitweave.storage import require_separate_output, save_new_table
 from visitweave.streaming import episodes, extract_files, update_feed
 from visitweave.streaming.deliveries import EPISODE_SCHEMA, UPDATE_SCHEMA, landed_rows
 from visitweave.visits import Visits
@@ -203,7 +204,7 @@ def _stream(spark: SparkSession, options: Options) -> None:
 
 def _query(spark: SparkSession, options: Options) -> None:
     """Run a ready-made query on a data folder and save its result."""
-    save_table(all_queries()[options.name](spark, options.data), options.output)
+    save_new_table(all_queries()[options.name](spark, options.data), options.output)
 
 
 def _add_input_options(command: argparse.ArgumentParser, with_episodes: bool) -> None:
@@ -307,3 +308,4 @@ def main(arguments: Sequence[str] | None = None) -> None:
         options.run(spark, options)
     except (ValueError, FileExistsError) as error:
         parser.exit(2, f"{parser.prog}: {error}\n")
+    print(f"The result is in {current_edition(spark, options.output)}")

@@ -28,7 +28,7 @@ from visitweave.storage import (
     list_names,
     read_note,
     require_separate_output,
-    save_table,
+    save_new_table,
     write_note,
 )
 from visitweave.visits import Visits
@@ -81,7 +81,7 @@ def _settled_assignment(
     if given is None:
         given = consecutive_batches(visits.raw, batch_count).select("ppn", "batch_id")
     subfolder = f"assignment-{uuid.uuid4().hex}"
-    return subfolder, content_fingerprint(save_table(given, f"{folder}/{subfolder}"))
+    return subfolder, content_fingerprint(save_new_table(given, f"{folder}/{subfolder}"))
 
 
 def _arranged_by_batch(rows: DataFrame, batches: int, hot: HotKeys) -> DataFrame:
@@ -210,4 +210,4 @@ def combine_sessions(spark: SparkSession, folders: Sequence[str], output_path: s
         left -= taken
     if left:
         raise BatchRunError(f"No session ran the batches {sorted(left)}.")
-    return save_table(reduce(DataFrame.unionByName, parts), output_path)
+    return save_new_table(reduce(DataFrame.unionByName, parts), output_path)

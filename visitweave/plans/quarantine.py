@@ -7,7 +7,7 @@ from visitweave.functions.text import cleaned
 from visitweave.operators.prepare import VISIT_KEY, is_valid, parse_arrival
 from visitweave.operators.skew import salted_join
 from visitweave.rules import DEFAULT_RULES, EncounterRules
-from visitweave.storage import checkpoint, save_table
+from visitweave.storage import checkpoint, save_new_table
 
 
 class ReconciliationError(RuntimeError):
@@ -45,7 +45,7 @@ def quarantine_episodes(
         .withColumns({"dropped": dropped, "reason": reason})
         .drop("arrival_dtg")
     )
-    saved = save_table(set_aside, path, partition_by=["reason"])
+    saved = save_new_table(set_aside, path, partition_by=["reason"])
 
     received, valid, quarantined = raw.count(), groups.where(is_valid()).count(), saved.count()
     if received != valid + quarantined:

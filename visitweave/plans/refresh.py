@@ -15,8 +15,9 @@ from visitweave.operators.output import encounter_fields
 from visitweave.operators.prepare import VISIT_KEY, is_valid, parse_arrival
 from visitweave.operators.skew import find_hot_keys
 from visitweave.schema import GROUPING_COLUMNS
+from visitweave.sources.editions import current_edition, new_edition
 from visitweave.sources.versioned import VERSION, VersionedTable
-from visitweave.storage import checkpoint, list_names, require_same_settings, save_table
+from visitweave.storage import checkpoint, list_names, require_same_settings, save_new_table
 from visitweave.visits import Visits
 
 
@@ -29,6 +30,7 @@ class MergedEpisodes(NamedTuple):
 
 def read_merged(spark: SparkSession, folder: str) -> MergedEpisodes | None:
     """What a finished merge saved in `folder`; None if it holds no such thing."""
+    folder = current_edition(spark, folder)
     if "decisions" not in list_names(spark, folder):
         return None
     return MergedEpisodes(*(spark.read.parquet(f"{folder}/{n}") for n in ("episodes", "decisions")))
@@ -40,7 +42,7 @@ def run_merge(
     """Save merged `episodes`, `decisions` and a `quarantine` of unusable updates in `folder`.
 
     `stored` is the original episode table, or the result of the merge before. It is never changed,
-    so a merge that stopped can simply be run again.
+    and the three tables form one edition, so a merge that stopped can simply be run again.
     """
     deciding = feed.deciding_updates(updates)
     decisions = deciding.select(*feed.DECISION_COLUMNS)
@@ -51,9 +53,10 @@ def run_merge(
         decisions = decisions.unionByName(earlier).groupBy("project_recnum").agg(newest)
     else:
         _require_original(stored)
-    save_table(feed.unusable_updates(updates), f"{folder}/quarantine")
-    rows = save_table(feed.merge_updates(stored, deciding), f"{folder}/episodes")
-    return MergedEpisodes(rows, save_table(decisions, f"{folder}/decisions"))
+    with new_edition(updates.sparkSession, folder) as edition:
+        save_new_table(feed.unusable_updates(updates), f"{edition}/quarantine")
+        rows = save_new_table(feed.merge_updates(stored, deciding), f"{edition}/episodes")
+        return MergedEpisodes(rows, save_new_table(decisions, f"{edition}/decisions"))
 
 
 def _require_original(episodes: DataFrame) -> None:

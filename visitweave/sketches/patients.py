@@ -12,7 +12,7 @@ from visitweave.operators.ranking import number_sorted
 from visitweave.operators.skew import shuffle_partitions
 from visitweave.schema import AREA, FACILITY, SEPARATION
 from visitweave.sketches.merging import SKETCH_BITS, branch
-from visitweave.storage import save_table
+from visitweave.storage import save_new_table
 from visitweave.visits import Visits
 
 
@@ -25,7 +25,7 @@ def save_monthly_sketches(visits: Visits, path: str) -> DataFrame:
         .groupBy(F.col(AREA).alias("area"), month)
         .agg(F.count("*").alias("records"), F.hll_sketch_agg("ppn", SKETCH_BITS).alias("sketch"))
     )
-    return save_table(sketches, path)
+    return save_new_table(sketches, path)
 
 
 def _merged() -> list[Column]:

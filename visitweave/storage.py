@@ -50,31 +50,19 @@ def local_table(spark: SparkSession, schema: StructType | str, **columns: Sequen
     return spark.createDataFrame(pa.table(columns), schema)
 
 
-def replacing_writer(rows: DataFrame, path: str, partition_by: Sequence[str]) -> DataFrameWriter:
-    """A writer that replaces the whole table at `path`, and refuses to replace anything else."""
-    table_parts = ("part-", *(f"{name}=" for name in partition_by))
-    for name in list_names(rows.sparkSession, path):
-        if not name.startswith(table_parts):
-            raise FileExistsError(f"{path} holds {name}, which isn't part of an earlier result.")
-    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
-    return writer.partitionBy(*partition_by)
+def new_writer(rows: DataFrame, path: str, partition_by: Sequence[str]) -> DataFrameWriter:
+    """A writer for a new or empty folder.
 
-
-def save_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Write `rows` as Parquet in place of any earlier table at `path`, and read them back."""
-    replacing_writer(rows, path, partition_by).parquet(path)
-    return _read_back(rows, path)
+    Hidden files count too, since Spark would commit the parts that a killed job has left there.
+    """
+    if _all_names(rows.sparkSession, path):
+        raise FileExistsError(f"{path} isn't empty.")
+    return rows.write.mode("append").partitionBy(*partition_by)
 
 
 def save_new_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write `rows` as Parquet to a new or empty folder, and read them back."""
-    if list_names(rows.sparkSession, path):
-        raise FileExistsError(f"{path} isn't empty.")
-    rows.write.mode("append").partitionBy(*partition_by).parquet(path)
-    return _read_back(rows, path)
-
-
-def _read_back(rows: DataFrame, path: str) -> DataFrame:
+    new_writer(rows, path, partition_by).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path).to(rows.schema.toNullable())
 
 
@@ -101,20 +89,23 @@ def absolute_path(spark: SparkSession, path: str) -> str:
 
 
 def require_separate_output(spark: SparkSession, output: str, *inputs: str) -> None:
-    """Refuse an output folder that holds one of the inputs, which replacing it would destroy."""
+    """Refuse an output folder that holds one of the inputs, so that the two never mix."""
     folder = absolute_path(spark, output).rstrip("/") + "/"
     for path in inputs:
         if (absolute_path(spark, path) + "/").startswith(folder):
             raise ValueError(f"The output folder {output} holds the input {path}.")
 
 
-def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names in `folder`, without hidden ones; none if it doesn't exist."""
+def _all_names(spark: SparkSession, folder: str) -> list[str]:
     file_system, location = _locate(spark, folder)
     if not file_system.exists(location):
         return []
-    names = (status.getPath().getName() for status in file_system.listStatus(location))
-    return sorted(name for name in names if not name.startswith(("_", ".")))
+    return [status.getPath().getName() for status in file_system.listStatus(location)]
+
+
+def list_names(spark: SparkSession, folder: str) -> list[str]:
+    """The sorted names in `folder`, without hidden ones; none if it doesn't exist."""
+    return sorted(name for name in _all_names(spark, folder) if not name.startswith(("_", ".")))
 
 
 def read_note(spark: SparkSession, path: str) -> str:
