@@ -31,7 +31,7 @@ ODD_TEXTS = [
 # Names that the operators use for their own columns, and one that needs quoting.
 CLASHING = (
     "node component cell block key size shard slot kept row place owner spans failure_bits n_words "
-    "ids leftover signature unwanted_id item_id draw score to"
+    "ids leftover signature unwanted_id item_id draw score to suspect_id text_hash trace"
 ).split() + ["odd.`name"]
 
 

@@ -1,4 +1,9 @@
-"""Finding benchmark items in a corpus, even with their numbers, names and units exchanged."""
+"""Finding benchmark items in a corpus, even with their numbers, names and units exchanged.
+
+The benchmark windows that a document holds, with their distances from each other, are its *trace*.
+The trace alone decides what the document leaks, so each different trace is compared with the items
+only once. A phrase that many items and much of the corpus share thus never multiplies the two.
+"""
 
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -9,17 +14,17 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.types import StructType
 
 from visitweave.llm.arrays import bounds_of, text_batches, window_hashes
 from visitweave.llm.bloom import build_filter, might_contain
-from visitweave.llm.frames import id_and_text, without_ids
+from visitweave.llm.frames import group_totals, id_and_text, whole_text
 from visitweave.llm.templates import Slot, templates_of
 from visitweave.storage import work_table
 
 MAX_BROADCAST_WINDOWS = 500_000
 _WINDOW = pa.schema(
     [
-        ("owner", pa.int64()),
         ("n_tokens", pa.int64()),
         ("position", pa.int64()),
         ("key", pa.int64()),
@@ -60,42 +65,112 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRul
     must the document, and the other way round.
 
     Returns `doc_id`, `item_id`, the item's `matched_tokens` and `matched_share`, and whether the
-    leak is `reparameterised`. Rows with a null id on either side match nothing, and neither does a
-    text shorter than a window, which couldn't be told from chance.
+    leak is `reparameterised`. Repeated rows count once. An item with a null id matches nothing, and
+    neither does a text shorter than a window, which couldn't be told from chance.
     """
-    known = work_table(_windows(id_and_text(benchmark, "item_id"), rules), "benchmark-windows")
+    suspects, leaks = _traced(docs, benchmark, rules)
+    pairs = suspects.join(work_table(leaks, "leaks"), "trace")
+    return pairs.withColumnRenamed("suspect_id", "doc_id").drop("trace", "text_hash")
+
+
+def flag_contaminated(
+    docs: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRules()
+) -> DataFrame:
+    """Say for every input row whether it is `contaminated`, by the leaks of `find_leaks`.
+
+    `n_items` counts the leaked items. `item_id`, `matched_tokens` and `reparameterised` describe
+    the longest leak; of equally long ones, that of the smallest item.
+
+    A null or empty text is clean, and a long one is searched whole. Each row is judged by its own
+    text, also if its id is null or repeated, and repeated items change nothing. An empty benchmark
+    leaves all documents clean, and no documents give no rows. Other columns are ignored.
+    """
+    suspects, leaks = _traced(docs, benchmark, rules)
+    leak = F.struct("item_id", "matched_tokens", "reparameterised")
+    longest = F.min_by(leak, F.struct(-F.col("matched_tokens"), "item_id"))
+    verdicts = group_totals(leaks, "trace", n_items=F.count("*"), leak=longest)
+    leaking = work_table(suspects.join(verdicts, "trace"), "leaking-documents")
+    rows = id_and_text(docs).select("doc_id", _text_hash().alias("own_hash"))
+    return (
+        rows.join(leaking, _is_suspect(rows["doc_id"], rows["own_hash"], leaking), "left")
+        .select("doc_id", F.col("leak").isNotNull().alias("contaminated"), "n_items", "leak.*")
+        .fillna({"n_items": 0, "matched_tokens": 0, "reparameterised": False})
+    )
+
+
+def drop_contaminated(
+    docs: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRules()
+) -> DataFrame:
+    """The rows of `docs` that leak no item, with all their columns."""
+    suspects, leaks = _traced(docs, benchmark, rules)
+    leaking = work_table(suspects.join(leaks, "trace", "left_semi"), "leaking-documents")
+    return docs.join(leaking, _is_suspect(docs["doc_id"], _text_hash(), leaking), "left_anti")
+
+
+def _text_hash() -> Column:
+    return F.xxhash64(whole_text())
+
+
+def _is_suspect(doc_id: Column, text_hash: Column, suspects: DataFrame) -> Column:
+    return doc_id.eqNullSafe(suspects["suspect_id"]) & (text_hash == suspects["text_hash"])
+
+
+def _traced(docs: DataFrame, benchmark: DataFrame, rules: LeakRules) -> tuple[DataFrame, DataFrame]:
+    """The trace of each different row that holds a benchmark window, and each trace's leaks."""
+    items = id_and_text(benchmark, "item_id").dropna(subset="item_id")
+    known = work_table(_windows(items, rules), "benchmark-windows")
     bloom = docs.sparkSession.sparkContext.broadcast(build_filter(known))
-    items = known.toDF("item_id", "item_tokens", "item_position", "key", "item_slots")
+    known = known.toDF("item_id", "item_tokens", "item_position", "key", "item_slots")
+    keys = known.select("key").distinct()
     if known.count() <= MAX_BROADCAST_WINDOWS:
-        items = F.broadcast(items)
-    windows = _windows(id_and_text(docs), rules, bloom).withColumnRenamed("owner", "doc_id")
+        known, keys = F.broadcast(known), F.broadcast(keys)
+    else:
+        keys = work_table(keys, "benchmark-keys")
+
+    texts = id_and_text(docs).toDF("suspect_id", "text").withColumn("text_hash", _text_hash())
+    traces = work_table(_traces(_windows(texts, rules, bloom).join(keys, "key")), "traces")
+    windows = traces.select("trace", "windows").distinct().select("trace", F.inline("windows"))
+    return traces.drop("windows"), _leaks(windows.join(known, "key"), rules)
 
+
+def _traces(windows: DataFrame) -> DataFrame:
+    """Gather each text's windows, counting positions from the first, and name them by a digest."""
+    gathered = windows.groupBy("suspect_id", "text_hash").agg(
+        F.min("position").alias("first"),
+        F.sort_array(F.collect_set(F.struct("position", "key", "slots"))).alias("windows"),
+    )
+    shifted = F.transform(
+        "windows", lambda window: window.withField("position", window.position - F.col("first"))
+    )
+    traces = gathered.select("suspect_id", "text_hash", shifted.alias("windows"))
+    return traces.withColumn("trace", F.unhex(F.sha2(F.to_json("windows"), 256)))
+
+
+def _leaks(matched_windows: DataFrame, rules: LeakRules) -> DataFrame:
+    """The items of which a trace's consistent passages cover enough."""
     bindings = F.zip_with(
         "item_slots",
         "slots",
         lambda old, new: F.struct(old.at, old.value.alias("old"), new.value.alias("new")),
     )
-    passages = (
-        windows.join(items, "key")
-        .groupBy("doc_id", "item_id", F.col("position") - F.col("item_position"))
-        .agg(
-            F.max("item_tokens").alias("item_tokens"),
-            F.collect_set("item_position").alias("starts"),
-            F.collect_set(F.when(F.size("slots") == 0, F.col("item_position"))).alias("verbatim"),
-            F.array_distinct(F.flatten(F.collect_list(bindings))).alias("bindings"),
-        )
+    displacement = F.col("position") - F.col("item_position")
+    passages = matched_windows.groupBy("trace", "item_id", displacement).agg(
+        F.max("item_tokens").alias("item_tokens"),
+        F.collect_set("item_position").alias("starts"),
+        F.collect_set(F.when(F.size("slots") == 0, F.col("item_position"))).alias("verbatim"),
+        F.array_distinct(F.flatten(F.collect_set(bindings))).alias("bindings"),
     )
     consistent = _consistency(F.col("bindings")) >= rules.min_consistency
     starts = F.when(consistent, F.col("starts")).otherwise(F.col("verbatim"))
     changed = consistent & F.exists("bindings", lambda binding: binding.old != binding.new)
-    matches = passages.groupBy("doc_id", "item_id").agg(
+    matches = passages.groupBy("trace", "item_id").agg(
         F.max("item_tokens").alias("item_tokens"),
         F.sort_array(F.flatten(F.collect_set(starts))).alias("starts"),
         F.bool_or(changed).alias("reparameterised"),
     )
     matched = _tokens_covered(F.col("starts"), rules.window)
     leaks = matches.select(
-        "doc_id",
+        "trace",
         "item_id",
         matched.alias("matched_tokens"),
         (matched / F.col("item_tokens")).alias("matched_share"),
@@ -105,49 +180,15 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRul
     return leaks.where(enough | (F.col("matched_share") >= rules.min_share))
 
 
-def flag_contaminated(
-    docs: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRules()
-) -> DataFrame:
-    """Say for every input row whether it is `contaminated`, by the leaks of `find_leaks`.
-
-    `n_items` counts the leaked items. `item_id`, `matched_tokens` and `reparameterised` describe
-    the longest leak; of equally long ones, that of the smallest item.
-
-    A null or empty text is clean, and so is a row with a null id. A long text is searched whole.
-    Rows with one id share their result, and repeated items change nothing. An empty benchmark
-    leaves all documents clean, and no documents give no rows. Other columns are ignored.
-    """
-    longest = F.struct(-F.col("matched_tokens"), "item_id")
-    leaks = find_leaks(docs, benchmark, rules).groupBy("doc_id")
-    leaks = leaks.agg(
-        F.count("*").alias("n_items"),
-        F.min_by(F.struct("item_id", "matched_tokens", "reparameterised"), longest).alias("leak"),
-    )
-    return (
-        id_and_text(docs)
-        .join(leaks, "doc_id", "left")
-        .select("doc_id", F.col("leak").isNotNull().alias("contaminated"), "n_items", "leak.*")
-        .fillna({"n_items": 0, "matched_tokens": 0, "reparameterised": False})
-    )
-
-
-def drop_contaminated(
-    docs: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRules()
-) -> DataFrame:
-    """The rows of `docs` that leak no item, with all their columns."""
-    leaking = find_leaks(docs, benchmark, rules).select("doc_id")
-    return without_ids(docs, work_table(leaking, "leaking-documents"))
-
-
 def _windows(texts: DataFrame, rules: LeakRules, bloom: Broadcast | None = None) -> DataFrame:
-    """The verbatim and the template windows of each text, or those of them that pass `bloom`."""
+    """In place of each `text`, its verbatim and template windows, or those that pass `bloom`."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_batches(batches):
             yield _batch_windows(batch, rules, bloom.value if bloom else None)
 
-    owned = texts.toDF("owner", "text").where(F.col("owner").isNotNull())
-    return owned.mapInArrow(cut, from_arrow_schema(_WINDOW))
+    schema = StructType([*texts.drop("text").schema, *from_arrow_schema(_WINDOW)])
+    return texts.mapInArrow(cut, schema)
 
 
 def _batch_windows(
@@ -175,14 +216,15 @@ def _batch_windows(
     slots = pa.StructArray.from_arrays(
         [places, template.values[inside[filled]].view(np.int64)], ["at", "value"]
     )
+    owners = batch.drop_columns("text").take(rows)
     columns = [
-        batch["owner"].take(rows),
+        *owners.columns,
         np.diff(tokens.bounds)[rows],
         starts - tokens.bounds[rows],
         keys[chosen].view(np.int64),
         pa.ListArray.from_arrays(bounds_of(filled.sum(axis=1)), slots),
     ]
-    return pa.record_batch(columns, schema=_WINDOW)
+    return pa.record_batch(columns, schema=pa.schema([*owners.schema, *_WINDOW]))
 
 
 def _consistency(bindings: Column) -> Column:
