@@ -44,7 +44,7 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that hold a benchmark item, as written or with other values.
 
-    Rows with one id stay or go together. Rows without an id or without a text stay.
+    Each row is judged by its own text, also if its id is null or repeated. A null text stays.
     """
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
