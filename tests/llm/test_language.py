@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tests.llm.corpus import ODD_TEXTS, documents, generated, numbered
 from tests.made_up import rows_of
-from visitweave.llm import queries
+from visitweave.llm import language, queries
 from visitweave.llm.language import identify_languages, train_language_model
 from visitweave.llm.ngrams import ngram_counts
 
@@ -69,6 +69,21 @@ def test_odd_rows(spark, model):
     assert identify_languages(documents(spark, []), model).count() == 0
 
 
+def test_a_repeated_row_does_not_crowd_others_out_of_the_sample(spark, monkeypatch):
+    drawn, centroids = [], language._centroids
+
+    def counted(sample, *settings):
+        drawn.append(sample.count())
+        return centroids(sample, *settings)
+
+    monkeypatch.setattr(language, "_centroids", counted)
+    rows = [*[(1, text_in(0, 30))] * 50, (2, text_in(1, 30))]
+    model = train_language_model(documents(spark, rows).withColumn("lang", F.lit("aa")))
+    assert drawn == [2]
+    predicted = identify_languages(documents(spark, rows[-2:]), model)
+    assert rows_of(predicted, "language") == [("aa",), ("aa",)]
+
+
 def test_without_examples_nothing_is_identified(spark):
     model = train_language_model(documents(spark, []).withColumn("lang", F.lit("aa")))
     result = identify_languages(documents(spark, {1: "ka"}), model)

@@ -56,8 +56,8 @@ def train_language_model(
     are then fitted, in a task of its own, on at most `sample_per_language` of them, drawn by hash.
     The model takes a quarter of a megabyte per centroid, for at most `MAX_LANGUAGES` languages.
 
-    Rows with a null language or without a letter teach nothing. If none is left, the model knows
-    no language.
+    A repeated row is drawn only once, so it can't crowd out the others. Rows with a null language
+    or without a letter teach nothing. If none is left, the model knows no language.
     """
     examples = labelled.select(
         F.col("lang").cast("string").alias("lang"),
@@ -73,7 +73,8 @@ def train_language_model(
         # Twice the wanted share is drawn, and each language's task keeps the lowest draws.
         shares = [x for lang, n in sizes.items() for x in (lang, 2 * sample_per_language / n)]
         drawn = F.col("draw") / (1 << 52) < F.create_map(*map(F.lit, shares))[F.col("lang")]
-        centroids = _centroids(examples.where(drawn), idf, clusters, sample_per_language)
+        sample = examples.where(drawn).distinct()
+        centroids = _centroids(sample, idf, clusters, sample_per_language)
         fitted = sorted(centroids.collect())
     return LanguageModel(
         idf,
