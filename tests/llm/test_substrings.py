@@ -10,6 +10,7 @@ from hypothesis import strategies as st
 
 from tests.llm.corpus import ODD_TEXTS, documents, edited, in_order, prose, words_of
 from tests.made_up import rows_of
+from visitweave.llm import substrings
 from visitweave.llm.arrays import run_starts, split_words
 from visitweave.llm.recompression import levels, window_anchors
 from visitweave.llm.substrings import remove_repeated_passages
@@ -89,5 +90,18 @@ def test_the_layout_of_what_stays_is_kept_and_texts_are_shuffled_once(spark, dat
     assert (final_plan.count("FileScan"), final_plan.count("ReusedExchange")) == (1, 2)
 
 
+def test_masses_of_equal_rows_are_dealt_apart_and_all_come_back(spark):
+    draw = random.Random(4)
+    notice = prose(draw, 20)
+    rows = [(n, f"{prose(draw, 15)} {notice * (n % 2)}") for n in range(1500)]
+    rows += [(7, notice), (None, notice)] * 1500
+    docs = documents(spark, rows)
+    assert substrings._salted(docs.select("doc_id", "text")).distinct().count() == len(rows)
+
+    result = remove_repeated_passages(docs, block_bytes=50_000).collect()
+    actual = ((row.doc_id, row.n_words, row.n_removed, words_of(row.text)) for row in result)
+    assert in_order(actual) == in_order(by_all_windows(rows, 13))
+
+
 def test_no_documents_give_no_rows(spark):
     assert remove_repeated_passages(documents(spark, [])).count() == 0

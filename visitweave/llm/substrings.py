@@ -24,7 +24,10 @@ from visitweave.llm.arrays import (
 from visitweave.llm.frames import id_and_text
 from visitweave.llm.occurrences import MESSAGE_SCHEMA, OCCURRENCE, Wanted
 from visitweave.llm.recompression import window_anchors
+from visitweave.operators.skew import find_hot_keys, shuffle_partitions
+from visitweave.storage import work_table
 
+_HOT_ID_ROWS = 1_000
 _RESULT = pa.schema(
     [
         ("doc_id", pa.int64()),
@@ -58,10 +61,9 @@ def remove_repeated_passages(
     """
     if window < 1:
         raise ValueError("A window needs at least one word.")
-    texts = id_and_text(docs)
+    texts = _salted(id_and_text(docs))
     total_bytes = texts.agg(F.sum(F.octet_length("text") + F.lit(16).cast("long"))).first()[0] or 0
-    partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    n_blocks = max(partitions, ceil(total_bytes / block_bytes))
+    n_blocks = max(shuffle_partitions(docs.sparkSession), ceil(total_bytes / block_bytes))
 
     def reveal(key: tuple[pa.Scalar, ...], block: pa.Table) -> pa.Table:
         block, words = _in_order(block)
@@ -94,11 +96,12 @@ def remove_repeated_passages(
         ]
         return pa.table(columns, schema=_RESULT)
 
-    block_no = F.pmod(F.xxhash64("doc_id", "text"), F.lit(n_blocks)).cast("int")
+    block_no = F.pmod(F.xxhash64("doc_id", "text", "salt"), F.lit(n_blocks)).cast("int")
 
     def blocks() -> GroupedData:
         # Each visit needs column identities of its own; Spark still shuffles the texts only once.
-        return texts.withColumn("block", block_no).toDF("doc_id", "text", "block").groupBy("block")
+        dealt = texts.select("doc_id", "text", block_no)
+        return dealt.toDF("doc_id", "text", "block").groupBy("block")
 
     anchors = blocks().applyInArrow(reveal, MESSAGE_SCHEMA)
     revealed = occurrences.answer(anchors, Wanted.SHARED)
@@ -107,6 +110,19 @@ def remove_repeated_passages(
     return blocks().cogroup(verified.groupBy("to")).applyInArrow(cut, from_arrow_schema(_RESULT))
 
 
+def _salted(texts: DataFrame) -> DataFrame:
+    """Add a `salt` that tells the rows of a frequent id apart, so that equal rows fill no block.
+
+    Those salts are saved, so a retried task deals its rows as before.
+    """
+    hot = find_hot_keys(texts, ["doc_id"], _HOT_ID_ROWS)
+    plain = texts.withColumn("salt", F.lit(0).cast("long"))
+    if not hot:
+        return plain
+    repeats = texts.where(hot.matches()).withColumn("salt", F.monotonically_increasing_id())
+    return plain.where(~hot.matches()).union(work_table(repeats, "repeated-ids"))
+
+
 def _in_order(block: pa.Table) -> tuple[pa.RecordBatch, Words]:
     """A block and its words, in an order that is the same at every visit."""
     block = block.sort_by([("doc_id", "ascending"), ("text", "ascending")])
