@@ -1,5 +1,6 @@
 """Packing keeps every token id exactly once, in sequences with little padding."""
 
+import json
 import random
 import zlib
 from collections import Counter, defaultdict
@@ -21,6 +22,7 @@ from visitweave.llm.packing import (
     assemble_sequences,
     pack_documents,
 )
+from visitweave.llm.ranks import MAX_TEXT_BYTES, SETTLED_RANGES, RankMerger, merge_ranks
 
 FRAGMENTS = [*"asdZ09'.<|é漢😀 \t\n\u00a0\u2003\u3000\x85\x1c", "'ll", "  ", "<|endoftext|>"]
 
@@ -40,6 +42,16 @@ def sizes(tokenizer):
     return token_sizes(tokenizer)
 
 
+@pytest.fixture(scope="module")
+def ranks(tokenizer):
+    return merge_ranks(tokenizer)
+
+
+@pytest.fixture(scope="module")
+def ranked_encoder(tokenizer, sizes, ranks):
+    return Encoder(tokenizer, sizes, ranks)
+
+
 def ids_of(tokenizer, text):
     return tokenizer.encode(text or "", add_special_tokens=False).ids
 
@@ -72,6 +84,34 @@ def test_remembered_chunks_give_the_tokenizers_own_ids(tokenizer, sizes, texts):
     assert encoded(Encoder(tokenizer, sizes), texts) == [ids_of(tokenizer, text) for text in texts]
 
 
+@given(st.lists(st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=3)).map("".join)))
+@settings(database=None, deadline=None, max_examples=400)
+def test_merging_by_rank_gives_the_tokenizers_own_ids(tokenizer, ranked_encoder, texts):
+    assert encoded(ranked_encoder, texts) == [ids_of(tokenizer, text) for text in texts]
+
+
+def test_every_settled_code_point_is_split_as_the_tokenizer_splits_it(tokenizer, ranks):
+    merger = RankMerger(ranks, [])
+    for first, last in SETTLED_RANGES:
+        signs = map(chr, range(first, last + 1))
+        text = "".join(f"a{sign}'s 1{sign}0 .{sign}.  {sign}\n\n{sign}" for sign in signs)
+        assert merger.encode(text).tolist() == ids_of(tokenizer, text)
+
+
+def test_long_words_markers_and_new_code_points_are_left_to_the_tokenizer(ranks):
+    texts = ["Straße 漢字", "", "x" * (MAX_TEXT_BYTES + 1), "a<|endoftext|>", "\U00031350"]
+    suited = RankMerger(ranks, ["<|endoftext|>"]).suits(pa.array(texts))
+    assert suited.tolist() == [True, True, False, False, False]
+
+
+def test_a_model_that_merges_in_another_order_gets_no_ranks(tokenizer):
+    spec = json.loads(tokenizer.to_str())
+    merges = spec["model"]["merges"]
+    merges[0], merges[1] = merges[1], merges[0]
+    assert merge_ranks(Tokenizer.from_str(json.dumps(spec))) is None
+    assert merge_ranks(Tokenizer.from_file(str(tokenizer_file("word_bpe_49k.json")))) is None
+
+
 def test_a_full_memory_is_dropped_without_harm(tokenizer, sizes, monkeypatch):
     monkeypatch.setattr(encoding, "MAX_REMEMBERED_IDS", 100)
     encoder, draw = Encoder(tokenizer, sizes), random.Random(1)

@@ -10,6 +10,7 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from visitweave.llm.arrays import between, bounds_of, range_positions, strings_of, utf8_bytes
+from visitweave.llm.ranks import RankMerger
 
 MAX_REMEMBERED_IDS = 4_000_000
 _CHUNKS_PER_CALL = 64
@@ -38,13 +39,21 @@ class Encoder:
 
     Texts are cut only where a byte-level tokenizer is certain to start a new token, and it encodes
     just the chunks that weren't seen before. The memory is dropped whenever it gets too large.
-    Without `token_sizes`, every text goes through the tokenizer whole.
+    Without `token_sizes`, every text goes through the tokenizer whole. With them and `merge_ranks`,
+    the new chunks that suit a `RankMerger` take that quicker way.
     """
 
-    def __init__(self, tokenizer: Tokenizer, token_sizes: np.ndarray | None):
+    def __init__(
+        self,
+        tokenizer: Tokenizer,
+        token_sizes: np.ndarray | None,
+        merge_ranks: dict[bytes, int] | None = None,
+    ):
         self._tokenizer = tokenizer
         self._token_sizes = token_sizes
         self._markers = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
+        by_rank = merge_ranks is not None and token_sizes is not None
+        self._merger = RankMerger(merge_ranks, self._markers) if by_rank else None
         self._forget()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -66,14 +75,18 @@ class Encoder:
         return ids, bounds_of(lengths)[np.searchsorted(cuts, bounds)]
 
     def _tokenize(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """One text per call, since a larger batch would start threads beyond the task's core."""
-        encodings = (
-            self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0]
-            for text in texts.to_numpy(zero_copy_only=False)
-        )
-        ids = [np.array(encoding.ids, "<u4") for encoding in encodings]
+        by_rank = self._merger.suits(texts) if self._merger else np.zeros(len(texts), bool)
+        ids = [
+            self._merger.encode(text) if suits else self._own_ids(text)
+            for text, suits in zip(texts.to_numpy(zero_copy_only=False), by_rank)
+        ]
         return np.concatenate([np.empty(0, "<u4"), *ids]), bounds_of([len(own) for own in ids])
 
+    def _own_ids(self, text: str) -> np.ndarray:
+        """One text per call, since a larger batch would start threads beyond the task's core."""
+        (encoding,) = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
+        return np.array(encoding.ids, "<u4")
+
     def _entries(self, chunks: pa.Array) -> np.ndarray:
         """Each chunk's place in the memory, after adding the new ones."""
         if len(self._ids) > MAX_REMEMBERED_IDS:

@@ -18,6 +18,7 @@ from tokenizers import Tokenizer
 from visitweave.llm.arrays import text_batches
 from visitweave.llm.encoding import Encoder, token_sizes
 from visitweave.llm.frames import id_and_text
+from visitweave.llm.ranks import merge_ranks
 from visitweave.storage import work_table
 
 ID_BYTES = 4
@@ -148,7 +149,9 @@ def pack_documents(
     tokenizer = Tokenizer.from_file(str(tokenizer_path))
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    vocabulary = docs.sparkSession.sparkContext.broadcast((tokenizer, token_sizes(tokenizer)))
+    vocabulary = docs.sparkSession.sparkContext.broadcast(
+        (tokenizer, token_sizes(tokenizer), merge_ranks(tokenizer))
+    )
 
     def pack_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         packer = BestFitPacker(rules)
