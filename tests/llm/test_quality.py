@@ -116,3 +116,14 @@ def test_verdicts_agree_with_the_labels(spark, data_dir):
     assert share_kept(1, 0) >= 0.99
     assert share_kept(0, 0) <= 0.05
     assert share_kept(1, 1) <= 0.5
+
+
+def test_insults_of_other_languages_can_be_listed(spark):
+    # The insults are made up for the test.
+    body = prose(random.Random(4), 60)
+    docs = documents(spark, {1: body, 2: f"{body} Grümp! grümp", 3: f"{body} idiot, moron"})
+    for insults, kept in [(["GRÜMP"], [1, 3]), ([*quality.INSULTS, "grümp"], [1]), ([], [1, 2, 3])]:
+        good = quality.keep_good_documents(docs, insults=insults)
+        assert rows_of(good, "doc_id") == [(doc_id,) for doc_id in kept]
+    ledger = quality.build_ledger(docs, insults=["grümp"])
+    assert rows_of(ledger, "doc_id", "n_insults") == [(1, 0), (2, 2), (3, 0)]

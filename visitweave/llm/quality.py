@@ -80,17 +80,20 @@ def failed_rules(*rules: str) -> Column:
     return F.col("failure_bits").bitwiseAND(rule_mask(*rules))
 
 
-def build_ledger(docs: DataFrame, path: str | None = None) -> DataFrame:
+def build_ledger(
+    docs: DataFrame, path: str | None = None, insults: Sequence[str] = INSULTS
+) -> DataFrame:
     """Measure every document once and save `doc_id`, the measurements and `failure_bits`.
 
     The ledger goes to the new folder `path`, or else to the shared one. Words are separated by
-    ASCII whitespace, and lengths are in code points.
+    ASCII whitespace, and lengths are in code points. `insults` are matched as whole words in any
+    case; the default list is English, so add those of the corpus's other languages.
 
     A null or empty text has zero of everything and fails as too short. A long one is measured
     whole. Each row stands alone, so null and repeated ids pass through, and a value exactly at a
     rule's limit passes it. An empty table gives an empty ledger. Other columns are ignored.
     """
-    ledger = _evaluated(id_and_text(docs), F.col("doc_id"))
+    ledger = _evaluated(id_and_text(docs), F.col("doc_id"), insults)
     return save_new_table(ledger, path) if path else work_table(ledger, "quality-ledger")
 
 
@@ -99,9 +102,11 @@ def apply_policy(ledger: DataFrame, policy: Policy = CURRENT_POLICY) -> DataFram
     return ledger.withColumns({"policy_version": F.lit(policy.version), "kept": policy.keeps()})
 
 
-def keep_good_documents(docs: DataFrame, policy: Policy = CURRENT_POLICY) -> DataFrame:
+def keep_good_documents(
+    docs: DataFrame, policy: Policy = CURRENT_POLICY, insults: Sequence[str] = INSULTS
+) -> DataFrame:
     """The rows that `policy` keeps. Each carries its ledger entry along, so nothing is shuffled."""
-    ledger = _evaluated(docs, F.struct("*").alias("row"))
+    ledger = _evaluated(docs, F.struct("*").alias("row"), insults)
     return apply_policy(ledger, policy).where("kept").select("row.*")
 
 
@@ -140,7 +145,7 @@ def rule_ablations(ledger: DataFrame, policies: Sequence[Policy] = POLICIES) ->
     )
 
 
-def _evaluated(docs: DataFrame, carried: Column) -> DataFrame:
+def _evaluated(docs: DataFrame, carried: Column, insults: Sequence[str]) -> DataFrame:
     """`carried`, the measurements and the failure bits.
 
     The measurements come out of a generator, which stops the optimizer from copying their
@@ -148,12 +153,12 @@ def _evaluated(docs: DataFrame, carried: Column) -> DataFrame:
     """
     text = whole_text()
     words = F.array_remove(F.split(text, f"[{WHITESPACE}]+"), "")
-    measured = F.transform(F.array(words), lambda words: _measurements(text, words))
+    measured = F.transform(F.array(words), lambda words: _measurements(text, words, insults))
     bits = [F.expr(rule).cast("long") * (1 << bit) for bit, rule in enumerate(RULES.values())]
     return docs.select(carried, F.inline(measured)).withColumn("failure_bits", sum(bits))
 
 
-def _measurements(text: Column, words: Column) -> Column:
+def _measurements(text: Column, words: Column, insults: Sequence[str]) -> Column:
     def chars_except(signs: str) -> Column:
         return F.length(F.regexp_replace(text, f"[{signs}]+", ""))
 
@@ -164,6 +169,7 @@ def _measurements(text: Column, words: Column) -> Column:
     word_chars = F.length(F.array_join(words, ""))
     same_as_next = F.zip_with(words, _after(words, 1), lambda word, following: word == following)
     punctuation = F.lit(".,;:!?\"'()")
+    listed = [insult.lower() for insult in insults]
     measurements = {
         "n_words": F.size(words),
         "word_chars": word_chars,
@@ -176,7 +182,7 @@ def _measurements(text: Column, words: Column) -> Column:
         "n_capitals": chars_except(r"^\p{Lu}"),
         "n_exclamations": chars_except("^!"),
         "n_broken": chars_except(r"^\x00-\x08\x0E-\x1F\ufffd"),
-        "n_insults": count(words, lambda word: F.lower(F.btrim(word, punctuation)).isin(INSULTS)),
+        "n_insults": count(words, lambda word: F.lower(F.btrim(word, punctuation)).isin(listed)),
     }
     return F.struct(*(value.cast("long").alias(name) for name, value in measurements.items()))
 
