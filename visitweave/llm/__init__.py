@@ -1,7 +1,8 @@
 """Preparing a text corpus for training a language model.
 
 The operators read a DataFrame of documents with an integer `doc_id` and a string `text`. They
-ignore all other columns, whatever their names, and read a null text as an empty one.
+ignore all other columns, whatever their names, and read a null text as an empty one. Those for
+conversations read one row per turn; see `turns`.
 """
 
 import sys

@@ -16,8 +16,13 @@ QUERIES = (
     queries.personal_data,
     queries.secrets,
     queries.token_counts,
+    queries.source_mix,
+    queries.mixed_documents,
     queries.shard_manifest,
     queries.packed_pieces,
+    queries.conversation_repairs,
+    queries.repaired_conversations,
+    queries.shared_beginnings,
 )
 
 
@@ -28,7 +33,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     for query in QUERIES:
         command = commands.add_parser(query.__name__, help=query.__doc__.splitlines()[0])
         command.set_defaults(query=query)
-        command.add_argument("--data", required=True, help="the folder with documents.parquet")
+        command.add_argument("--data", required=True, help="the folder with the Parquet tables")
         command.add_argument("--output", required=True, help="a new folder for the result")
     options = parser.parse_args(arguments)
     save_new_table(options.query(start_session(), options.data), options.output)

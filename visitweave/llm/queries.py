@@ -1,8 +1,8 @@
 """The corpus operators with their production settings, as functions of `(spark, data_dir)`.
 
-The folder holds the Parquet tables `documents` and `benchmark`. Each query reports on every
-document, and gives digests where the operator gives texts, token ids or spans, so that two runs
-are cheap to compare.
+The folder holds the Parquet tables `documents`, `benchmark` and `conversations`. Each query covers
+a whole table, and gives digests where the operator gives texts, token ids or spans, so that two
+runs are cheap to compare.
 """
 
 from collections.abc import Sequence
@@ -15,8 +15,11 @@ from visitweave.llm.decontamination import flag_contaminated
 from visitweave.llm.encoding import tokenizer_file
 from visitweave.llm.frames import WHITESPACE
 from visitweave.llm.language import identify_languages, train_language_model
+from visitweave.llm.mixing import Mix, emit_mix, plan_mix, repeating_weights
 from visitweave.llm.near_duplicates import near_duplicate_groups
 from visitweave.llm.packing import pack_documents
+from visitweave.llm.prefix_trie import build_prefix_trie, trie_report
+from visitweave.llm.repair import plan_repairs, repair_report, repaired_turns
 from visitweave.llm.sharding import assign_shards
 from visitweave.llm.substrings import remove_repeated_passages
 from visitweave.llm.token_counts import count_tokens
@@ -27,6 +30,7 @@ PACKING_TOKENIZER = "byte_bpe_50k.json"
 COUNTING_VOCABULARY = "piece_bpe_32k.model"
 SHARDS = 24
 FOLDS = 5
+SOURCE_WEIGHTS = (3, 1, 2)
 
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -126,6 +130,45 @@ def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return count_tokens(_documents(spark, data_dir), vocabulary)
 
 
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words a mix of 150% takes of each document, with no source more than doubled."""
+    return _mix(_documents(spark, data_dir)).documents.select(
+        "doc_id",
+        "size",
+        "source_size",
+        "target",
+        (F.col("size") * F.col("copies")).alias("taken"),
+        "source",
+        "rate",
+        "copies",
+    )
+
+
+def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The corpus that `source_mix` plans: every document as often as the mix takes it."""
+    docs = _documents(spark, data_dir)
+    return emit_mix(docs, _mix(docs))
+
+
+def conversation_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each conversation's faults, and the cheapest edits that make it well-formed."""
+    return repair_report(plan_repairs(read_table(spark, data_dir, "conversations")))
+
+
+def repaired_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The turns of all conversations after those edits."""
+    return repaired_turns(plan_repairs(read_table(spark, data_dir, "conversations")))
+
+
+def shared_beginnings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every different beginning of a conversation, and what storing it once would save."""
+    return trie_report(build_prefix_trie(read_table(spark, data_dir, "conversations")))
+
+
+def _mix(docs: DataFrame) -> Mix:
+    return plan_mix(docs, repeating_weights(docs, SOURCE_WEIGHTS))
+
+
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "documents")
 
