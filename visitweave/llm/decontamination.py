@@ -5,8 +5,9 @@ The trace alone decides what the document leaks, so each different trace is comp
 only once. A phrase that many items and much of the corpus share thus never multiplies the two.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -19,15 +20,16 @@ from pyspark.sql.types import StructType
 from visitweave.llm.arrays import bounds_of, text_batches, window_hashes
 from visitweave.llm.bloom import build_filter, might_contain
 from visitweave.llm.frames import group_totals, id_and_text, whole_text
-from visitweave.llm.templates import Slot, templates_of
+from visitweave.llm.templates import Slot, Template, templates_of
 from visitweave.storage import work_table
 
 MAX_BROADCAST_WINDOWS = 500_000
+_ITEM = ("item_id", "item_hash")
 _WINDOW = pa.schema(
     [
-        ("n_tokens", pa.int64()),
-        ("position", pa.int64()),
-        ("key", pa.int64()),
+        # The text's number of tokens, and those that the window covers, before any were folded.
+        *((name, pa.int64()) for name in ("n_tokens", "first", "end")),
+        *((name, pa.int64()) for name in ("width", "position", "key")),
         ("slots", pa.list_(pa.struct([("at", pa.int64()), ("value", pa.int64())]))),
     ]
 )
@@ -42,6 +44,9 @@ class LeakRules:
     an item if matching windows cover `min_tokens` of its tokens or `min_share` of them.
     `min_consistency` is the share of a passage's slots that a one-to-one exchange of values must
     explain; it is below 1 because two different quantities may be equal by chance.
+
+    An item shorter than a window is searched for whole. If it even has fewer than `min_fixed`
+    tokens, it must be a sentence or line of its own, since its words occur in any longer text.
     """
 
     window: int = 8
@@ -55,6 +60,13 @@ class LeakRules:
             raise ValueError("A window must hold at least min_fixed tokens, and that at least one.")
 
 
+class _Search(NamedTuple):
+    """The widths that the benchmark's windows have, and a Bloom filter of their keys."""
+
+    widths: Sequence[int]
+    bloom: Broadcast
+
+
 def find_leaks(docs: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRules()) -> DataFrame:
     """One row for each document and each item (`item_id`, `text`) of `benchmark` that it leaks.
 
@@ -65,12 +77,12 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRul
     must the document, and the other way round.
 
     Returns `doc_id`, `item_id`, the item's `matched_tokens` and `matched_share`, and whether the
-    leak is `reparameterised`. Repeated rows count once. An item with a null id matches nothing, and
-    neither does a text shorter than a window, which couldn't be told from chance.
+    leak is `reparameterised`. Repeated rows count once. Every different text of the benchmark is an
+    item, also if its id is null or repeated; only one without a letter or digit matches nothing.
     """
     suspects, leaks = _traced(docs, benchmark, rules)
     pairs = suspects.join(work_table(leaks, "leaks"), "trace")
-    return pairs.withColumnRenamed("suspect_id", "doc_id").drop("trace", "text_hash")
+    return pairs.withColumnRenamed("suspect_id", "doc_id").drop("trace", "text_hash", "item_hash")
 
 
 def flag_contaminated(
@@ -79,7 +91,7 @@ def flag_contaminated(
     """Say for every input row whether it is `contaminated`, by the leaks of `find_leaks`.
 
     `n_items` counts the leaked items. `item_id`, `matched_tokens` and `reparameterised` describe
-    the longest leak; of equally long ones, that of the smallest item.
+    the longest leak; of equally long ones, that of the smallest item, with null last.
 
     A null or empty text is clean, and a long one is searched whole. Each row is judged by its own
     text, also if its id is null or repeated, and repeated items change nothing. An empty benchmark
@@ -87,7 +99,8 @@ def flag_contaminated(
     """
     suspects, leaks = _traced(docs, benchmark, rules)
     leak = F.struct("item_id", "matched_tokens", "reparameterised")
-    longest = F.min_by(leak, F.struct(-F.col("matched_tokens"), "item_id"))
+    order = F.struct(-F.col("matched_tokens"), F.col("item_id").isNull(), *_ITEM)
+    longest = F.min_by(leak, order)
     verdicts = group_totals(leaks, "trace", n_items=F.count("*"), leak=longest)
     leaking = work_table(suspects.join(verdicts, "trace"), "leaking-documents")
     rows = id_and_text(docs).select("doc_id", _text_hash().alias("own_hash"))
@@ -117,32 +130,42 @@ def _is_suspect(doc_id: Column, text_hash: Column, suspects: DataFrame) -> Colum
 
 def _traced(docs: DataFrame, benchmark: DataFrame, rules: LeakRules) -> tuple[DataFrame, DataFrame]:
     """The trace of each different row that holds a benchmark window, and each trace's leaks."""
-    items = id_and_text(benchmark, "item_id").dropna(subset="item_id")
+    items = id_and_text(benchmark, "item_id").withColumn("item_hash", _text_hash())
     known = work_table(_windows(items, rules), "benchmark-windows")
     bloom = docs.sparkSession.sparkContext.broadcast(build_filter(known))
-    known = known.toDF("item_id", "item_tokens", "item_position", "key", "item_slots")
+    widths = dict(known.groupBy("width").count().collect())
+    known = known.withColumnsRenamed({"position": "item_position", "slots": "item_slots"})
     keys = known.select("key").distinct()
-    if known.count() <= MAX_BROADCAST_WINDOWS:
+    if sum(widths.values()) <= MAX_BROADCAST_WINDOWS:
         known, keys = F.broadcast(known), F.broadcast(keys)
     else:
         keys = work_table(keys, "benchmark-keys")
 
     texts = id_and_text(docs).toDF("suspect_id", "text").withColumn("text_hash", _text_hash())
-    traces = work_table(_traces(_windows(texts, rules, bloom).join(keys, "key")), "traces")
+    held = _windows(texts, rules, _Search(sorted(widths), bloom)).join(keys, "key")
+    traces = work_table(_traces(held), "traces")
     windows = traces.select("trace", "windows").distinct().select("trace", F.inline("windows"))
     return traces.drop("windows"), _leaks(windows.join(known, "key"), rules)
 
 
 def _traces(windows: DataFrame) -> DataFrame:
-    """Gather each text's windows, counting positions from the first, and name them by a digest."""
+    """Gather each text's windows and name them by a digest.
+
+    Folding gives template windows positions of their own, so each kind is counted from its first.
+    """
+    has_slots = F.size("slots") > 0
     gathered = windows.groupBy("suspect_id", "text_hash").agg(
-        F.min("position").alias("first"),
-        F.sort_array(F.collect_set(F.struct("position", "key", "slots"))).alias("windows"),
+        F.min(F.when(has_slots, F.col("position"))).alias("first_template"),
+        F.min(F.when(~has_slots, F.col("position"))).alias("first_verbatim"),
+        F.collect_set(F.struct("position", "key", "slots")).alias("windows"),
     )
-    shifted = F.transform(
-        "windows", lambda window: window.withField("position", window.position - F.col("first"))
-    )
-    traces = gathered.select("suspect_id", "text_hash", shifted.alias("windows"))
+
+    def shifted(window: Column) -> Column:
+        first = F.when(F.size(window.slots) > 0, F.col("first_template"))
+        return window.withField("position", window.position - F.coalesce(first, "first_verbatim"))
+
+    in_order = F.sort_array(F.transform("windows", shifted))
+    traces = gathered.select("suspect_id", "text_hash", in_order.alias("windows"))
     return traces.withColumn("trace", F.unhex(F.sha2(F.to_json("windows"), 256)))
 
 
@@ -154,74 +177,86 @@ def _leaks(matched_windows: DataFrame, rules: LeakRules) -> DataFrame:
         lambda old, new: F.struct(old.at, old.value.alias("old"), new.value.alias("new")),
     )
     displacement = F.col("position") - F.col("item_position")
-    passages = matched_windows.groupBy("trace", "item_id", displacement).agg(
-        F.max("item_tokens").alias("item_tokens"),
-        F.collect_set("item_position").alias("starts"),
-        F.collect_set(F.when(F.size("slots") == 0, F.col("item_position"))).alias("verbatim"),
+    pair = ("trace", *_ITEM, "n_tokens")
+    passages = matched_windows.groupBy(*pair, F.size("slots") > 0, displacement).agg(
+        F.collect_set(F.struct("first", "end")).alias("spans"),
         F.array_distinct(F.flatten(F.collect_set(bindings))).alias("bindings"),
     )
-    consistent = _consistency(F.col("bindings")) >= rules.min_consistency
-    starts = F.when(consistent, F.col("starts")).otherwise(F.col("verbatim"))
-    changed = consistent & F.exists("bindings", lambda binding: binding.old != binding.new)
-    matches = passages.groupBy("trace", "item_id").agg(
-        F.max("item_tokens").alias("item_tokens"),
-        F.sort_array(F.flatten(F.collect_set(starts))).alias("starts"),
-        F.bool_or(changed).alias("reparameterised"),
-    )
-    matched = _tokens_covered(F.col("starts"), rules.window)
-    leaks = matches.select(
-        "trace",
-        "item_id",
-        matched.alias("matched_tokens"),
-        (matched / F.col("item_tokens")).alias("matched_share"),
-        "reparameterised",
+    changed = F.exists("bindings", lambda binding: binding.old != binding.new)
+    matched = _tokens_covered(F.sort_array(F.flatten(F.collect_set("spans"))))
+    share = F.col("matched_tokens") / F.col("n_tokens")
+    return (
+        passages.where(_consistency(F.col("bindings")) >= rules.min_consistency)
+        .groupBy(*pair)
+        .agg(matched.alias("matched_tokens"), F.bool_or(changed).alias("reparameterised"))
+        .where((F.col("matched_tokens") >= rules.min_tokens) | (share >= rules.min_share))
+        .select("trace", *_ITEM, "matched_tokens", share.alias("matched_share"), "reparameterised")
     )
-    enough = F.col("matched_tokens") >= rules.min_tokens
-    return leaks.where(enough | (F.col("matched_share") >= rules.min_share))
 
 
-def _windows(texts: DataFrame, rules: LeakRules, bloom: Broadcast | None = None) -> DataFrame:
-    """In place of each `text`, its verbatim and template windows, or those that pass `bloom`."""
+class _Reading(NamedTuple):
+    """A batch read as written or with placeholders, and each token's first one as written."""
+
+    template: Template
+    hashes: np.ndarray
+    edges: np.ndarray
+    with_placeholders: bool
+
+
+def _windows(texts: DataFrame, rules: LeakRules, search: _Search | None = None) -> DataFrame:
+    """In place of each `text`, its windows as an item, or those that a `search` may want."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_batches(batches):
-            yield _batch_windows(batch, rules, bloom.value if bloom else None)
+            for reading in _readings(batch["text"]):
+                for width in search.widths if search else range(1, rules.window + 1):
+                    starts = _window_starts(reading, width, rules, of_items=not search)
+                    keys = window_hashes(reading.hashes, width)[starts]
+                    wanted = might_contain(search.bloom.value, keys) if search else slice(None)
+                    yield _window_rows(batch, reading, width, starts[wanted], keys[wanted])
 
     schema = StructType([*texts.drop("text").schema, *from_arrow_schema(_WINDOW)])
     return texts.mapInArrow(cut, schema)
 
 
-def _batch_windows(
-    batch: pa.RecordBatch, rules: LeakRules, bloom: np.ndarray | None
+def _readings(texts: pa.Array) -> Iterator[_Reading]:
+    written = templates_of(texts)
+    yield _Reading(written, written.values, np.arange(len(written.values) + 1), False)
+    folded, edges = written.folded()
+    yield _Reading(folded, folded.canonical(), edges, True)
+
+
+def _window_starts(reading: _Reading, width: int, rules: LeakRules, of_items: bool) -> np.ndarray:
+    template = reading.template
+    bounds = template.tokens.bounds
+    if of_items and width < rules.window:
+        starts = bounds[:-1][np.diff(bounds) == width]
+    else:
+        starts = template.tokens.window_starts(width)
+    if reading.with_placeholders:
+        slots_before = bounds_of(template.slots != Slot.NONE)
+        n_slots = slots_before[starts + width] - slots_before[starts]
+        return starts[(n_slots > 0) & (n_slots <= width - rules.min_fixed)]
+    return starts if width >= rules.min_fixed else starts[template.is_sentence(starts, width)]
+
+
+def _window_rows(
+    batch: pa.RecordBatch, reading: _Reading, width: int, starts: np.ndarray, keys: np.ndarray
 ) -> pa.RecordBatch:
-    template = templates_of(batch["text"])
-    tokens, is_slot = template.tokens, template.slots != Slot.NONE
-    verbatim = tokens.window_starts(rules.window)
-    slots_before = bounds_of(is_slot)
-    n_slots = slots_before[verbatim + rules.window] - slots_before[verbatim]
-    slotted = verbatim[(n_slots > 0) & (n_slots <= rules.window - rules.min_fixed)]
-    keys = np.concatenate(
-        [
-            window_hashes(template.values, rules.window)[verbatim],
-            window_hashes(template.canonical(), rules.window)[slotted],
-        ]
-    )
-    chosen = np.arange(len(keys)) if bloom is None else might_contain(bloom, keys)
-    starts = np.concatenate([verbatim, slotted])[chosen]
+    tokens, values, slot_types = reading.template
     rows = tokens.text_of(starts)
-
-    inside = np.add.outer(starts, np.arange(rules.window))
-    filled = is_slot[inside] & (chosen >= len(verbatim))[:, None]
+    inside = np.add.outer(starts, np.arange(width))
+    filled = (slot_types[inside] != Slot.NONE) & reading.with_placeholders
     places = (inside - tokens.bounds[rows, None])[filled]
-    slots = pa.StructArray.from_arrays(
-        [places, template.values[inside[filled]].view(np.int64)], ["at", "value"]
-    )
-    owners = batch.drop_columns("text").take(rows)
+    slots = [places, values[inside[filled]].view(np.int64)]
+    slots = pa.StructArray.from_arrays(slots, ["at", "value"])
+    owners, top = batch.drop_columns("text").take(rows), reading.edges[tokens.bounds[rows]]
     columns = [
         *owners.columns,
-        np.diff(tokens.bounds)[rows],
+        *(reading.edges[at] - top for at in (tokens.bounds[rows + 1], starts, starts + width)),
+        np.full(len(starts), width),
         starts - tokens.bounds[rows],
-        keys[chosen].view(np.int64),
+        keys.view(np.int64),
         pa.ListArray.from_arrays(bounds_of(filled.sum(axis=1)), slots),
     ]
     return pa.record_batch(columns, schema=pa.schema([*owners.schema, *_WINDOW]))
@@ -238,7 +273,13 @@ def _consistency(bindings: Column) -> Column:
     return 1 - breaks / F.greatest(F.size(bindings), F.lit(1))
 
 
-def _tokens_covered(starts: Column, window: int) -> Column:
-    following = F.slice(starts, 2, F.size(starts))
-    steps = F.zip_with(starts, following, lambda at, to: F.least(to - at, F.lit(window)))
-    return F.aggregate(steps, F.lit(0).cast("long"), lambda total, step: total + step)
+def _tokens_covered(spans: Column) -> Column:
+    """How many tokens lie in at least one of the sorted spans."""
+
+    def add(so_far: Column, span: Column) -> Column:
+        reach = F.greatest(so_far.reach, span.end)
+        added = reach - F.greatest(so_far.reach, span.first)
+        return F.struct((so_far.total + added).alias("total"), reach.alias("reach"))
+
+    nothing = F.struct(*(F.lit(0).cast("long").alias(name) for name in ("total", "reach")))
+    return F.aggregate(spans, nothing, add).total

@@ -7,7 +7,14 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from visitweave.llm.arrays import Words, between, hash_strings, utf8_bytes, words_where
+from visitweave.llm.arrays import (
+    Words,
+    between,
+    combine,
+    hash_strings,
+    utf8_bytes,
+    words_where,
+)
 
 # Numbers written as English words.
 NUMBER_WORDS = """
@@ -38,6 +45,17 @@ SENTENCE_OPENERS = """
     there these they this to was we what when where which while who why with you
 """.split()
 
+# English number words that an "and" may follow within one number.
+LARGE_NUMBERS = "hundred thousand million billion".split()
+
+# English titles whose full stop doesn't end a name.
+TITLES = "mr mrs ms dr prof st".split()
+
+# The signs that may stand within one name, number or unit, and those that end a sentence. The last
+# bytes of each begin typographic apostrophes, quotes and ideographic stops in UTF-8.
+_JOINING_SIGNS = list(b" -'/\xe2")
+_CLOSING_SIGNS = list(b'.!?:"\r\n\xe2\xe3')
+
 _UNITS = [*UNIT_NAMES, *(f"{name}s" for name in UNIT_NAMES), *UNIT_FORMS]
 
 
@@ -62,9 +80,44 @@ class Template(NamedTuple):
         placeholders = hash_strings(pa.array([f"<{slot.name}>" for slot in Slot]))
         return np.where(self.slots == Slot.NONE, self.values, placeholders[self.slots])
 
+    def folded(self) -> tuple["Template", np.ndarray]:
+        """The template with each name, number or unit of several tokens as one slot with one value.
+
+        The second result has the first old token of every new one, followed by their total.
+        """
+        data, starts, ends, bounds = self.tokens
+        slots = self.slots
+        pairs = np.flatnonzero((slots[1:] == slots[:-1]) & (slots[1:] != Slot.NONE))
+        gap, sign = starts[pairs + 1] - ends[pairs], data[ends[pairs]]
+        one_sign = np.isin(sign, _JOINING_SIGNS) & (gap == np.where(sign < 128, 1, 3))
+        after_title = _is_one_of(self.values[pairs], TITLES) & (gap <= 2)
+        continues = np.zeros(len(slots) + 1, bool)
+        continues[pairs[one_sign | after_title] + 1] = True
+        continues[bounds] = False
+
+        edges = np.flatnonzero(~continues)
+        firsts, later = edges[:-1], np.flatnonzero(continues)
+        values, owner = self.values[firsts], np.searchsorted(edges, later) - 1
+        place = (later - edges[owner]).astype(np.uint64)
+        np.add.at(values, owner, combine(self.values[later], place))
+        tokens = Words(data, starts[firsts], ends[edges[1:] - 1], np.searchsorted(edges, bounds))
+        return Template(tokens, values, slots[firsts]), edges
+
+    def is_sentence(self, firsts: np.ndarray, width: int) -> np.ndarray:
+        """Which of these windows begin with a capital or after a stop, and end at a stop."""
+        data, starts, ends, bounds = self.tokens
+        stop_before = np.append(True, np.isin(data.take(ends, mode="clip"), _CLOSING_SIGNS))
+        stop_before[bounds] = True
+        begins = stop_before[firsts] | between(data[starts[firsts]], "A", "Z")
+        return begins & stop_before[firsts + width]
+
 
 def templates_of(texts: pa.Array) -> Template:
-    """Split texts into tokens and type them. A name is any capitalised word but a common opener."""
+    """Split texts into tokens and type them.
+
+    A name is any word that begins with a capital, such as `Ana` or `McKay`, except common openers
+    and longer words that are all in capitals.
+    """
     tokens = split_tokens(texts)
     spellings, codes = tokens.distinct()
     folded = pc.utf8_lower(spellings)
@@ -74,9 +127,16 @@ def templates_of(texts: pa.Array) -> Template:
 
     data, bounds = utf8_bytes(folded)
     is_number = between(data[bounds[:-1]], "0", "9") | among(NUMBER_WORDS)
-    is_name = _mask(pc.utf8_is_title(spellings)) & ~among(SENTENCE_OPENERS)
+    capital = _mask(pc.utf8_is_upper(pc.utf8_slice_codeunits(spellings, 0, 1)))
+    shouted = _mask(pc.utf8_is_upper(pc.utf8_slice_codeunits(spellings, 1)))
+    is_name = capital & ~shouted & ~among(SENTENCE_OPENERS)
     slots = np.select([is_number, among(_UNITS), is_name], [Slot.NUMBER, Slot.UNIT, Slot.NAME])
-    return Template(tokens, hash_strings(folded)[codes], slots.astype(np.uint8)[codes])
+    values, slots = hash_strings(folded)[codes], slots.astype(np.uint8)[codes]
+    large = np.flatnonzero(among(LARGE_NUMBERS)[codes[:-2]])
+    large = large[tokens.text_of(large) == tokens.text_of(large + 2)]
+    inner = large[_is_one_of(values[large + 1], ["and"]) & (slots[large + 2] == Slot.NUMBER)] + 1
+    slots[inner] = Slot.NUMBER
+    return Template(tokens, values, slots)
 
 
 def split_tokens(texts: pa.Array) -> Words:
@@ -103,5 +163,9 @@ def split_tokens(texts: pa.Array) -> Words:
     return words_where(data, bounds, in_token, cuts)
 
 
+def _is_one_of(values: np.ndarray, words: list[str]) -> np.ndarray:
+    return np.isin(values, hash_strings(pa.array(words)))
+
+
 def _mask(flags: pa.Array) -> np.ndarray:
     return flags.to_numpy(zero_copy_only=False)
