@@ -1,8 +1,10 @@
 """Language identification is accurate on held-out texts, and rejects what it hasn't learnt."""
 
 import random
+import re
 import zlib
 from collections import Counter
+from math import log, sqrt
 
 import numpy as np
 import pyarrow as pa
@@ -46,7 +48,62 @@ def test_each_script_of_a_language_gets_centroids_of_its_own(spark, model):
     result = rows_of(identify_languages(docs, model), "doc_id", "language", "score")
     assert [row[1] for row in result] == ["aa", "aa", "bb"]
     assert min(row[2] for row in result) > 0.9
-    assert np.linalg.norm(model.centroids, axis=1) == pytest.approx(1, abs=1e-4)
+    (panel,) = model.panels()
+    assert np.linalg.norm(panel.centroids, axis=1) == pytest.approx(1, abs=1e-4)
+
+
+def plain_features(text):
+    """How often each hashed n-gram occurs, one character at a time."""
+    spaced = re.sub(" +", " ", "".join(c.lower() if c.isalpha() else " " for c in f" {text} "))
+    counts = Counter()
+    for gram in (spaced[at : at + n] for n in (1, 2, 3) for at in range(len(spaced) - n + 1)):
+        code = 0
+        for sign in gram:
+            code = (code + ord(sign)) * 0x9E3779B1 % 2**32
+        counts[code >> 16] += gram != " "
+    return +counts
+
+
+def test_predictions_are_those_of_plain_dictionaries(spark):
+    examples = {name: [text_in(at, 12, n) for n in range(15)] for at, name in enumerate("abc")}
+    texts = [text for own in examples.values() for text in own]
+    holders = Counter(feature for text in texts for feature in plain_features(text))
+
+    def unit(vector):
+        length = sqrt(sum(value * value for value in vector.values()))
+        return Counter({feature: value / length for feature, value in vector.items()})
+
+    def tf_idf(text):
+        counts = plain_features(text).items()
+        rarity = {f: 1 + log((1 + len(texts)) / (1 + holders[f])) for f, _ in counts}
+        return unit({feature: (1 + log(count)) * rarity[feature] for feature, count in counts})
+
+    def cosine(text, name):
+        return sum(value * centroids[name][feature] for feature, value in tf_idf(text).items())
+
+    centroids = {name: unit(sum(map(tf_idf, own), Counter())) for name, own in examples.items()}
+    asked = [f"{text_in(n % 3, 1 + n % 7, 99 + n)} {text_in(2, n % 4)}" for n in range(30)]
+    asked += ["Quiz, ka!", "γνῶθι σεαυτόν ми", "THR 42 thr"]
+    lang = F.get(F.lit(list(examples)), (F.col("doc_id") / 15).cast("int"))
+    labelled = documents(spark, numbered(texts)).withColumn("lang", lang)
+    model = train_language_model(labelled, clusters=1)
+    result = rows_of(identify_languages(documents(spark, numbered(asked)), model, 2))
+    for text, (_, nearest, score, rejected, _) in zip(asked, result, strict=True):
+        assert nearest == max(examples, key=lambda name: cosine(text, name))
+        assert score == pytest.approx(cosine(text, nearest), abs=1e-5)
+        typical = np.quantile([cosine(own, nearest) for own in examples[nearest]], 0.01)
+        assert rejected == (score < 0.75 * typical)
+    assert {row[3] for row in result} == {False, True}
+
+
+def test_hundreds_of_languages_are_learnt_and_ties_go_to_the_first_name(spark):
+    # Each made-up language has three ideographs of its own, but the last writes like the second.
+    texts = ["".join(chr(0x4E00 + 3 * n + k) for k in range(3)) for n in [*range(299), 1]]
+    docs = documents(spark, numbered(texts))
+    model = train_language_model(docs.withColumn("lang", F.format_string("l%03d", "doc_id")))
+    for panel_centroids in (language.PANEL_CENTROIDS, 300):
+        predicted = rows_of(identify_languages(docs, model, panel_centroids), "doc_id", "language")
+        assert [name for _, name in predicted] == [f"l{n:03d}" for n in [*range(299), 1]]
 
 
 def test_far_texts_are_rejected_and_whole_texts_count(spark, model):

@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -13,11 +14,16 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from visitweave.llm.arrays import bounds_of, text_batches
 from visitweave.llm.frames import id_and_text, whole_text
 from visitweave.llm.ngrams import FEATURES, Vectors, ngram_counts, spherical_k_means
+from visitweave.operators.ranking import number_sorted
+from visitweave.operators.skew import salted_join
+from visitweave.storage import checkpoint, work_table
 
 UNDETERMINED = "und"
-MAX_LANGUAGES = 256
+# A panel of so many centroids takes 64 MB.
+PANEL_CENTROIDS = 256
 # A language accepts texts down to this share of the cosine that 99% of its own examples reach.
 ACCEPTED_SHARE = 0.75
+MAX_BROADCAST_LANGUAGES = 1_000_000
 _BATCH_BYTES = 256 << 10
 _CENTROID = pa.schema(
     [
@@ -27,26 +33,35 @@ _CENTROID = pa.schema(
         ("centroid", pa.binary()),
     ]
 )
-_PREDICTION = pa.schema(
-    [
-        ("doc_id", pa.int64()),
-        ("nearest", pa.string()),
-        ("score", pa.float64()),
-        ("rejected", pa.bool_()),
-    ]
-)
+_NEAREST = pa.schema({"nearest": pa.string(), "cosine": pa.float64(), "radius": pa.float64()})
 
 
-@dataclass(frozen=True)
-class LanguageModel:
+class Panel(NamedTuple):
     """Centroids with their languages, and the cosine distance up to which each accepts a text."""
 
-    idf: np.ndarray
     centroids: np.ndarray
-    languages: tuple[str, ...]
+    languages: np.ndarray
     radii: np.ndarray
 
 
+@dataclass(frozen=True)
+class LanguageModel:
+    """Inverse document frequencies, and a table of `size` centroids numbered by language."""
+
+    idf: np.ndarray
+    centroids: DataFrame
+    size: int
+
+    def panels(self, size: int = PANEL_CENTROIDS) -> Iterator[Panel]:
+        """The centroids in parts that are small enough to broadcast, each fetched when needed."""
+        for first in range(1, self.size + 1, size):
+            wanted = self.centroids.where(F.col("number").between(first, first + size - 1))
+            rows = wanted.toArrow().sort_by("number")
+            values = np.frombuffer(b"".join(rows["centroid"].to_pylist()), "<f4")
+            languages, radii = (rows[name].to_numpy() for name in ("lang", "radius"))
+            yield Panel(values.reshape(-1, FEATURES), languages, radii)
+
+
 def train_language_model(
     labelled: DataFrame, clusters: int = 4, sample_per_language: int = 2000
 ) -> LanguageModel:
@@ -54,7 +69,7 @@ def train_language_model(
 
     Document frequencies are counted over all labelled texts. Each language's `clusters` centroids
     are then fitted, in a task of its own, on at most `sample_per_language` of them, drawn by hash.
-    The model takes a quarter of a megabyte per centroid, for at most `MAX_LANGUAGES` languages.
+    The model takes a quarter of a megabyte per centroid, and may know any number of languages.
 
     A repeated row is drawn only once, so it can't crowd out the others. Rows with a null language
     or without a letter teach nothing. If none is left, the model knows no language.
@@ -64,28 +79,28 @@ def train_language_model(
         F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << 52)).alias("draw"),
         whole_text().alias("text"),
     ).where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    sizes = dict(examples.groupBy("lang").count().limit(MAX_LANGUAGES + 1).collect())
-    if len(sizes) > MAX_LANGUAGES:
-        raise ValueError(f"The column lang holds more than {MAX_LANGUAGES} different values.")
-    idf = _inverse_document_frequencies(examples, sum(sizes.values()))
-    fitted = []
-    if sizes:
-        # Twice the wanted share is drawn, and each language's task keeps the lowest draws.
-        shares = [x for lang, n in sizes.items() for x in (lang, 2 * sample_per_language / n)]
-        drawn = F.col("draw") / (1 << 52) < F.create_map(*map(F.lit, shares))[F.col("lang")]
-        sample = examples.where(drawn).distinct()
-        centroids = _centroids(sample, idf, clusters, sample_per_language)
-        fitted = sorted(centroids.collect())
-    return LanguageModel(
-        idf,
-        np.frombuffer(b"".join(row.centroid for row in fitted), "<f4").reshape(-1, FEATURES),
-        tuple(row.lang for row in fitted),
-        np.array([row.radius for row in fitted]),
-    )
-
-
-def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """Compare each whole text with every centroid, in one pass without a shuffle.
+    keyed = examples.withColumn("key", F.xxhash64("lang"))
+    sizes = checkpoint(keyed.groupBy("key").count())
+    n_languages, n_examples = sizes.agg(F.count("*"), F.sum("count")).first()
+    idf = _inverse_document_frequencies(examples, n_examples or 0)
+    if n_languages <= MAX_BROADCAST_LANGUAGES:
+        sized = keyed.join(F.broadcast(sizes), "key")
+    else:
+        sized = salted_join(keyed, sizes, ["key"], spread_by="draw")
+    # Twice the wanted share is drawn, and each language's task keeps the lowest draws.
+    drawn = F.col("draw") / (1 << 52) < 2 * sample_per_language / F.col("count")
+    sample = sized.where(drawn).select(examples.columns).distinct()
+    centroids = work_table(_centroids(sample, idf, clusters, sample_per_language), "centroids")
+    return LanguageModel(idf, *number_sorted(centroids, "number", "lang", "cluster"))
+
+
+def identify_languages(
+    docs: DataFrame, model: LanguageModel, panel_centroids: int = PANEL_CENTROIDS
+) -> DataFrame:
+    """Compare each whole text with every centroid, without a shuffle.
+
+    That takes one pass over the texts for every `panel_centroids`, which bounds what is broadcast
+    and has no effect on the result.
 
     Returns `doc_id`, the language of the `nearest` centroid, the cosine with it as `score`, whether
     the text is `rejected` as too far from it, and `language`, which is `und` for rejected texts.
@@ -95,25 +110,37 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     alone, so null and repeated ids pass through. An empty table gives no rows. Other
     columns are ignored.
     """
-    idf = model.idf
-    languages = np.array([UNDETERMINED, *model.languages], object)
-    radii = np.append(0, model.radii)
-    centroids = docs.sparkSession.sparkContext.broadcast(model.centroids)
-
-    def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    nothing = {"nearest": F.lit(UNDETERMINED), "cosine": F.lit(-1.0), "radius": F.lit(0.0)}
+    best = id_and_text(docs).withColumns(nothing)
+    for done, panel in enumerate(model.panels(panel_centroids), 1):
+        is_last = done * panel_centroids >= model.size
+        best = _with_nearer(best, model.idf, panel, keep_text=not is_last)
+        best = best if is_last else work_table(best, "nearest-centroids")
+    score = F.round(F.least(F.greatest("cosine", F.lit(0.0)), F.lit(1.0)), 6)
+    rejected = 1 - score > F.col("radius")
+    accepted = F.when(rejected, UNDETERMINED).otherwise(F.col("nearest"))
+    predicted = best.select("doc_id", "nearest", score, rejected, accepted)
+    return predicted.toDF("doc_id", "nearest", "score", "rejected", "language")
+
+
+def _with_nearer(best: DataFrame, idf: np.ndarray, panel: Panel, keep_text: bool) -> DataFrame:
+    """Replace each text's nearest centroid so far, if one of the panel's is nearer."""
+    shared = best.sparkSession.sparkContext.broadcast(tuple(panel))
+    carried = {"doc_id": pa.int64(), "text": pa.string()} if keep_text else {"doc_id": pa.int64()}
+    schema = pa.schema([*pa.schema(carried), *_NEAREST])
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        centroids, languages, radii = shared.value
         for batch in text_batches(batches, _BATCH_BYTES):
-            nearest, score = np.zeros(batch.num_rows, int), np.zeros(batch.num_rows)
-            if len(centroids.value):
-                vectors = ngram_counts(batch["text"]).tf_idf(idf)
-                cosines = vectors.cosines(centroids.value)
-                nearest = np.where(np.diff(vectors.bounds) > 0, cosines.argmax(axis=1) + 1, 0)
-                score = cosines.max(axis=1).astype(float).clip(0, 1).round(6)
-            columns = [batch["doc_id"], languages[nearest], score, 1 - score > radii[nearest]]
-            yield pa.record_batch(columns, schema=_PREDICTION)
-
-    predicted = id_and_text(docs).mapInArrow(predict, from_arrow_schema(_PREDICTION))
-    accepted = F.when(F.col("rejected"), UNDETERMINED).otherwise(F.col("nearest"))
-    return predicted.withColumn("language", accepted)
+            vectors = ngram_counts(batch["text"]).tf_idf(idf)
+            cosines = vectors.cosines(centroids)
+            chosen, cosine = cosines.argmax(axis=1), cosines.max(axis=1)
+            nearer = (np.diff(vectors.bounds) > 0) & (cosine > batch["cosine"].to_numpy())
+            found = zip(_NEAREST.names, (languages[chosen], cosine, radii[chosen]))
+            updated = (np.where(nearer, new, batch[name]) for name, new in found)
+            yield pa.record_batch([*batch.select(list(carried)).columns, *updated], schema=schema)
+
+    return best.mapInArrow(compare, from_arrow_schema(schema))
 
 
 def _inverse_document_frequencies(examples: DataFrame, n_examples: int) -> np.ndarray:
