@@ -105,6 +105,26 @@ def test_filtering_keeps_all_columns_and_takes_an_empty_table(spark):
     assert quality.rule_ablations(build_ledger(documents(spark, []))).count() == 0
 
 
+def test_a_saved_ledger_gives_the_documents_of_any_policy(spark, tmp_path):
+    docs = documents(spark, [(1, GOOD), (None, GOOD.upper()), (2, None)])
+    quality.build_document_ledger(docs, str(tmp_path))
+    ledger = spark.read.parquet(str(tmp_path))
+    for policy, kept in [(quality.MINIMAL_POLICY, [(1,), (None,)]), (quality.FORM_POLICY, [(1,)])]:
+        result = quality.kept_documents(ledger, policy)
+        assert result.columns == docs.columns and rows_of(result, "doc_id") == kept
+
+
+def test_the_ablations_of_the_corpus_follow_from_its_verdicts(spark, data_dir):
+    bits = [row.failure_bits for row in queries.quality_verdicts(spark, data_dir).collect()]
+    policies = {policy.version: quality.rule_mask(*policy.rules) for policy in quality.POLICIES}
+    ablations = queries.quality_ablations(spark, data_dir).collect()
+    assert len(ablations) == len(policies) * len(quality.RULES)
+    for row in ablations:
+        policy, rule = policies[row.policy_version], quality.rule_mask(row.rule)
+        kept = [sum(not own & mask for own in bits) for mask in (policy & ~rule, policy | rule)]
+        assert row.n_decided == kept[0] - kept[1]
+
+
 def test_verdicts_agree_with_the_labels(spark, data_dir):
     verdicts = {row.doc_id: row for row in queries.quality_verdicts(spark, data_dir).collect()}
 

@@ -9,6 +9,7 @@ from visitweave.storage import save_new_table
 
 QUERIES = (
     queries.quality_verdicts,
+    queries.quality_ablations,
     queries.predicted_languages,
     queries.near_duplicates,
     queries.repeated_passages,

@@ -97,6 +97,18 @@ def build_ledger(
     return save_new_table(ledger, path) if path else work_table(ledger, "quality-ledger")
 
 
+def build_document_ledger(
+    docs: DataFrame, path: str | None = None, insults: Sequence[str] = INSULTS
+) -> DataFrame:
+    """Like `build_ledger`, but each entry has its whole document, as `row`, in place of the id.
+
+    That costs a copy of the corpus. In return `kept_documents` applies any policy by one scan, with
+    no join and no rule evaluated again. Ablations still read only the ledger's own columns.
+    """
+    ledger = _evaluated(docs, F.struct("*").alias("row"), insults)
+    return save_new_table(ledger, path) if path else work_table(ledger, "quality-ledger")
+
+
 def apply_policy(ledger: DataFrame, policy: Policy = CURRENT_POLICY) -> DataFrame:
     """The ledger with `policy_version` and that policy's verdict, `kept`."""
     return ledger.withColumns({"policy_version": F.lit(policy.version), "kept": policy.keeps()})
@@ -106,7 +118,11 @@ def keep_good_documents(
     docs: DataFrame, policy: Policy = CURRENT_POLICY, insults: Sequence[str] = INSULTS
 ) -> DataFrame:
     """The rows that `policy` keeps. Each carries its ledger entry along, so nothing is shuffled."""
-    ledger = _evaluated(docs, F.struct("*").alias("row"), insults)
+    return kept_documents(_evaluated(docs, F.struct("*").alias("row"), insults), policy)
+
+
+def kept_documents(ledger: DataFrame, policy: Policy = CURRENT_POLICY) -> DataFrame:
+    """The documents of `build_document_ledger` that `policy` keeps, with all their columns."""
     return apply_policy(ledger, policy).where("kept").select("row.*")
 
 

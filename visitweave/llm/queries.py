@@ -79,6 +79,11 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def quality_ablations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each policy and rule, the documents that fail it and those that it alone decides."""
+    return quality.rule_ablations(quality.build_ledger(_documents(spark, data_dir)))
+
+
 def shard_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's place in 24 shards that are balanced by bytes.
 
