@@ -167,6 +167,47 @@ def test_repeated_rows_are_each_packed_and_sequences_are_padded(spark, path, tok
     assert (sequence.n_tokens, sequence.offsets) == (6, [0, 3])
 
 
+def test_a_sequence_whose_length_is_a_power_of_two_is_not_padded(spark, path, tokenizer):
+    pieces = pack_documents(documents(spark, [(1, "hello big world")]), path)
+    (sequence,) = assemble_sequences(pieces, pad_id=9).collect()
+    assert np.frombuffer(sequence.ids, "<u4").tolist() == [*ids_of(tokenizer, "hello big world"), 0]
+    assert sequence.n_tokens == 4
+
+
+def by_scanning_every_window(lengths, size, open_windows, max_padding):
+    """The closed and the open windows, each as the document that every token came from."""
+    closed, waiting = [], []
+    for doc_id, length in enumerate(lengths):
+        closed += [[doc_id] * size for _ in range(length // size)]
+        rest = length % size
+        while rest:
+            fitting = [window for window in waiting if len(window) + rest <= size]
+            if fitting or len(waiting) == open_windows:
+                window = max(fitting or waiting, key=len)
+                waiting.remove(window)
+            else:
+                window = []
+            room = size - len(window)
+            taken = rest if rest <= room else room * (room > max_padding)
+            (waiting if rest < room else closed).append(window + [doc_id] * taken)
+            rest -= taken
+    return closed, waiting
+
+
+@given(st.lists(st.integers(1, 40), max_size=60), st.integers(1, 5), st.integers(0, 6))
+@settings(database=None, deadline=None, max_examples=300)
+def test_placement_is_that_of_scanning_every_window(lengths, open_windows, max_padding):
+    def owners(window):
+        return [piece.doc_id for piece in window.pieces for _ in range(piece.length)]
+
+    packer = BestFitPacker(PackingRules(16, open_windows, max_padding))
+    pieces = (Piece(n, 0, length, bytes(4 * length)) for n, length in enumerate(lengths))
+    emitted = [owners(window) for piece in pieces for window in packer.place(piece)]
+    closed, waiting = by_scanning_every_window(lengths, 16, open_windows, max_padding)
+    assert emitted == closed
+    assert sorted(map(owners, packer.windows)) == sorted(waiting)
+
+
 def test_no_documents_give_no_pieces(spark, path):
     assert pack_documents(documents(spark, []), path).count() == 0
 

@@ -184,7 +184,8 @@ def assemble_sequences(
 ) -> DataFrame:
     """One row per sequence: its padded `ids`, `n_tokens`, and the `offsets` at which pieces start.
 
-    The offsets are what a trainer needs to keep attention inside each document.
+    A sequence is padded to the full length, unless its own is a power of two. The offsets are what
+    a trainer needs to keep attention inside each document.
     """
     in_order = F.sort_array(F.collect_list(F.struct("offset", "ids")))
     sequences = pieces.groupBy("sequence_id").agg(
@@ -192,11 +193,13 @@ def assemble_sequences(
     )
     ids = F.aggregate("pieces.ids", F.lit(b""), lambda head, tail: F.concat(head, tail))
     padding = F.lit(pad_id.to_bytes(ID_BYTES, "little"))
+    own_length = F.col("n_tokens")
+    length = F.when(F.bit_count(own_length) == 1, own_length).otherwise(rules.sequence_length)
     return sequences.select(
         "sequence_id",
         "n_tokens",
         F.col("pieces.offset").alias("offsets"),
-        F.rpad(ids, rules.sequence_length * ID_BYTES, padding).alias("ids"),
+        F.rpad(ids, (length * ID_BYTES).cast("int"), padding).alias("ids"),
     )
 
 
