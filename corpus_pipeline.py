@@ -17,7 +17,7 @@ from visitweave.llm.decontamination import drop_contaminated
 from visitweave.llm.encoding import tokenizer_file
 from visitweave.llm.near_duplicates import drop_near_duplicates
 from visitweave.llm.packing import assemble_sequences, pack_documents
-from visitweave.llm.quality import keep_good_documents
+from visitweave.llm.quality import build_document_ledger, kept_documents
 from visitweave.llm.queries import PACKING_TOKENIZER
 from visitweave.llm.secret_scan import redact_secrets
 from visitweave.session import start_session
@@ -28,9 +28,10 @@ from visitweave.storage import save_new_table, work_table
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the current quality policy rejects, null and empty ones included.
 
-    Each row is judged alone, so null and repeated ids play no part.
+    Each row is judged alone, so null and repeated ids play no part. The ledger stays in the shared
+    folder, as `quality-ledger-…`, so another policy or the ablations need not judge any text again.
     """
-    return keep_good_documents(docs)
+    return kept_documents(build_document_ledger(docs))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
