@@ -74,6 +74,23 @@ CODED_COLUMNS = (
 )
 LABEL_COLUMNS = tuple(column.label for column in CODED_COLUMNS)
 
+
+def coded_columns(mappings: Iterable[CodedColumn] = ()) -> tuple[CodedColumn, ...]:
+    """The standard coded columns, where each mapping replaces the one with its label or is new."""
+    columns = (CodedColumn(*column) for column in (*CODED_COLUMNS, *mappings))
+    by_label = {column.label: column for column in columns}
+    given_up = {old.code for old in CODED_COLUMNS if by_label[old.label].code != old.code}
+    if reused := {column.code for column in by_label.values()} & (given_up | set(by_label)):
+        raise ValueError(f"The mappings give two meanings to {', '.join(sorted(reused))}.")
+    return tuple(by_label.values())
+
+
+def own_names(names: Iterable[str], mappings: Iterable[CodedColumn]) -> list[str]:
+    """What a source with these mappings calls the standard columns `names`."""
+    own = {old.code: new.code for old, new in zip(CODED_COLUMNS, coded_columns(mappings))}
+    return [own.get(name, name) for name in names]
+
+
 # What grouping says about an episode's encounter.
 ENCOUNTER_COLUMNS = (
     "enctr_start_date",
