@@ -1,5 +1,7 @@
 """What labels and codes say about a visit. No test here is ever null: unknown counts as no."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -28,7 +30,8 @@ TERMINAL_SEPARATIONS = (
 DEATH_SEPARATIONS = ("Admitted: Died in ED", "Dead on Arrival")
 
 # Separation labels of patients who left before their treatment was complete.
-WALK_OUT_SEPARATIONS = ("Departed: Did not wait", "Departed: Left at own risk")
+DID_NOT_WAIT = "Departed: Did not wait"
+WALK_OUT_SEPARATIONS = (DID_NOT_WAIT, "Departed: Left at own risk")
 
 # Triage codes, most urgent first.
 TRIAGE_CODES = ("1", "2", "3", "4", "5")
@@ -45,9 +48,9 @@ def holds(condition: Column) -> Column:
     return F.coalesce(condition, F.lit(False))
 
 
-def is_transfer(separation: Column) -> Column:
-    """Whether the separation label records a transfer."""
-    return holds(separation.isin(*TRANSFER_SEPARATIONS))
+def is_transfer(separation: Column, transfer_modes: Sequence[str]) -> Column:
+    """Whether the separation label is one of those that record a transfer."""
+    return holds(separation.isin(list(transfer_modes)))
 
 
 def is_admission(separation: Column) -> Column:
@@ -65,11 +68,15 @@ def is_walk_out(separation: Column) -> Column:
     return holds(separation.isin(*WALK_OUT_SEPARATIONS))
 
 
-def separation_class(separation: Column) -> Column:
+def separation_class(
+    separation: Column,
+    transfer_modes: Sequence[str] = TRANSFER_SEPARATIONS,
+    terminal_modes: Sequence[str] = TERMINAL_SEPARATIONS,
+) -> Column:
     """`transfer`, `terminal` or `other`. A terminal separation doesn't end an encounter."""
     return (
-        F.when(is_transfer(separation), "transfer")
-        .when(separation.isin(*TERMINAL_SEPARATIONS), "terminal")
+        F.when(is_transfer(separation, transfer_modes), "transfer")
+        .when(separation.isin(list(terminal_modes)), "terminal")
         .otherwise("other")
     )
 

@@ -4,18 +4,26 @@ Hospitals record local time without a zone. Everything here stays in `timestamp_
 the session's time zone nor daylight saving can move a visit or change the length of a day.
 """
 
+from collections.abc import Iterable, Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from visitweave.functions.spellings import (
+    MONTH_NAMES,
+    STANDARD_DATE_FORMATS,
+    STANDARD_TIME_FORMATS,
+    Spelling,
+    date_spelling,
+    time_spelling,
+)
 from visitweave.functions.text import trimmed
 from visitweave.rules import SECONDS_PER_HOUR
 
 # D/M/Y, D-Mon-Y or DMonY, with a year of two or four digits; and H:M:S.
 _DATE_PATTERN = r"^\d\d?(?:/\d\d?/|-[A-Za-z]{3}-|[A-Za-z]{3})\d\d(?:\d\d)?\z"
 _TIME_PATTERN = r"^\d\d?:\d\d?:\d\d?\z"
-# The start of D-M-Y or D.M.Y.
-_OTHER_SEPARATORS = r"^(\d\d?)([-.])(\d\d?)\2"
-_MONTH_NAMES = "jan,feb,mar,apr,may,jun,jul,aug,sep,oct,nov,dec"
+_SHORT_MONTHS = ",".join(name[:3] for name in MONTH_NAMES)
 # Two-digit years from this one on belong to the twentieth century.
 _FIRST_OLD_YEAR = "69"
 
@@ -30,7 +38,7 @@ _PARSE_SQL = f"""
             substr(_date, -2), '-',
             CASE WHEN contains(_date, '/') THEN substring_index(substr(_padded, 4, 2), '/', 1)
                  ELSE string(find_in_set(
-                     lower(substr(_padded, if(contains(_date, '-'), 4, 3), 3)), '{_MONTH_NAMES}'))
+                     lower(substr(_padded, if(contains(_date, '-'), 4, 3), 3)), '{_SHORT_MONTHS}'))
                  END, '-',
             substr(_padded, 1, 2), ' ', _time
         ) AS timestamp_ntz)
@@ -39,18 +47,35 @@ _PARSE_SQL = f"""
 _PAD_DAY_SQL = "if(substr(_date, 2, 1) BETWEEN '0' AND '9', _date, concat('0', _date))"
 
 
+def _respelled(text: Column, spellings: Iterable[Spelling]) -> Column:
+    """`text` in a standard spelling, by the first of `spellings` that has its shape; else null."""
+    return F.coalesce(
+        *(
+            F.when(text.rlike(pattern), F.regexp_replace(text, pattern, standard))
+            for pattern, standard in spellings
+        )
+    )
+
+
 def parse_day_first(
-    rows: DataFrame, date_column: str, time_column: str, into: str, more_spellings: bool = False
+    rows: DataFrame,
+    date_column: str,
+    time_column: str,
+    into: str,
+    date_formats: Sequence[str] = STANDARD_DATE_FORMATS,
+    time_formats: Sequence[str] = STANDARD_TIME_FORMATS,
 ) -> DataFrame:
-    """Combine day-first date text and time text into the column `into`; null if unreadable.
+    """Combine date text and time text into the column `into`; null if unreadable.
 
-    Accepts `05/01/2024`, `5/1/24`, `5-Jan-2024` and `05JAN2024`, with `08:30:00` or `8:30:00`. With
-    `more_spellings`, two hyphens or two dots may stand for the slashes.
+    By default it accepts `05/01/2024`, `5/1/24`, `5-Jan-2024` and `05JAN2024`, with `08:30:00` or
+    `8:30:00`. Other formats, as `spellings` describes them, are rewritten to these first.
     """
-    date = trimmed(date_column)
-    if more_spellings:
-        date = F.regexp_replace(date, _OTHER_SEPARATORS, "$1/$3/")
-    parts = {"_date": date, "_time": trimmed(time_column)}
+    date, time = trimmed(date_column), trimmed(time_column)
+    if tuple(date_formats) != STANDARD_DATE_FORMATS:
+        date = _respelled(date, map(date_spelling, date_formats))
+    if tuple(time_formats) != STANDARD_TIME_FORMATS:
+        time = _respelled(time, map(time_spelling, time_formats))
+    parts = {"_date": date, "_time": time}
     return (
         rows.withColumns(parts)
         .withColumn("_padded", F.expr(_PAD_DAY_SQL))

@@ -14,12 +14,13 @@ Such visits are grouped with each other, by age, complaint and place.
 """
 
 from collections.abc import Sequence
+from dataclasses import replace
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from visitweave.functions.clinical import diagnosis_group, holds, is_transfer, plausible_age
+from visitweave.functions.clinical import diagnosis_group, holds, plausible_age
 from visitweave.functions.times import as_hours, epoch_seconds
 from visitweave.operators.periods import summarise_periods
 from visitweave.operators.prepare import first_per_key
@@ -27,12 +28,11 @@ from visitweave.operators.skew import salted_join
 from visitweave.operators.timelines import SECOND, Summary
 from visitweave.operators.unidentified import COMPARED, group_unidentified
 from visitweave.rules import SECONDS_PER_DAY, EncounterRules
-from visitweave.schema import AREA, DIAGNOSIS, FACILITY, PLACEHOLDER_PPN, SEPARATION
+from visitweave.schema import AREA, DIAGNOSIS, FACILITY, PLACEHOLDER_PPN
 from visitweave.storage import checkpoint
 from visitweave.visits import Visits
 
 _DECOY_SHIFT = 14 * SECONDS_PER_DAY
-_WITHIN_A_DAY = EncounterRules(episode_hours=24, transfer_hours=24)
 
 
 class Evidence(NamedTuple):
@@ -54,7 +54,7 @@ EVIDENCE = (
 )
 
 
-def _with_clues(visits: DataFrame, sent_on_if: int) -> DataFrame:
+def _with_clues(visits: DataFrame, rules: EncounterRules, sent_on_if: int) -> DataFrame:
     """One row per visit and way in which it could be linked, with a hash of what must agree.
 
     `side` is where the identified visit must lie: -1 before, 1 after, 0 either. On the side
@@ -66,7 +66,7 @@ def _with_clues(visits: DataFrame, sent_on_if: int) -> DataFrame:
         values = [age, *map(F.col, evidence.shared)]
         usable = F.least(*(value.isNotNull() for value in values))
         if side == sent_on_if:
-            usable &= is_transfer(F.col(SEPARATION))
+            usable &= rules.is_transfer()
         key = F.when(usable, F.xxhash64(F.lit(strength), F.lit(side), *values))
         return F.struct(F.lit(strength).alias("step"), F.lit(side).alias("side"), key.alias("clue"))
 
@@ -85,7 +85,7 @@ def _best_candidates(unidentified: DataFrame, identified: Visits) -> DataFrame:
     shifted = epoch_seconds(F.col("arrival_dtg")) + F.col("decoy").cast("int") * _DECOY_SHIFT
     days = F.array(F.when(side <= 0, moment - SECONDS_PER_DAY + 1), F.when(side >= 0, moment))
     probes = (
-        _with_clues(unidentified.dropna(subset="arrival_dtg"), sent_on_if=1)
+        _with_clues(unidentified.dropna(subset="arrival_dtg"), identified.rules, sent_on_if=1)
         .withColumn("decoy", F.explode(F.lit([False, True])))
         .select("source_row", "decoy", "step", "side", "clue", shifted.alias("moment"))
         .withColumn("period_start", F.explode(F.array_compact(days)))
@@ -94,7 +94,8 @@ def _best_candidates(unidentified: DataFrame, identified: Visits) -> DataFrame:
     values = {"ppn": "ppn", "at": SECOND, "enctr": "enctr"}
     ranges = {f"lowest_{name}": Summary(F.min, F.col(value)) for name, value in values.items()}
     ranges |= {f"highest_{name}": Summary(F.max, F.col(value)) for name, value in values.items()}
-    found = summarise_periods(probes, _with_clues(episodes, sent_on_if=-1), SECONDS_PER_DAY, ranges)
+    events = _with_clues(episodes, identified.rules, sent_on_if=-1)
+    found = summarise_periods(probes, events, SECONDS_PER_DAY, ranges)
 
     # One patient's encounter numbers rise with time, so the nearest visit has the extreme of both.
     def nearest(name: str) -> Column:
@@ -111,12 +112,13 @@ def _best_candidates(unidentified: DataFrame, identified: Visits) -> DataFrame:
     return first_per_key(by_evidence, ["source_row", "decoy"], "step")
 
 
-def _groups(unidentified: DataFrame) -> DataFrame:
+def _groups(unidentified: DataFrame, rules: EncounterRules) -> DataFrame:
     """The grouped visits, with the chance that no stranger of their profile came that day."""
     profile = ["age_recode", DIAGNOSIS, AREA]
     span = F.datediff(F.max("arrival_dtg"), F.min("arrival_dtg")) + 1
     days = unidentified.agg(span).first()[0] or 1
-    members = unidentified.join(group_unidentified(unidentified, _WITHIN_A_DAY), "source_row")
+    within_a_day = replace(rules, episode_hours=24, transfer_hours=24)
+    members = unidentified.join(group_unidentified(unidentified, within_a_day), "source_row")
     alike = unidentified.groupBy(*profile).agg(F.count("*").alias("alike"))
     strangers = F.greatest(F.col("alike") - F.col("group_size"), F.lit(0))
     return salted_join(members, alike, profile, nulls_match=True).select(
@@ -170,7 +172,7 @@ def link_unidentified_episodes(
         "gap_hours": as_hours(F.col("nearest.gap")),
         "confidence": F.col("confidence"),
     }
-    grouped = unidentified.join(_groups(unidentified), "source_row", "left")
+    grouped = unidentified.join(_groups(unidentified, visits.rules), "source_row", "left")
     return grouped.join(links, "source_row", "left").select(
         "source_row",
         "ppn",

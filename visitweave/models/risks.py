@@ -14,8 +14,6 @@ from visitweave.functions.clinical import (
     diagnosis_group,
     holds,
     is_admission,
-    is_transfer,
-    separation_class,
 )
 from visitweave.functions.times import as_hours, seconds_between, wall_clock
 from visitweave.models.classifier import save_and_load, score, train_classifier
@@ -71,10 +69,10 @@ def predict_transfer(visits: Visits, cut_off: date, model_path: str) -> DataFram
     episodes = visits.timelines(*_KNOWN_ON_ARRIVAL, "age_recode", SEPARATION).with_neighbours(
         lambda near: {
             "since_previous": near.seconds_since(),
-            "previous_ending": near.before(separation_class(F.col(SEPARATION))),
+            "previous_ending": near.before(visits.rules.separation_class()),
         }
     )
-    kept = ("source_row", "ppn", is_transfer(F.col(SEPARATION)).alias("was_transferred"))
+    kept = ("source_row", "ppn", visits.rules.is_transfer().alias("was_transferred"))
     examples = checkpoint(_examples(episodes.to_frame(), features, *kept, "arrival_dtg"))
 
     past = F.col("arrival_dtg") < wall_clock(cut_off)

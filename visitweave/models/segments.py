@@ -5,7 +5,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from visitweave.functions.clinical import is_admission, is_transfer, is_urgent
+from visitweave.functions.clinical import is_admission, is_urgent
 from visitweave.schema import SEPARATION
 from visitweave.storage import checkpoint
 from visitweave.visits import Visits
@@ -22,7 +22,7 @@ def patient_profiles(visits: Visits) -> DataFrame:
     def profile(episodes: DataFrame) -> DataFrame:
         return episodes.groupBy("ppn").agg(
             F.log(F.count_if("opens_encounter")).alias("log_encounters"),
-            share(is_transfer(F.col(SEPARATION))).alias("transfer_share"),
+            share(visits.rules.is_transfer()).alias("transfer_share"),
             share(is_admission(F.col(SEPARATION))).alias("admitted_share"),
             share(is_urgent(F.col("triage_category"))).alias("urgent_share"),
         )

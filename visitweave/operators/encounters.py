@@ -11,7 +11,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from visitweave.functions.clinical import facilities_differ, holds, is_transfer
+from visitweave.functions.clinical import facilities_differ, holds
 from visitweave.functions.times import parse_day_first, plus_seconds
 from visitweave.operators.prepare import is_valid
 from visitweave.operators.timelines import (
@@ -24,7 +24,7 @@ from visitweave.operators.timelines import (
     whole,
 )
 from visitweave.rules import DEFAULT_RULES, SECONDS_PER_HOUR, EncounterRules, TransferRule
-from visitweave.schema import ENCOUNTER_COLUMNS, FACILITY, SEPARATION
+from visitweave.schema import DIAGNOSIS, ENCOUNTER_COLUMNS, FACILITY
 
 _LINK_FACTS = (
     "_since_previous",
@@ -42,13 +42,13 @@ class Boundaries(NamedTuple):
     opens: Column
 
 
-def transferred_in(near: Neighbours) -> Column:
+def transferred_in(near: Neighbours, rules: EncounterRules) -> Column:
     """Whether the visit before an episode ended in a transfer at another facility."""
     moved = facilities_differ(near.before(FACILITY), F.col(FACILITY))
-    return moved & near.before(is_transfer(F.col(SEPARATION)))
+    return moved & near.before(rules.is_transfer())
 
 
-def with_link_facts(timelines: Timelines, uses_transfers: bool = True) -> Timelines:
+def with_link_facts(timelines: Timelines, rules: EncounterRules) -> Timelines:
     """Add what every rule needs to know about an episode's neighbours, whatever its limits."""
 
     def facts(near: Neighbours) -> dict[str, Column]:
@@ -57,10 +57,10 @@ def with_link_facts(timelines: Timelines, uses_transfers: bool = True) -> Timeli
             "_until_next": near.seconds_until(),
             "_until_second_next": near.seconds_until(2),
         }
-        if uses_transfers:
-            sent_on = is_transfer(F.col(SEPARATION))
+        if rules.uses_transfers:
+            sent_on = rules.is_transfer()
             moved_before = facilities_differ(near.before(FACILITY, 2), near.before(FACILITY))
-            columns["_transferred_in"] = transferred_in(near)
+            columns["_transferred_in"] = transferred_in(near, rules)
             columns["_previous_transferred_in"] = moved_before & near.before(sent_on, 2)
         return columns
 
@@ -158,7 +158,7 @@ def build_encounters(
         rules: The limits and the transfer rule.
         totals: Further columns that combine a value over each episode's whole encounter.
     """
-    return group_linked(with_link_facts(timelines, rules.uses_transfers), rules, totals)
+    return group_linked(with_link_facts(timelines, rules), rules, totals)
 
 
 def group_linked(
@@ -191,7 +191,7 @@ def with_recorded_ends(episodes: DataFrame, rules: EncounterRules = DEFAULT_RULE
     end = F.when(usable, departure).otherwise(assumed_end(rules))
     texts = ("departure_date", "departure_time")
     return (
-        parse_day_first(episodes, *texts, "_departure", rules.more_date_spellings)
+        parse_day_first(episodes, *texts, "_departure", *rules.formats)
         .withColumns({"episode_pd_end": end, "end_assumed": ~usable})
         .drop("_departure")
     )
@@ -245,6 +245,11 @@ def of_last_episode(value: Column | str) -> Column:
     return F.max_by(value, "arrival_dtg")
 
 
+def final_diagnosis() -> Column:
+    """Aggregate: the diagnosis of the latest episode of a group that has one."""
+    return F.max_by(DIAGNOSIS, F.when(F.col(DIAGNOSIS).isNotNull(), F.col("arrival_dtg")))
+
+
 def summarise_encounters(episodes: DataFrame, **measures: Column) -> DataFrame:
     """Reduce grouped episodes to one row per encounter, with its period, size and `measures`.
 

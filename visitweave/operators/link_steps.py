@@ -7,11 +7,11 @@ intermediate columns, so that an analyst can see why two visits were or weren't
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from visitweave.functions.clinical import facilities_differ, holds, is_transfer
+from visitweave.functions.clinical import facilities_differ, holds
 from visitweave.operators.overlaps import with_overlap_counts
 from visitweave.operators.timelines import Neighbours, Summary, Timelines, latest_first, so_far
 from visitweave.rules import DEFAULT_RULES, EncounterRules
-from visitweave.schema import FACILITY, SEPARATION
+from visitweave.schema import FACILITY
 
 
 def with_transfer_links(timelines: Timelines, rules: EncounterRules = DEFAULT_RULES) -> Timelines:
@@ -23,7 +23,7 @@ def with_transfer_links(timelines: Timelines, rules: EncounterRules = DEFAULT_RU
 
     def conditions(near: Neighbours) -> dict[str, Column]:
         return {
-            "after_transfer": holds(near.before(is_transfer(F.col(SEPARATION)))),
+            "after_transfer": holds(near.before(rules.is_transfer())),
             "facility_changed": facilities_differ(near.before(FACILITY), F.col(FACILITY)),
             "next_within_limit": holds(near.seconds_until() < rules.transfer_seconds),
         }

@@ -1,5 +1,6 @@
 """Code lists: one label per code, and the decoding of episodes against them."""
 
+import warnings
 from collections.abc import Sequence
 from functools import cached_property
 
@@ -8,7 +9,15 @@ from pyspark.sql import functions as F
 
 from visitweave.functions.text import clean_text, cleaned
 from visitweave.operators.skew import null_safe_join, salted_join
-from visitweave.schema import CODED_COLUMNS, FACILITY_LOOKUP, LABEL_COLUMNS, require_columns
+from visitweave.rules import EncounterRules
+from visitweave.schema import (
+    FACILITY_LOOKUP,
+    SEPARATION,
+    CodedColumn,
+    coded_columns,
+    require_columns,
+)
+from visitweave.storage import content_fingerprint
 
 DICTIONARY_COLUMNS = (
     "dictionary_row",
@@ -17,8 +26,6 @@ DICTIONARY_COLUMNS = (
     "domain_value_descriptive_term",
 )
 FACILITY_COLUMNS = ("facility_row", "facility_code", "facility_label")
-DOMAINS = tuple(column.lookup for column in CODED_COLUMNS if column.lookup != FACILITY_LOOKUP)
-_LOOKUP_OF_CODE = {column.code: column.lookup for column in CODED_COLUMNS}
 
 MAX_BROADCAST_CODES = 100_000
 MAX_BROADCAST_BYTES = 16 * 1024 * 1024
@@ -34,6 +41,9 @@ class Lookups:
         numeric_codes: Coded episode columns in which `03` and `3.0` are to mean `3`, as in files
             that went through a spreadsheet.
         max_broadcast_codes: Lists with more codes than this are joined and not broadcast.
+        mappings: For a source with other columns or domains. Each names a coded column, its domain
+            (or `Facility`) and its label column. One with a standard label column replaces the
+            standard mapping, and any other adds a label column.
     """
 
     def __init__(
@@ -42,12 +52,16 @@ class Lookups:
         facilities: DataFrame,
         numeric_codes: Sequence[str] = (),
         max_broadcast_codes: int = MAX_BROADCAST_CODES,
+        mappings: Sequence[CodedColumn] = (),
     ) -> None:
         require_columns(dictionary, DICTIONARY_COLUMNS, "the code dictionary")
         require_columns(facilities, FACILITY_COLUMNS, "the facility list")
         self._dictionary = dictionary
         self._facilities = facilities
-        self._numeric = [_LOOKUP_OF_CODE[name] for name in numeric_codes]
+        self.mappings = coded_columns(mappings)
+        if unknown := set(numeric_codes) - {column.code for column in self.mappings}:
+            raise ValueError(f"These are no coded columns: {', '.join(sorted(unknown))}.")
+        self._numeric = [column.lookup for column in self.mappings if column.code in numeric_codes]
         self._max_broadcast_codes = max_broadcast_codes
 
     def _compared_form(self, lookup_name: Column, code: str) -> Column:
@@ -59,7 +73,8 @@ class Lookups:
 
     def entries(self) -> DataFrame:
         """One row per lookup and code, with its label and whether its listings disagree."""
-        in_use = cleaned("domain_item_name").isin(*DOMAINS)
+        names = {column.lookup for column in self.mappings} - {FACILITY_LOOKUP}
+        in_use = cleaned("domain_item_name").isin(sorted(names))
         domains = self._dictionary.where(in_use).select(*DICTIONARY_COLUMNS)
         facilities = self._facilities.select(
             "facility_row", F.lit(FACILITY_LOOKUP), "facility_code", "facility_label"
@@ -92,15 +107,32 @@ class Lookups:
         """The `code_label` of each `lookup_name` and `code`."""
         return self._labels[0]
 
+    @cached_property
+    def fingerprint(self) -> dict[str, object]:
+        """All that decides a label, for jobs that resume saved work."""
+        labels = content_fingerprint(self.labels())
+        return {"labels": labels, "mappings": self.mappings, "numeric": self._numeric}
+
     def domain(self, lookup_name: str) -> DataFrame:
         """The `code` and `code_label` pairs of one lookup."""
         labels, _ = self._labels
         return labels.where(F.col("lookup_name") == lookup_name).select("code", "code_label")
 
-    def decode(self, episodes: DataFrame, labels: Sequence[str] = LABEL_COLUMNS) -> DataFrame:
-        """Add label columns to cleaned episodes. Unknown codes give null; no row is added."""
-        for column in CODED_COLUMNS:
-            if column.label in labels:
+    def warn_if_no_transfers(self, rules: EncounterRules) -> None:
+        """Say so if the rules link by transfers, but no separation code could ever record one."""
+        (name,) = (column.lookup for column in self.mappings if column.label == SEPARATION)
+        transfers = self.domain(name).where(rules.is_transfer("code_label"))
+        if rules.uses_transfers and transfers.isEmpty():
+            warnings.warn(
+                f"No label of the domain {name!r} is a transfer mode, so no transfer will link "
+                "visits. Name the source's own labels or domain, or turn the transfer rule off.",
+                stacklevel=2,
+            )
+
+    def decode(self, episodes: DataFrame, labels: Sequence[str] | None = None) -> DataFrame:
+        """Add the given label columns, or all, to cleaned episodes. Unknown codes give null."""
+        for column in self.mappings:
+            if labels is None or column.label in labels:
                 code = self._compared_form(F.lit(column.lookup), column.code)
                 pairs = self.domain(column.lookup).toDF("_code", column.label)
                 episodes = self._attach(episodes.withColumn("_code", code), pairs, ["_code"])

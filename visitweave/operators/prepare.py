@@ -12,9 +12,11 @@ from visitweave.rules import DEFAULT_RULES, EncounterRules
 from visitweave.schema import (
     ENCOUNTER_FIELDS,
     EPISODE_COLUMNS,
-    LABEL_COLUMNS,
     NUMBER_TYPES,
     REQUIRED_COLUMNS,
+    CodedColumn,
+    coded_columns,
+    own_names,
     require_columns,
 )
 
@@ -25,7 +27,7 @@ VISIT_KEY = ("ppn", "arrival_dtg")
 def parse_arrival(rows: DataFrame, rules: EncounterRules = DEFAULT_RULES) -> DataFrame:
     """Add `arrival_dtg`, which is null where date or time can't be read."""
     texts = ("arrival_date", "arrival_time")
-    return parse_day_first(rows, *texts, "arrival_dtg", rules.more_date_spellings)
+    return parse_day_first(rows, *texts, "arrival_dtg", *rules.formats)
 
 
 def is_valid() -> Column:
@@ -46,13 +48,14 @@ def only_valid(rows: DataFrame) -> DataFrame:
     return only_dated(rows.where(F.col("ppn").isNotNull()))
 
 
-def codes_as_text(rows: DataFrame) -> DataFrame:
+def codes_as_text(rows: DataFrame, mappings: Sequence[CodedColumn] = ()) -> DataFrame:
     """Make diagnosis and other code columns text, in case a source stored them as numbers."""
+    texts = {*EPISODE_COLUMNS, *(column.code for column in mappings)} - set(NUMBER_TYPES)
     return rows.withColumns(
         {
             name: F.col(name).cast("string")
             for name, kind in rows.dtypes
-            if name in EPISODE_COLUMNS and name not in NUMBER_TYPES and kind != "string"
+            if name in texts and kind != "string"
         }
     )
 
@@ -72,20 +75,39 @@ def dedupe_episodes(rows: DataFrame) -> DataFrame:
     return first_per_key(rows, VISIT_KEY, "source_row")
 
 
-def parse_episodes(raw: DataFrame, rules: EncounterRules = DEFAULT_RULES) -> DataFrame:
+def with_source_row(raw: DataFrame) -> DataFrame:
+    """Give a merged or rewound table its position in file order; other tables stay as they are.
+
+    Stored rows keep their `origin_row`. Updates follow the last of them, in the order of theirs.
+    """
+    if "source_row" in raw.columns or not {"origin", "origin_row"} <= set(raw.columns):
+        return raw
+    is_update, row = F.col("origin") == "update", F.col("origin_row")
+    shift = raw.agg(F.max(F.when(~is_update, row)) + 1 - F.min(F.when(is_update, row))).first()[0]
+    return raw.select(F.when(is_update, row + (shift or 0)).otherwise(row).alias("source_row"), "*")
+
+
+def parse_episodes(
+    raw: DataFrame, rules: EncounterRules = DEFAULT_RULES, mappings: Sequence[CodedColumn] = ()
+) -> DataFrame:
     """Check the layout and parse the arrival. Unknown columns pass through.
 
     Columns that an earlier run derived are dropped, so that saved output can be regrouped.
     """
-    require_columns(raw, ("source_row", *REQUIRED_COLUMNS), "the episodes")
-    reported = raw.drop("arrival_dtg", *LABEL_COLUMNS, *ENCOUNTER_FIELDS)
-    return parse_arrival(codes_as_text(reported), rules)
+    raw, mappings = with_source_row(raw), coded_columns(mappings)
+    codes, _, labels = zip(*mappings)
+    required = dict.fromkeys(["source_row", *own_names(REQUIRED_COLUMNS, mappings), *codes])
+    require_columns(raw, required, "the episodes")
+    reported = raw.drop("arrival_dtg", *labels, *ENCOUNTER_FIELDS)
+    return parse_arrival(codes_as_text(reported, mappings), rules)
 
 
-def prepare_episodes(raw: DataFrame, lookups: Lookups) -> DataFrame:
-    """Clean episodes without duplicates, with `arrival_dtg` and the seven labels.
+def prepare_episodes(
+    raw: DataFrame, lookups: Lookups, rules: EncounterRules = DEFAULT_RULES
+) -> DataFrame:
+    """Clean episodes without duplicates, with `arrival_dtg` and all labels.
 
     Labels are added last, so the shuffle carries short codes in place of long texts.
     """
-    text = PackedText(parse_episodes(raw))
+    text = PackedText(parse_episodes(raw, rules, lookups.mappings))
     return lookups.decode(text.unpack(dedupe_episodes(text.rows)))

@@ -8,7 +8,7 @@ never listed: each visit gets only the few links that keep the same visits conne
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from visitweave.functions.clinical import is_transfer, plausible_age
+from visitweave.functions.clinical import plausible_age
 from visitweave.functions.times import epoch_seconds
 from visitweave.operators.encounters import assumed_end
 from visitweave.operators.identity import resolve_patient_links
@@ -41,15 +41,15 @@ def _overlap_links(visits: DataFrame, seconds: int) -> DataFrame:
     return in_slots.select("source_row", F.when(close, F.lag("source_row").over(order)))
 
 
-def _transfer_links(visits: DataFrame, seconds: int) -> DataFrame:
+def _transfer_links(visits: DataFrame, rules: EncounterRules) -> DataFrame:
     """Links on one time line per sending facility, with its transfers and the arrivals elsewhere.
 
     Each transfer is linked to the next arrival. Each arrival is linked to the last transfer before
     the previous arrival, which is connected with all earlier ones that are still in reach.
     """
-    line_key = [*_PROFILE, "slot", "sender"]
+    line_key, seconds = [*_PROFILE, "slot", "sender"], rules.transfer_seconds
     located = visits.dropna(subset=FACILITY).withColumn("visit", F.struct(SECOND, "source_row"))
-    transfers = located.where(is_transfer(F.col(SEPARATION))).withColumns(
+    transfers = located.where(rules.is_transfer()).withColumns(
         {"slot": _slot(seconds), "sender": F.col(FACILITY)}
     )
     senders = transfers.select(line_key).distinct()
@@ -83,7 +83,7 @@ def group_unidentified(visits: DataFrame, rules: EncounterRules) -> DataFrame:
     timed = known.withColumn(SECOND, epoch_seconds(F.col("arrival_dtg")))
     links = _overlap_links(timed, rules.episode_seconds)
     if rules.uses_transfers:
-        links = links.union(_transfer_links(timed, rules.transfer_seconds))
+        links = links.union(_transfer_links(timed, rules))
     groups = resolve_patient_links(checkpoint(links.toDF("ppn_a", "ppn_b").dropna()))
     return groups.toDF("source_row", "group_row", "group_size")
 

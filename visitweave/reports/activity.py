@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from visitweave.functions.clinical import age_band, is_admission, is_injury
 from visitweave.functions.times import as_hours, epoch_seconds, plus_seconds, seconds_between
-from visitweave.operators.encounters import of_first_episode, per_encounter
+from visitweave.operators.encounters import final_diagnosis, of_first_episode, per_encounter
 from visitweave.operators.timelines import Summary, so_far
 from visitweave.rules import SECONDS_PER_DAY
 from visitweave.schema import AREA, DIAGNOSIS, FACILITY, SEPARATION
@@ -166,11 +166,10 @@ def daily_surges(
 
 def top_diagnoses(visits: Visits, places: int = 10) -> DataFrame:
     """The commonest final diagnoses of encounters in each area and start year."""
-    diagnosed_at = F.when(F.col(DIAGNOSIS).isNotNull(), F.col("arrival_dtg"))
     encounters = per_encounter(
         visits.encounters(AREA, DIAGNOSIS),
         area=of_first_episode(AREA),
-        diagnosis=F.max_by(DIAGNOSIS, diagnosed_at),
+        diagnosis=final_diagnosis(),
     )
     counts = checkpoint(
         encounters.dropna(subset="diagnosis")

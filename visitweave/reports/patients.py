@@ -10,7 +10,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from visitweave.functions.clinical import facilities_differ, holds, is_transfer, separation_class
+from visitweave.functions.clinical import facilities_differ, holds
 from visitweave.functions.times import epoch_seconds, seconds_between, wall_clock
 from visitweave.operators.encounters import (
     of_first_episode,
@@ -36,7 +36,7 @@ def patient_summary(visits: Visits) -> DataFrame:
             F.count("*").alias("visits"),
             F.max("enctr").alias("enctr"),
             F.max("max_episodes").alias("largest"),
-            F.count_if(is_transfer(F.col(SEPARATION))).alias("sent_on"),
+            F.count_if(visits.rules.is_transfer()).alias("sent_on"),
             F.min("arrival_dtg").alias("first"),
             F.max("arrival_dtg").alias("last"),
         )
@@ -117,26 +117,35 @@ def frequent_attenders(visits: Visits, min_encounters: int = 4, days: int = 365)
     return visits.encounters().per_patient(peaks).dropna(subset="first_qualified_at")
 
 
+def followed_up(episodes: DataFrame, follow_up_end: date, **measures: Column) -> DataFrame:
+    """The encounters of grouped episodes that ended before `follow_up_end`, with `measures`.
+
+    `came_back` says whether the patient's next one started before then too. `day_no` counts the
+    whole days from the discharge to that start, or else to the end of follow-up.
+    """
+    end, discharge = wall_clock(follow_up_end), F.col("enctr_disch_date")
+    watched = seconds_between(discharge, F.least("next_start", end))
+    return (
+        summarise_encounters(episodes, **measures)
+        .withColumn("next_start", _of_next_encounter("enctr_start_date"))
+        .where(discharge < end)
+        .select(
+            *measures,
+            F.floor(watched / SECONDS_PER_DAY).cast("int").alias("day_no"),
+            holds(F.col("next_start") < end).alias("came_back"),
+        )
+    )
+
+
 def time_to_return(visits: Visits, follow_up_end: date) -> DataFrame:
     """Kaplan-Meier curves of the days until a patient is back, by how the encounter ended.
 
     Encounters with no further one before the start of `follow_up_end` are censored there.
     """
-    end, discharge = wall_clock(follow_up_end), F.col("enctr_disch_date")
 
     def outcomes(episodes: DataFrame) -> DataFrame:
-        ended = of_last_episode(separation_class(F.col(SEPARATION)))
-        watched = seconds_between(discharge, F.least("next_start", end))
-        return (
-            summarise_encounters(episodes, separation_class=ended)
-            .withColumn("next_start", _of_next_encounter("enctr_start_date"))
-            .where(discharge < end)
-            .select(
-                "separation_class",
-                F.floor(watched / SECONDS_PER_DAY).cast("int").alias("day_no"),
-                holds(F.col("next_start") < end).alias("came_back"),
-            )
-        )
+        ended = of_last_episode(visits.rules.separation_class())
+        return followed_up(episodes, follow_up_end, separation_class=ended)
 
     curve = Window.partitionBy("separation_class")
     at_risk = F.sum("encounters").over(so_far(curve.orderBy(F.desc("day_no"))))
@@ -174,8 +183,7 @@ def relinked_encounters(visits: Visits, people: DataFrame) -> DataFrame:
 
     `source_numbers` counts the numbers under which the encounter's visits were filed.
     """
-    needed = ("arrival_date", "arrival_time", "mode_of_separation", "facility_identifier")
-    merged = checkpoint(relink(visits.raw.select("source_row", "ppn", *needed), people))
+    merged = checkpoint(relink(visits.raw.select("source_row", *visits.grouping_columns), people))
     encounters = Visits(merged, visits.lookups, visits.rules).encounters("source_ppn")
     summary = per_encounter(encounters, source_numbers=F.count_distinct("source_ppn"))
     return summary.withColumnRenamed("ppn", "person_ppn")

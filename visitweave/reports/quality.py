@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from visitweave.functions.clinical import holds, is_death, is_transfer, plausible_age
+from visitweave.functions.clinical import holds, is_death, plausible_age
 from visitweave.operators.encounters import (
     encounter_id,
     encounter_key,
@@ -18,7 +18,7 @@ from visitweave.operators.prepare import (
     only_valid,
 )
 from visitweave.operators.skew import salted_join
-from visitweave.schema import CODED_COLUMNS, FACILITY, SEPARATION
+from visitweave.schema import FACILITY, SEPARATION
 from visitweave.storage import checkpoint
 from visitweave.visits import Visits
 
@@ -36,7 +36,7 @@ def duplicate_conflicts(visits: Visits) -> DataFrame:
     }
     records = only_valid(visits.records(*compared.values(), SEPARATION))
     records = checkpoint(
-        records.withColumn("transfer", is_transfer(F.col(SEPARATION))).drop(SEPARATION)
+        records.withColumn("transfer", visits.rules.is_transfer()).drop(SEPARATION)
     )
     # Four distinct counts multiply their input by five, so they see only the repeated visits.
     repeated = records.groupBy(*VISIT_KEY).count().where(F.col("count") > 1).drop("count")
@@ -52,23 +52,27 @@ def duplicate_conflicts(visits: Visits) -> DataFrame:
     )
 
 
-def unknown_codes(visits: Visits) -> DataFrame:
-    """The codes in use that decode to no label; `listed` ones are in their list without a label."""
+def codes_in_use(visits: Visits) -> DataFrame:
+    """Every `code` of every reported row, with its `column_name` and `lookup_name`."""
     uses = [
         F.struct(
             F.lit(column.code).alias("column_name"),
             F.lit(column.lookup).alias("lookup_name"),
             F.col(column.code).alias("code"),
         )
-        for column in CODED_COLUMNS
+        for column in visits.mappings
     ]
-    codes = (
-        visits.records(*(column.code for column in CODED_COLUMNS))
+    return (
+        visits.records(*(column.code for column in visits.mappings))
         .select("source_row", "ppn", F.inline(F.array(*uses)))
         .dropna(subset="code")
     )
+
+
+def unknown_codes(visits: Visits) -> DataFrame:
+    """The codes in use that decode to no label; `listed` ones are in their list without a label."""
     return (
-        visits.lookups.look_up(codes)
+        visits.lookups.look_up(codes_in_use(visits))
         .where(F.col("code_label").isNull())
         .groupBy("column_name", "code", "listed")
         .agg(

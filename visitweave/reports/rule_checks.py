@@ -1,12 +1,13 @@
 """How much the encounters depend on the rules, and on changes to the data."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 from itertools import product
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from visitweave.functions.clinical import facilities_differ, holds, is_transfer
+from visitweave.functions.clinical import facilities_differ, holds
 from visitweave.functions.times import as_hours
 from visitweave.operators.encounters import boundaries, build_encounters, with_link_facts
 from visitweave.operators.prepare import VISIT_KEY
@@ -18,7 +19,7 @@ from visitweave.visits import Visits
 
 def transfer_rule_differences(visits: Visits) -> DataFrame:
     """Neighbouring visits that only one of the two transfer rules puts in one encounter."""
-    rules = EncounterRules(visits.rules.episode_hours, visits.rules.transfer_hours)
+    rules = replace(visits.rules, transfer_rule=TransferRule.AS_CODED)
     pairs = visits.timelines(SEPARATION, FACILITY).with_neighbours(
         lambda near: {
             "previous_row": near.before("source_row"),
@@ -31,7 +32,7 @@ def transfer_rule_differences(visits: Visits) -> DataFrame:
     as_coded = F.col("enctr_episode") > 1
     documented = (gap <= rules.episode_seconds) | (
         (gap < rules.transfer_seconds)
-        & is_transfer(F.col("previous_separation"))
+        & rules.is_transfer("previous_separation")
         & facilities_differ(F.col("previous_facility"), F.col(FACILITY))
     )
     return (
@@ -72,8 +73,9 @@ def threshold_sensitivity(
     counted = F.sum("episodes").over(so_far(latest_first()))
     marks = {name: F.when(cut.opens, counted) for name, cut in cuts.items()}
     sizes = {name: F.col(name) - F.coalesce(F.max(name).over(later), F.lit(0)) for name in cuts}
+    with_transfers = replace(visits.rules, transfer_rule=TransferRule.AS_CODED)
     openings = (
-        with_link_facts(visits.timelines(SEPARATION, FACILITY))
+        with_link_facts(visits.timelines(SEPARATION, FACILITY), with_transfers)
         .stretches(min(rules.episode_seconds for rules in settings), summaries)
         .per_patient(lambda rows: rows.withColumns(marks).withColumns(sizes).select(*cuts))
     )

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from visitweave.functions.clinical import facilities_differ, is_transfer, triage_level
+from visitweave.functions.clinical import facilities_differ, triage_level
 from visitweave.functions.times import as_hours
 from visitweave.operators.encounters import of_first_episode, per_encounter
 from visitweave.operators.timelines import SECOND, Neighbours, Timelines
@@ -26,7 +26,7 @@ def with_next_visit(visits: Visits) -> Timelines:
     elsewhere = facilities_differ(F.col(FACILITY), F.col("next_facility"))
     return timelines.with_columns(
         {
-            "transfer": is_transfer(F.col(SEPARATION)),
+            "transfer": visits.rules.is_transfer(),
             "moved": elsewhere & (F.col("gap") < visits.rules.transfer_seconds),
         }
     )

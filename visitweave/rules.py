@@ -1,8 +1,15 @@
 """The settings that decide which visits form one encounter."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from enum import StrEnum
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from visitweave.functions import clinical, spellings
+from visitweave.schema import SEPARATION
+
 SECONDS_PER_HOUR = 3600
 SECONDS_PER_DAY = 24 * SECONDS_PER_HOUR
 
@@ -29,14 +36,19 @@ class TransferRule(StrEnum):
 
 @dataclass(frozen=True)
 class EncounterRules:
-    """Limits and transfer rule of a grouping run.
+    """The limits and transfer rule of a grouping run, and how the source words what they need.
 
     Attributes:
         episode_hours: Assumed length of a visit. Arrivals exactly this far apart still overlap.
         transfer_hours: A transfer joins arrivals that are strictly less than this far apart.
         transfer_rule: Which two visits a transfer joins.
         id_separator: Put between the parts of `enctr_id`. Without one, ids can collide.
-        more_date_spellings: Whether dates such as `05-01-2024` and `5.1.24` are read too.
+        more_date_spellings: Adds `05-01-2024` and `5.1.24` to the `date_formats`.
+        transfer_modes: The separation labels that record a transfer, compared exactly.
+        terminal_modes: Those at which emergency care ended. They never end an encounter, and a
+            label in both lists is a transfer.
+        date_formats: How dates are spelled; see `functions.spellings`. The first that fits counts.
+        time_formats: The same for times.
     """
 
     episode_hours: float = 12
@@ -44,9 +56,21 @@ class EncounterRules:
     transfer_rule: TransferRule = TransferRule.AS_CODED
     id_separator: str = ""
     more_date_spellings: bool = False
+    transfer_modes: Sequence[str] = clinical.TRANSFER_SEPARATIONS
+    terminal_modes: Sequence[str] = clinical.TERMINAL_SEPARATIONS
+    date_formats: Sequence[str] = spellings.STANDARD_DATE_FORMATS
+    time_formats: Sequence[str] = spellings.STANDARD_TIME_FORMATS
 
     def __post_init__(self) -> None:
         object.__setattr__(self, "transfer_rule", TransferRule(self.transfer_rule))
+        for name in ("transfer_modes", "terminal_modes", "date_formats", "time_formats"):
+            if isinstance(getattr(self, name), str):
+                raise ValueError(f"{name} must be a list of texts, not one text.")
+            object.__setattr__(self, name, tuple(getattr(self, name)))
+        dates = [spellings.date_spelling(name) for name in self.date_formats]
+        times = [spellings.time_spelling(name) for name in self.time_formats]
+        if not (dates and times):
+            raise ValueError("At least one date format and one time format are needed.")
         if self.episode_seconds < 1:
             raise ValueError(f"episode_hours must be positive, not {self.episode_hours}")
         if self.transfer_seconds < 0:
@@ -67,5 +91,20 @@ class EncounterRules:
         """Whether grouping needs the separation and facility labels."""
         return self.transfer_rule is not TransferRule.OFF
 
+    @property
+    def formats(self) -> tuple[Sequence[str], Sequence[str]]:
+        """All date formats and all time formats that are read."""
+        more = spellings.MORE_DATE_FORMATS if self.more_date_spellings else ()
+        return (*self.date_formats, *more), self.time_formats
+
+    def is_transfer(self, separation: str = SEPARATION) -> Column:
+        """Whether a column of separation labels records a transfer."""
+        return clinical.is_transfer(F.col(separation), self.transfer_modes)
+
+    def separation_class(self, separation: str = SEPARATION) -> Column:
+        """`transfer`, `terminal` or `other`, for a column of separation labels."""
+        modes = self.transfer_modes, self.terminal_modes
+        return clinical.separation_class(F.col(separation), *modes)
+
 
 DEFAULT_RULES = EncounterRules()

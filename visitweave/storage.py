@@ -11,7 +11,7 @@ from collections.abc import Mapping, Sequence
 
 import pyarrow as pa
 from py4j.java_gateway import JavaObject
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -132,11 +132,20 @@ def write_note(spark: SparkSession, path: str, text: str) -> None:
         raise FileExistsError(f"{path} already exists; is another run using the same folder?")
 
 
+def row_hash(*values: Column) -> Column:
+    """A 64-bit hash of some values that also tells which of them are null."""
+    return F.xxhash64(*values, *(value.isNull() for value in values))
+
+
+def set_digest(hashes: Column) -> Column:
+    """Aggregate: a digest of a group's 64-bit hashes that doesn't depend on their order."""
+    return F.sum(hashes.cast("decimal(38, 0)"))
+
+
 def content_fingerprint(rows: DataFrame) -> str:
     """A digest of all rows that doesn't depend on their order or partitioning."""
     values = [rows[index] for index in range(len(rows.columns))]
-    row_hash = F.xxhash64(*values, *(value.isNull() for value in values))
-    count, total = rows.agg(F.count("*"), F.sum(row_hash.cast("decimal(38, 0)"))).first()
+    count, total = rows.agg(F.count("*"), set_digest(row_hash(*values))).first()
     return f"{count}:{total or 0}"
 
 
@@ -146,5 +155,6 @@ def require_same_settings(spark: SparkSession, folder: str, settings: Mapping[st
     if "settings.json" not in list_names(spark, folder):
         write_note(spark, path, json.dumps(settings))
     recorded = json.loads(read_note(spark, path))
-    if changed := [name for name, value in settings.items() if recorded.get(name) != value]:
+    given = json.loads(json.dumps(settings))
+    if changed := [name for name, value in given.items() if recorded.get(name) != value]:
         raise ValueError(f"{folder} was built with other {', '.join(changed)}; use a new folder.")

@@ -29,7 +29,7 @@ def outline_slot(rules: EncounterRules) -> Column:
     return F.floor(epoch_seconds(F.col("arrival_dtg")) / rules.episode_seconds)
 
 
-def outline(episodes: DataFrame) -> DataFrame:
+def outline(episodes: DataFrame, rules: EncounterRules) -> DataFrame:
     """Reduce all valid, labelled episodes of some slots, numbered in `slot`, to their outline.
 
     Each row keeps what its neighbours in the outline can't tell: whether all its visits were
@@ -40,7 +40,7 @@ def outline(episodes: DataFrame) -> DataFrame:
     at_an_end = F.least(place, F.count("*").over(whole(order)) + 1 - place) <= REACH
     known = {
         "part": F.when(at_an_end, place),
-        "known_in": F.when(near.seconds_since().isNotNull(), transferred_in(near)),
+        "known_in": F.when(near.seconds_since().isNotNull(), transferred_in(near, rules)),
         "known_until": near.seconds_until(),
     }
     return (
@@ -61,7 +61,7 @@ def outline(episodes: DataFrame) -> DataFrame:
 def encounters_of(outlines: DataFrame, rules: EncounterRules) -> DataFrame:
     """One row per encounter of the patients whose whole outlines are given."""
     timed = outlines.withColumn(SECOND, epoch_seconds(F.col("arrival_dtg")))
-    linked = with_link_facts(Timelines(timed, None, NO_HOT_KEYS)).with_columns(
+    linked = with_link_facts(Timelines(timed, None, NO_HOT_KEYS), rules).with_columns(
         {
             "_transferred_in": F.coalesce("known_in", "_transferred_in"),
             "_until_next": F.coalesce("known_until", "_until_next"),

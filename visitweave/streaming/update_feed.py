@@ -14,7 +14,7 @@ from visitweave.operators.lookups import Lookups
 from visitweave.operators.prepare import parse_arrival
 from visitweave.operators.updates import DELETE, UPSERT, unusable_updates, usable_updates
 from visitweave.rules import DEFAULT_RULES, SECONDS_PER_DAY, EncounterRules
-from visitweave.schema import FACILITY
+from visitweave.schema import FACILITY, own_names
 from visitweave.session import temporary_settings
 from visitweave.sources.versioned import VersionedTable
 from visitweave.streaming.deliveries import StreamingJob
@@ -117,10 +117,11 @@ class ReportingDelay(_AggregatingJob):
         return self.table("delays", key=["received_on", "facility"])
 
     def prepare(self, stream: DataFrame) -> DataFrame:
+        (facility,) = own_names(["facility_identifier"], self.lookups.mappings)
         upserts = parse_arrival(stream.where(F.col("change_type") == UPSERT), self.rules).select(
             "update_seq",
             F.to_date("received_at").alias("received_on"),
-            cleaned("facility_identifier").alias("facility_identifier"),
+            cleaned(facility).alias(facility),
             (F.col("received_at") - F.col("arrival_dtg")).cast("decimal(20, 6)").alias("delay"),
         )
         delay, day, week = F.col("delay"), SECONDS_PER_DAY, 7 * SECONDS_PER_DAY

@@ -5,20 +5,40 @@ from dataclasses import asdict, dataclass
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from visitweave.functions.text import clean_text
 from visitweave.operators.encounters import blank_invalid, build_encounters
 from visitweave.operators.lookups import Lookups
-from visitweave.operators.prepare import codes_as_text, dedupe_episodes, only_valid, parse_arrival
+from visitweave.operators.prepare import (
+    codes_as_text,
+    dedupe_episodes,
+    only_valid,
+    parse_arrival,
+    with_source_row,
+)
 from visitweave.operators.skew import HotKeys, find_hot_keys
 from visitweave.operators.timelines import Summary, Timelines
 from visitweave.rules import DEFAULT_RULES, EncounterRules
-from visitweave.schema import CODED_COLUMNS, FACILITY, GROUPING_COLUMNS, SEPARATION, require_columns
+from visitweave.schema import (
+    CODED_COLUMNS,
+    FACILITY,
+    GROUPING_COLUMNS,
+    PLACEHOLDER_PPN,
+    SEPARATION,
+    CodedColumn,
+    own_names,
+    require_columns,
+)
 from visitweave.storage import content_fingerprint
 
 _ALWAYS_READ = ("source_row", "ppn")
 _ARRIVAL_TEXT = ("arrival_date", "arrival_time")
-_CODE_OF_LABEL = {column.label: column.code for column in CODED_COLUMNS}
+
+
+def is_person() -> Column:
+    """Whether a row's patient number is known and isn't the placeholder."""
+    return F.col("ppn") != str(PLACEHOLDER_PPN)
 
 
 @dataclass(frozen=True)
@@ -26,9 +46,11 @@ class Visits:
     """Offers raw visits at four stages: as records, episodes, timelines and encounters.
 
     Each stage takes the names of the input and label columns that the caller needs, and reads,
-    cleans and decodes only those. `source_row`, `ppn` and `arrival_dtg` are always there.
+    cleans and decodes only those. `source_row`, `ppn` and `arrival_dtg` are always there. A coded
+    column may be asked for by its standard name, whatever the source calls it.
 
     Attributes:
+        raw: The reported rows, or a merged or rewound table.
         lookups: May be left out as long as no label is needed, also not for transfers.
         hot_patients: Normally found from `raw`. Give them if `raw` is costly to compute.
     """
@@ -38,6 +60,19 @@ class Visits:
     rules: EncounterRules = DEFAULT_RULES
     hot_patients: HotKeys | None = None
 
+    def __post_init__(self) -> None:
+        object.__setattr__(self, "raw", with_source_row(self.raw))
+
+    @property
+    def mappings(self) -> Sequence[CodedColumn]:
+        """The coded columns of `raw`."""
+        return self.lookups.mappings if self.lookups else CODED_COLUMNS
+
+    @property
+    def grouping_columns(self) -> list[str]:
+        """The columns of `raw` that encounters depend on, besides the position in file order."""
+        return own_names(GROUPING_COLUMNS, self.mappings)
+
     @cached_property
     def hot(self) -> HotKeys:
         """The patient numbers with too many rows for one task, found once."""
@@ -48,8 +83,8 @@ class Visits:
     @cached_property
     def fingerprint(self) -> dict[str, object]:
         """The rules, and digests of all that grouping reads, for jobs that resume saved work."""
-        episodes = content_fingerprint(self.raw.select("source_row", *GROUPING_COLUMNS))
-        code_lists = self.lookups and content_fingerprint(self.lookups.labels())
+        episodes = content_fingerprint(self.raw.select("source_row", *self.grouping_columns))
+        code_lists = self.lookups and self.lookups.fingerprint
         return asdict(self.rules) | {"episodes": episodes, "code_lists": code_lists}
 
     def where(self, condition: Column) -> "Visits":
@@ -57,14 +92,17 @@ class Visits:
         return Visits(self.raw.where(condition), self.lookups, self.rules)
 
     def _cleaned(self, columns: Sequence[str]) -> DataFrame:
-        inputs = (_CODE_OF_LABEL.get(name, name) for name in columns)
+        code_of_label = {column.label: column.code for column in self.mappings}
+        inputs = (code_of_label.get(name, name) for name in columns)
         needed = list(dict.fromkeys((*_ALWAYS_READ, *_ARRIVAL_TEXT, *inputs)))
-        require_columns(self.raw, needed, "the episodes")
-        parsed = parse_arrival(codes_as_text(self.raw.select(*needed)), self.rules)
+        sources = own_names(needed, self.mappings)
+        require_columns(self.raw, sources, "the episodes")
+        chosen = self.raw.select(*(F.col(own).alias(name) for own, name in zip(sources, needed)))
+        parsed = parse_arrival(codes_as_text(chosen, self.mappings), self.rules)
         return clean_text(parsed.drop(*(name for name in _ARRIVAL_TEXT if name not in columns)))
 
     def _decoded(self, rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-        labels = [name for name in columns if name in _CODE_OF_LABEL]
+        labels = [column.label for column in self.mappings if column.label in columns]
         if labels and self.lookups is None:
             raise ValueError(f"The code lists are needed for {', '.join(labels)}.")
         return self.lookups.decode(rows, labels) if labels else rows
@@ -96,5 +134,7 @@ class Visits:
         """The episodes with their encounter columns; see `build_encounters`."""
         labels = (SEPARATION, FACILITY) if self.rules.uses_transfers else ()
         timelines = self.timelines(*columns, *labels, patients=patients, keep_invalid=keep_invalid)
+        if labels:
+            self.lookups.warn_if_no_transfers(self.rules)
         grouped = build_encounters(timelines, self.rules, totals)
         return blank_invalid(grouped) if keep_invalid else grouped
