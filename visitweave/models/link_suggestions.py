@@ -1,35 +1,32 @@
 """Finding transferred patients whose arrival was filed under another patient number.
 
-Every arrival in the day after a transfer is a candidate, which is far too many to pair. So a first
-model rates each arrival, on its own, by how much it looks like the end of such a transfer. For each
-way of agreeing with the transfer, a running maximum then finds the best-rated arrival of the day,
-and a second model judges these few finalists. Both learn from past linkage notices.
+Every arrival in the day after a transfer is a candidate, which is far too many to pair. The model
+is therefore built so that the best of them all can be found without pairing. A candidate's log odds
+are a `rating` of the arrival alone, plus a weight for each value in which it agrees with the
+transfer. No weight is negative, and none depends on the arrival. So for each set of values a
+running maximum finds the best-rated arrival that agrees in at least those, and one of these few is
+the best candidate, however crowded the day. Ratings and weights are learnt from linkage notices.
 """
 
 from datetime import date
+from math import log
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from visitweave.functions.clinical import holds, is_transfer, triage_level
+from visitweave.functions.clinical import holds
 from visitweave.functions.times import wall_clock
 from visitweave.models.classifier import score, train_classifier
 from visitweave.operators.periods import summarise_periods
 from visitweave.operators.prepare import first_per_key
+from visitweave.operators.skew import salted_join
 from visitweave.operators.timelines import SECOND, Summary
-from visitweave.schema import AREA, DIAGNOSIS, FACILITY, PLACEHOLDER_PPN, SEPARATION
+from visitweave.schema import AREA, DIAGNOSIS, SEPARATION
 from visitweave.storage import checkpoint
-from visitweave.visits import Visits
+from visitweave.visits import Visits, is_person
 
 _WAY_IN = ("ed_source_of_referral", "mode_of_arrival", "ed_visit_type", "facility_type")
-_COMPARED = ("age_recode", DIAGNOSIS, AREA, FACILITY)
-_AGREEMENTS = (
-    ("age_recode", DIAGNOSIS, AREA),
-    ("age_recode", DIAGNOSIS),
-    ("age_recode", AREA),
-    ("age_recode",),
-    (DIAGNOSIS, AREA),
-)
+COMPARED = ("age_recode", DIAGNOSIS, AREA, "triage_category")
 
 
 def suggest_patient_links(
@@ -47,29 +44,56 @@ def suggest_patient_links(
         `confidence`, or nulls. The placeholder's visits are left out on both sides.
     """
     limit = visits.rules.transfer_seconds
-    identified = visits.where(F.col("ppn") != PLACEHOLDER_PPN)
-    timelines = identified.timelines(*_WAY_IN, *_COMPARED, SEPARATION, "triage_category")
+    timelines = visits.where(is_person()).timelines(*_WAY_IN, *COMPARED, SEPARATION)
     timelines = timelines.with_neighbours(lambda near: {"arrived": near.seconds_until() < limit})
     episodes = checkpoint(timelines.join(people.select("ppn", "person_ppn"), "left").select("*"))
     past = F.col("arrival_dtg") < wall_clock(cut_off)
 
-    transfers = episodes.where(is_transfer(F.col(SEPARATION)) & ~holds(F.col("arrived")))
+    transfers = episodes.where(visits.rules.is_transfer() & ~holds(F.col("arrived")))
     transfers = transfers.withColumn("period_start", F.col(SECOND) + 1)
     transfers = checkpoint(_with_known_arrival(transfers, episodes, limit - 1))
     rated = _rated(episodes, transfers.where(past), past)
-    finalists, features = _finalists(transfers, rated, limit - 1)
-
-    model = train_classifier(finalists.where(past), "is_right", features)
-    scored = score(model, finalists.where(~past)).where(F.col("probability") >= min_confidence)
-    suggestions = scored.select(
-        "source_row", "suggested_row", "suggested_ppn", F.col("probability").alias("confidence")
-    )
-    best = first_per_key(suggestions, ["source_row"], F.desc("confidence"), "suggested_row")
+    weighed = checkpoint(_with_weights(transfers.where(~past), transfers.where(past), episodes))
+    best = best_arrivals(weighed, rated.where(~past), limit - 1)
+    best = best.withColumn("confidence", 1 / (1 + F.exp(-F.col("log_odds")))).drop("log_odds")
+    best = best.where(F.col("confidence") >= min_confidence)
     known = F.col("known_row").isNotNull().alias("has_known_link")
     recent = transfers.where(~past).select("source_row", "ppn", known)
     return recent.join(best, "source_row", "left")
 
 
+def best_arrivals(transfers: DataFrame, arrivals: DataFrame, seconds: int) -> DataFrame:
+    """Each transfer's candidate with the highest `log_odds`; of equal ones, the earliest.
+
+    Args:
+        transfers: Have the `COMPARED` values, the `weights` of agreeing in each, their `base_odds`,
+            and the `period_start` of the `seconds` in which candidates arrive.
+        arrivals: Have those values too, and their `rating`. Null agrees with nothing.
+    """
+
+    def with_clues(rows: DataFrame) -> DataFrame:
+        def clue(bits: int) -> Column:
+            names = [name for bit, name in enumerate(COMPARED) if bits >> bit & 1]
+            known = F.expr(" AND ".join(["true", *(f"{name} IS NOT NULL" for name in names)]))
+            return F.when(known, F.xxhash64(F.lit(bits), *names))
+
+        clues = F.array(*map(clue, range(2 ** len(COMPARED))))
+        return rows.select("*", F.posexplode(clues).alias("agreed", "clue")).dropna(subset="clue")
+
+    arrival = F.struct(F.negative("rating").alias("doubt"), SECOND, "source_row", "ppn")
+    best = {"best": Summary(F.min, arrival)}
+    found = summarise_periods(with_clues(transfers), with_clues(arrivals), seconds, best)
+    evidence = sum(F.getbit("agreed", F.lit(n)) * F.col("weights")[n] for n in range(len(COMPARED)))
+    scored = found.withColumn("log_odds", F.col("base_odds") + evidence - F.col("best.doubt"))
+    order = F.desc("log_odds"), F.col("best")[SECOND], "best.source_row"
+    return first_per_key(scored, ["source_row"], *order).select(
+        "source_row",
+        F.col("best.source_row").alias("suggested_row"),
+        F.col("best.ppn").alias("suggested_ppn"),
+        "log_odds",
+    )
+
+
 def _with_known_arrival(transfers: DataFrame, episodes: DataFrame, seconds: int) -> DataFrame:
     """Add `known_row`, the first arrival in time under another number of the same person."""
 
@@ -83,46 +107,41 @@ def _with_known_arrival(transfers: DataFrame, episodes: DataFrame, seconds: int)
 
 
 def _rated(episodes: DataFrame, taught: DataFrame, past: Column) -> DataFrame:
-    """Add the `probability`, from its way in alone, that an episode ends such a transfer."""
+    """Add the `rating`: the log odds, from its way in alone, that an episode ends a transfer."""
     ends = taught.select(F.col("known_row").alias("source_row"), F.lit(True).alias("ends_one"))
     examples = episodes.where(past).join(ends.distinct(), "source_row", "left")
     model = train_classifier(examples.fillna({"ends_one": False}), "ends_one", _WAY_IN)
-    return score(model, episodes)
+    odds = F.col("probability") / (1 - F.col("probability"))
+    return score(model, episodes).withColumn("rating", F.log(odds))
 
 
-def _finalists(transfers: DataFrame, rated: DataFrame, seconds: int) -> tuple[DataFrame, list[str]]:
-    """Each transfer's best arrival under each agreement, and the names of their features."""
+def _with_weights(transfers: DataFrame, taught: DataFrame, episodes: DataFrame) -> DataFrame:
+    """Add the `weights` and `base_odds` that `best_arrivals` needs.
 
-    def with_clues(rows: DataFrame) -> DataFrame:
-        def clue(number: int, names: tuple[str, ...]) -> Column:
-            known = F.least(F.lit(True), *(F.col(name).isNotNull() for name in names))
-            return F.when(known, F.xxhash64(F.lit(number), *names))
-
-        clues = F.array(*(clue(*agreement) for agreement in enumerate(_AGREEMENTS)))
-        return rows.withColumn("clue", F.explode(F.array_compact(clues)))
-
-    details = ("source_row", "ppn", "person_ppn", "triage_category", *_WAY_IN, *_COMPARED)
-    arrival = F.struct(F.round("probability", 9), -F.col(SECOND), *details)
-    best = {"best": Summary(F.max, arrival)}
-    found = summarise_periods(with_clues(transfers), with_clues(rated), seconds, best)
-
-    other, sent_as = F.col("best"), triage_level(F.col("triage_category"))
-    agreement = {
-        f"same_{name}": F.coalesce((other[name] == F.col(name)).cast("string"), F.lit("unknown"))
-        for name in _COMPARED
-    }
-    features = {
-        **agreement,
-        **{name: other[name] for name in _WAY_IN},
-        "agreement": F.concat_ws("/", *list(agreement.values())[:3]),
-        "triage_change": triage_level(other.triage_category) - sent_as,
-    }
-    finalists = found.select(
-        "source_row",
-        "arrival_dtg",
-        other.source_row.alias("suggested_row"),
-        other.ppn.alias("suggested_ppn"),
-        holds(other.person_ppn == F.col("person_ppn")).alias("is_right"),
-        *(value.alias(name) for name, value in features.items()),
+    They compare how often a right arrival keeps a value with how common the transfer's own value is
+    (Fellegi and Sunter, 1969), so agreeing in a rare diagnosis counts for more.
+    """
+
+    def by_value(rows: DataFrame, *kept: str) -> DataFrame:
+        values = F.array(*(F.col(name).cast("string") for name in COMPARED))
+        return rows.select(*kept, F.posexplode(values).alias("field", "value"))
+
+    came = by_value(episodes, "source_row").toDF("known_row", "field", "came_as")
+    pairs = by_value(taught, "known_row").dropna().join(came, ["known_row", "field"])
+    smoothed = (F.count_if(F.col("value") == F.col("came_as")) + 1) / (F.count("*") + 2)
+    rates = dict(pairs.groupBy("field").agg(smoothed).collect())
+    kept = F.get(F.lit([rates.get(field, 0.5) for field in range(len(COMPARED))]), "field")
+    common = F.col("count") / (episodes.count() + 1)
+    differing = F.coalesce(F.log((1 - kept) / (1 - common)), F.lit(0.0))
+    weight = F.greatest(F.log(kept / common) - differing, F.lit(0.0))
+
+    # An arrival that ends a transfer may end any of those in the period before it.
+    total, days = taught.agg(F.count("*"), F.count_distinct(F.to_date("arrival_dtg"))).first()
+    rivals = max(total, 1) / max(days, 1)
+    counts = by_value(episodes).dropna().groupBy("field", "value").count()
+    fields = salted_join(by_value(transfers, "source_row"), counts, ["field", "value"], "left")
+    in_order = F.sort_array(F.collect_list(F.struct("field", weight.alias("weight"))))
+    weights = fields.groupBy("source_row").agg(
+        in_order.weight.alias("weights"), (F.sum(differing) - log(rivals)).alias("base_odds")
     )
-    return checkpoint(finalists.distinct()), list(features)
+    return transfers.join(weights, "source_row")

@@ -3,6 +3,7 @@
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from visitweave.models import (
     diagnosis_text,
@@ -15,6 +16,7 @@ from visitweave.models import (
 )
 from visitweave.operators.identity import resolve_patient_links
 from visitweave.queries import period
+from visitweave.schema import PLACEHOLDER_PPN
 from visitweave.sources.tables import read_table, read_unlabelled_visits, read_visits
 from visitweave.storage import new_work_folder
 
@@ -67,6 +69,7 @@ def link_unidentified_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def suggest_patient_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each transfer of the last year that never arrived, its likeliest arrival."""
-    people = resolve_patient_links(read_table(spark, data_dir, "patient_links"))
+    of_people = (F.col("ppn_a") != PLACEHOLDER_PPN) & (F.col("ppn_b") != PLACEHOLDER_PPN)
+    people = resolve_patient_links(read_table(spark, data_dir, "patient_links").where(of_people))
     visits = read_visits(spark, data_dir)
     return link_suggestions.suggest_patient_links(visits, people, period.LAST_YEAR_START)
