@@ -118,7 +118,7 @@ def test_outlines_group_like_the_visits_they_stand_for(spark, lookups, limits):
     raw = [row | {"source_row": n} for n, row in enumerate([*VISITS, *bursts])]
     visits = Visits(episodes(spark, raw), lookups, rules)
     labelled = visits.episodes(SEPARATION, FACILITY)
-    outlined = outline(labelled.withColumn("slot", outline_slot(rules)))
+    outlined = outline(labelled.withColumn("slot", outline_slot(rules)), rules)
     expected = per_encounter(visits.encounters())
     assert rows_of(encounters_of(outlined, rules), *expected.columns) == rows_of(expected)
     assert max(Counter(rows_of(outlined, "ppn", "slot")).values()) == 5

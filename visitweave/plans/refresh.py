@@ -4,19 +4,21 @@ Both jobs remember the deciding update of every record, deletes included, and ap
 ones. So a feed may come in any number of deliveries, in any order, and more than once.
 """
 
-from dataclasses import replace
+from dataclasses import asdict, replace
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from visitweave.operators import updates as feed
+from visitweave.operators.lookups import Lookups
 from visitweave.operators.output import encounter_fields
 from visitweave.operators.prepare import VISIT_KEY, is_valid, parse_arrival
-from visitweave.operators.skew import find_hot_keys
-from visitweave.schema import GROUPING_COLUMNS
+from visitweave.operators.skew import find_hot_keys, salted_join
+from visitweave.rules import DEFAULT_RULES, EncounterRules
+from visitweave.schema import GROUPING_COLUMNS, own_names
 from visitweave.sources.editions import current_edition, new_edition
-from visitweave.sources.versioned import VERSION, VersionedTable
+from visitweave.sources.versioned import MAX_BROADCAST_CHANGES, VERSION, VersionedTable
 from visitweave.storage import checkpoint, list_names, require_same_settings, save_new_table
 from visitweave.visits import Visits
 
@@ -75,59 +77,120 @@ def updated_visits(visits: Visits, deciding: DataFrame) -> Visits:
     return replace(visits, raw=merged, hot_patients=find_hot_keys(numbers, ["ppn"]))
 
 
+class _Store(NamedTuple):
+    """The tables of a refresh, each laid out for the one way in which a delivery looks rows up.
+
+    Attributes:
+        encounters: The valid episodes with their encounter fields.
+        originals: The original rows that an update could replace, by record number.
+        applied: The deciding update of each record, by record number.
+        reports: The current rows of all patients, duplicates included, by patient.
+    """
+
+    encounters: VersionedTable
+    originals: VersionedTable
+    applied: VersionedTable
+    reports: VersionedTable
+
+
 def encounter_store(spark: SparkSession, path: str) -> VersionedTable:
     """The saved table of valid episodes with their encounter fields."""
     return VersionedTable(spark, path, VISIT_KEY)
 
 
-def _stored_rows(visits: Visits, patients: DataFrame | None = None) -> DataFrame:
-    encounters = visits.encounters("project_recnum", patients=patients)
-    return encounter_fields(encounters, visits.rules).drop("source_row")
+def _store(spark: SparkSession, path: str) -> _Store:
+    return _Store(
+        encounter_store(spark, path),
+        VersionedTable(spark, f"{path}/originals", cluster_by="project_recnum"),
+        VersionedTable(spark, f"{path}/updates", ["project_recnum"], cluster_by="project_recnum"),
+        VersionedTable(spark, f"{path}/reports", ["ppn", "origin", "origin_row"], cluster_by="ppn"),
+    )
 
 
-def refresh_encounters(visits: Visits, updates: DataFrame, path: str) -> DataFrame:
+def _stored_rows(visits: Visits) -> DataFrame:
+    return encounter_fields(visits.encounters("project_recnum"), visits.rules).drop("source_row")
+
+
+def start_refresh(visits: Visits, path: str) -> None:
+    """Save the encounters of the original episodes, and all that later deliveries need of them.
+
+    If that was done before, this only checks that episodes, code lists and rules are the same.
+    """
+    spark = visits.raw.sparkSession
+    _require_original(visits.raw)
+    require_same_settings(spark, path, visits.fingerprint)
+    store = _store(spark, path)
+    if not store.encounters.versions():
+        rows = visits.raw.select("source_row", *visits.grouping_columns).dropna(subset="ppn")
+        store.reports.write(0, feed.with_origin(rows))
+        store.originals.write(0, feed.with_origin(rows.dropna(subset="project_recnum")))
+        store.encounters.write(0, _stored_rows(visits))
+
+
+def apply_delivery(
+    updates: DataFrame, path: str, lookups: Lookups | None, rules: EncounterRules = DEFAULT_RULES
+) -> DataFrame:
     """Bring the encounters saved at `path` up to date, regrouping only the patients touched.
 
     A patient is touched by an upsert with their number, and by any update of one of their rows.
-    Other patients' saved rows are neither read nor rewritten. A delivery's new updates are recorded
-    first, so a refresh that stopped is finished by the next one, whatever feed that brings.
-
-    Args:
-        visits: The original episodes, the same for every delivery. If nothing is saved yet, their
-            encounters are saved first. Other episodes, code lists or rules are refused.
+    The original episodes aren't needed. A small delivery reads only the parts of the saved tables
+    that hold its records and patients, and no delivery shuffles or rewrites other patients. New
+    updates are recorded first, so a refresh that stopped is finished by the next one, whatever feed
+    that brings. Other code lists or rules than those of `start_refresh` are refused.
 
     Returns:
         The current table, in which `regrouped` marks the rows of the patients touched by the last
         delivery that held anything new.
     """
-    spark = visits.raw.sparkSession
-    _require_original(visits.raw)
-    require_same_settings(spark, path, visits.fingerprint)
-    table = encounter_store(spark, path)
-    applied = VersionedTable(spark, f"{path}/updates", ["project_recnum"])
-    if not table.versions():
-        table.write(0, _stored_rows(visits))
-
-    fresh = feed.deciding_updates(updates).select("update_seq", "change_type", *GROUPING_COLUMNS)
-    if applied.versions():
-        fresh = feed.newer_than(fresh, applied.read())
-    fresh = checkpoint(fresh)
+    spark = updates.sparkSession
+    store = _store(spark, path)
+    if not store.encounters.versions():
+        raise ValueError(f"{path} holds no encounters yet; start with the original episodes.")
+    settings = {"code_lists": lookups and lookups.fingerprint, **asdict(rules)}
+    require_same_settings(spark, path, settings)
+
+    columns = own_names(GROUPING_COLUMNS, lookups.mappings if lookups else ())
+    fresh = checkpoint(feed.deciding_updates(updates).select("update_seq", "change_type", *columns))
+    if store.applied.versions():
+        fresh = checkpoint(feed.newer_than(fresh, _look_up(store.applied, fresh)))
     if not fresh.isEmpty():
-        applied.write(len(applied.versions()) + 1, fresh)
-    for version in sorted(set(applied.versions()) - set(table.versions())):
-        _regroup(visits, applied, version, table)
-
-    latest = max(table.versions()[-1], 1)
-    return table.read().withColumn("regrouped", F.col(VERSION) == latest).drop(VERSION)
-
-
-def _regroup(visits: Visits, applied: VersionedTable, version: int, table: VersionedTable) -> None:
-    fresh, earlier = applied.written_by(version), applied.read(before=version)
-    replaced = feed.replaced_rows(visits.raw, fresh)
-    if earlier is not None:
-        overtaken = earlier.drop(VERSION).join(fresh, "project_recnum", "left_semi")
-        replaced = feed.merge_updates(checkpoint(replaced), overtaken)
-    withdrawn = checkpoint(parse_arrival(replaced, visits.rules).select(*VISIT_KEY))
-    touched = withdrawn.select("ppn").union(feed.added_rows(fresh).select("ppn"))
-    current = updated_visits(visits, applied.read(before=version + 1).drop(VERSION))
-    table.write(version, _stored_rows(current, touched), removed=withdrawn.where(is_valid()))
+        store.applied.write(len(store.applied.versions()) + 1, fresh)
+    for version in sorted(set(store.applied.versions()) - set(store.encounters.versions())):
+        _regroup(store, version, lookups, rules)
+
+    latest = max(store.encounters.versions()[-1], 1)
+    return store.encounters.read().withColumn("regrouped", F.col(VERSION) == latest).drop(VERSION)
+
+
+def refresh_encounters(visits: Visits, updates: DataFrame, path: str) -> DataFrame:
+    """`start_refresh` and `apply_delivery` in one. Later deliveries need only the second."""
+    start_refresh(visits, path)
+    return apply_delivery(updates, path, visits.lookups, visits.rules)
+
+
+def _look_up(table: VersionedTable, wanted: DataFrame, before: int | None = None) -> DataFrame:
+    """The rows of a clustered table whose record or patient number occurs in `wanted`."""
+    key = [table.cluster_by]
+    numbers = wanted.select(key).distinct()
+    few = wanted.count() <= MAX_BROADCAST_CHANGES
+
+    def among(rows: DataFrame) -> DataFrame:
+        if few:
+            return rows.join(F.broadcast(numbers), key, "left_semi")
+        return salted_join(rows, numbers, key, "left_semi", spread_by=F.struct(*rows.columns))
+
+    return checkpoint(table.read(before, among, near=wanted).drop(VERSION))
+
+
+def _regroup(store: _Store, version: int, lookups: Lookups | None, rules: EncounterRules) -> None:
+    fresh = store.applied.written_by(version)
+    replaced = _look_up(store.originals, fresh)
+    if version > 1:
+        replaced = checkpoint(feed.merge_updates(replaced, _look_up(store.applied, fresh, version)))
+    added = feed.added_rows(fresh).dropna(subset="ppn")
+    store.reports.write(version, added.to(replaced.schema), removed=replaced)
+
+    touched = replaced.select("ppn").union(added.select("ppn"))
+    current = feed.in_file_order(_look_up(store.reports, touched, version + 1))
+    withdrawn = parse_arrival(replaced, rules).where(is_valid())
+    store.encounters.write(version, _stored_rows(Visits(current, lookups, rules)), withdrawn)

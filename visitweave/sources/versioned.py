@@ -11,7 +11,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -22,8 +22,11 @@ from visitweave.storage import list_names, read_note, write_note
 VERSION = "table_version"
 
 MAX_BROADCAST_CHANGES = 1_000_000
+# More values than this lie in nearly every file, so listing them would skip nothing.
+MAX_LISTED_VALUES = 2_000
 
 _REMOVED = "row_removed"
+_BUCKET = "bucket_no"
 
 
 @dataclass(frozen=True)
@@ -37,6 +40,9 @@ class VersionedTable:
             to read, and the times that a row is rewritten, then grow only with the logarithm of
             the number of versions.
         partition_by: Columns with a subfolder per value, so that a filter on them skips files.
+        cluster_by: A column by whose hash the rows are dealt into `buckets` subfolders, and by
+            which they are sorted there. A read for a few of its values then skips the other
+            subfolders, and nearly all row groups and pages of its own.
     """
 
     spark: SparkSession
@@ -44,6 +50,8 @@ class VersionedTable:
     key: Sequence[str] = ()
     compact_every: int = 8
     partition_by: Sequence[str] = ()
+    cluster_by: str | None = None
+    buckets: int = 16
 
     def _commits(self) -> dict[int, str]:
         names = list_names(self.spark, f"{self.path}/commits")
@@ -62,18 +70,37 @@ class VersionedTable:
                 folders = {n: older for n, older in folders.items() if n < first} | {version: name}
         return folders
 
-    def _scan(self, folders: Sequence[str]) -> DataFrame:
+    def _bucket(self) -> Column:
+        return F.pmod(F.hash(F.col(self.cluster_by).cast("string")), F.lit(self.buckets))
+
+    def _near(self, rows: DataFrame | None) -> Column:
+        """A filter for the file scan that passes all values of `cluster_by` in `rows`."""
+        if rows is None:
+            return F.lit(True)
+        values = rows.select(self.cluster_by, self._bucket()).distinct()
+        buckets = dict(values.head(MAX_LISTED_VALUES + 1))
+        if len(buckets) > MAX_LISTED_VALUES:
+            return F.lit(True)
+        value = F.col(self.cluster_by)
+        listed = value.isin([each for each in buckets if each is not None])
+        listed |= value.isNull() & F.lit(None in buckets)
+        return F.col(_BUCKET).isin(sorted(set(buckets.values()))) & listed
+
+    def _scan(self, folders: Sequence[str], wanted: Column | str = "true") -> DataFrame:
         note = read_note(self.spark, f"{self.path}/commits/{folders[-1]}")
         schema = StructType.fromJson(json.loads(note))
         parts = (self.spark.read.schema(schema).parquet(f"{self.path}/data/{f}") for f in folders)
-        return reduce(DataFrame.unionByName, parts)
+        return reduce(DataFrame.unionByName, parts).where(wanted).drop(_BUCKET)
 
     def _newest(self, rows: DataFrame) -> DataFrame:
         newest_first = Window.partitionBy(*self.key).orderBy(F.desc(VERSION), _REMOVED)
         return rows.withColumn("_age", F.rank().over(newest_first)).where("_age = 1").drop("_age")
 
     def read(
-        self, before: int | None = None, among: Callable[[DataFrame], DataFrame] | None = None
+        self,
+        before: int | None = None,
+        among: Callable[[DataFrame], DataFrame] | None = None,
+        near: DataFrame | None = None,
     ) -> DataFrame | None:
         """The rows with their `VERSION`; None if there is no version to read.
 
@@ -83,21 +110,24 @@ class VersionedTable:
         Args:
             before: Read the table as it was before this version.
             among: A filter on the key, applied before older rows are sorted out.
+            near: Rows with the only values of `cluster_by` that are needed, which must be part of
+                the key if there is one. If they are few, nothing else is read.
         """
         folders = list(self._current_folders(before).values())
         if not folders:
             return None
         among = among or (lambda rows: rows)
+        wanted = self._near(near)
         if self.key and len(folders) > 1:
-            changes = self._scan(folders[1:])
+            changes = self._scan(folders[1:], wanted)
             changed = changes.select(*self.key)
             if changes.count() <= MAX_BROADCAST_CHANGES:
                 changed = F.broadcast(changed)
-            oldest = among(self._scan(folders[:1]))
+            oldest = among(self._scan(folders[:1], wanted))
             untouched = null_safe_join(oldest, changed, self.key, "left_anti")
             rows = untouched.unionByName(self._newest(among(changes)))
         else:
-            rows = among(self._scan(folders))
+            rows = among(self._scan(folders, wanted))
         return rows.where(~F.col(_REMOVED)).drop(_REMOVED)
 
     def written_by(self, version: int) -> DataFrame:
@@ -128,10 +158,16 @@ class VersionedTable:
                 changes = self._newest(changes)
             if first == versions[0]:
                 changes = changes.where(~F.col(_REMOVED))
-        if self.partition_by:
-            changes = changes.hint("rebalance", *self.partition_by)
+        subfolders = list(self.partition_by)
+        if self.cluster_by:
+            changes = changes.withColumn(_BUCKET, self._bucket())
+            subfolders.append(_BUCKET)
+        if subfolders:
+            changes = changes.hint("rebalance", *subfolders)
+        if self.cluster_by:
+            changes = changes.sortWithinPartitions(*subfolders, self.cluster_by)
         folder = f"{version:012d}-changes-{first}-{uuid.uuid4().hex}"
-        changes.write.partitionBy(*self.partition_by).parquet(f"{self.path}/data/{folder}")
+        changes.write.partitionBy(*subfolders).parquet(f"{self.path}/data/{folder}")
         write_note(self.spark, f"{self.path}/commits/{folder}", changes.schema.json())
 
     def _first_to_merge(self, versions: Sequence[int]) -> int:

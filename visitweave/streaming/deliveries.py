@@ -2,9 +2,10 @@
 
 Visits are reported up to years late and none may be dropped, so no watermark could ever release
 state about them. Jobs on visits therefore keep their history in saved tables and not in the state
-store. That history is partitioned by month of arrival. A delivery reads only the months that it
-touches, and shuffles and writes only the rows that it touches. Each delivery becomes one version of
-each table, so a delivery that Spark repeats after a stop changes nothing.
+store. That history is partitioned by month of arrival and sorted by patient, and tables about whole
+patients are clustered by patient. A delivery reads only the months and patients that it touches,
+and shuffles and writes only their rows. Each delivery becomes one version of each table, so a
+delivery that Spark repeats after a stop changes nothing.
 """
 
 from abc import ABC, abstractmethod
@@ -15,11 +16,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from visitweave.functions.text import quoted
 from visitweave.functions.times import plus_seconds
+from visitweave.operators.lookups import Lookups
 from visitweave.operators.prepare import VISIT_KEY, first_per_key
 from visitweave.operators.skew import null_safe_join, salted_join
 from visitweave.rules import DEFAULT_RULES, EncounterRules
-from visitweave.schema import EPISODE_COLUMNS, NUMBER_TYPES
+from visitweave.schema import EPISODE_COLUMNS, NUMBER_TYPES, CodedColumn
 from visitweave.sources.versioned import VERSION, VersionedTable
 from visitweave.storage import list_names, require_same_settings
 
@@ -46,6 +49,12 @@ def in_months_of(visits: DataFrame, within_seconds: int = 0) -> Column:
     return F.col(MONTH).isin(sorted(row[0] for row in visits.select(months).distinct().collect()))
 
 
+def with_coded_columns(schema: str, mappings: Sequence[CodedColumn]) -> str:
+    """One of the schemas above, with a source's own coded columns too."""
+    added = dict.fromkeys(column.code for column in mappings if column.code not in EPISODE_COLUMNS)
+    return ", ".join([schema, *(f"{quoted(name)} string" for name in added)])
+
+
 def landed_rows(spark: SparkSession, folder: str, schema: str) -> DataFrame:
     """A stream of the Parquet files that land anywhere below `folder`, each read once."""
     return spark.readStream.schema(schema).option("recursiveFileLookup", True).parquet(folder)
@@ -79,7 +88,7 @@ class Delivery:
     def unseen(self, saved: VersionedTable, order: Sequence[str] = ("source_row",)) -> DataFrame:
         """The first row of each patient and arrival that no earlier delivery put in `saved`."""
         first = first_per_key(self.rows, VISIT_KEY, *order).withColumn(MONTH, _month())
-        seen = saved.read(before=self.number)
+        seen = saved.read(before=self.number, near=self.rows)
         if seen is None:
             return first
         nearby = seen.where(in_months_of(self.rows)).select(*VISIT_KEY)
@@ -91,6 +100,7 @@ class StreamingJob(ABC):
     """A streaming job that keeps its tables and progress in one folder, and resumes from there."""
 
     output_mode = "append"
+    lookups: Lookups | None = None
 
     def __init__(
         self, spark: SparkSession, folder: str, rules: EncounterRules = DEFAULT_RULES
@@ -99,14 +109,17 @@ class StreamingJob(ABC):
         self.folder = folder
         self.rules = rules
 
-    def table(self, name: str, key: Sequence[str] = ()) -> VersionedTable:
+    def table(
+        self, name: str, key: Sequence[str] = (), cluster_by: str | None = None
+    ) -> VersionedTable:
         """One of the job's saved tables."""
-        return VersionedTable(self.spark, f"{self.folder}/{name}", key)
+        return VersionedTable(self.spark, f"{self.folder}/{name}", key, cluster_by=cluster_by)
 
     @property
     def episodes(self) -> VersionedTable:
         """The history of visits, for a job that keeps one."""
-        return VersionedTable(self.spark, f"{self.folder}/episodes", partition_by=[MONTH])
+        path = f"{self.folder}/episodes"
+        return VersionedTable(self.spark, path, partition_by=[MONTH], cluster_by="ppn", buckets=1)
 
     @property
     @abstractmethod
@@ -138,7 +151,8 @@ class StreamingJob(ABC):
         if self.output.versions() and not list_names(self.spark, f"{self.folder}/progress"):
             # Deliveries would be numbered from zero again, and be taken for ones already saved.
             raise ValueError(f"{self.folder} has tables but has lost the record of its progress.")
-        settings = {"job": type(self).__name__, **asdict(self.rules)}
+        code_lists = self.lookups and self.lookups.fingerprint
+        settings = {"job": type(self).__name__, "code_lists": code_lists, **asdict(self.rules)}
         require_same_settings(self.spark, self.folder, settings)
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         return [

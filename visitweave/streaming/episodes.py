@@ -9,7 +9,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from visitweave.functions.clinical import holds, is_transfer, is_urgent
+from visitweave.functions.clinical import holds, is_urgent
 from visitweave.functions.text import PackedText, clean_text
 from visitweave.functions.times import as_hours, epoch_seconds
 from visitweave.operators.encounters import assumed_end, encounter_id
@@ -17,7 +17,7 @@ from visitweave.operators.lookups import Lookups
 from visitweave.operators.prepare import VISIT_KEY, only_valid, parse_arrival, parse_episodes
 from visitweave.operators.timelines import so_far
 from visitweave.rules import DEFAULT_RULES, SECONDS_PER_DAY, EncounterRules
-from visitweave.schema import FACILITY, SEPARATION
+from visitweave.schema import FACILITY, SEPARATION, own_names
 from visitweave.sources.versioned import VersionedTable
 from visitweave.streaming.deliveries import Delivery, DeliveryJob, in_months_of
 from visitweave.streaming.outlines import encounters_of, outline, outline_slot
@@ -41,7 +41,7 @@ class PreparedEpisodes(DeliveryJob):
         return self.episodes
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return parse_episodes(stream, self.rules)
+        return parse_episodes(stream, self.rules, self.lookups.mappings)
 
     def apply(self, delivery: Delivery) -> None:
         text = PackedText(delivery.rows)
@@ -65,7 +65,7 @@ class _ValidEpisodeJob(DeliveryJob):
 
     def history_around(self, delivery: Delivery, new: DataFrame, seconds: int) -> DataFrame:
         """The saved episodes, `new` included, of the months that lie within `seconds` of those."""
-        return self.episodes.read(delivery.number + 1).where(in_months_of(new, seconds))
+        return self.episodes.read(delivery.number + 1, near=new).where(in_months_of(new, seconds))
 
     @abstractmethod
     def changes(self, delivery: Delivery, new: DataFrame) -> DataFrame:
@@ -86,6 +86,7 @@ class _LabelledEpisodeJob(_ValidEpisodeJob):
     ) -> None:
         super().__init__(spark, folder, rules)
         self.lookups = lookups
+        self.codes = tuple(own_names(self.codes, lookups.mappings))
 
     def labelled(self, episodes: DataFrame) -> DataFrame:
         """Add the separation and facility labels."""
@@ -101,7 +102,7 @@ class OverlapEncounters(_ValidEpisodeJob):
 
     @property
     def output(self) -> VersionedTable:
-        return self.table("encounters", key=["ppn"])
+        return self.table("encounters", key=["ppn"], cluster_by="ppn")
 
     def changes(self, delivery: Delivery, new: DataFrame) -> DataFrame:
         # Arrivals in one slot of an episode's length overlap, so each slot is one interval already.
@@ -111,7 +112,7 @@ class OverlapEncounters(_ValidEpisodeJob):
             F.max(assumed_end(self.rules)).alias("enctr_disch_date"),
             F.count("*").alias("max_episodes"),
         )
-        saved = self.output.read(delivery.number, delivery.among(new.select("ppn")))
+        saved = self.output.read(delivery.number, delivery.among(new.select("ppn")), near=new)
         if saved is not None:
             intervals = intervals.unionByName(saved, allowMissingColumns=True)
 
@@ -140,15 +141,15 @@ class Encounters(_LabelledEpisodeJob):
 
     @property
     def output(self) -> VersionedTable:
-        return self.table("encounters", key=["ppn"])
+        return self.table("encounters", key=["ppn"], cluster_by="ppn")
 
     def changes(self, delivery: Delivery, new: DataFrame) -> DataFrame:
         slot = outline_slot(self.rules).alias("slot")
         history = self.history_around(delivery, new, self.rules.episode_seconds).select("*", slot)
         touched = delivery.among(new.select("ppn", slot))(history)
-        outlines = self.table("outlines", key=["ppn", "slot"])
-        outlines.write(delivery.number, outline(self.labelled(touched)))
-        patients = outlines.read(delivery.number + 1, delivery.among(new.select("ppn")))
+        outlines = self.table("outlines", key=["ppn", "slot"], cluster_by="ppn")
+        outlines.write(delivery.number, outline(self.labelled(touched), self.rules))
+        patients = outlines.read(delivery.number + 1, delivery.among(new.select("ppn")), near=new)
         return encounters_of(patients, self.rules).select(
             "ppn",
             "enctr",
@@ -196,7 +197,7 @@ class TransferMatches(_LabelledEpisodeJob):
         return (
             nearby.withColumn("next", F.last(located, ignorenulls=True).over(later))
             .withColumn("match", F.last(elsewhere, ignorenulls=True).over(so_far(backwards)))
-            .where(is_transfer(F.col(SEPARATION)) & (F.col("slot") == F.col("own_slot")))
+            .where(self.rules.is_transfer() & (F.col("slot") == F.col("own_slot")))
             .withColumn("match", F.when(facility.isNotNull() & (gap < limit), F.col("match")))
             .select(
                 "source_row",
@@ -222,10 +223,11 @@ class FacilityLoad(_LabelledEpisodeJob):
 
     def changes(self, delivery: Delivery, new: DataFrame) -> DataFrame:
         window = F.window("arrival_dtg", self.window_length, self.window_step)
+        (triage,) = own_names(["triage_category"], self.lookups.mappings)
         counts = {
             "arrivals": F.count("*"),
-            "urgent": F.count_if(is_urgent(F.col("triage_category"))),
-            "transfers": F.count_if(is_transfer(F.col(SEPARATION))),
+            "urgent": F.count_if(is_urgent(F.col(triage))),
+            "transfers": F.count_if(self.rules.is_transfer()),
         }
         added = (
             self.labelled(new)
