@@ -46,6 +46,11 @@ def episodes_as_of(history: DataFrame, moment: datetime | str) -> DataFrame:
     return history.where(in_force & ~F.col("is_deleted")).drop(*VERSION_COLUMNS)
 
 
+def current_episodes(history: DataFrame) -> DataFrame:
+    """The episode table after all updates, which is what a merge of them gives."""
+    return history.where(F.col("valid_to").isNull() & ~F.col("is_deleted")).drop(*VERSION_COLUMNS)
+
+
 def _versions(usable: DataFrame) -> DataFrame:
     runs_in_order = Window.partitionBy(_RECORD).orderBy("_run")
     earlier_runs = runs_in_order.rowsBetween(Window.unboundedPreceding, -1)

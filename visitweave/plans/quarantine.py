@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from visitweave.functions.text import cleaned
-from visitweave.operators.prepare import VISIT_KEY, is_valid, parse_arrival
+from visitweave.operators.prepare import VISIT_KEY, is_valid, parse_arrival, with_source_row
 from visitweave.operators.skew import salted_join
 from visitweave.rules import DEFAULT_RULES, EncounterRules
 from visitweave.storage import checkpoint, save_new_table
@@ -23,7 +23,7 @@ def quarantine_episodes(
     `duplicate`. `kept_row` is the first row with the same patient and arrival, and `dropped` says
     whether that is another row. The saved rows are counted against the input.
     """
-    parsed = parse_arrival(raw, rules)
+    parsed = parse_arrival(with_source_row(raw), rules)
     groups = checkpoint(
         parsed.groupBy(*VISIT_KEY).agg(
             F.min("source_row").alias("kept_row"), F.count("*").alias("copies")

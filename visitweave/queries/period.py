@@ -1,6 +1,6 @@
 """The period that the data collection covers, for queries that need to know it."""
 
-from datetime import date
+from datetime import date, datetime
 
 FIRST_DAY = date(2021, 1, 1)
 LAST_DAY = date(2024, 12, 31)
@@ -9,3 +9,6 @@ LAST_DAY = date(2024, 12, 31)
 LAST_YEAR_START = date(2024, 1, 1)
 LAST_QUARTER_START = date(2024, 10, 1)
 LAST_MONTH_START = date(2024, 12, 1)
+
+# The time at which figures were last published, while corrections were still coming in.
+LAST_PUBLICATION = datetime(2025, 2, 15)

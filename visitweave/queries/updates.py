@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from visitweave.operators.updates import deciding_updates
-from visitweave.plans import history, refresh
+from visitweave.plans import as_of, history, refresh
+from visitweave.queries.period import LAST_PUBLICATION
 from visitweave.reports import rule_checks
 from visitweave.schema import DIAGNOSIS, ENCOUNTER_COLUMNS, GROUPING_COLUMNS
-from visitweave.sources.tables import read_table, read_visits
+from visitweave.sources.tables import read_lookups, read_table, read_visits
 from visitweave.storage import checkpoint, new_work_folder
 
 
@@ -28,6 +29,15 @@ def episode_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return saved.select(*version, *values, DIAGNOSIS)
 
 
+def encounters_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The encounters as they stood at the last publication, and what has changed in each since."""
+    stored = read_table(spark, data_dir, "ed_episodes")
+    updates = read_table(spark, data_dir, "episode_updates")
+    saved = history.save_episode_history(stored, updates, new_work_folder(spark, "history"))
+    path = new_work_folder(spark, "as-of")
+    return as_of.encounters_as_of(saved, LAST_PUBLICATION, read_lookups(spark, data_dir), path)
+
+
 def refresh_encounters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save the encounters, then bring them up to date by regrouping the touched patients."""
     updates = read_table(spark, data_dir, "episode_updates")
