@@ -15,7 +15,7 @@ Query = Callable[[SparkSession, str], DataFrame]
 
 @cache
 def all_queries() -> dict[str, Query]:
-    """Every function of this package that takes `(spark, data_dir)`."""
+    """Every public function of this package that takes `(spark, data_dir)`."""
     modules = pkgutil.iter_modules(queries.__path__, prefix=f"{queries.__name__}.")
     return {
         name: function
@@ -23,5 +23,6 @@ def all_queries() -> dict[str, Query]:
         for name, function in vars(importlib.import_module(module.name)).items()
         if inspect.isfunction(function)
         and function.__module__ == module.name
+        and not name.startswith("_")
         and list(inspect.signature(function).parameters) == ["spark", "data_dir"]
     }
