@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from visitweave.plans import quarantine
-from visitweave.reports import quality
+from visitweave.plans import quarantine, reconcile
+from visitweave.reports import code_repairs, quality
 from visitweave.sources.tables import read_table, read_unlabelled_visits, read_visits
 from visitweave.storage import new_work_folder
 
@@ -54,3 +54,13 @@ def reused_record_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
 def age_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Patient numbers whose recorded ages can't belong to one person."""
     return quality.age_conflicts(read_unlabelled_visits(spark, data_dir))
+
+
+def suggest_code_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The listed code that each unknown one was most likely meant to be."""
+    return code_repairs.suggest_code_repairs(read_visits(spark, data_dir))
+
+
+def run_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The control totals of a run of the main job, counted while its result is written."""
+    return reconcile.run_reconciled(read_visits(spark, data_dir), new_work_folder(spark, "run"))
