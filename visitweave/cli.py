@@ -1,38 +1,53 @@
-"""The command line: one subcommand per job."""
+"""The command line: one subcommand per job.
+
+A source's settings can be kept in a file, written as on the command line, and given as `@FILE`.
+"""
 
 import argparse
 import os
+import shlex
 from collections.abc import Callable, Sequence
+from dataclasses import fields
 
 from pyspark.sql import DataFrame, SparkSession
 
 from visitweave.operators.batches import DEFAULT_BATCH_COUNT
 from visitweave.operators.lookups import Lookups
 from visitweave.plans import (
+    anonymous,
+    as_of,
     batch_runs,
     encounter_job,
     history,
     publish,
     quarantine,
+    reconcile,
     refresh,
     release,
 )
 from visitweave.queries.catalogue import all_queries
+from visitweave.reports.uniqueness import release_risk
 from visitweave.rules import DEFAULT_RULES, EncounterRules, TransferRule
-from visitweave.schema import CODED_COLUMNS, NUMBER_TYPES
+from visitweave.schema import NUMBER_TYPES, coded_columns
 from visitweave.session import start_session
+from visitweave.sources.csv_files import Tolerance
 from visitweave.sources.editions import current_edition
 from visitweave.sources.extracts import read_lines
 from visitweave.storage import require_separate_output, save_new_table
-from visitweave.streaming import episodes, extract_files, update_feed
-from visitweave.streaming.deliveries import EPISODE_SCHEMA, UPDATE_SCHEMA, landed_rows
+from visitweave.streaming import alerts, episodes, extract_files, update_feed
+from visitweave.streaming.deliveries import (
+    EPISODE_SCHEMA,
+    UPDATE_SCHEMA,
+    landed_rows,
+    with_coded_columns,
+)
 from visitweave.visits import Visits
 
 Options = argparse.Namespace
 Command = Callable[[SparkSession, Options], None]
 
 _PATHS = {
-    "episodes": "raw visits: a file, or a folder of files with one layout",
+    "episodes": "raw visits in files of one layout, the output of a merge, or a rewound table",
     "dictionary": "the code dictionary",
     "facilities": "the facility list",
     "files": "a folder of delivered CSV files",
@@ -40,8 +55,10 @@ _PATHS = {
     "cohort": "study, ppn and index_date of each enrolment, as Parquet",
     "data": "a folder with the Parquet tables",
     "history": "a saved history of the episodes",
+    "release": "the rows of a saved release",
     "landing": "the folder in which deliveries land",
 }
+_OUTPUTS = ("output", "key", "changes", "bad_rows")
 _VISIT_PATHS = ("episodes", "dictionary", "facilities")
 _STREAMS = (
     "extract-files",
@@ -49,6 +66,7 @@ _STREAMS = (
     "overlap-encounters",
     "encounters",
     "transfer-matches",
+    "overdue-transfers",
     "facility-load",
     "latest-records",
     "reporting-delay",
@@ -56,25 +74,24 @@ _STREAMS = (
 
 
 def _rules(options: Options) -> EncounterRules:
-    return EncounterRules(
-        options.episode_hours,
-        options.transfer_hours,
-        options.transfer_rule,
-        options.id_separator,
-        options.more_date_spellings,
-    )
+    names = (field.name for field in fields(EncounterRules) if field.name in options)
+    return EncounterRules(**{name: getattr(options, name) for name in names})
+
+
+def _tolerance(options: Options) -> Tolerance:
+    return Tolerance(options.pad_short_rows, options.bad_rows)
 
 
 def _lookups(spark: SparkSession, options: Options) -> Lookups:
     if not (options.dictionary and options.facilities):
         raise ValueError("This job needs --dictionary and --facilities.")
-    return encounter_job.open_lookups(
-        spark, options.dictionary, options.facilities, options.format, options.numeric_codes
-    )
+    lists = (options.dictionary, options.facilities, options.format, options.numeric_codes)
+    return encounter_job.open_lookups(spark, *lists, options.mappings, options.pad_short_rows)
 
 
 def _episodes(spark: SparkSession, options: Options) -> DataFrame:
-    return encounter_job.open_episodes(spark, options.episodes, options.format, options.as_text)
+    layout = (options.format, options.as_text, _tolerance(options), options.mappings)
+    return encounter_job.open_episodes(spark, options.episodes, *layout)
 
 
 def _visits(spark: SparkSession, options: Options) -> Visits:
@@ -93,9 +110,20 @@ def _encounters(spark: SparkSession, options: Options) -> None:
         options.numeric_codes,
         text_columns=options.as_text,
         in_input_order=options.in_input_order,
+        mappings=options.mappings,
+        tolerance=_tolerance(options),
+        classify=options.classify,
     )
 
 
+def _reconcile(spark: SparkSession, options: Options) -> None:
+    """Run the main job with control totals, and publish its result only if they balance."""
+    visits = _visits(spark, options)
+    totals = reconcile.run_reconciled(visits, options.output, options.max_ungrouped)
+    for measure, amount in sorted(totals.collect()):
+        print(f"{measure}: {amount}")
+
+
 def _extracts(spark: SparkSession, options: Options) -> None:
     """Build encounters from delivered files with differing layouts, setting bad lines aside."""
     lines = read_lines(spark, options.files)
@@ -127,9 +155,12 @@ def _merge(spark: SparkSession, options: Options) -> None:
 
 
 def _refresh(spark: SparkSession, options: Options) -> None:
-    """Bring saved encounters up to date with a delivery of updates."""
+    """Bring saved encounters up to date with updates. Only the first run needs --episodes."""
     updates = spark.read.parquet(options.updates)
-    refresh.refresh_encounters(_visits(spark, options), updates, options.output)
+    lookups, rules = _lookups(spark, options), _rules(options)
+    if options.episodes:
+        refresh.start_refresh(Visits(_episodes(spark, options), lookups, rules), options.output)
+    refresh.apply_delivery(updates, options.output, lookups, rules)
 
 
 def _history(spark: SparkSession, options: Options) -> None:
@@ -144,17 +175,33 @@ def _rewind(spark: SparkSession, options: Options) -> None:
     save_new_table(history.episodes_as_of(saved, options.to), options.output)
 
 
+def _as_of(spark: SparkSession, options: Options) -> None:
+    """Save the encounters as they stood at a chosen time, and what has changed in each since."""
+    saved, lookups = spark.read.parquet(options.history), _lookups(spark, options)
+    changes = as_of.encounters_as_of(saved, options.to, lookups, options.output, _rules(options))
+    save_new_table(changes, options.changes)
+
+
 def _release(spark: SparkSession, options: Options) -> None:
     """Release the episodes under pseudonyms, with the secret in VISITWEAVE_RELEASE_SECRET."""
-    require_separate_output(spark, options.key, *(getattr(options, name) for name in _VISIT_PATHS))
     secret = os.environ.get(release.SECRET_VARIABLE, "").encode()
     release.release_episodes(_visits(spark, options), secret, options.output, options.key)
 
 
+def _release_risk(spark: SparkSession, options: Options) -> None:
+    """Count the patients of a saved release whom their history of visits singles out."""
+    save_new_table(release_risk(spark.read.parquet(options.release)), options.output)
+
+
+def _anonymise(spark: SparkSession, options: Options) -> None:
+    """Release encounters with ages and dates widened until several patients share them."""
+    places = (options.output, options.key)
+    anonymous.anonymous_release(_visits(spark, options), *places, options.min_patients)
+
+
 def _quarantine(spark: SparkSession, options: Options) -> None:
     """Set aside the raw visits that reach no encounter, by reason."""
-    rules = EncounterRules(more_date_spellings=options.more_date_spellings)
-    quarantine.quarantine_episodes(_episodes(spark, options), options.output, rules)
+    quarantine.quarantine_episodes(_episodes(spark, options), options.output, _rules(options))
 
 
 def _publish(spark: SparkSession, options: Options) -> None:
@@ -183,6 +230,8 @@ def _stream(spark: SparkSession, options: Options) -> None:
             job = episodes.Encounters(*place, _lookups(spark, options), rules)
         case "transfer-matches":
             job = episodes.TransferMatches(*place, _lookups(spark, options), rules)
+        case "overdue-transfers":
+            job = alerts.OverdueTransfers(*place, _lookups(spark, options), rules)
         case "facility-load":
             job = episodes.FacilityLoad(*place, _lookups(spark, options), rules)
         case "latest-records":
@@ -194,6 +243,7 @@ def _stream(spark: SparkSession, options: Options) -> None:
     if schema is None:
         stream = extract_files.landed_files(spark, options.landing)
     else:
+        schema = with_coded_columns(schema, coded_columns(options.mappings))
         stream = landed_rows(spark, options.landing, schema)
     if options.interval:
         job.start(stream, options.interval)
@@ -211,7 +261,32 @@ def _add_input_options(command: argparse.ArgumentParser, with_episodes: bool) ->
     option = command.add_argument_group("input").add_argument
     option("--format", choices=("csv", "parquet"), default="csv", help="of visits and code lists")
     option("--more-date-spellings", action="store_true", help="also read 05-01-2024 and 5.1.24")
+    option(
+        "--date-formats",
+        nargs="+",
+        default=DEFAULT_RULES.date_formats,
+        metavar="FORMAT",
+        help="how dates are spelled, such as 'D Month Y' or DDMMYYYY %(default)s",
+    )
+    option(
+        "--time-formats",
+        nargs="+",
+        default=DEFAULT_RULES.time_formats,
+        metavar="FORMAT",
+        help="how times are spelled, such as H:M or HHMM %(default)s",
+    )
+    option(
+        "--map",
+        dest="mappings",
+        action="append",
+        nargs=3,
+        default=[],
+        metavar=("COLUMN", "DOMAIN", "LABEL_COLUMN"),
+        help="decode a column by a domain, in place of a standard mapping or besides; repeatable",
+    )
     if with_episodes:
+        option("--pad-short-rows", action="store_true", help="read missing CSV fields as null")
+        option("--bad-rows", metavar="FOLDER", help="set unfit CSV records aside here, and go on")
         option(
             "--as-text",
             nargs="+",
@@ -242,25 +317,39 @@ def _add_rule_options(command: argparse.ArgumentParser) -> None:
         help="which two visits a transfer joins (%(default)s)",
     )
     option("--id-separator", default="", help="put between the parts of enctr_id to make it unique")
+    for name, meaning in (("transfer", "record a transfer"), ("terminal", "end emergency care")):
+        option(
+            f"--{name}-modes",
+            nargs="+",
+            default=getattr(DEFAULT_RULES, f"{name}_modes"),
+            metavar="LABEL",
+            help=f"the separation labels that {meaning}, if the source has its own",
+        )
     option(
         "--numeric-codes",
         nargs="+",
         default=(),
-        choices=[column.code for column in CODED_COLUMNS],
         metavar="COLUMN",
         help="coded columns in which 03 and 3.0 mean 3",
     )
 
 
+class _Parser(argparse.ArgumentParser):
+    def convert_arg_line_to_args(self, arg_line: str) -> list[str]:
+        return shlex.split(arg_line, comments=True)
+
+
 def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser("visitweave", description="Turn visits into encounters.")
+    purpose = "Turn visits into encounters. @FILE stands for the options written in that file."
+    parser = _Parser("visitweave", description=purpose, fromfile_prefix_chars="@")
     commands = parser.add_subparsers(required=True, metavar="command")
 
-    def add(run: Command, *paths: str, rules: bool = False) -> argparse.ArgumentParser:
-        command = commands.add_parser(run.__name__[1:], help=run.__doc__, description=run.__doc__)
+    def add(run: Command, *paths: str, rules: bool = False, optional: str = "") -> _Parser:
+        title = run.__name__[1:].replace("_", "-")
+        command = commands.add_parser(title, help=run.__doc__, description=run.__doc__)
         command.set_defaults(run=run)
         for name in paths:
-            command.add_argument(f"--{name}", required=True, help=_PATHS[name])
+            command.add_argument(f"--{name}", required=name != optional, help=_PATHS[name])
         command.add_argument("--output", required=True, help="the folder for the result")
         if rules or "episodes" in paths:
             _add_input_options(command, with_episodes="episodes" in paths)
@@ -268,8 +357,11 @@ def _parser() -> argparse.ArgumentParser:
             _add_rule_options(command)
         return command
 
-    add(_encounters, *_VISIT_PATHS, rules=True).add_argument(
-        "--in-input-order", action="store_true", help="save the rows in the order of the input"
+    option = add(_encounters, *_VISIT_PATHS, rules=True).add_argument
+    option("--in-input-order", action="store_true", help="save the rows in the order of the input")
+    option("--classify", action="store_true", help="add separation_class to every episode")
+    add(_reconcile, *_VISIT_PATHS, rules=True).add_argument(
+        "--max-ungrouped", type=float, default=1.0, help="the largest share of rows in no encounter"
     )
     add(_extracts, "files", "dictionary", "facilities", rules=True)
     batches = add(_batches, *_VISIT_PATHS, rules=True)
@@ -279,12 +371,17 @@ def _parser() -> argparse.ArgumentParser:
     batches.add_argument("--batches-per-run", type=int, help="record progress this often")
     add(_combine).add_argument("sessions", nargs="+", help="their folders; later ones win")
     add(_merge, "episodes", "updates")
-    add(_refresh, *_VISIT_PATHS, "updates", rules=True)
+    add(_refresh, *_VISIT_PATHS, "updates", rules=True, optional="episodes")
     add(_history, "episodes", "updates")
-    add(_rewind, "history").add_argument("--to", required=True, help="such as '2025-02-01 08:00'")
-    add(_release, *_VISIT_PATHS, rules=True).add_argument(
-        "--key", required=True, help="the folder for the key that leads back to the patients"
-    )
+    earlier = add(_as_of, "history", "dictionary", "facilities", rules=True)
+    earlier.add_argument("--changes", required=True, help="a new folder for the changes since")
+    for command in (add(_rewind, "history"), earlier):
+        command.add_argument("--to", required=True, help="such as '2025-02-01 08:00'")
+    anonymise = add(_anonymise, *_VISIT_PATHS, rules=True)
+    anonymise.add_argument("--min-patients", type=int, default=5, help="per class (%(default)s)")
+    for command in (add(_release, *_VISIT_PATHS, rules=True), anonymise):
+        command.add_argument("--key", required=True, help="the folder for the key to the patients")
+    add(_release_risk, "release")
     add(_quarantine, "episodes")
     add(_publish, *_VISIT_PATHS, rules=True)
     add(_export, *_VISIT_PATHS, "cohort", rules=True)
@@ -304,7 +401,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     spark = start_session()
     inputs = [path for name in _PATHS if (path := getattr(options, name, None))]
     try:
-        require_separate_output(spark, options.output, *inputs)
+        for output in filter(None, (getattr(options, name, None) for name in _OUTPUTS)):
+            require_separate_output(spark, output, *inputs)
         options.run(spark, options)
     except (ValueError, FileExistsError) as error:
         parser.exit(2, f"{parser.prog}: {error}\n")
