@@ -1,6 +1,7 @@
 """Repeated passages are removed exactly as comparing all windows would remove them."""
 
 import random
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -12,14 +13,19 @@ from tests.llm.corpus import ODD_TEXTS, documents, edited, in_order, prose, word
 from tests.made_up import rows_of
 from visitweave.llm import substrings
 from visitweave.llm.arrays import run_starts, split_words
-from visitweave.llm.recompression import levels, window_anchors
-from visitweave.llm.substrings import remove_repeated_passages
+from visitweave.llm.recompression import steps, window_anchors, window_spellings
+from visitweave.llm.substrings import ROUND_LEVELS, remove_repeated_passages
 
 WORDS = st.lists(st.sampled_from("aabcde"), max_size=40)
 
 
-def hashes_of(text):
-    return split_words(pa.array([text])).hashes()
+def parse_of(text):
+    return list(islice(steps(split_words(pa.array([text])).hashes(), [0]), 60))
+
+
+def cleaned(docs, *options):
+    result = remove_repeated_passages(docs, *options).collect()
+    return in_order((row.doc_id, row.n_words, row.n_removed, words_of(row.text)) for row in result)
 
 
 def by_all_windows(rows, width):
@@ -39,27 +45,37 @@ def by_all_windows(rows, width):
 @given(WORDS, WORDS, WORDS, st.integers(1, 30))
 @settings(database=None, deadline=None, max_examples=400)
 def test_a_passage_has_the_same_anchors_in_any_surroundings(before, passage, after, width):
-    alone = window_anchors(hashes_of(" ".join(passage)), width)
-    within = window_anchors(hashes_of(" ".join(before + passage + after)), width)
+    alone = window_anchors(parse_of(" ".join(passage)), width)
+    within = window_anchors(parse_of(" ".join(before + passage + after)), width)
     assert len(alone) == max(0, len(passage) - width + 1)
     assert within[len(before) :][: len(alone)].tolist() == alone.tolist()
 
 
-def test_rounds_shrink_the_text_and_anchors_are_few_and_telling():
-    hashes = hashes_of(prose(random.Random(1), 50_000, 300))
-    sizes = [len(symbols.name) for symbols in levels(hashes)]
+@given(WORDS, WORDS, WORDS, st.integers(1, 30))
+@settings(database=None, deadline=None, max_examples=400)
+def test_windows_have_the_same_spelling_exactly_if_they_are_equal(one, passage, other, width):
+    words = one + passage + other + passage
+    starts = np.arange(max(0, len(words) - width + 1))
+    spellings = window_spellings(parse_of(" ".join(words)), starts, width).tolist()
+    windows = [tuple(words[start : start + width]) for start in starts]
+    assert len(set(zip(windows, spellings))) == len(set(windows)) == len(set(spellings))
+
+
+def test_phases_shrink_the_text_and_anchors_are_few_and_telling():
+    parse = parse_of(prose(random.Random(1), 50_000, 300))
+    sizes = [len(step.old) for step in parse[::2]]
     assert all(later < 0.8 * earlier for earlier, later in zip(sizes, sizes[1:8]))
     for width, density in [(13, 0.33), (50, 0.1)]:
-        anchors = window_anchors(hashes, width)
+        anchors = window_anchors(parse, width)
         different = anchors[run_starts(anchors)]
         assert len(different) < density * len(anchors)
         assert len(np.unique(different)) > 0.99 * len(different)
 
 
 @pytest.mark.parametrize(
-    ("width", "block_bytes"), [(13, 4 << 20), (13, 9000), (2, 50_000), (50, 50_000)]
+    ("width", "levels"), [(13, ROUND_LEVELS), (13, [1, 4, 9]), (2, [3]), (50, ROUND_LEVELS)]
 )
-def test_removed_words_are_those_of_comparing_all_windows(spark, width, block_bytes):
+def test_removed_words_are_those_of_comparing_all_windows(spark, width, levels):
     draw = random.Random(width)
     source = prose(draw, 400)
     texts = [*ODD_TEXTS * 2, "again " * 20, source, *(edited(draw, source, 20) for _ in range(10))]
@@ -70,12 +86,10 @@ def test_removed_words_are_those_of_comparing_all_windows(spark, width, block_by
     rows = list(zip(draw.sample(range(-(2**62), 2**62 - 1), len(texts)), texts))
     rows += [*rows[::9], (None, source), (rows[-1][0], source)]
 
-    result = remove_repeated_passages(documents(spark, rows), width, block_bytes).collect()
-    actual = ((row.doc_id, row.n_words, row.n_removed, words_of(row.text)) for row in result)
-    assert in_order(actual) == in_order(by_all_windows(rows, width))
+    assert cleaned(documents(spark, rows), width, levels) == in_order(by_all_windows(rows, width))
 
 
-def test_the_layout_of_what_stays_is_kept_and_texts_are_shuffled_once(spark, data_dir, capsys):
+def test_the_layout_of_what_stays_is_kept(spark):
     docs = documents(spark, {1: " a b c\na b c ", 2: "x\n\na  b\tc y\tz\n", 3: "b c y", 4: "c y"})
     assert rows_of(remove_repeated_passages(docs, window=3)) == [
         (1, 6, 0, " a b c\na b c "),
@@ -83,24 +97,35 @@ def test_the_layout_of_what_stays_is_kept_and_texts_are_shuffled_once(spark, dat
         (3, 3, 3, ""),
         (4, 2, 0, "c y"),
     ]
-    result = remove_repeated_passages(spark.read.parquet(f"{data_dir}/documents.parquet"))
-    result.collect()
-    result.explain()
-    final_plan = capsys.readouterr().out.partition("Initial Plan")[0]
-    assert (final_plan.count("FileScan"), final_plan.count("ReusedExchange")) == (1, 2)
 
 
-def test_masses_of_equal_rows_are_dealt_apart_and_all_come_back(spark):
+def test_high_symbols_alone_remove_copies_and_most_of_a_long_passage(spark, monkeypatch):
+    draw = random.Random(2)
+    copied, passage = prose(draw, 5000), prose(draw, 5000)
+    around = [f"{prose(draw, 50)} {passage} {prose(draw, 50)}" for _ in range(2)]
+    docs = documents(spark, enumerate([copied, copied, *around]))
+    shared = substrings._shared
+
+    def without_anchors(parsed, column):
+        return shared(parsed.limit(0) if column == "anchors" else parsed, column)
+
+    monkeypatch.setattr(substrings, "_shared", without_anchors)
+    removed = dict(rows_of(remove_repeated_passages(docs), "doc_id", "n_removed"))
+    assert (removed[0], removed[1], removed[2]) == (0, 5000, 0) and 4900 < removed[3] <= 5000
+
+
+def test_masses_of_equal_rows_all_come_back(spark):
     draw = random.Random(4)
     notice = prose(draw, 20)
     rows = [(n, f"{prose(draw, 15)} {notice * (n % 2)}") for n in range(1500)]
     rows += [(7, notice), (None, notice)] * 1500
-    docs = documents(spark, rows)
-    assert substrings._salted(docs.select("doc_id", "text")).distinct().count() == len(rows)
+    assert cleaned(documents(spark, rows)) == in_order(by_all_windows(rows, 13))
+
 
-    result = remove_repeated_passages(docs, block_bytes=50_000).collect()
-    actual = ((row.doc_id, row.n_words, row.n_removed, words_of(row.text)) for row in result)
-    assert in_order(actual) == in_order(by_all_windows(rows, 13))
+@pytest.mark.parametrize("options", [(0,), (13, []), (13, [0]), (13, [8, 8])])
+def test_impossible_settings_are_refused(spark, options):
+    with pytest.raises(ValueError):
+        remove_repeated_passages(documents(spark, []), *options)
 
 
 def test_no_documents_give_no_rows(spark):

@@ -23,18 +23,19 @@ def without_ids(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
     return docs.join(ids, docs["doc_id"] == ids["unwanted_id"], "left_anti")
 
 
-def group_totals(rows: DataFrame, key: str, **aggregates: Column) -> DataFrame:
-    """Aggregates by `key`, in a form that is safe to join back to a table with a hot key.
+def group_totals(rows: DataFrame, *keys: str, **aggregates: Column) -> DataFrame:
+    """Aggregates by `keys`, in a form that is safe to join back to a table with a hot key.
 
     Adaptive execution splits an oversized join partition only if both sides come straight from
-    a shuffle. Taking the key from an aggregate hides how the totals are partitioned, so that they
+    a shuffle. Taking a key from an aggregate hides how the totals are partitioned, so that they
     get a shuffle of their own.
     """
+    *others, key = keys
     named = [column.alias(name) for name, column in aggregates.items()]
-    totals = rows.groupBy(F.col(key).alias("_group")).agg(F.max(key).alias(key), *named)
+    totals = rows.groupBy(*others, F.col(key).alias("_group")).agg(F.max(key).alias(key), *named)
     return totals.drop("_group")
 
 
-def with_group_totals(rows: DataFrame, key: str, **aggregates: Column) -> DataFrame:
-    """Like a window over `key`, but no task ever holds a whole group. Null keys are left out."""
-    return rows.join(group_totals(rows, key, **aggregates), key)
+def with_group_totals(rows: DataFrame, *keys: str, **aggregates: Column) -> DataFrame:
+    """Like a window over `keys`, but no task ever holds a whole group. Null keys are left out."""
+    return rows.join(group_totals(rows, *keys, **aggregates), list(keys))

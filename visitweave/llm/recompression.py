@@ -1,114 +1,160 @@
-"""Recompression of word sequences, and the anchors that it gives to equal passages.
+"""Recompression of symbol sequences, and what it tells about windows of words.
 
-Each round first replaces every run of equal symbols by one symbol, and then every neighbouring
-pair of a "left" and a "right" symbol. A new symbol is named by a hash of what it replaces, and
-its side is a bit of a hash of its name. So names and sides are the same throughout the corpus,
-without a dictionary that tasks would have to share.
+A *phase* first replaces every run of equal symbols by one symbol, and then every neighbouring pair
+of a "left" and a "right" symbol. A new symbol is named by a hash of what it replaces, and its side
+is a bit of its name. So names and sides are the same throughout the corpus.
 
-Equal passages are parsed alike except near their ends, where the surrounding text has a say.
-Every symbol therefore carries its *context*: the stretch of words that decided it. A symbol whose
-context lies inside a passage is *interior*, and appears wherever that passage does.
+Equal passages are parsed alike except near their ends, where the surrounding text has a say. The
+stretch of words that decided a symbol is its *context*. A symbol whose context lies inside a
+passage is *interior*, and appears wherever that passage does. Its interior symbols give a window
+
+- an *anchor*, the highest of them, which equal windows share and others rarely do, and
+- a *spelling*, those that tile it, which equal windows share and others never do.
 """
 
-from collections.abc import Iterator
-from itertools import count
+from collections.abc import Iterable, Iterator, Sequence
+from itertools import batched, count
 from typing import NamedTuple
 
 import numpy as np
 
-from visitweave.llm.arrays import combine, run_starts
+from visitweave.llm.arrays import combine
+
+STEPS_PER_PHASE = 2
 
 _RANK_BITS = 8
-# A round widens every context by at least two words for its runs and one for its pairs.
-_CONTEXT_PER_ROUND = 3
+# A phase widens every context by at least two words for its runs and one for its pairs.
+_CONTEXT_PER_PHASE = 3
 # About so many words are rarely equal by chance.
 _TELLING_CONTEXT = 9
+_FAR_AWAY = 1 << 40
 
 
-class Symbols(NamedTuple):
-    """One level of the parse: each symbol's name, and the range and hash of its context."""
-
-    name: np.ndarray
-    context_start: np.ndarray
-    context_end: np.ndarray
-    context: np.ndarray
-
-    def merged(
-        self, firsts: np.ndarray, name: np.ndarray, leftmost: np.ndarray, rightmost: np.ndarray
-    ) -> "Symbols":
-        """The next level, with symbols that begin at `firsts` and depend on the given old ones.
-
-        A symbol that would depend on one beyond either end is interior to nothing, and is dropped.
-        """
-        inside = slice(int(leftmost[0] < 0), len(firsts) - int(rightmost[-1] == len(self.name)))
-        name, leftmost, rightmost = name[inside], leftmost[inside], rightmost[inside]
-        return Symbols(
-            name,
-            self.context_start[leftmost],
-            self.context_end[rightmost],
-            combine(combine(self.context[leftmost], name), self.context[rightmost]),
-        )
+class Step(NamedTuple):
+    """One compression, in which `new[i]` replaces `old[bounds[i]:bounds[i + 1]]`.
 
+    `looks_left` and `looks_right` mark the old symbols whose fate depends on that neighbour.
+    """
 
-def compress_runs(symbols: Symbols) -> Symbols:
-    """Replace each longest run of one symbol; its neighbours decide where it ends."""
-    firsts = run_starts(symbols.name)
-    repeats = np.diff(firsts, append=len(symbols.name))
-    name = symbols.name[firsts]
+    old: np.ndarray
+    new: np.ndarray
+    bounds: np.ndarray
+    looks_left: np.ndarray
+    looks_right: np.ndarray
+
+
+def compress_runs(names: np.ndarray, breaks: np.ndarray) -> Step:
+    """Replace each longest run of one symbol."""
+    begins = breaks.copy()
+    begins[1:-1] |= names[1:] != names[:-1]
+    bounds = np.flatnonzero(begins)
+    new, repeats = names[bounds[:-1]], np.diff(bounds)
     runs = np.flatnonzero(repeats > 1)
-    name[runs] = combine(name[runs], repeats[runs].astype(np.uint64))
-    return symbols.merged(firsts, name, firsts - 1, firsts + repeats)
-
-
-def compress_pairs(symbols: Symbols, round_no: int) -> Symbols:
-    """Replace each left symbol that is followed by a right one; sides change with every round."""
-    is_right = combine(symbols.name, np.uint64(round_no)).view(np.int64) < 0
-    absorbed = np.zeros(len(is_right) + 1, bool)
-    absorbed[1:-1] = ~is_right[:-1] & is_right[1:]
-    firsts = np.flatnonzero(~absorbed[:-1])
-    name = symbols.name[firsts]
-    pairs = np.flatnonzero(absorbed[firsts + 1])
-    name[pairs] = combine(name[pairs], symbols.name[firsts[pairs] + 1])
-    leftmost = firsts - is_right[firsts]
-    return symbols.merged(firsts, name, leftmost, leftmost + 1)
-
-
-def levels(word_hashes: np.ndarray) -> Iterator[Symbols]:
-    """The words, and then the symbols after each round, until none is left."""
-    positions = np.arange(len(word_hashes), dtype=np.int32)
-    symbols = Symbols(word_hashes, positions, positions + 1, word_hashes)
-    for round_no in count():
-        if not len(symbols.name):
-            return
-        yield symbols
-        symbols = compress_runs(symbols)
-        if len(symbols.name):
-            symbols = compress_pairs(symbols, round_no)
-
-
-def window_anchors(word_hashes: np.ndarray, width: int) -> np.ndarray:
+    new[runs] = combine(new[runs], repeats[runs].astype(np.uint64))
+    always = np.ones(len(names), bool)
+    return Step(names, new, bounds, always, always)
+
+
+def compress_pairs(names: np.ndarray, breaks: np.ndarray, phase: int) -> Step:
+    """Replace each left symbol that is followed by a right one; sides change with every phase."""
+    is_right = (names << np.uint64(phase % 64)).view(np.int64) < 0
+    is_left = ~is_right
+    begins = breaks.copy()
+    begins[1:-1] |= is_right[:-1] | is_left[1:]
+    bounds = np.flatnonzero(begins)
+    new = names[bounds[:-1]]
+    pairs = np.flatnonzero(np.diff(bounds) > 1)
+    new[pairs] = combine(new[pairs], names[bounds[pairs] + 1])
+    return Step(names, new, bounds, is_right, is_left)
+
+
+def steps(names: np.ndarray, starts: Sequence[int], first_phase: int = 0) -> Iterator[Step]:
+    """The endless steps of all phases, on sequences that lie end to end and begin at `starts`."""
+    breaks = np.zeros(len(names) + 1, bool)
+    breaks[starts] = breaks[[0, -1]] = True
+    for phase in count(first_phase):
+        runs = compress_runs(names, breaks)
+        breaks = breaks[runs.bounds]
+        pairs = compress_pairs(runs.new, breaks, phase)
+        names, breaks = pairs.new, breaks[pairs.bounds]
+        yield from (runs, pairs)
+
+
+def window_anchors(parse: Sequence[Step], width: int) -> np.ndarray:
     """For the `width` words from each position on, a key of their highest interior symbol.
 
-    Equal windows always get the same key, and neighbouring windows mostly do. A symbol's context
-    may be long enough to be telling, or a third of a wide window, so that the symbol can serve
-    many. Within a level, symbols with a shorter context rank first, and then the hash decides.
+    Neighbouring windows mostly get the same key. A symbol's context may be long enough to be
+    telling, or a third of a wide window, so that the symbol can serve many. Within a level,
+    symbols with a shorter context rank first, and then the hash decides.
     """
-    longest_context = min(width, max(_TELLING_CONTEXT, width // 3))
-    by_context: dict[int, list[tuple[np.ndarray, np.ndarray]]] = {}
-    for level, symbols in enumerate(levels(word_hashes)):
-        context_words = symbols.context_end - symbols.context_start
-        shortest = int(context_words.min())
-        for length in range(shortest, longest_context + 1):
-            chosen = np.flatnonzero(context_words == length)
-            rank = min(level, 15) << 4 | 15 - 15 * length // longest_context
-            keys = symbols.context[chosen] >> np.uint64(_RANK_BITS)
+    longest = min(width, max(_TELLING_CONTEXT, width // 3))
+    by_length: dict[int, list[tuple[np.ndarray, np.ndarray]]] = {}
+    for level, contexts in enumerate(_contexts_by_level(parse)):
+        lengths = contexts.end - contexts.start
+        shortest = int(lengths.min(initial=_FAR_AWAY))
+        for length in range(shortest, longest + 1):
+            chosen = np.flatnonzero(lengths == length)
+            rank = min(level, 15) << 4 | 15 - 15 * length // longest
+            keys = contexts.key[chosen] >> np.uint64(_RANK_BITS)
             keys |= np.uint64(rank << 64 - _RANK_BITS)
-            by_context.setdefault(length, []).append((symbols.context_start[chosen], keys))
-        if shortest + _CONTEXT_PER_ROUND > longest_context:
+            by_length.setdefault(length, []).append((contexts.start[chosen], keys))
+        if shortest + _CONTEXT_PER_PHASE > longest:
             break
-    best = np.zeros(len(word_hashes) + 1, np.uint64)
+    best = np.zeros(len(parse[0].old) + 1, np.uint64)
     for length in range(1, width + 1):
         best = np.maximum(best[:-1], best[1:])
-        for starts, keys in by_context.get(length, ()):
+        for starts, keys in by_length.get(length, ()):
             np.maximum.at(best, starts, keys)
     return best
+
+
+def window_spellings(parse: Iterable[Step], starts: np.ndarray, width: int) -> np.ndarray:
+    """For the `width` words from each of `starts` on, one name for the symbols that tile them.
+
+    At each step, a window sheds the symbols at its ends whose fate depends on a neighbour outside
+    it. The rest, its core, goes on as interior symbols of the next level, until nothing is left.
+    """
+    spellings = np.zeros(len(starts), np.uint64)
+    windows, first, end = np.arange(len(starts)), starts, starts + width
+    for step in parse:
+        if not len(windows):
+            return spellings
+        last = end - 1
+        new_first = np.searchsorted(step.bounds, first + step.looks_left[first])
+        new_end = np.searchsorted(step.bounds, end - step.looks_right[last], side="right") - 1
+        shed_left = np.minimum(step.bounds[new_first], end) - first
+        shed_right = end - np.maximum(step.bounds[new_end], first)
+        left = combine(step.old[first], shed_left.astype(np.uint64))
+        right = combine(step.old[last], shed_right.astype(np.uint64))
+        spellings[windows] = combine(combine(spellings[windows], left), right)
+        has_core = new_first < new_end
+        windows, first, end = windows[has_core], new_first[has_core], new_end[has_core]
+    raise ValueError("The parse ended before all windows were spelled.")
+
+
+class _Contexts(NamedTuple):
+    """For each symbol of a level, the range of words that decided it, and a hash of them."""
+
+    start: np.ndarray
+    end: np.ndarray
+    key: np.ndarray
+
+    def after(self, step: Step) -> "_Contexts":
+        firsts, lasts = step.bounds[:-1], step.bounds[1:] - 1
+        leftmost, rightmost = firsts - step.looks_left[firsts], lasts + step.looks_right[lasts]
+        # A look beyond either end finds the appended value, and so fits no window.
+        key = np.append(self.key, np.uint64(0))
+        return _Contexts(
+            np.append(self.start, -_FAR_AWAY)[leftmost],
+            np.append(self.end, _FAR_AWAY)[rightmost],
+            combine(combine(key[leftmost], step.new), key[rightmost]),
+        )
+
+
+def _contexts_by_level(parse: Sequence[Step]) -> Iterator[_Contexts]:
+    positions = np.arange(len(parse[0].old))
+    contexts = _Contexts(positions, positions + 1, parse[0].old)
+    yield contexts
+    for runs, pairs in batched(parse, STEPS_PER_PHASE):
+        contexts = contexts.after(runs).after(pairs)
+        yield contexts

@@ -1,58 +1,62 @@
-"""Removing passages that an earlier document already holds, found by recompression."""
+"""Removing passages that an earlier document already holds, found by recompression.
 
-from math import ceil
+Each Spark round names the runs and pairs of several more phases, and then finds, over the whole
+corpus, the documents that hold each new symbol. Only shared symbols go on to the next round, so the
+table shrinks to the repeats, and a long repeat ends as a few high symbols. A symbol that an earlier
+document holds verifies every window inside it at once.
+
+That leaves short repeats, and the windows at the edges and seams of long ones. Shared anchors
+reveal all that could be such, and their spellings verify them. Symbols, anchors and spellings are
+all matched as plain rows: reduced by a partial aggregation, and joined back.
+"""
+
+from collections.abc import Callable, Iterator, Sequence
+from functools import partial, reduce
+from itertools import islice, pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from visitweave.llm import occurrences
 from visitweave.llm.arrays import (
     Words,
     bounds_of,
-    combine,
+    covered,
     part_sums,
-    run_starts,
     split_words,
     strings_of,
+    text_batches,
     utf8_bytes,
-    window_hashes,
     words_where,
 )
-from visitweave.llm.frames import id_and_text
-from visitweave.llm.occurrences import MESSAGE_SCHEMA, OCCURRENCE, Wanted
-from visitweave.llm.recompression import window_anchors
-from visitweave.operators.skew import find_hot_keys, shuffle_partitions
+from visitweave.llm.frames import group_totals, id_and_text
+from visitweave.llm.recompression import STEPS_PER_PHASE, steps, window_anchors, window_spellings
+from visitweave.llm.symbols import ANCHORS, SYMBOLS, Symbols, windows_within
 from visitweave.storage import work_table
 
-_HOT_ID_ROWS = 1_000
+# A phase leaves three quarters of the symbols, so these have about 10, 1,000 and 10 million words.
+ROUND_LEVELS = (8, 24, 56)
+
+# Rows with the same id and text have the same fate, so together they need only one key.
+_TEXT = {"doc_id": pa.int64(), "text_hash": pa.int64()}
+_PARSED = pa.schema({**_TEXT, "symbols": SYMBOLS})
+_ANCHORED = _PARSED.append(pa.field("anchors", ANCHORS))
 _RESULT = pa.schema(
-    [
-        ("doc_id", pa.int64()),
-        ("n_words", pa.int64()),
-        ("n_removed", pa.int64()),
-        ("text", pa.string()),
-    ]
+    {"doc_id": pa.int64(), "n_words": pa.int64(), "n_removed": pa.int64(), "text": pa.string()}
 )
 
 
 def remove_repeated_passages(
-    docs: DataFrame, window: int = 13, block_bytes: int = 4 << 20
+    docs: DataFrame, window: int = 13, round_levels: Sequence[int] = ROUND_LEVELS
 ) -> DataFrame:
     """Remove every run of `window` words that a document with a smaller id has too.
 
-    The documents are dealt into blocks of about `block_bytes`, once, and each block is visited
-    three times:
-
-    1. Recompression gives every window an anchor, its highest interior symbol. Anchors that two
-       documents share reveal all windows that could be repeats.
-    2. Only those windows are verified, by 96-bit fingerprints of their words.
-    3. The words of verified windows are cut out, each with the whitespace after it.
-
-    Words are separated by ASCII whitespace and compared as they are. Windows are judged on the
-    input, and a document's repeats of itself stay.
+    Words are separated by ASCII whitespace and compared as they are, and a removed one takes the
+    whitespace after it along. Windows are judged on the input, and a document's repeats of itself
+    stay. `round_levels` says how many phases are done by the end of each round. It has no effect
+    on the result, since windows that no high symbol verifies are spelled out.
 
     Returns `doc_id`, `n_words`, `n_removed` and the remaining `text` for every input row. A null
     text counts as empty, a text shorter than a window stays, and a long one is handled whole. Rows
@@ -61,89 +65,104 @@ def remove_repeated_passages(
     """
     if window < 1:
         raise ValueError("A window needs at least one word.")
-    texts = _salted(id_and_text(docs))
-    total_bytes = texts.agg(F.sum(F.octet_length("text") + F.lit(16).cast("long"))).first()[0] or 0
-    n_blocks = max(shuffle_partitions(docs.sparkSession), ceil(total_bytes / block_bytes))
-
-    def reveal(key: tuple[pa.Scalar, ...], block: pa.Table) -> pa.Table:
-        block, words = _in_order(block)
-        starts = _window_starts(block, words, window)
-        anchors = window_anchors(words.hashes(), window)[starts]
-        heads = run_starts(anchors, starts - np.arange(len(starts)))
-        found = _occurrences(key[0].as_py(), block, words, starts[heads])
-        found["key"] = anchors[heads]
-        found["count"] = np.diff(heads, append=len(starts))
-        return occurrences.ask(found, Wanted.SHARED, n_blocks)
-
-    def verify(key: tuple[pa.Scalar, ...], block: pa.Table, revealed: pa.Table) -> pa.Table:
-        block, words = _in_order(block)
-        starts = np.flatnonzero(occurrences.marked_positions(revealed, len(words.starts)))
-        hashes = words.hashes()
-        found = _occurrences(key[0].as_py(), block, words, starts)
-        found["key"] = window_hashes(hashes, window)[starts]
-        found["key_tail"] = window_hashes(combine(hashes, np.uint64(1)), window)[starts] >> 32
-        found["count"] = 1
-        return occurrences.ask(found, Wanted.LATER, n_blocks)
-
-    def cut(block: pa.Table, verified: pa.Table) -> pa.Table:
-        block, words = _in_order(block)
-        removed = occurrences.marked_positions(verified, len(words.starts), reach=window)
-        columns = [
-            block["doc_id"],
-            np.diff(words.bounds),
-            part_sums(removed, words.bounds),
-            _without_words(block["text"], words, removed),
-        ]
-        return pa.table(columns, schema=_RESULT)
-
-    block_no = F.pmod(F.xxhash64("doc_id", "text", "salt"), F.lit(n_blocks)).cast("int")
-
-    def blocks() -> GroupedData:
-        # Each visit needs column identities of its own; Spark still shuffles the texts only once.
-        dealt = texts.select("doc_id", "text", block_no)
-        return dealt.toDF("doc_id", "text", "block").groupBy("block")
-
-    anchors = blocks().applyInArrow(reveal, MESSAGE_SCHEMA)
-    revealed = occurrences.answer(anchors, Wanted.SHARED)
-    windows = blocks().cogroup(revealed.groupBy("to")).applyInArrow(verify, MESSAGE_SCHEMA)
-    verified = occurrences.answer(windows, Wanted.LATER)
-    return blocks().cogroup(verified.groupBy("to")).applyInArrow(cut, from_arrow_schema(_RESULT))
-
-
-def _salted(texts: DataFrame) -> DataFrame:
-    """Add a `salt` that tells the rows of a frequent id apart, so that equal rows fill no block.
-
-    Those salts are saved, so a retried task deals its rows as before.
+    if not round_levels or any(low >= high for low, high in pairwise([0, *round_levels])):
+        raise ValueError("There must be a round, and each must reach a higher level.")
+    texts = id_and_text(docs).withColumn("text_hash", F.xxhash64("text"))
+    first_round = partial(_parsed, level=round_levels[0], window=window)
+    parsed = work_table(_by_batch(texts.dropna(subset="doc_id"), first_round, _ANCHORED), "symbols")
+    verified = _long_repeats(parsed, round_levels)
+
+    suspects = _spans_by_text(revealed=_shared(parsed, "anchors"), verified=verified)
+    suspects = texts.join(work_table(suspects, "revealed-spans"), list(_TEXT))
+    spelled = _by_batch(suspects, partial(_spelled, window=window), _PARSED)
+    repeats = _shared(work_table(spelled, "spellings"), "symbols").where("is_repeat")
+
+    repeats = work_table(_spans_by_text(repeats=repeats.union(verified)), "repeated-spans")
+    marked = texts.join(repeats, list(_TEXT), "left")
+    return _by_batch(marked, partial(_cut, window=window), _RESULT)
+
+
+def _long_repeats(parsed: DataFrame, round_levels: Sequence[int]) -> DataFrame:
+    """The symbols of all rounds that an earlier document holds too."""
+    rounds = [work_table(_shared(parsed, "symbols"), "shared-symbols")]
+    for low, high in pairwise(round_levels):
+        parsed = work_table(_recompressed(rounds[-1], low, high), "symbols")
+        rounds.append(work_table(_shared(parsed, "symbols"), "shared-symbols"))
+    return reduce(DataFrame.union, rounds).where("is_repeat")
+
+
+def _shared(parsed: DataFrame, column: str) -> DataFrame:
+    """Each occurrence of a symbol that several documents hold; `is_repeat` after the first one."""
+    found = parsed.select(*_TEXT, F.inline(column))
+    symbol = [name for name in found.columns if name not in (*_TEXT, "span")]
+    holders = group_totals(found, *symbol, earliest=F.min("doc_id"), latest=F.max("doc_id"))
+    shared = found.join(holders.where("earliest < latest"), symbol)
+    return shared.select(*found.columns, (F.col("doc_id") > F.col("earliest")).alias("is_repeat"))
+
+
+def _recompressed(shared: DataFrame, low: int, high: int) -> DataFrame:
+    """Take every stretch of shared symbols from level `low` to level `high`.
+
+    Nothing unshared is left around a stretch, so equal ones are parsed alike up to their ends.
     """
-    hot = find_hot_keys(texts, ["doc_id"], _HOT_ID_ROWS)
-    plain = texts.withColumn("salt", F.lit(0).cast("long"))
-    if not hot:
-        return plain
-    repeats = texts.where(hot.matches()).withColumn("salt", F.monotonically_increasing_id())
-    return plain.where(~hot.matches()).union(work_table(repeats, "repeated-ids"))
-
-
-def _in_order(block: pa.Table) -> tuple[pa.RecordBatch, Words]:
-    """A block and its words, in an order that is the same at every visit."""
-    block = block.sort_by([("doc_id", "ascending"), ("text", "ascending")])
-    batch = pa.record_batch({name: block[name].combine_chunks() for name in ("doc_id", "text")})
-    return batch, split_words(batch["text"])
-
-
-def _window_starts(block: pa.RecordBatch, words: Words, window: int) -> np.ndarray:
-    """The windows of documents that have an id; the others are sorted last."""
-    starts = words.window_starts(window)
-    return starts[starts < words.bounds[block.num_rows - block["doc_id"].null_count]]
-
-
-def _occurrences(
-    number: int, block: pa.RecordBatch, words: Words, starts: np.ndarray
-) -> np.ndarray:
-    found = np.zeros(len(starts), OCCURRENCE)
-    found["owner"] = block["doc_id"].fill_null(0).to_numpy()[words.text_of(starts)]
-    found["block"] = number
-    found["start"] = starts
-    return found
+
+    def recompress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            old = Symbols.of_column(batch["symbols"])
+            parse = steps(old.name, old.stretch_starts(), first_phase=low)
+            new = old.after(islice(parse, STEPS_PER_PHASE * (high - low)))
+            yield pa.record_batch([*map(batch.column, _TEXT), new.column()], schema=_PARSED)
+
+    in_order = F.sort_array(F.collect_set(F.struct("span", "name", "checksum")))
+    gathered = shared.groupBy(*_TEXT).agg(in_order.alias("symbols"))
+    return gathered.mapInArrow(recompress, from_arrow_schema(_PARSED))
+
+
+def _spans_by_text(**occurrences: DataFrame) -> DataFrame:
+    """For each text, one list of spans from each of the tables. No list outgrows its text."""
+    parts = (rows.select(*_TEXT, F.col("span").alias(name)) for name, rows in occurrences.items())
+    spans = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
+    return spans.groupBy(*_TEXT).agg(*(F.collect_set(name).alias(name) for name in occurrences))
+
+
+def _by_batch(
+    texts: DataFrame, columns_of: Callable[[pa.RecordBatch], list], schema: pa.Schema
+) -> DataFrame:
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_batches(batches):
+            yield pa.record_batch(columns_of(batch), schema=schema)
+
+    return texts.mapInArrow(apply, from_arrow_schema(schema))
+
+
+def _parsed(batch: pa.RecordBatch, level: int, window: int) -> list:
+    """The texts' symbols of `level`, and the anchors of all their windows."""
+    words = split_words(batch["text"])
+    lowest, starts = Symbols.of_words(words), words.window_starts(window)
+    parse = list(islice(steps(lowest.name, lowest.bounds), STEPS_PER_PHASE * level))
+    anchors = lowest.anchored(window_anchors(parse, window)[starts], starts, window)
+    return [*map(batch.column, _TEXT), lowest.after(parse).column(), anchors.column(ANCHORS)]
+
+
+def _spelled(batch: pa.RecordBatch, window: int) -> list:
+    """The spellings of the windows that are `revealed` but not `verified`."""
+    words = split_words(batch["text"])
+    revealed, verified = (windows_within(batch[n], words, window) for n in ("revealed", "verified"))
+    lowest, starts = Symbols.of_words(words), np.flatnonzero(revealed & ~verified)
+    spellings = window_spellings(steps(lowest.name, lowest.bounds), starts, window)
+    return [*map(batch.column, _TEXT), lowest.joined(spellings, starts, starts + window).column()]
+
+
+def _cut(batch: pa.RecordBatch, window: int) -> list:
+    words = split_words(batch["text"])
+    starts = np.flatnonzero(windows_within(batch["repeats"], words, window))
+    removed = covered(starts, starts + window, len(words.starts))
+    return [
+        batch["doc_id"],
+        np.diff(words.bounds),
+        part_sums(removed, words.bounds),
+        _without_words(batch["text"], words, removed),
+    ]
 
 
 def _without_words(texts: pa.Array, words: Words, removed: np.ndarray) -> pa.Array:
