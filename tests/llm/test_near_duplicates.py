@@ -8,7 +8,8 @@ import pytest
 
 from tests.llm.corpus import ODD_TEXTS, documents, edited, generated_texts, prose, words_of
 from tests.made_up import rows_of
-from visitweave.llm import near_duplicates, queries
+from visitweave.llm import crowds, near_duplicates, queries
+from visitweave.llm.cells import CELL_WEIGHT, cell_links
 from visitweave.llm.components import connected_components
 from visitweave.llm.minhash import Likeness, shingle_sets, signatures
 from visitweave.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
@@ -61,7 +62,29 @@ def hard_corpus():
     return list(zip(draw.sample(range(-1000, 2**40), len(texts)), texts))
 
 
-@pytest.mark.parametrize("cell_weight", [near_duplicates.CELL_WEIGHT, 8000])
+def stock_pages(pages, paragraphs):
+    """Pages of one common header and four stock paragraphs, which fill buckets but rarely link."""
+    draw = random.Random(7)
+    header, stock = prose(draw, 100), [prose(draw, draw.randrange(8, 45)) for _ in range(paragraphs)]
+    return [(n, " ".join([header, *draw.sample(stock, 4)])) for n in range(pages)]
+
+
+@pytest.fixture
+def cells(monkeypatch):
+    """Counts the rows that are sent to each cell, apart for whole texts and for atoms."""
+    sent = {"text": Counter(), "atoms": Counter()}
+
+    def counting(rows, *options):
+        (kind,) = sent.keys() & rows.columns
+        sent[kind].update(row.cell for row in rows.select("cell").collect())
+        return cell_links(rows, *options)
+
+    for module in (near_duplicates, crowds):
+        monkeypatch.setattr(module, "cell_links", counting)
+    return sent
+
+
+@pytest.mark.parametrize("cell_weight", [CELL_WEIGHT, 8000])
 def test_groups_are_those_of_comparing_all_pairs(spark, cell_weight):
     rows = hard_corpus()
     result = near_duplicate_groups(documents(spark, rows), cell_weight=cell_weight)
@@ -73,21 +96,32 @@ def test_generated_documents(spark, data_dir):
     assert rows_of(queries.near_duplicates(spark, data_dir)) == expected
 
 
-def test_large_groups_cost_a_few_trips_per_document_to_small_cells(spark, monkeypatch):
-    draw, cells = random.Random(4), Counter()
+def test_large_groups_cost_a_few_trips_per_document_to_small_cells(spark, cells):
+    draw = random.Random(4)
     original, notice = prose(draw, 100), prose(draw, 70)
     texts = [edited(draw, original, 1) for _ in range(1000)]
     texts += [f"{notice} {prose(draw, 20)}" for _ in range(1000)]
-    find_links = near_duplicates._links
+    result = near_duplicate_groups(documents(spark, enumerate(texts)), cell_weight=30_000)
+    assert rows_of(result, "component_id") == [(0,)] * 1000 + [(n,) for n in range(1000, 2000)]
+    sent = cells["text"] + cells["atoms"]
+    assert max(sent.values()) < 150 and sent.total() < 3 * len(texts)
+
 
-    def counting(members, likeness):
-        cells.update(row.cell for row in members.select("cell").collect())
-        return find_links(members, likeness)
+def test_pages_of_stock_paragraphs_lose_no_link_and_make_few_trips(spark, cells):
+    rows = stock_pages(800, 40)
+    expected = by_all_pairs(rows)
+    assert 50 < sum(not kept for *_, kept in expected) < 750
+    assert rows_of(near_duplicate_groups(documents(spark, rows), cell_weight=10_000)) == expected
+    assert cells["text"].total() < 2 * len(rows) and cells["atoms"].total() < 20 * len(rows)
 
-    monkeypatch.setattr(near_duplicates, "_links", counting)
+
+def test_pages_that_link_only_through_their_bare_notice_are_never_paired(spark, cells):
+    draw = random.Random(8)
+    notice = prose(draw, 70)
+    texts = [*(f"{notice} {prose(draw, 20)}" for _ in range(1000)), notice]
     result = near_duplicate_groups(documents(spark, enumerate(texts)), cell_weight=30_000)
-    assert rows_of(result, "component_id") == [(0,)] * 1000 + [(n,) for n in range(1000, 2000)]
-    assert max(cells.values()) < 150 and cells.total() < 3 * len(texts)
+    assert rows_of(result, "component_id") == [(0,)] * len(texts)
+    assert (cells["text"] + cells["atoms"]).total() < 3 * len(texts)
 
 
 def test_null_and_repeated_ids(spark):

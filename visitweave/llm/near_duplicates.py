@@ -9,35 +9,29 @@ in which a task verifies signatures, confirms on full sets and reports only a sp
    of any size this costs one trip per node, and connects nearly all of it.
 2. Buckets that still hold several components are finished exactly, in tiles that bring every
    outsider together with the bucket's main component and with the other outsiders.
+3. Where that would send texts on more than a few trips, `crowds` finishes them instead.
 """
 
-from collections.abc import Iterable, Iterator
-from itertools import batched, groupby
-from operator import itemgetter
+from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from visitweave.llm.arrays import text_batches
+from visitweave.llm.cells import CELL_WEIGHT, cell_links, tiles, trips, weight
 from visitweave.llm.components import connected_components
+from visitweave.llm.crowds import crowd_links
 from visitweave.llm.frames import group_totals, id_and_text, with_group_totals, without_ids
-from visitweave.llm.minhash import (
-    MINIMUM_BYTES,
-    Likeness,
-    Member,
-    shingle_sets,
-    signatures,
-    spanning_links,
-)
+from visitweave.llm.minhash import MINIMUM_BYTES, Likeness, shingle_sets, signatures
 from visitweave.storage import work_table
 
-CELL_WEIGHT = 500_000
-# A node weighs as much as its shingles plus this, which bounds the number of nodes in a cell too.
-NODE_WEIGHT = 500
 _COURIERS_PER_CELL = 8
+# Reducing a text to atoms costs about as much as sending it to so many cells.
+_TEXT_TRIPS = 4
 _SKETCH = pa.schema(
     [
         ("doc_id", pa.int64()),
@@ -111,12 +105,10 @@ def _components(
     )
     components = connected_components(work_table(_links(at_home, likeness), "links"))
 
-    placed = suspects.select("node", "home").join(components, "node", "left")
+    placed = suspects.withColumnRenamed("home", "compared_in").join(components, "node", "left")
     placed = placed.withColumn("component", F.coalesce("component", "node"))
     regions = work_table(_open_regions(members.join(placed, "node")), "regions")
-    regions = _without_hopeless_nodes(regions, suspects, likeness, cell_weight)
-    tiles = _tiles(regions, cell_weight).join(suspects.select("node", "signature", "text"), "node")
-    links = work_table(_links(tiles, likeness), "links")
+    links = work_table(_region_links(regions, placed, likeness, cell_weight), "links")
     return connected_components(components.union(links)) if links.count() else components
 
 
@@ -147,10 +139,6 @@ def _shared_buckets(nodes: DataFrame, likeness: Likeness) -> DataFrame:
     return members.where("size > 1").drop("size")
 
 
-def _weight() -> Column:
-    return F.col("n_shingles") + NODE_WEIGHT
-
-
 def _home_cells(members: DataFrame, cell_weight: int) -> DataFrame:
     """Each node's first cell, `home`, among the followers of the leader that it meets most often.
 
@@ -165,7 +153,7 @@ def _home_cells(members: DataFrame, cell_weight: int) -> DataFrame:
         F.max("n_shingles").alias("n_shingles"),
     )
     followers = with_group_totals(
-        followers, "leader", cells=F.ceil(F.sum(_weight()) / cell_weight), size=F.count("*")
+        followers, "leader", cells=F.ceil(F.sum(weight()) / cell_weight), size=F.count("*")
     )
     part = F.pmod(F.xxhash64("node"), F.col("cells"))
     is_courier = F.pmod(F.hash("node"), F.col("size")) < _COURIERS_PER_CELL * F.col("cells")
@@ -178,104 +166,52 @@ def _home_cells(members: DataFrame, cell_weight: int) -> DataFrame:
 
 
 def _open_regions(members: DataFrame) -> DataFrame:
-    """The nodes of buckets that hold an undecided pair, by the bucket's largest component.
+    """The nodes of buckets that hold an undecided pair, in a `group` named after their host.
 
-    That component is the `host`, and the other nodes are its guests. Buckets with the same host
-    are taken together, so that a large group of copies is sent out once and not for every band.
+    A bucket's host is its largest component, and the other nodes are its guests. Buckets with the
+    same host form one *region*, so that a large group of copies is sent out once, not per band.
     """
     parts = members.groupBy("bucket", "component").agg(
-        F.count("*").alias("size"), F.min("home").alias("low"), F.max("home").alias("high")
+        F.count("*").alias("size"),
+        F.min("compared_in").alias("low"),
+        F.max("compared_in").alias("high"),
     )
     hosts = group_totals(
         parts,
         "bucket",
-        host=F.min_by("component", F.struct(-F.col("size"), "component")),
+        group=F.min_by("component", F.struct(-F.col("size"), "component")),
         is_open=(F.count("*") > 1) & (F.min("low") != F.max("high")),
     )
+    is_guest = (F.col("component") != F.col("group")).alias("is_guest")
     regions = members.join(hosts.where("is_open"), "bucket")
-    return regions.select("host", "node", "n_shingles", "component", "home").distinct()
-
+    return regions.select("group", "node", "n_shingles", is_guest).distinct()
 
-def _is_guest() -> Column:
-    return F.col("component") != F.col("host")
 
-
-def _without_hopeless_nodes(
-    regions: DataFrame, suspects: DataFrame, likeness: Likeness, cell_weight: int
+def _region_links(
+    regions: DataFrame, nodes: DataFrame, likeness: Likeness, cell_weight: int
 ) -> DataFrame:
-    """Thin out crowded regions, such as short pages around one notice, without losing any link.
+    crowded = work_table(_crowded(regions, cell_weight), "crowded")
+    roomy, crowds = (regions.join(crowded, "group", how) for how in ("anti", "semi"))
+    links = _links(tiles(roomy, cell_weight).select("cell", "node").join(nodes, "node"), likeness)
+    if crowded.isEmpty():
+        return links
+    return links.union(crowd_links(crowds, nodes, likeness, cell_weight))
 
-    A node can have no more in common with a partner than the shingles that it shares with other
-    components, and the partner is no smaller than the region's smallest node. A node for which
-    even this falls short can't be linked there.
-    """
-    crowded = regions.groupBy("host").agg(
-        F.sum(F.when(_is_guest(), _weight())).alias("weight"), F.min("n_shingles").alias("smallest")
-    )
-    crowded = crowded.where(F.col("weight") > 2 * cell_weight).drop("weight")
-    if not crowded.count():
-        return regions
 
-    def shingles_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_batches(batches):
-            sets = [own.view("i8") for own in shingle_sets(batch["text"], likeness.shingle_words)]
-            shingles = pa.array(sets, pa.list_(pa.int64()))
-            yield batch.drop_columns("text").append_column("shingles", shingles)
-
-    regions = regions.join(work_table(crowded, "crowded"), "host", "left")
-    crowd = regions.where(F.col("smallest").isNotNull()).select("node", "component").distinct()
-    shingles = (
-        crowd.join(suspects.select("node", "text"), "node")
-        .mapInArrow(shingles_of, "node long, component long, shingles array<long>")
-        .select("node", "component", F.explode("shingles").alias("shingle"))
-    )
-    spread = F.min("component") != F.max("component")
-    shared = with_group_totals(shingles, "shingle", spread=spread).where("spread")
-    regions = regions.join(shared.groupBy("node").agg(F.count("*").alias("shared")), "node", "left")
-    common = F.coalesce("shared", F.lit(0))
-    union = F.col("n_shingles") + F.greatest(F.col("smallest") - common, F.lit(0))
-    hopeless = F.col("smallest").isNotNull() & (100 * common < likeness.percent * union)
-    return work_table(regions.where(~hopeless).drop("smallest", "shared"), "regions")
-
-
-def _tiles(regions: DataFrame, cell_weight: int) -> DataFrame:
-    """Cut each region into blocks, guests first, and pair each guest block with all others."""
-
-    def blocks(chosen: Column) -> Column:
-        return F.greatest(F.ceil(F.sum(F.when(chosen, _weight())) / cell_weight), F.lit(1))
-
-    counts = {"guests": blocks(_is_guest()), "hosts": blocks(~_is_guest())}
-    sized = with_group_totals(regions, "host", **counts)
-    guests, hosts, draw = F.col("guests"), F.col("hosts"), F.xxhash64("node")
-    own = F.when(_is_guest(), F.pmod(draw, guests)).otherwise(guests + F.pmod(draw, hosts))
-    partners = F.sequence(F.lit(0), F.when(_is_guest(), guests + hosts).otherwise(guests) - 1)
-    paired = sized.select("*", own.alias("own"), F.explode(partners).alias("other"))
-    return paired.where("own != other").select(
-        F.xxhash64("host", F.least("own", "other"), F.greatest("own", "other")).alias("cell"),
-        "node",
-        "component",
-        F.col("home").alias("compared_in"),
-    )
+def _crowded(regions: DataFrame, cell_weight: int) -> DataFrame:
+    """The regions whose nodes would make too many trips on average, here or to other regions."""
+    sized = with_group_totals(regions, "group", trips=trips(cell_weight))
+    travel = sized.withColumn("trips", F.sum("trips").over(Window.partitionBy("node")))
+    mean_trips = F.sum(weight() * F.col("trips").cast("double")) / F.sum(weight())
+    means = travel.groupBy("group").agg(mean_trips.alias("trips"))
+    return means.where(F.col("trips") > _TEXT_TRIPS).select("group")
 
 
 def _links(cells: DataFrame, likeness: Likeness) -> DataFrame:
-    """The pairs of components that each cell connects."""
+    """The pairs of components that cells of whole texts connect."""
 
-    def members(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, Member]]:
-        for batch in text_batches(batches):
-            known = batch.select(["component", "compared_in", "signature"]).to_pydict().values()
-            sets = shingle_sets(batch["text"], likeness.shingle_words)
-            yield from zip(batch["cell"].to_pylist(), map(Member, *known, sets))
-
-    def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found = (
-            pair
-            for _, cell in groupby(members(batches), key=itemgetter(0))
-            for pair in spanning_links([member for _, member in cell], likeness)
-        )
-        for pairs in batched(found, 10_000):
-            yield pa.record_batch(list(map(list, zip(*pairs))), names=["left", "right"])
-
-    partitions = int(cells.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    in_cells = cells.repartition(partitions, "cell").sortWithinPartitions("cell", "component")
-    return in_cells.mapInArrow(link, "left long, right long")
+    def sets_of(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
+        for part in text_batches([batch]):
+            yield from shingle_sets(part["text"], likeness.shingle_words)
+
+    return cell_links(cells, sets_of, likeness)
