@@ -38,20 +38,16 @@ def crowd_links(
     """Pairs of components that connect all near duplicates within each of the `groups`.
 
     Args:
-        groups: A row for each `node` of each `group`, with `is_guest`.
+        groups: A row for each `node` of each `group`, with `is_guest`, and the `trips` that the
+            group's nodes would make on average if all groups were tiled as they are.
         nodes: Their `component`, `compared_in`, `signature` and `text`.
     """
     members = work_table(_members(nodes.join(groups, "node", "semi"), likeness), "crowd")
     atoms = work_table(_atoms(members), "atoms")
-    shared = atoms.groupBy("member").agg(
-        F.max("onward").alias("rest"), F.collect_list(F.struct("atom", "size")).alias("atoms")
-    )
-    own = F.struct(F.xxhash64("member").alias("atom"), (_size() - F.col("rest")).alias("size"))
-    members = members.drop("shingles").join(shared, "member")
-    members = work_table(members.withColumn("atoms", F.array_append("atoms", own)), "crowd")
+    members = work_table(_with_atoms(members, atoms, likeness.percent), "crowd")
 
-    rows = groups.select("group", "is_guest", "node").join(members, "node")
-    rows = rows.withColumn("matched", F.lit(0).cast("long")).select(*_ROW)
+    rows = groups.select("group", "is_guest", "trips", "node").join(members, "node")
+    rows = _pooled(rows.withColumn("matched", F.lit(0).cast("long")))
     one_trip = members.agg(F.sum(weight())).first()[0] or 0
     rows, sure = _narrowed(rows, atoms, likeness.percent, cell_weight, one_trip)
     cells = tiles(rows, cell_weight).select("cell", "member").join(members, "member")
@@ -90,6 +86,38 @@ def _atoms(members: DataFrame) -> DataFrame:
     return atoms.select("member", "atom", "size", F.sum("size").over(common_first).alias("onward"))
 
 
+def _with_atoms(members: DataFrame, atoms: DataFrame, percent: int) -> DataFrame:
+    """Replace `shingles` by `atoms`, the last for all unshared ones. A `prefix` counts early atoms.
+
+    Members that share nothing with another component are left out.
+    """
+    shared = atoms.groupBy("member").agg(
+        F.collect_list(F.struct("atom", "size")).alias("atoms"),
+        F.collect_list("onward").alias("onward"),
+    )
+    rest = F.array_max("onward")
+    unshared = F.struct(F.xxhash64("member").alias("atom"), (_size() - rest).alias("size"))
+    early = F.filter("onward", lambda onward: 100 * onward >= percent * _size())
+    added = {"rest": rest, "prefix": F.size(early), "atoms": F.array_append("atoms", unshared)}
+    return members.drop("shingles").join(shared, "member").withColumns(added).drop("onward")
+
+
+def _pooled(groups: DataFrame) -> DataFrame:
+    """Merge the groups that are mostly guests, with prefixes shorter than their number of trips.
+
+    A page may be in as many groups as there are bands. In the pool it has one row.
+    """
+    is_loose = (2 * F.count_if("is_guest") >= F.count("*")) & (
+        F.sum(weight() * F.col("prefix")) <= F.sum(weight() * F.col("trips"))
+    )
+    pooled = {
+        "group": F.xxhash64(F.when(~F.col("is_loose"), F.col("group"))),
+        "is_guest": F.col("is_guest") | F.col("is_loose"),
+    }
+    judged = with_group_totals(groups, "group", is_loose=is_loose)
+    return judged.withColumns(pooled).select(*_ROW).distinct()
+
+
 def _narrowed(
     groups: DataFrame, atoms: DataFrame, percent: int, cell_weight: int, bearable_cost: int
 ) -> tuple[DataFrame, list[DataFrame]]:

@@ -191,7 +191,7 @@ def _region_links(
     regions: DataFrame, nodes: DataFrame, likeness: Likeness, cell_weight: int
 ) -> DataFrame:
     crowded = work_table(_crowded(regions, cell_weight), "crowded")
-    roomy, crowds = (regions.join(crowded, "group", how) for how in ("anti", "semi"))
+    roomy, crowds = (regions.join(crowded, "group", how) for how in ("anti", "inner"))
     links = _links(tiles(roomy, cell_weight).select("cell", "node").join(nodes, "node"), likeness)
     if crowded.isEmpty():
         return links
@@ -199,12 +199,12 @@ def _region_links(
 
 
 def _crowded(regions: DataFrame, cell_weight: int) -> DataFrame:
-    """The regions whose nodes would make too many trips on average, here or to other regions."""
+    """The regions whose nodes would make too many `trips` on average, here or elsewhere."""
     sized = with_group_totals(regions, "group", trips=trips(cell_weight))
     travel = sized.withColumn("trips", F.sum("trips").over(Window.partitionBy("node")))
     mean_trips = F.sum(weight() * F.col("trips").cast("double")) / F.sum(weight())
     means = travel.groupBy("group").agg(mean_trips.alias("trips"))
-    return means.where(F.col("trips") > _TEXT_TRIPS).select("group")
+    return means.where(F.col("trips") > _TEXT_TRIPS)
 
 
 def _links(cells: DataFrame, likeness: Likeness) -> DataFrame:
