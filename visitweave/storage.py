@@ -63,7 +63,9 @@ def new_writer(rows: DataFrame, path: str, partition_by: Sequence[str]) -> DataF
 def save_new_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write `rows` as Parquet to a new or empty folder, and read them back."""
     new_writer(rows, path, partition_by).parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path).to(rows.schema.toNullable())
+    saved = rows.sparkSession.read.schema(rows.schema).parquet(path)
+    # Partition columns are read last. `to` puts them back, but also rebuilds every nested value.
+    return saved.to(rows.schema.toNullable()) if partition_by else saved
 
 
 def work_table(rows: DataFrame, purpose: str) -> DataFrame:
