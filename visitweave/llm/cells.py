@@ -20,6 +20,8 @@ from visitweave.operators.skew import shuffle_partitions
 CELL_WEIGHT = 500_000
 # A document weighs as much as its shingles plus this, which bounds their number in a cell too.
 DOCUMENT_WEIGHT = 500
+_CELLS_PER_TASK = 4
+_LEAST_CELL_WEIGHT = 30_000
 
 
 def weight() -> Column:
@@ -27,6 +29,16 @@ def weight() -> Column:
     return F.col("n_shingles") + DOCUMENT_WEIGHT
 
 
+def total_weight(documents: DataFrame) -> int:
+    """What it costs to send each of the documents to one cell."""
+    return documents.agg(F.sum(weight())).first()[0] or 0
+
+
+def fair_cell_weight(total: int, partitions: int, limit: int) -> int:
+    """The weight of a cell: up to `limit`, but small enough for several to make a task's share."""
+    return min(limit, max(total // (_CELLS_PER_TASK * partitions), _LEAST_CELL_WEIGHT))
+
+
 def blocks(chosen: Column, cell_weight: int) -> Column:
     """Aggregate: the number of cells that a group's chosen documents fill."""
     return F.ceil(F.sum(F.when(chosen, weight()).otherwise(0)) / cell_weight)
@@ -37,6 +49,17 @@ def trips(cell_weight: int) -> Column:
     return blocks(F.col("is_guest"), cell_weight)
 
 
+def tiling_costs(groups: DataFrame, cell_weight: int, *more_keys: str) -> DataFrame:
+    """For each `group`, about the weight that `tiles` sends out, as its `cost`."""
+    cost = F.sum(weight()).cast("double") * trips(cell_weight)
+    return groups.groupBy("group", *more_keys).agg(cost.alias("cost"))
+
+
+def total_tiling_cost(groups: DataFrame, cell_weight: int) -> float:
+    """The sum of all `tiling_costs`."""
+    return tiling_costs(groups, cell_weight).agg(F.sum("cost")).first()[0] or 0.0
+
+
 def tiles(groups: DataFrame, cell_weight: int) -> DataFrame:
     """Cut each group into blocks, and add a `cell` for each guest block with each other block."""
     is_guest, guests, hosts = F.col("is_guest"), F.col("guests"), F.col("hosts")

@@ -21,7 +21,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from visitweave.llm.arrays import range_positions, text_batches
-from visitweave.llm.cells import cell_links, tiles, trips, weight
+from visitweave.llm.cells import (
+    cell_links,
+    tiles,
+    tiling_costs,
+    total_tiling_cost,
+    total_weight,
+    weight,
+)
 from visitweave.llm.frames import group_totals, with_group_totals
 from visitweave.llm.minhash import Likeness, shingle_sets
 from visitweave.storage import work_table
@@ -33,23 +40,23 @@ _ROW = ("group", "is_guest", *_MEMBER, "matched", "rest")
 
 
 def crowd_links(
-    groups: DataFrame, nodes: DataFrame, likeness: Likeness, cell_weight: int
+    groups: DataFrame, contents: DataFrame, likeness: Likeness, cell_weight: int
 ) -> DataFrame:
     """Pairs of components that connect all near duplicates within each of the `groups`.
 
     Args:
-        groups: A row for each `node` of each `group`, with `is_guest`, and the `trips` that the
-            group's nodes would make on average if all groups were tiled as they are.
-        nodes: Their `component`, `compared_in`, `signature` and `text`.
+        groups: A row for each `node` of each group, with its `component`, its `compared_in`, and
+            the `trips` that the group's nodes would make on average if all groups were tiled.
+        contents: Each node's `signature` and `text`.
     """
-    members = work_table(_members(nodes.join(groups, "node", "semi"), likeness), "crowd")
+    nodes = groups.select("node", "component", "compared_in").distinct().join(contents, "node")
+    members = work_table(_members(nodes, likeness), "crowd")
     atoms = work_table(_atoms(members), "atoms")
     members = work_table(_with_atoms(members, atoms, likeness.percent), "crowd")
 
     rows = groups.select("group", "is_guest", "trips", "node").join(members, "node")
     rows = _pooled(rows.withColumn("matched", F.lit(0).cast("long")))
-    one_trip = members.agg(F.sum(weight())).first()[0] or 0
-    rows, sure = _narrowed(rows, atoms, likeness.percent, cell_weight, one_trip)
+    rows, sure = _narrowed(rows, atoms, likeness.percent, cell_weight, total_weight(members))
     cells = tiles(rows, cell_weight).select("cell", "member").join(members, "member")
     return reduce(DataFrame.union, sure, cell_links(cells, _stand_in_sets, likeness))
 
@@ -63,9 +70,9 @@ def _members(nodes: DataFrame, likeness: Likeness) -> DataFrame:
             shingles = pa.array(sets, pa.list_(pa.int64()))
             yield batch.drop_columns("text").append_column("shingles", shingles)
 
-    texts = nodes.select("node", "component", "compared_in", "signature", "text").distinct()
-    schema = f"{texts.drop('text').schema.toNullable().toDDL()}, shingles array<long>"
-    return texts.mapInArrow(shingles_of, schema).withColumns(
+    schema = f"{nodes.drop('text').schema.toNullable().toDDL()}, shingles array<long>"
+    sets = nodes.distinct().mapInArrow(shingles_of, schema)
+    return sets.withColumns(
         {"member": F.monotonically_increasing_id(), "n_shingles": F.size("shingles").cast("long")}
     )
 
@@ -122,18 +129,14 @@ def _narrowed(
     groups: DataFrame, atoms: DataFrame, percent: int, cell_weight: int, bearable_cost: int
 ) -> tuple[DataFrame, list[DataFrame]]:
     """The groups that are left to be tiled, and the links that splitting has proved on its way."""
-
-    def costs(rows: DataFrame, *keys: str) -> DataFrame:
-        return rows.groupBy(*keys).agg((F.sum(weight()) * trips(cell_weight)).alias("cost"))
-
     groups = work_table(_viable(groups, percent), "groups")
     unsplit, sure = [], []
-    while (costs(groups, "group").agg(F.sum("cost")).first()[0] or 0) > bearable_cost:
+    while total_tiling_cost(groups, cell_weight) > bearable_cost:
         parts = work_table(_viable(_by_next_atom(groups, atoms, percent), percent), "groups")
         sure.append(_proved_links(parts, percent))
         parts = parts.where("rest > 0")
-        after = costs(parts, "parent", "group").groupBy("parent").sum("cost").toDF("group", "after")
-        compared = costs(groups, "group").join(after, "group")
+        after = tiling_costs(parts, cell_weight, "parent").groupBy("parent").sum("cost")
+        compared = tiling_costs(groups, cell_weight).join(after.toDF("group", "after"), "group")
         dearer = compared.where(F.col("after") > _COST_LEFT * F.col("cost")).select("group")
         dearer = work_table(dearer, "unsplit-groups")
         unsplit.append(groups.join(dearer, "group", "semi"))

@@ -22,16 +22,29 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from visitweave.llm.arrays import text_batches
-from visitweave.llm.cells import CELL_WEIGHT, cell_links, tiles, trips, weight
+from visitweave.llm.cells import (
+    CELL_WEIGHT,
+    cell_links,
+    fair_cell_weight,
+    tiles,
+    total_tiling_cost,
+    total_weight,
+    trips,
+    weight,
+)
 from visitweave.llm.components import connected_components
 from visitweave.llm.crowds import crowd_links
 from visitweave.llm.frames import group_totals, id_and_text, with_group_totals, without_ids
 from visitweave.llm.minhash import MINIMUM_BYTES, Likeness, shingle_sets, signatures
+from visitweave.operators.skew import shuffle_partitions
 from visitweave.storage import work_table
 
 _COURIERS_PER_CELL = 8
+_CHILD_CELLS = 8
 # Reducing a text to atoms costs about as much as sending it to so many cells.
 _TEXT_TRIPS = 4
+# Crowds aren't looked for while tiling everything costs less than so many trips of the corpus.
+_CORPUS_TRIPS = 2
 _SKETCH = pa.schema(
     [
         ("doc_id", pa.int64()),
@@ -63,7 +76,9 @@ def near_duplicate_groups(
     equal_sets = sketches.where(linkable).groupBy("fingerprint").agg(F.min("doc_id").alias("node"))
     equal_sets = work_table(equal_sets, "equal-sets")
     nodes = sketches.withColumnRenamed("doc_id", "node").join(equal_sets, ["node", "fingerprint"])
-    components = _components(nodes, texts, likeness, cell_weight)
+    corpus_weight = total_weight(sketches)
+    cell_weight = fair_cell_weight(corpus_weight, shuffle_partitions(docs.sparkSession), cell_weight)
+    components = _components(nodes, texts, likeness, cell_weight, corpus_weight)
 
     by_set = equal_sets.join(components, "node", "left")
     by_set = by_set.select("fingerprint", F.coalesce("component", "node").alias("component"))
@@ -90,7 +105,7 @@ def drop_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> Da
 
 
 def _components(
-    nodes: DataFrame, texts: DataFrame, likeness: Likeness, cell_weight: int
+    nodes: DataFrame, texts: DataFrame, likeness: Likeness, cell_weight: int, corpus_weight: int
 ) -> DataFrame:
     members = work_table(_shared_buckets(nodes, likeness), "buckets")
     homes = _home_cells(members, cell_weight).join(nodes.select("node", "signature"), "node")
@@ -108,7 +123,10 @@ def _components(
     placed = suspects.withColumnRenamed("home", "compared_in").join(components, "node", "left")
     placed = placed.withColumn("component", F.coalesce("component", "node"))
     regions = work_table(_open_regions(members.join(placed, "node")), "regions")
-    links = work_table(_region_links(regions, placed, likeness, cell_weight), "links")
+    contents = suspects.select("node", "signature", "text")
+    is_cheap = total_tiling_cost(regions, cell_weight) <= _CORPUS_TRIPS * corpus_weight
+    finish = _tile_links if is_cheap else _tile_or_crowd_links
+    links = work_table(finish(regions, contents, likeness, cell_weight), "links")
     return connected_components(components.union(links)) if links.count() else components
 
 
@@ -142,7 +160,7 @@ def _shared_buckets(nodes: DataFrame, likeness: Likeness) -> DataFrame:
 def _home_cells(members: DataFrame, cell_weight: int) -> DataFrame:
     """Each node's first cell, `home`, among the followers of the leader that it meets most often.
 
-    A large following is spread over several cells. These form a binary tree, along which a few
+    A large following is spread over several cells. These form a tree, along which a few
     couriers visit the parent cell too, so that what is alike in all of them gets connected.
     """
     votes = members.groupBy("node", "leader").agg(
@@ -157,7 +175,7 @@ def _home_cells(members: DataFrame, cell_weight: int) -> DataFrame:
     )
     part = F.pmod(F.xxhash64("node"), F.col("cells"))
     is_courier = F.pmod(F.hash("node"), F.col("size")) < _COURIERS_PER_CELL * F.col("cells")
-    visited = F.when(is_courier, F.shiftright(part, 1)).otherwise(part)
+    visited = F.when(is_courier, F.floor(part / _CHILD_CELLS)).otherwise(part)
     return followers.select(
         "node",
         F.xxhash64("leader", part).alias("home"),
@@ -182,20 +200,24 @@ def _open_regions(members: DataFrame) -> DataFrame:
         group=F.min_by("component", F.struct(-F.col("size"), "component")),
         is_open=(F.count("*") > 1) & (F.min("low") != F.max("high")),
     )
-    is_guest = (F.col("component") != F.col("group")).alias("is_guest")
+    guest = (F.col("component") != F.col("group")).alias("is_guest")
     regions = members.join(hosts.where("is_open"), "bucket")
-    return regions.select("group", "node", "n_shingles", is_guest).distinct()
+    return regions.select("group", "node", "n_shingles", "component", "compared_in", guest).distinct()
+
+
+def _tile_links(
+    regions: DataFrame, contents: DataFrame, likeness: Likeness, cell_weight: int
+) -> DataFrame:
+    return _links(tiles(regions, cell_weight).join(contents, "node"), likeness)
 
 
-def _region_links(
-    regions: DataFrame, nodes: DataFrame, likeness: Likeness, cell_weight: int
+def _tile_or_crowd_links(
+    regions: DataFrame, contents: DataFrame, likeness: Likeness, cell_weight: int
 ) -> DataFrame:
     crowded = work_table(_crowded(regions, cell_weight), "crowded")
     roomy, crowds = (regions.join(crowded, "group", how) for how in ("anti", "inner"))
-    links = _links(tiles(roomy, cell_weight).select("cell", "node").join(nodes, "node"), likeness)
-    if crowded.isEmpty():
-        return links
-    return links.union(crowd_links(crowds, nodes, likeness, cell_weight))
+    links = crowd_links(crowds, contents, likeness, cell_weight)
+    return links.union(_tile_links(roomy, contents, likeness, cell_weight))
 
 
 def _crowded(regions: DataFrame, cell_weight: int) -> DataFrame:
