@@ -24,6 +24,7 @@ from visitweave.operators.output import encounter_fields
 from visitweave.operators.skew import HotKeys, shuffle_partitions
 from visitweave.schema import FACILITY, SEPARATION
 from visitweave.storage import (
+    changed_settings,
     content_fingerprint,
     list_names,
     read_note,
@@ -60,7 +61,7 @@ def finished_runs(spark: SparkSession, folder: str) -> list[FinishedRun]:
 
 def _require_same_settings(runs: Iterable[FinishedRun], settings: dict) -> None:
     for run in runs:
-        if changed := [name for name, value in settings.items() if run.settings.get(name) != value]:
+        if changed := changed_settings(run.settings, settings):
             raise BatchRunError(f"Runs that differ in {', '.join(changed)} can't be mixed.")
 
 

@@ -151,12 +151,16 @@ def content_fingerprint(rows: DataFrame) -> str:
     return f"{count}:{total or 0}"
 
 
+def changed_settings(recorded: Mapping[str, object], given: Mapping[str, object]) -> list[str]:
+    """The names of the given settings that differ from those that were read back from JSON."""
+    as_recorded = json.loads(json.dumps(given))
+    return [name for name, value in as_recorded.items() if recorded.get(name) != value]
+
+
 def require_same_settings(spark: SparkSession, folder: str, settings: Mapping[str, object]) -> None:
     """Record what a folder's tables are built from, and refuse to go on with anything else."""
     path = f"{folder}/settings.json"
     if "settings.json" not in list_names(spark, folder):
         write_note(spark, path, json.dumps(settings))
-    recorded = json.loads(read_note(spark, path))
-    given = json.loads(json.dumps(settings))
-    if changed := [name for name, value in given.items() if recorded.get(name) != value]:
+    if changed := changed_settings(json.loads(read_note(spark, path)), settings):
         raise ValueError(f"{folder} was built with other {', '.join(changed)}; use a new folder.")
