@@ -13,6 +13,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from visitweave.models.fitted import without_summary
 from visitweave.storage import checkpoint
 
 _FEATURE_SLOTS = 2**14
@@ -45,7 +46,8 @@ def train_classifier(examples: DataFrame, outcome: str, features: Sequence[str])
         tol=1e-4,
         probabilityCol="probabilities",
     )
-    return PipelineModel([hasher, regression.fit(hasher.transform(distinct))])
+    fitted = regression.fit(hasher.transform(distinct))
+    return PipelineModel([hasher, without_summary(examples.sparkSession, fitted)])
 
 
 def score(model: PipelineModel, examples: DataFrame) -> DataFrame:

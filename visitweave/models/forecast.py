@@ -8,6 +8,7 @@ from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from visitweave.models.fitted import without_summary
 from visitweave.reports.activity import daily_area_encounters
 from visitweave.storage import checkpoint
 from visitweave.visits import Visits
@@ -52,7 +53,8 @@ def forecast_area_encounters(
         regression = GeneralizedLinearRegression(
             family="poisson", labelCol="encounters", offsetCol="log_level", regParam=_SHRINKAGE
         )
-        ahead = regression.fit(daily.where(known)).transform(daily.where(~known))
+        model = without_summary(daily.sparkSession, regression.fit(daily.where(known)))
+        ahead = model.transform(daily.where(~known))
     return ahead.select(
         "area",
         "on_date",

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from visitweave.functions.clinical import is_admission, is_urgent
+from visitweave.models.fitted import without_summary
 from visitweave.schema import SEPARATION
 from visitweave.storage import checkpoint
 from visitweave.visits import Visits
@@ -47,6 +48,6 @@ def patient_segments(visits: Visits, segments: int = 6, starts: int = 2) -> Data
     distinct = checkpoint(profiles.groupBy(*FEATURES).count().withColumn("features", scaled))
     kmeans = KMeans(k=segments, weightCol="count", maxIter=100, tol=1e-3)
     fits = (kmeans.setSeed(seed).fit(distinct) for seed in range(starts))
-    best = min(fits, key=lambda fit: fit.summary.trainingCost)
+    best = without_summary(profiles.sparkSession, min(fits, key=lambda f: f.summary.trainingCost))
     assigned = best.transform(profiles.withColumn("features", scaled))
     return assigned.select("ppn", *FEATURES, (F.col("prediction") + 1).alias("segment"))
