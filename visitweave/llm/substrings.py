@@ -7,7 +7,7 @@ document holds verifies every window inside it at once.
 
 That leaves short repeats, and the windows at the edges and seams of long ones. Shared anchors
 reveal all that could be such, and their spellings verify them. Symbols, anchors and spellings are
-all matched as plain rows: reduced by a partial aggregation, and joined back.
+all matched in one way, as plain rows, so the cost per word doesn't depend on the corpus's size.
 """
 
 from collections.abc import Callable, Iterator, Sequence
@@ -16,7 +16,7 @@ from itertools import islice, pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -31,16 +31,18 @@ from visitweave.llm.arrays import (
     utf8_bytes,
     words_where,
 )
-from visitweave.llm.frames import group_totals, id_and_text
+from visitweave.llm.frames import id_and_text
 from visitweave.llm.recompression import STEPS_PER_PHASE, steps, window_anchors, window_spellings
 from visitweave.llm.symbols import ANCHORS, SYMBOLS, Symbols, windows_within
+from visitweave.operators.skew import find_hot_keys
 from visitweave.storage import work_table
 
-# A phase leaves three quarters of the symbols, so these have about 10, 1,000 and 10 million words.
-ROUND_LEVELS = (8, 24, 56)
+# A phase leaves three quarters of the symbols, so these have about 30, 1,000 and 10 million words.
+ROUND_LEVELS = (12, 24, 56)
 
 # Rows with the same id and text have the same fate, so together they need only one key.
 _TEXT = {"doc_id": pa.int64(), "text_hash": pa.int64()}
+_HOLDERS = ("earliest", "latest")
 _PARSED = pa.schema({**_TEXT, "symbols": SYMBOLS})
 _ANCHORED = _PARSED.append(pa.field("anchors", ANCHORS))
 _RESULT = pa.schema(
@@ -92,12 +94,23 @@ def _long_repeats(parsed: DataFrame, round_levels: Sequence[int]) -> DataFrame:
 
 
 def _shared(parsed: DataFrame, column: str) -> DataFrame:
-    """Each occurrence of a symbol that several documents hold; `is_repeat` after the first one."""
+    """Each occurrence of a symbol that several documents hold; `is_repeat` after the first one.
+
+    Rare symbols are shuffled once and judged in a window. The hot ones, at most a few for each
+    shuffle partition, are aggregated where they lie, and their holders are broadcast.
+    """
     found = parsed.select(*_TEXT, F.inline(column))
     symbol = [name for name in found.columns if name not in (*_TEXT, "span")]
-    holders = group_totals(found, *symbol, earliest=F.min("doc_id"), latest=F.max("doc_id"))
-    shared = found.join(holders.where("earliest < latest"), symbol)
-    return shared.select(*found.columns, (F.col("doc_id") > F.col("earliest")).alias("is_repeat"))
+    holders = [F.min("doc_id"), F.max("doc_id")]
+    hot = find_hot_keys(found, ["name"])
+    in_window = (holder.over(Window.partitionBy(symbol)) for holder in holders)
+    judged = found.where(~hot.matches()).withColumns(dict(zip(_HOLDERS, in_window)))
+    if hot:
+        common = found.where(hot.matches())
+        totals = common.groupBy(symbol).agg(*holders).toDF(*symbol, *_HOLDERS)
+        judged = judged.unionByName(common.join(F.broadcast(totals), symbol))
+    is_repeat = F.col("doc_id") > F.col("earliest")
+    return judged.where("earliest < latest").select(*found.columns, is_repeat.alias("is_repeat"))
 
 
 def _recompressed(shared: DataFrame, low: int, high: int) -> DataFrame:
@@ -145,10 +158,12 @@ def _parsed(batch: pa.RecordBatch, level: int, window: int) -> list:
 
 
 def _spelled(batch: pa.RecordBatch, window: int) -> list:
-    """The spellings of the windows that are `revealed` but not `verified`."""
+    """The spellings of the windows that are `revealed` but not `verified`, from their own words."""
     words = split_words(batch["text"])
     revealed, verified = (windows_within(batch[n], words, window) for n in ("revealed", "verified"))
-    lowest, starts = Symbols.of_words(words), np.flatnonzero(revealed & ~verified)
+    starts = np.flatnonzero(revealed & ~verified)
+    needed = np.flatnonzero(covered(starts, starts + window, len(words.starts)))
+    lowest, starts = Symbols.of_words(words, needed), np.searchsorted(needed, starts)
     spellings = window_spellings(steps(lowest.name, lowest.bounds), starts, window)
     return [*map(batch.column, _TEXT), lowest.joined(spellings, starts, starts + window).column()]
 

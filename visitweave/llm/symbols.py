@@ -29,10 +29,13 @@ class Symbols(NamedTuple):
     bounds: np.ndarray
 
     @classmethod
-    def of_words(cls, words: Words) -> "Symbols":
-        """The lowest level: one symbol for every word."""
+    def of_words(cls, words: Words, chosen: np.ndarray | None = None) -> "Symbols":
+        """The lowest level: one symbol for every word, or for those at the `chosen` positions."""
+        start = np.arange(len(words.starts)) - np.repeat(words.bounds[:-1], np.diff(words.bounds))
+        if chosen is not None:
+            start, bounds = start[chosen], np.searchsorted(chosen, words.bounds)
+            words = Words(words.data, words.starts[chosen], words.ends[chosen], bounds)
         names = words.hashes()
-        start = np.arange(len(names)) - np.repeat(words.bounds[:-1], np.diff(words.bounds))
         return cls(names, names.astype(np.uint32), start, start + 1, words.bounds)
 
     @classmethod
