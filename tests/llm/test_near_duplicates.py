@@ -65,7 +65,8 @@ def hard_corpus():
 def stock_pages(pages, paragraphs):
     """Pages of one common header and four stock paragraphs, which fill buckets but rarely link."""
     draw = random.Random(7)
-    header, stock = prose(draw, 100), [prose(draw, draw.randrange(8, 45)) for _ in range(paragraphs)]
+    header = prose(draw, 100)
+    stock = [prose(draw, draw.randrange(8, 45)) for _ in range(paragraphs)]
     return [(n, " ".join([header, *draw.sample(stock, 4)])) for n in range(pages)]
 
 

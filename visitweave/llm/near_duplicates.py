@@ -76,8 +76,8 @@ def near_duplicate_groups(
     equal_sets = sketches.where(linkable).groupBy("fingerprint").agg(F.min("doc_id").alias("node"))
     equal_sets = work_table(equal_sets, "equal-sets")
     nodes = sketches.withColumnRenamed("doc_id", "node").join(equal_sets, ["node", "fingerprint"])
-    corpus_weight = total_weight(sketches)
-    cell_weight = fair_cell_weight(corpus_weight, shuffle_partitions(docs.sparkSession), cell_weight)
+    corpus_weight, partitions = total_weight(sketches), shuffle_partitions(docs.sparkSession)
+    cell_weight = fair_cell_weight(corpus_weight, partitions, cell_weight)
     components = _components(nodes, texts, likeness, cell_weight, corpus_weight)
 
     by_set = equal_sets.join(components, "node", "left")
@@ -200,9 +200,9 @@ def _open_regions(members: DataFrame) -> DataFrame:
         group=F.min_by("component", F.struct(-F.col("size"), "component")),
         is_open=(F.count("*") > 1) & (F.min("low") != F.max("high")),
     )
-    guest = (F.col("component") != F.col("group")).alias("is_guest")
     regions = members.join(hosts.where("is_open"), "bucket")
-    return regions.select("group", "node", "n_shingles", "component", "compared_in", guest).distinct()
+    regions = regions.select("group", "node", "n_shingles", "component", "compared_in").distinct()
+    return regions.withColumn("is_guest", F.col("component") != F.col("group"))
 
 
 def _tile_links(
