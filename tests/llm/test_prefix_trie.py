@@ -12,6 +12,7 @@ from tests.llm.corpus import in_order
 from tests.made_up import rows_of
 from visitweave.llm.prefix_trie import build_prefix_trie, trie_report, with_last_turns
 from visitweave.llm.sparse_table import SparseTable
+from visitweave.llm.trie_store import read_conversations, save_trie
 
 SAYINGS = [("user", "a"), ("user", "é😀"), ("assistant", "a"), (None, None), ("", ""), ("usera", "")]
 
@@ -91,8 +92,25 @@ def test_the_trie_gives_every_conversation_back(spark):
         assert 0 <= node.first_rank - parent.first_rank <= parent.n_convs - node.n_convs
 
 
-def test_tables_without_turns(spark):
+@pytest.mark.parametrize(("segment_turns", "page_members"), [(512, 2048), (3, 7)])
+def test_a_store_holds_each_beginning_once_and_loses_no_turn(
+    spark, tmp_path, segment_turns, page_members
+):
+    rows, ids = branching_conversations()
+    turns, paths = conversations(spark, rows), paths_of(rows)
+    trie = build_prefix_trie(turns, ids_frame(spark, ids), segment_turns, page_segments=16)
+    save_trie(trie, turns, str(tmp_path), page_members)
+
+    expected = [(key, at, *said) for key, own in paths.items() for at, said in enumerate(own)]
+    assert rows_of(read_conversations(spark, str(tmp_path))) == in_order(expected)
+    beginnings = {tuple(paths[key][: at + 1]) for key, at, *_ in expected}
+    assert spark.read.parquet(str(tmp_path / "turns")).count() == len(beginnings)
+
+
+def test_tables_without_turns(spark, tmp_path):
     nothing = conversations(spark, [])
     assert trie_report(build_prefix_trie(nothing)).count() == 0
     only_listed = build_prefix_trie(nothing, ids_frame(spark, [2, 1]))
     assert rows_of(trie_report(only_listed)) == [(1, 0, None, 2, 0, 1, 0, sha256("1,2"))]
+    save_trie(only_listed, nothing, str(tmp_path))
+    assert read_conversations(spark, str(tmp_path)).count() == 0

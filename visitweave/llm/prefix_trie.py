@@ -44,10 +44,12 @@ class PrefixTrie(NamedTuple):
             node, the UTF-8 bytes of its last text times all its members but one.
         ends: The ascending `conv_ids` that end at a `node`, in one row per `page`; `is_whole` says
             that the node has no other row.
+        order: The `conv_id` at each `rank` of the sorted order, once for each of its segments.
     """
 
     nodes: DataFrame
     ends: DataFrame
+    order: DataFrame
 
 
 def build_prefix_trie(
@@ -82,7 +84,7 @@ def build_prefix_trie(
     ends = parts.where(F.size("ends") > 0).select(
         "node", "page", (~F.col("is_open")).alias("is_whole"), F.col("ends").alias("conv_ids")
     )
-    return PrefixTrie(_joined_up(parts.drop("ends")), ends)
+    return PrefixTrie(_joined_up(parts.drop("ends")), ends, ranked.select("rank", "conv_id"))
 
 
 def trie_report(trie: PrefixTrie) -> DataFrame:
