@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tests.llm.corpus import ODD_TEXTS, documents, in_order, prose, words_of
 from tests.made_up import rows_of
 from visitweave.llm import mixing
-from visitweave.llm.mixing import MixRules, emit_mix, plan_mix, repeating_weights
+from visitweave.llm.mixing import MixRules, emit_mix, mix_report, plan_mix, repeating_weights
 
 SOURCES = ["web"] * 12 + ["books"] * 5 + ["Web", "", "é", "😀", "￮", None, None]
 
@@ -105,10 +105,26 @@ def test_emitted_rows_are_the_planned_copies_with_all_their_columns(spark, rows)
     assert in_order(found) == in_order(expected)
 
 
+def test_the_report_adds_up_the_plan_and_counts_a_shared_draw_once(spark, rows):
+    odd = [*rows[:200], *rows[20:60] * 2]
+    docs = corpus(spark, odd)
+    mix = plan_mix(docs, repeating_weights(docs, (3, 1, 2)), MixRules(budget=1))
+    copies = dict(rows_of(mix.documents, "doc_id", "copies"))
+    report = mix_report(mix).collect()
+    assert Counter(row.source for row in report) == Counter({source for *_, source in odd})
+    for row in report:
+        own = [(n, len(words_of(text))) for n, text, source in odd if source == row.source]
+        times = [copies[n] for n, _ in own]
+        assert (row.documents, row.left_out) == (len(own), times.count(0))
+        assert (row.repeated, row.taken) == (times.count(2), sum(copies[n] * k for n, k in own))
+        squares = sum((size * repeats) ** 2 for (_, size), repeats in Counter(own).items())
+        assert row.spread == pytest.approx(sqrt(squares * (row.rate % 1) * (1 - row.rate % 1)))
+
+
 def test_no_documents_give_no_rows(spark):
     docs = corpus(spark, [])
     mix = plan_mix(docs, repeating_weights(docs, (3, 1, 2)))
-    assert mix.documents.count() == emit_mix(docs, mix).count() == 0
+    assert mix.documents.count() == emit_mix(docs, mix).count() == mix_report(mix).count() == 0
 
 
 def test_endless_repeats_are_refused():

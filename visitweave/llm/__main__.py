@@ -18,6 +18,7 @@ QUERIES = (
     queries.secrets,
     queries.token_counts,
     queries.source_mix,
+    queries.source_mix_report,
     queries.mixed_documents,
     queries.shard_manifest,
     queries.packed_pieces,

@@ -46,7 +46,7 @@ class Mix(NamedTuple):
         sources: Each `source` with its `weight`, its words as `source_size`, the words that it is
             to give as `target`, and their ratio, its repetition `rate`.
         documents: For every input row, `doc_id`, its words as `size`, the columns of its source,
-            and the number of its `copies` in the mix.
+            its `draw` from 0 to 1, and the number of its `copies` in the mix.
     """
 
     sources: DataFrame
@@ -88,7 +88,7 @@ def plan_mix(docs: DataFrame, weights: DataFrame, rules: MixRules = MixRules())
     target = F.least(share.otherwise(0.0), F.col("source_size") * float(rules.max_rate))
     rate = F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0))
     sources = totals.withColumn("target", target).withColumn("rate", rate)
-    return Mix(sources, _with_copies(sizes, sources).drop("draw"), rules)
+    return Mix(sources, _with_copies(sizes, sources), rules)
 
 
 def emit_mix(docs: DataFrame, mix: Mix, copy_column: str = "copy_no") -> DataFrame:
@@ -104,6 +104,35 @@ def emit_mix(docs: DataFrame, mix: Mix, copy_column: str = "copy_no") -> DataFra
     return copies.select(*kept, F.col("copy").alias(copy_column))
 
 
+def mix_report(mix: Mix) -> DataFrame:
+    """How near each source comes to its target, and how near the draws can be expected to bring it.
+
+    Returns the columns of `Mix.sources` with the number of `documents`, those `left_out` and those
+    `repeated`, the words `taken`, and their standard deviation over all seeds as `spread`. Where
+    that is a large share of the target, a few long documents decide the source's part, and cutting
+    them up before mixing brings it nearer. Repeated rows share a draw, which widens the spread.
+    """
+    copies, words = F.col("copies"), F.col("words")
+    draws = mix.documents.groupBy("source", "draw", "copies").agg(
+        F.count("*").alias("rows"), F.sum("size").alias("words")
+    )
+
+    def rows_with(condition: Column) -> Column:
+        return F.sum(F.when(condition, F.col("rows")).otherwise(0))
+
+    totals = draws.groupBy("source").agg(
+        F.sum("rows").alias("documents"),
+        rows_with(copies == 0).alias("left_out"),
+        rows_with(copies > 1).alias("repeated"),
+        F.sum(words * copies).alias("taken"),
+        F.sum(F.pow(words, 2)).alias("squares"),
+    )
+    chance = F.col("rate") % 1
+    spread = F.sqrt(F.col("squares") * chance * (1 - chance))
+    report = null_safe_join(mix.sources, totals, ["source"], "inner")
+    return report.withColumn("spread", spread).drop("squares")
+
+
 def repeating_weights(docs: DataFrame, pattern: Sequence[float]) -> DataFrame:
     """Deal the weights of `pattern` round to the sources, by code point and with null last."""
     sources = docs.select(_source()).distinct()

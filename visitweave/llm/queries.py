@@ -15,7 +15,7 @@ from visitweave.llm.decontamination import flag_contaminated
 from visitweave.llm.encoding import tokenizer_file
 from visitweave.llm.frames import WHITESPACE
 from visitweave.llm.language import identify_languages, train_language_model
-from visitweave.llm.mixing import Mix, emit_mix, plan_mix, repeating_weights
+from visitweave.llm.mixing import Mix, emit_mix, mix_report, plan_mix, repeating_weights
 from visitweave.llm.near_duplicates import near_duplicate_groups
 from visitweave.llm.packing import pack_documents
 from visitweave.llm.prefix_trie import build_prefix_trie, trie_report
@@ -149,6 +149,11 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def source_mix_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each source of `source_mix`, its target, the words taken, and the play of the draws."""
+    return mix_report(_mix(_documents(spark, data_dir)))
+
+
 def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The corpus that `source_mix` plans: every document as often as the mix takes it."""
     docs = _documents(spark, data_dir)
