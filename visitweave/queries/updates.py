@@ -2,13 +2,15 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from visitweave.operators.prepare import is_valid
 from visitweave.operators.updates import deciding_updates
-from visitweave.plans import as_of, history, refresh
+from visitweave.plans import as_of, encounter_job, history, refresh
 from visitweave.queries.period import LAST_PUBLICATION
 from visitweave.reports import rule_checks
 from visitweave.schema import DIAGNOSIS, ENCOUNTER_COLUMNS, GROUPING_COLUMNS
 from visitweave.sources.tables import read_lookups, read_table, read_visits
 from visitweave.storage import checkpoint, new_work_folder
+from visitweave.visits import Visits
 
 
 def merge_episode_updates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -19,6 +21,19 @@ def merge_episode_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     return merged.rows.select("origin", "origin_row", *GROUPING_COLUMNS, DIAGNOSIS)
 
 
+def merged_encounters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The grouped episodes that the main job saves when its input is the output of a merge."""
+    stored = read_table(spark, data_dir, "ed_episodes")
+    folder = new_work_folder(spark, "merge")
+    refresh.run_merge(stored, read_table(spark, data_dir, "episode_updates"), folder)
+    merged = encounter_job.open_episodes(spark, folder, "parquet")
+    episodes = encounter_job.episodes_to_encounters(Visits(merged, read_lookups(spark, data_dir)))
+    saved = encounter_job.write_encounters(episodes, new_work_folder(spark, "encounters"))
+    return saved.where(is_valid()).select(
+        "ppn", "arrival_dtg", "project_recnum", *ENCOUNTER_COLUMNS, "enctr_id"
+    )
+
+
 def episode_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every version of every record, with the period in which it held."""
     stored = read_table(spark, data_dir, "ed_episodes")
