@@ -11,6 +11,7 @@ from dataclasses import fields
 
 from pyspark.sql import DataFrame, SparkSession
 
+from visitweave.onboarding.settings import onboard_source
 from visitweave.operators.batches import DEFAULT_BATCH_COUNT
 from visitweave.operators.lookups import Lookups
 from visitweave.plans import (
@@ -116,6 +117,11 @@ def _encounters(spark: SparkSession, options: Options) -> None:
     )
 
 
+def _onboard(spark: SparkSession, options: Options) -> None:
+    """Learn a new source's formats, domains and transfer labels, and write them as a @FILE."""
+    print(onboard_source(_visits(spark, options), options.output).as_options(), end="")
+
+
 def _reconcile(spark: SparkSession, options: Options) -> None:
     """Run the main job with control totals, and publish its result only if they balance."""
     visits = _visits(spark, options)
@@ -360,6 +366,7 @@ def _parser() -> argparse.ArgumentParser:
     option = add(_encounters, *_VISIT_PATHS, rules=True).add_argument
     option("--in-input-order", action="store_true", help="save the rows in the order of the input")
     option("--classify", action="store_true", help="add separation_class to every episode")
+    add(_onboard, *_VISIT_PATHS, rules=True)
     add(_reconcile, *_VISIT_PATHS, rules=True).add_argument(
         "--max-ungrouped", type=float, default=1.0, help="the largest share of rows in no encounter"
     )

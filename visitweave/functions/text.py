@@ -35,6 +35,11 @@ def cleaned(name: str) -> Column:
     return F.expr(_clean_sql(quoted(name)))
 
 
+def plain_number(name: str) -> Column:
+    """A text column with `03` and `3.0` written as `3`. Other text stays as it is."""
+    return F.regexp_replace(name, r"^0*(\d+)(?:\.0*)?\z", "$1")
+
+
 def each_cleaned(name: str) -> Column:
     """An array column with all its texts `cleaned`."""
     return F.expr(f"transform({quoted(name)}, text -> {_clean_sql('text')})")

@@ -47,7 +47,7 @@ _PARSE_SQL = f"""
 _PAD_DAY_SQL = "if(substr(_date, 2, 1) BETWEEN '0' AND '9', _date, concat('0', _date))"
 
 
-def _respelled(text: Column, spellings: Iterable[Spelling]) -> Column:
+def respelled(text: Column, spellings: Iterable[Spelling]) -> Column:
     """`text` in a standard spelling, by the first of `spellings` that has its shape; else null."""
     return F.coalesce(
         *(
@@ -72,9 +72,9 @@ def parse_day_first(
     """
     date, time = trimmed(date_column), trimmed(time_column)
     if tuple(date_formats) != STANDARD_DATE_FORMATS:
-        date = _respelled(date, map(date_spelling, date_formats))
+        date = respelled(date, map(date_spelling, date_formats))
     if tuple(time_formats) != STANDARD_TIME_FORMATS:
-        time = _respelled(time, map(time_spelling, time_formats))
+        time = respelled(time, map(time_spelling, time_formats))
     parts = {"_date": date, "_time": time}
     return (
         rows.withColumns(parts)

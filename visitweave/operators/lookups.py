@@ -7,7 +7,7 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from visitweave.functions.text import clean_text, cleaned
+from visitweave.functions.text import clean_text, cleaned, plain_number
 from visitweave.operators.skew import null_safe_join, salted_join
 from visitweave.rules import EncounterRules
 from visitweave.schema import (
@@ -62,28 +62,41 @@ class Lookups:
         if unknown := set(numeric_codes) - {column.code for column in self.mappings}:
             raise ValueError(f"These are no coded columns: {', '.join(sorted(unknown))}.")
         self._numeric = [column.lookup for column in self.mappings if column.code in numeric_codes]
+        self.numeric_codes = tuple(numeric_codes)
         self._max_broadcast_codes = max_broadcast_codes
 
+    def remapped(self, mappings: Sequence[CodedColumn], numeric_codes: Sequence[str]) -> "Lookups":
+        """The same code lists, for other coded columns."""
+        lists = self._dictionary, self._facilities
+        return Lookups(*lists, numeric_codes, self._max_broadcast_codes, mappings)
+
     def _compared_form(self, lookup_name: Column, code: str) -> Column:
         """A code as it is matched: as it stands, or as a plain number in a numeric lookup."""
         if not self._numeric:
             return F.col(code)
-        plain = F.regexp_replace(code, r"^0*(\d+)(?:\.0*)?\z", "$1")
-        return F.when(lookup_name.isin(self._numeric), plain).otherwise(F.col(code))
+        return F.when(lookup_name.isin(self._numeric), plain_number(code)).otherwise(F.col(code))
 
-    def entries(self) -> DataFrame:
-        """One row per lookup and code, with its label and whether its listings disagree."""
-        names = {column.lookup for column in self.mappings} - {FACILITY_LOOKUP}
-        in_use = cleaned("domain_item_name").isin(sorted(names))
-        domains = self._dictionary.where(in_use).select(*DICTIONARY_COLUMNS)
+    def _listings(self, is_wanted: Column) -> DataFrame:
+        """The cleaned rows of the wanted dictionary entries and of the whole facility list."""
+        domains = self._dictionary.where(is_wanted).select(*DICTIONARY_COLUMNS)
         facilities = self._facilities.select(
             "facility_row", F.lit(FACILITY_LOOKUP), "facility_code", "facility_label"
         )
         listed = domains.union(facilities).toDF("file_row", "lookup_name", "code", "label")
+        return clean_text(listed)
+
+    def listed_codes(self) -> DataFrame:
+        """Each non-null `code` of each `lookup_name` once, also of domains that aren't mapped."""
+        listings = self._listings(cleaned("domain_item_name") != FACILITY_LOOKUP)
+        return listings.select("lookup_name", "code").dropna().distinct()
+
+    def entries(self) -> DataFrame:
+        """One row per lookup and code, with its label and whether its listings disagree."""
+        names = {column.lookup for column in self.mappings} - {FACILITY_LOOKUP}
         # Inside a struct, a null label takes part in the comparison.
         label = F.struct("label")
         return (
-            clean_text(listed)
+            self._listings(cleaned("domain_item_name").isin(sorted(names)))
             .withColumn("code", self._compared_form(F.col("lookup_name"), "code"))
             .groupBy("lookup_name", "code")
             .agg(
