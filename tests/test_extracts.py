@@ -2,11 +2,16 @@
 
 import gzip
 
+import pytest
+
 from tests.made_up import rows_of
+from visitweave import cli
 from visitweave.plans.encounter_job import ingest_extracts
-from visitweave.schema import REQUIRED_COLUMNS
+from visitweave.schema import REQUIRED_COLUMNS, SEPARATION
+from visitweave.sources.editions import current_edition
 from visitweave.sources.extracts import check_lines, read_lines
 from visitweave.sources.tables import read_table
+from visitweave.streaming.extract_files import ExtractFiles
 
 HEADER = ",".join(REQUIRED_COLUMNS)
 RECORD = "7,0012,1/1/2024,8:00:00,,,,,A,,,078.90,900000000000000017"
@@ -45,3 +50,49 @@ def test_bad_lines_and_files_are_set_aside_without_stopping_the_others(spark, tm
 def test_too_many_files_to_broadcast_are_read_alike(spark, odd_dir, hot_keys):
     lines = read_table(spark, odd_dir, "extract_lines")
     assert rows_of(check_lines(lines, max_broadcast_files=0)) == rows_of(check_lines(lines))
+
+
+@pytest.fixture
+def own_columns(tmp_path):
+    """A supplier's folder with a renamed and an added coded column, and its options."""
+    header = "second_triage," + HEADER.replace("mode_of_separation", "Outcome")
+    lines = [header, "2,1,5,1/1/2024,8:00:00,,,11,,A,,,,", "1,2,5,2/1/2024,2:00:00,,,10,,B"]
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in" / "own.csv").write_text("\n".join(lines))
+    (tmp_path / "in" / "standard.csv").write_text(f"{HEADER}\n{RECORD}")
+    options = ["--output", str(tmp_path / "out")]
+    options += ["--map", "outcome", "Mode of Separation (ED)", SEPARATION]
+    options += ["--map", "second_triage", "Triage Category", "second_triage_chr"]
+    return str(tmp_path / "in"), options
+
+
+def test_the_job_reads_a_suppliers_own_columns_and_short_lines(
+    spark, empty_dir, tmp_path, own_columns
+):
+    files, options = own_columns
+    options += ["--format", "parquet", "--transfer-rule", "documented", "--pad-short-rows"]
+    options += ["--dictionary", f"{empty_dir}/code_dictionary.parquet"]
+    options += ["--facilities", f"{empty_dir}/facility_list.parquet"]
+    cli.main(["extracts", "--files", files, *options])
+
+    edition = current_edition(spark, str(tmp_path / "out"))
+    saved, set_aside = (spark.read.parquet(f"{edition}/{n}") for n in ("encounters", "quarantine"))
+    assert rows_of(saved, "project_recnum", "outcome", "second_triage_chr", "enctr") == [
+        (1, "11", "Triage 2", 1),
+        (2, "10", "Triage 1", 1),
+    ]
+    assert rows_of(set_aside, "file_name", "reason") == [("standard.csv", "bad_header")]
+
+
+def test_the_stream_reads_them_too_and_resumes_only_in_the_same_way(
+    spark, tmp_path, own_columns, capsys
+):
+    files, options = own_columns
+    command = ["stream", "extract-files", "--landing", files, *options]
+    cli.main([*command, "--pad-short-rows"])
+    saved = ExtractFiles(spark, str(tmp_path / "out")).episodes.read()
+    assert rows_of(saved, "outcome", "second_triage") == [("10", "1"), ("11", "2")]
+
+    with pytest.raises(SystemExit):
+        cli.main(command)
+    assert "built with other reading" in capsys.readouterr().err

@@ -33,7 +33,7 @@ from visitweave.schema import NUMBER_TYPES, coded_columns
 from visitweave.session import start_session
 from visitweave.sources.csv_files import Tolerance
 from visitweave.sources.editions import current_edition
-from visitweave.sources.extracts import read_lines
+from visitweave.sources.extracts import Reading, read_lines
 from visitweave.storage import require_separate_output, save_new_table
 from visitweave.streaming import alerts, episodes, extract_files, update_feed
 from visitweave.streaming.deliveries import (
@@ -132,8 +132,13 @@ def _reconcile(spark: SparkSession, options: Options) -> None:
 
 def _extracts(spark: SparkSession, options: Options) -> None:
     """Build encounters from delivered files with differing layouts, setting bad lines aside."""
-    lines = read_lines(spark, options.files)
-    encounter_job.run_extract_job(lines, _lookups(spark, options), options.output, _rules(options))
+    encounter_job.run_extract_job(
+        read_lines(spark, options.files),
+        _lookups(spark, options),
+        options.output,
+        _rules(options),
+        pad_short_rows=options.pad_short_rows,
+    )
 
 
 def _batches(spark: SparkSession, options: Options) -> None:
@@ -227,7 +232,8 @@ def _stream(spark: SparkSession, options: Options) -> None:
     schema = EPISODE_SCHEMA
     match options.job:
         case "extract-files":
-            job, schema = extract_files.ExtractFiles(*place, rules), None
+            reading = Reading(options.mappings, options.pad_short_rows)
+            job, schema = extract_files.ExtractFiles(*place, rules, reading), None
         case "prepared-episodes":
             job = episodes.PreparedEpisodes(*place, _lookups(spark, options), rules)
         case "overlap-encounters":

@@ -5,6 +5,9 @@ Files are handled as a table of lines: `line_id` (position over all files), `fil
 one job, a large file is read by many tasks, and a bad file or line never stops the others.
 """
 
+from collections.abc import Sequence
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +17,14 @@ from visitweave.functions.text import each_cleaned, trimmed
 from visitweave.operators.prepare import parse_arrival
 from visitweave.operators.ranking import file_position, number_in_file_order
 from visitweave.operators.skew import salted_join
-from visitweave.schema import EPISODE_COLUMNS, NUMBER_TYPES, REQUIRED_COLUMNS
+from visitweave.schema import (
+    NUMBER_TYPES,
+    OPTIONAL_COLUMNS,
+    REQUIRED_COLUMNS,
+    CodedColumn,
+    coded_columns,
+    own_names,
+)
 from visitweave.storage import absolute_path, checkpoint
 
 LINE_SCHEMA = "line_id bigint, file_name string, line_text string"
@@ -27,6 +37,50 @@ MAX_BROADCAST_FILES = 100_000
 _KEY_NUMBER = r"\A[0-9]{1,18}\z"
 
 
+@dataclass(frozen=True)
+class Reading:
+    """What a supplier's lines are expected to hold.
+
+    Attributes:
+        mappings: Coded columns that the files have in place of standard ones, or besides them; see
+            `Lookups`.
+        pad_short_rows: Accept lines with too few fields, and read the missing ones as null.
+    """
+
+    mappings: Sequence[CodedColumn] = ()
+    pad_short_rows: bool = False
+
+    def __post_init__(self) -> None:
+        object.__setattr__(self, "mappings", coded_columns(self.mappings))
+
+    @property
+    def required(self) -> list[str]:
+        """The columns without which a file is refused."""
+        codes = (column.code for column in self.mappings)
+        return list(dict.fromkeys([*own_names(REQUIRED_COLUMNS, self.mappings), *codes]))
+
+    @property
+    def columns(self) -> list[str]:
+        """All columns that are read, in the order of a layout's `places`."""
+        return list(dict.fromkeys([*self.required, *OPTIONAL_COLUMNS]))
+
+    def place(self, name: str) -> Column:
+        """Where a column stands in a line, from 0; -1 if its file lacks it."""
+        return F.col("places")[self.columns.index(name)]
+
+    def field(self, name: str) -> Column:
+        """A column's text among the `fields` of a line."""
+        return F.expr(f"get(fields, places[{self.columns.index(name)}])")
+
+    def has_bad_number(self) -> Column:
+        """Whether the patient or record number among the cleaned `fields` isn't plain digits."""
+        ppn, record = self.field("ppn"), self.field("project_recnum")
+        return holds(~ppn.rlike(_KEY_NUMBER) | ~record.rlike(_KEY_NUMBER))
+
+
+STANDARD_READING = Reading()
+
+
 def locate_lines(text: DataFrame, folder: str) -> DataFrame:
     """Give the rows of a text scan of `folder`, batch or streaming, their file and position."""
     # Paths come as URIs, in which a plus sign stands for itself.
@@ -46,12 +100,18 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     return lines.select("line_id", "file_name", "line_text")
 
 
+def header_lines(lines: DataFrame) -> DataFrame:
+    """The first line of each file."""
+    first = lines.groupBy("file_name").agg(F.min("line_id"), F.min_by("line_text", "line_id"))
+    return first.toDF("file_name", "line_id", "line_text")
+
+
 def _headers(lines: DataFrame) -> DataFrame:
     """Per file: its `header_id`, and its `raw_names` and clean `names`, null if unreadable."""
     return (
-        lines.groupBy("file_name")
-        .agg(F.min("line_id").alias("header_id"), F.min_by("line_text", "line_id").alias("header"))
-        .select("file_name", "header_id", split_header(F.col("header")).alias("raw_names"))
+        header_lines(lines)
+        .select("file_name", "line_id", split_header(F.col("line_text")))
+        .toDF("file_name", "header_id", "raw_names")
         .withColumn("names", clean_names(F.col("raw_names")))
     )
 
@@ -71,10 +131,10 @@ def header_names(lines: DataFrame) -> DataFrame:
     )
 
 
-def file_layouts(lines: DataFrame) -> DataFrame:
+def file_layouts(lines: DataFrame, reading: Reading = STANDARD_READING) -> DataFrame:
     """Per file: how its header fits the episode columns, and the `places` where they stand."""
     names = F.col("names")
-    known = F.lit(list(EPISODE_COLUMNS))
+    known = F.lit(reading.columns)
 
     def place(name: Column) -> Column:
         return F.array_position(names, name).cast("int") - 1
@@ -85,7 +145,7 @@ def file_layouts(lines: DataFrame) -> DataFrame:
             "file_name",
             "header_id",
             F.size(names).alias("header_fields"),
-            F.array_sort(F.array_except(F.lit(list(REQUIRED_COLUMNS)), names)).alias("missing"),
+            F.array_sort(F.array_except(F.lit(reading.required), names)).alias("missing"),
             F.array_sort(F.array_except(names, known)).alias("extra"),
             F.transform(known, place).alias("places"),
         )
@@ -100,59 +160,67 @@ def _with_layout(lines: DataFrame, layouts: DataFrame, max_broadcast_files: int)
     return salted_join(lines, side, ["file_name"], spread_by="line_id")
 
 
-def _field(name: str) -> str:
-    return f"get(fields, places[{EPISODE_COLUMNS.index(name)}])"
+def judge_lines(
+    lines: DataFrame,
+    layouts: DataFrame,
+    reading: Reading = STANDARD_READING,
+    max_broadcast_files: int = MAX_BROADCAST_FILES,
+) -> DataFrame:
+    """The lines of `check_lines` with their `status`, cleaned `fields` and their file's layout."""
+    body = (
+        _with_layout(lines, layouts, max_broadcast_files)
+        .where((F.col("line_id") > F.col("header_id")) & (trimmed("line_text") != ""))
+        .withColumn("fields", F.when(F.col("complete"), split_line(F.col("line_text"))))
+        .withColumn("fields", each_cleaned("fields"))
+    )
+    size, width = F.array_size("fields"), F.col("header_fields")
+    status = (
+        F.when(~F.col("complete"), "bad_header")
+        .when(~holds(size <= width if reading.pad_short_rows else size == width), "malformed")
+        .when(reading.has_bad_number(), "bad_number")
+        .otherwise(ACCEPTED)
+    )
+    return body.withColumn("status", status)
 
 
 def check_lines(
     lines: DataFrame,
     layouts: DataFrame | None = None,
     max_broadcast_files: int = MAX_BROADCAST_FILES,
+    reading: Reading = STANDARD_READING,
 ) -> DataFrame:
     """Give every line after a header a `status`, and read the accepted ones into episode columns.
 
     The status is the first that applies. Blank lines are skipped.
 
     - `bad_header`: the file's header is unreadable or lacks a required column.
-    - `malformed`: the line is wrongly quoted, or has more or fewer fields than the header.
+    - `malformed`: the line is wrongly quoted, or has more fields than the header, or fewer unless
+      the `reading` pads it.
     - `bad_number`: the patient or record number isn't plain digits, such as `4.1E+10`.
     - `accepted`
 
     Rejected lines keep their `line_text` and have null in all episode columns. An age that isn't
     a number becomes null and doesn't reject its line.
     """
-    layouts = file_layouts(lines) if layouts is None else layouts
+    layouts = file_layouts(lines, reading) if layouts is None else layouts
     text = F.col("line_text")
-    body = (
-        _with_layout(lines, layouts, max_broadcast_files)
-        .where((F.col("line_id") > F.col("header_id")) & (trimmed("line_text") != ""))
-        .withColumn("fields", F.when(F.col("complete"), split_line(text)))
-        .withColumn("fields", each_cleaned("fields"))
-    )
-    ppn, record = (F.expr(_field(name)) for name in ("ppn", "project_recnum"))
-    status = (
-        F.when(~F.col("complete"), "bad_header")
-        .when(~holds(F.array_size("fields") == F.col("header_fields")), "malformed")
-        .when(~ppn.rlike(_KEY_NUMBER) | ~record.rlike(_KEY_NUMBER), "bad_number")
-        .otherwise(ACCEPTED)
-    )
     accepted = F.col("status") == ACCEPTED
     kept = {"fields": F.when(accepted, F.col("fields")), "line_text": F.when(~accepted, text)}
     typed = (
-        f"try_cast({_field(name)} AS {NUMBER_TYPES.get(name, 'string')}) AS {name}"
-        for name in EPISODE_COLUMNS
+        reading.field(name).try_cast(NUMBER_TYPES.get(name, "string")).alias(name)
+        for name in reading.columns
     )
     return (
-        body.withColumn("status", status)
+        judge_lines(lines, layouts, reading, max_broadcast_files)
         .withColumns(kept)
-        .selectExpr("line_id", "file_name", "status", *typed, "line_text")
+        .select("line_id", "file_name", "status", *typed, "line_text")
     )
 
 
 def accepted_records(checked: DataFrame) -> DataFrame:
     """The accepted lines as raw visits, with their `file_name` and `line_id` as `source_row`."""
     accepted = checked.where(F.col("status") == ACCEPTED)
-    return accepted.select(F.col("line_id").alias("source_row"), "file_name", *EPISODE_COLUMNS)
+    return accepted.withColumnRenamed("line_id", "source_row").drop("status", "line_text")
 
 
 def rejected_lines(checked: DataFrame) -> DataFrame:

@@ -141,6 +141,11 @@ class StreamingJob(ABC):
             raise FileNotFoundError(f"No delivery has reached {self.output.path} yet.")
         return rows.drop(VERSION, MONTH)
 
+    def settings(self) -> dict[str, object]:
+        """All that the saved tables depend on. The job resumes only if none of it has changed."""
+        code_lists = self.lookups and self.lookups.fingerprint
+        return {"job": type(self).__name__, "code_lists": code_lists, **asdict(self.rules)}
+
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
         """The job's streaming writes, by the name under which their progress is recorded."""
         writer = self.prepare(stream).writeStream.outputMode(self.output_mode)
@@ -151,9 +156,7 @@ class StreamingJob(ABC):
         if self.output.versions() and not list_names(self.spark, f"{self.folder}/progress"):
             # Deliveries would be numbered from zero again, and be taken for ones already saved.
             raise ValueError(f"{self.folder} has tables but has lost the record of its progress.")
-        code_lists = self.lookups and self.lookups.fingerprint
-        settings = {"job": type(self).__name__, "code_lists": code_lists, **asdict(self.rules)}
-        require_same_settings(self.spark, self.folder, settings)
+        require_same_settings(self.spark, self.folder, self.settings())
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         return [
             writer.trigger(**trigger).start(checkpointLocation=f"{self.folder}/progress/{name}")

@@ -1,13 +1,15 @@
 """Ingesting delivered CSV files as they land."""
 
-from dataclasses import replace
+from dataclasses import asdict, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from visitweave.operators.prepare import parse_arrival
 from visitweave.operators.ranking import number_in_file_order
+from visitweave.rules import DEFAULT_RULES, EncounterRules
 from visitweave.sources import extracts
+from visitweave.sources.extracts import STANDARD_READING, Reading
 from visitweave.sources.versioned import VersionedTable
 from visitweave.storage import checkpoint
 from visitweave.streaming.deliveries import Delivery, DeliveryJob
@@ -30,6 +32,20 @@ class ExtractFiles(DeliveryJob):
     The stream is `landed_files`, or whole files that are already split into numbered lines.
     """
 
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        rules: EncounterRules = DEFAULT_RULES,
+        reading: Reading = STANDARD_READING,
+    ) -> None:
+        super().__init__(spark, folder, rules)
+        self.reading = reading
+
+    def settings(self) -> dict[str, object]:
+        own_reading = None if self.reading == STANDARD_READING else asdict(self.reading)
+        return super().settings() | {"reading": own_reading}
+
     @property
     def output(self) -> VersionedTable:
         return self.table("files")
@@ -42,7 +58,7 @@ class ExtractFiles(DeliveryJob):
         if "line_id" not in lines.columns:
             line_id = F.col("line_id") + delivery.number * _IDS_PER_DELIVERY
             lines = number_in_file_order(lines, "line_id").withColumn("line_id", line_id)
-        checked = checkpoint(extracts.check_lines(lines))
+        checked = checkpoint(extracts.check_lines(lines, reading=self.reading))
         self.table("quarantine").write(delivery.number, extracts.rejected_lines(checked))
 
         episodes = self.episodes
