@@ -11,7 +11,7 @@ So `D Month Y` reads `5 January 2024`, `DDMMYYYY` reads `05012024`, and `HHMM` r
 """
 
 import re
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from typing import NamedTuple
 
 STANDARD_DATE_FORMATS = ("D/M/Y", "D-Mon-Y", "DMonY")
@@ -64,8 +64,12 @@ def time_spelling(name: str) -> Spelling:
     return Spelling(pattern, "${hour}:${minute}:" + ("${sec}" if "sec" in parts else "00"))
 
 
+def signs_of(name: str, parts: Iterable[str]) -> list[str]:
+    """A spelling cut into the `parts` that it names and the single signs between them."""
+    return re.findall("|".join([*sorted(parts, key=len, reverse=True), "."]), name, re.DOTALL)
+
+
 def _pattern(name: str, parts: Mapping[str, str]) -> tuple[str, list[str]]:
     """The pattern of a spelling, and the sorted names of the parts that it captures."""
-    signs = re.findall("|".join([*sorted(parts, key=len, reverse=True), "."]), name, re.DOTALL)
-    pattern = "".join(parts.get(sign) or re.escape(sign) for sign in signs)
+    pattern = "".join(parts.get(sign) or re.escape(sign) for sign in signs_of(name, parts))
     return rf"\A{pattern}\z", sorted(re.findall(r"\(\?<(\w+)>", pattern))

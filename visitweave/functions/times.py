@@ -4,7 +4,7 @@ Hospitals record local time without a zone. Everything here stays in `timestamp_
 the session's time zone nor daylight saving can move a visit or change the length of a day.
 """
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,6 +15,7 @@ from visitweave.functions.spellings import (
     STANDARD_TIME_FORMATS,
     Spelling,
     date_spelling,
+    signs_of,
     time_spelling,
 )
 from visitweave.functions.text import trimmed
@@ -84,6 +85,29 @@ def parse_day_first(
     )
 
 
+def written_date(moment: Column, spelling: str) -> Column:
+    """The date of a moment as text in one of the `spellings`."""
+    year = F.lpad(F.year(moment).cast("string"), 4, "0")
+    name = F.initcap(F.get(F.lit(MONTH_NAMES), F.month(moment) - 1))
+    parts = _digits("D", F.dayofmonth(moment)) | _digits("M", F.month(moment))
+    parts |= {"Mon": F.left(name, F.lit(3)), "Month": name}
+    return _written(spelling, parts | {"Y": year, "YY": F.right(year, F.lit(2)), "YYYY": year})
+
+
+def written_time(moment: Column, spelling: str) -> Column:
+    """The time of day of a moment as text in one of the `spellings`."""
+    parts = _digits("H", F.hour(moment)) | _digits("M", F.minute(moment))
+    return _written(spelling, parts | _digits("S", F.second(moment)))
+
+
+def _digits(letter: str, number: Column) -> dict[str, Column]:
+    return dict.fromkeys((letter, 2 * letter), F.lpad(number.cast("string"), 2, "0"))
+
+
+def _written(spelling: str, parts: Mapping[str, Column]) -> Column:
+    return F.concat(*(parts.get(sign, F.lit(sign)) for sign in signs_of(spelling, parts)))
+
+
 def wall_clock(moment: object) -> Column:
     """A literal wall-clock time, from a date, a datetime or its ISO text."""
     return F.lit(str(moment)).cast("timestamp_ntz")
