@@ -12,6 +12,7 @@ from dataclasses import fields
 from pyspark.sql import DataFrame, SparkSession
 
 from visitweave.onboarding.settings import onboard_source
+from visitweave.operators.arrivals import MIN_RELIABILITY, with_recovered_arrivals
 from visitweave.operators.batches import DEFAULT_BATCH_COUNT
 from visitweave.operators.lookups import Lookups
 from visitweave.plans import (
@@ -138,9 +139,18 @@ def _extracts(spark: SparkSession, options: Options) -> None:
         options.output,
         _rules(options),
         pad_short_rows=options.pad_short_rows,
+        salvage=options.salvage,
     )
 
 
+def _recover(spark: SparkSession, options: Options) -> None:
+    """Save the raw visits with lost arrival dates and times recovered from their departures."""
+    rows = with_recovered_arrivals(_visits(spark, options), options.min_reliability)
+    saved = save_new_table(rows, options.output)
+    for method, count in sorted(saved.groupBy("recovered_by").count().dropna().collect()):
+        print(f"{method}: {count}")
+
+
 def _batches(spark: SparkSession, options: Options) -> None:
     """Build the encounters of a range of patient batches, skipping those that are finished."""
     wanted = range(options.first, (options.last or options.batch_count) + 1)
@@ -376,7 +386,15 @@ def _parser() -> argparse.ArgumentParser:
     add(_reconcile, *_VISIT_PATHS, rules=True).add_argument(
         "--max-ungrouped", type=float, default=1.0, help="the largest share of rows in no encounter"
     )
-    add(_extracts, "files", "dictionary", "facilities", rules=True)
+    add(_extracts, "files", "dictionary", "facilities", rules=True).add_argument(
+        "--salvage", action="store_true", help="mend damaged lines where that is safe"
+    )
+    add(_recover, *_VISIT_PATHS, rules=True).add_argument(
+        "--min-reliability",
+        type=float,
+        default=MIN_RELIABILITY,
+        help="the share of a facility's stays that must be plausible (%(default)s)",
+    )
     batches = add(_batches, *_VISIT_PATHS, rules=True)
     batches.add_argument("--batch-count", type=int, default=DEFAULT_BATCH_COUNT)
     batches.add_argument("--first", type=int, default=1, help="the first batch to do")
