@@ -130,3 +130,23 @@ def test_no_documents_give_no_rows(spark):
 def test_endless_repeats_are_refused():
     with pytest.raises(ValueError, match="finite"):
         MixRules(max_rate=float("inf"))
+
+
+@pytest.mark.parametrize(("exponent", "weights"), [(0.5, {"web": 1.0, "books": 2.0}), (1, None)])
+def test_counted_tokens_are_mixed_by_tempered_weights(spark, exponent, weights):
+    draw = random.Random(2)
+    counts = [None, -4, *(draw.randrange(200) for _ in range(600))]
+    rows = [(n, "one", draw.choice(SOURCES), count) for n, count in enumerate(counts)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, n_tokens int")
+    sizes = Counter()
+    for _, _, source, count in rows:
+        sizes[source] += max(count or 0, 0)
+    given = weights or dict.fromkeys(sizes, 1)
+    tempered = {source: Fraction(given[source] * sizes[source] ** exponent) for source in given}
+
+    rules = MixRules(budget=1, max_rate=3, size_exponent=exponent)
+    mix = plan_mix(docs, weights and weights_of(spark, weights.items()), rules, F.col("n_tokens"))
+    report = mix_report(mix).collect()
+    targets = {row.source: row.target for row in report}
+    assert targets == pytest.approx(reshared(sizes, tempered, rules.budget, rules.max_rate))
+    assert all(abs(row.taken - row.target) <= 4 * row.spread + 1e-6 for row in report)

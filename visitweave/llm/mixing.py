@@ -28,15 +28,21 @@ class MixRules:
         budget: The words of the mix, as a multiple of the words of the corpus.
         max_rate: No source is taken more than this many times over.
         seed: Another seed gives the extra copies to other documents.
+        size_exponent: Each weight is multiplied by its source's size to this power. With equal
+            weights, 0 gives all sources the same share and 1 keeps the shares that they have.
+            Values between lift the small sources, as is usual for languages.
     """
 
     budget: float = 1.5
     max_rate: float = 2.0
     seed: int = 0
+    size_exponent: float = 0.0
 
     def __post_init__(self) -> None:
         if not all(isfinite(value) and value >= 0 for value in (self.budget, self.max_rate)):
             raise ValueError("The budget and the highest rate must be finite and not negative.")
+        if not 0 <= self.size_exponent <= 1:
+            raise ValueError(f"The size exponent must be from 0 to 1, not {self.size_exponent}.")
 
 
 class Mix(NamedTuple):
@@ -54,7 +60,12 @@ class Mix(NamedTuple):
     rules: MixRules
 
 
-def plan_mix(docs: DataFrame, weights: DataFrame, rules: MixRules = MixRules()) -> Mix:
+def plan_mix(
+    docs: DataFrame,
+    weights: DataFrame | None = None,
+    rules: MixRules = MixRules(),
+    size: Column | None = None,
+) -> Mix:
     """Decide how often each document is taken, so that sources get their weights' share of words.
 
     The budget is shared by the `weight` of each `source`. A target that would exceed `max_rate`
@@ -68,22 +79,22 @@ def plan_mix(docs: DataFrame, weights: DataFrame, rules: MixRules = MixRules())
     words gives nothing, and weights that are listed twice add up. If all sources reach the limit,
     the mix stays under its budget. Repeated rows all count, and share one draw. An empty table
     gives no rows. Other columns are ignored.
+
+    Args:
+        weights: Without them, all sources weigh the same.
+        size: Each document's tokens, if they are already counted. They then stand for its words
+            throughout. A null or negative count is zero.
     """
     sizes = docs.select(
         F.col("doc_id").cast("long").alias("doc_id"),
         _source(),
         _draw(rules.seed),
-        _size(),
+        _size() if size is None else F.greatest(size.cast("long"), F.lit(0)).alias("size"),
     )
     sizes = work_table(sizes, "document-sizes")
-    weight = F.greatest(F.sum(F.col("weight").cast("double")), F.lit(0.0))
-    totals = null_safe_join(
-        sizes.groupBy("source").agg(F.sum("size").alias("source_size")),
-        weights.groupBy(_source()).agg(weight.alias("weight")),
-        ["source"],
-        "left",
-    )
-    totals = checkpoint(totals.fillna({"weight": 0.0}))
+    totals = sizes.groupBy("source").agg(F.sum("size").alias("source_size"))
+    tempered = F.col("weight") * F.pow("source_size", float(rules.size_exponent))
+    totals = checkpoint(_with_weights(totals, weights).withColumn("weight", tempered))
     share = F.when(F.col("weight") > 0, F.col("weight") * _words_per_weight(totals, rules))
     target = F.least(share.otherwise(0.0), F.col("source_size") * float(rules.max_rate))
     rate = F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0))
@@ -161,6 +172,14 @@ def _size() -> Column:
     return count_words(whole_text()).alias("size")
 
 
+def _with_weights(totals: DataFrame, weights: DataFrame | None) -> DataFrame:
+    if weights is None:
+        return totals.withColumn("weight", F.lit(1.0))
+    weight = F.greatest(F.sum(F.col("weight").cast("double")), F.lit(0.0))
+    by_source = weights.groupBy(_source()).agg(weight.alias("weight"))
+    return null_safe_join(totals, by_source, ["source"], "left").fillna({"weight": 0.0})
+
+
 def _words_per_weight(totals: DataFrame, rules: MixRules) -> float:
     """What a unit of weight earns once no source is over its limit.
 
