@@ -71,13 +71,16 @@ def with_recovered_arrivals(visits: Visits, min_reliability: float = MIN_RELIABI
     values stay as they are, and so does the record of an earlier recovery.
     """
     rows = _with_recovery(_with_clues(visits), _habits(visits, min_reliability))
-    method, moment = F.col("_method"), F.col("_moment")
-    date, time = F.col("arrival_date"), F.col("arrival_time")
+    method, date, time = F.col("_method"), F.col("arrival_date"), F.col("arrival_time")
     new_date, new_time = method == FROM_DEPARTURE, method == FROM_STAY
     dates, times = visits.rules.formats
+    # Few rows need spelling. Inside `transform` it stays out of the stage's generated method, which
+    # would otherwise be too long for the JVM to compile.
+    date_text = F.transform(F.array("_moment"), lambda moment: written_date(moment, dates[0]))[0]
+    time_text = F.transform(F.array("_moment"), lambda moment: written_time(moment, times[0]))[0]
     texts = {
-        "arrival_date": F.when(new_date, written_date(moment, dates[0])).otherwise(date),
-        "arrival_time": F.when(new_time, written_time(moment, times[0])).otherwise(time),
+        "arrival_date": F.when(new_date, date_text).otherwise(date),
+        "arrival_time": F.when(new_time, time_text).otherwise(time),
     }
     trail = {"recovered_by": method, "reported_as": F.when(new_date, date).when(new_time, time)}
     trail |= {name: F.coalesce(trail[name], name) for name in trail if name in rows.columns}
