@@ -13,7 +13,8 @@ WITH visits AS (
         try_cast(d.year AS INTEGER)
             + CASE WHEN length(d.year) = 4 THEN 0 WHEN d.year <= '68' THEN 2000 ELSE 1900 END,
         coalesce(
-            try_cast(trim(d.month, '/') AS UTINYINT), month(try_strptime(trim(d.month, '-'), '%b'))),
+            try_cast(trim(d.month, '/') AS UTINYINT),
+            month(try_strptime(trim(d.month, '-'), '%b'))),
         try_cast(d.day AS INTEGER))))::BIGINT, 0) AS seconds
     FROM (
         SELECT text, regexp_extract(
