@@ -15,6 +15,8 @@ from visitweave.sketches.merging import SKETCH_BITS, branch
 from visitweave.storage import save_new_table
 from visitweave.visits import Visits
 
+_FACILITIES_PER_BLOCK = 24
+
 
 def save_monthly_sketches(visits: Visits, path: str) -> DataFrame:
     """Save per area and month the exact `records` and a HyperLogLog `sketch` of the patients."""
@@ -68,6 +70,9 @@ def shared_patients(visits: Visits) -> DataFrame:
 
     The visits are reduced to one theta sketch per facility in a single pass. Only those sketches
     are paired, so that work depends on the facility list and not on the number of patients.
+
+    A sketch is thousands of times larger than Spark assumes of a binary value, so none may be
+    broadcast. Facilities meet block by block, and a sketch travels once per block, not per pair.
     """
     spark = visits.raw.sparkSession
     sketches = (
@@ -80,15 +85,18 @@ def shared_patients(visits: Visits) -> DataFrame:
         .withColumn("patients", F.theta_sketch_estimate("sketch"))
     )
     ranked, total = number_sorted(sketches, "place", "facility")
+    ranked = ranked.withColumn("block", F.floor(F.col("place") / _FACILITIES_PER_BLOCK))
     one, other = (ranked.toDF(*(f"{name}_{side}" for name in ranked.columns)) for side in "ab")
-    later_places = F.sequence(F.col("place_a") + 1, F.lit(total).cast("bigint"))
+    later = F.explode(F.sequence("block_a", F.lit(total // _FACILITIES_PER_BLOCK)))
+    earlier = F.explode(F.sequence(F.lit(0), "block_b"))
+    tasks, blocks = shuffle_partitions(spark), ["block_a", "block_b"]
+    one = one.withColumn("block_b", later).repartition(tasks, *blocks)
+    other = other.withColumn("block_a", earlier).repartition(tasks, *blocks)
     overlap = F.theta_sketch_estimate(F.theta_intersection("sketch_a", "sketch_b"))
     either = F.col("patients_a") + F.col("patients_b") - F.col("approx_shared")
     return (
-        one.where(F.col("place_a") < total)
-        .repartition(shuffle_partitions(spark), "place_a")
-        .withColumn("place_b", F.explode(later_places))
-        .join(other, "place_b")
+        one.join(other.hint("merge"), blocks)
+        .where(F.col("place_a") < F.col("place_b"))
         .withColumn("approx_shared", F.least(overlap, "patients_a", "patients_b"))
         .select("facility_a", "facility_b", "approx_shared", either.alias("approx_either"))
     )
