@@ -3,8 +3,12 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.made_up import rows_of, setting
+from visitweave.operators.skew import TASK_ROWS_SETTING, shuffle_partitions
+from visitweave.operators.timelines import Timelines
+from visitweave.queries.catalogue import all_queries
 from visitweave.schema import FACILITY
 from visitweave.sketches import patients
 from visitweave.sources.tables import read_visits
@@ -35,3 +39,30 @@ def test_sketches_are_paired_without_a_broadcast(spark, odd_dir, monkeypatch, pe
         assert rows_of(shared) == [
             (a, b, len(seen[a] & seen[b]), len(seen[a] | seen[b])) for a, b in pairs
         ]
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "activity_rollup",
+    ],
+)
+def test_more_visits_get_more_tasks_and_the_same_result(
+    spark, odd_dir, hot_keys, monkeypatch, name
+):
+    expected = rows_of(all_queries()[name](spark, odd_dir))
+    arrange, largest = Timelines.of, []
+
+    def watched(*args, **options):
+        timelines = arrange(*args, **options)
+        sizes = timelines.short.groupBy(F.spark_partition_id()).count()
+        largest.append(sizes.agg(F.max("count") / F.sum("count")).first()[0])
+        return timelines
+
+    monkeypatch.setattr(Timelines, "of", watched)
+    with setting(spark, TASK_ROWS_SETTING, read_visits(spark, odd_dir).raw.count() // 32):
+        found = rows_of(all_queries()[name](spark, odd_dir))
+    assert max(largest) < 1 / shuffle_partitions(spark)
+    assert len(found) == len(expected)
+    for row, wanted in zip(found, expected):
+        assert row == tuple(pytest.approx(v) if isinstance(v, float) else v for v in wanted)

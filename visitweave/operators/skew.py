@@ -18,6 +18,11 @@ HOT_KEY_SETTING = "spark.visitweave.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 50_000
 # Where a join pairs a key's rows with each other, far fewer rows are too many.
 PAIRING_ROWS = 1_000
+TASK_ROWS_SETTING = "spark.visitweave.taskRows"
+DEFAULT_TASK_ROWS = 250_000
+
+# Beyond this, shuffle blocks get tiny, so more tasks are used only if the session asks for them.
+_MOST_TASKS = 20_000
 
 # Key sizes are estimated from a draw that sees a key at the limit this often: about 10% error.
 _SIGHTINGS_AT_LIMIT = 100
@@ -32,16 +37,41 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def tasks_for(spark: SparkSession, size: int) -> int | None:
+    """The tasks among which `size` rows come to about `spark.visitweave.taskRows` each.
+
+    None if one task per core is enough, in which case the choice is best left to Spark.
+    """
+    needed = size / int(spark.conf.get(TASK_ROWS_SETTING, str(DEFAULT_TASK_ROWS)))
+    partitions = shuffle_partitions(spark)
+    wave = min(spark.sparkContext.defaultParallelism, partitions)
+    if needed <= wave:
+        return None
+    return min(wave * math.ceil(needed / wave), max(_MOST_TASKS, partitions))
+
+
+def in_bounded_tasks(rows: DataFrame, size: int, *keys: str) -> DataFrame:
+    """Partition about `size` rows by `keys`, so that a larger table gets more tasks, not larger.
+
+    Spark sizes tasks by compressed bytes, and never uses more than the session's shuffle
+    partitions. But every sort and aggregate of a stage holds the task's rows once more, unpacked.
+    """
+    tasks = tasks_for(rows.sparkSession, size)
+    return rows.repartition(tasks, *keys) if tasks else rows
+
+
 @dataclass(frozen=True)
 class HotKeys:
     """The hot values of a key, by their hashes, and the number of parts to cut each into.
 
     For a key of one integer or text column, `values` has the value behind each hash.
+    `table_rows` estimates the size of the whole table in which they were found.
     """
 
     key_types: Mapping[str, DataType]
     parts_by_hash: Mapping[int, int]
     values: Mapping[int, object] | None = None
+    table_rows: int = 0
 
     def __bool__(self) -> bool:
         return bool(self.parts_by_hash)
@@ -112,14 +142,15 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str], min_rows: int | None = N
         .collect()
     )
     sightings = {row.key_hash: row.seen for row in largest}
-    limit = max(min_rows * rate, sightings.pop(None, 0) / most_keys)
+    drawn = sightings.pop(None, 0)
+    limit = max(min_rows * rate, drawn / most_keys)
     parts = {
         key_hash: _PARTS_AT_LIMIT * 2 ** math.ceil(math.log2(seen / limit))
         for key_hash, seen in sightings.items()
         if seen > limit
     }
     values = {row.key_hash: row.value for row in largest if row.key_hash in parts}
-    return HotKeys(key_types, parts, values if by_value else None)
+    return HotKeys(key_types, parts, values if by_value else None, round(drawn / rate))
 
 
 def null_safe_join(rows: DataFrame, side: DataFrame, keys: Sequence[str], how: str) -> DataFrame:

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from visitweave.functions.times import epoch_seconds
 from visitweave.operators.prepare import dedupe_episodes, only_dated
-from visitweave.operators.skew import HotKeys, find_hot_keys
+from visitweave.operators.skew import HotKeys, find_hot_keys, in_bounded_tasks
 from visitweave.rules import SECONDS_PER_DAY
 from visitweave.storage import checkpoint
 
@@ -147,6 +147,7 @@ class Timelines:
             # Sorted latest first, like the neighbour window that follows, so both share one sort.
             order = Window.partitionBy("ppn").orderBy(F.desc_nulls_first(SECOND), "source_row")
             repeat = F.lag(SECOND, 1, _NEVER).over(order).eqNullSafe(F.col(SECOND))
+            rows = in_bounded_tasks(rows, hot.table_rows, "ppn")
             rows = rows.withColumn(SECOND, second).withColumn("_repeat", repeat)
             kept = rows.where(~F.col("_repeat")).drop("_repeat")
             return kept if keep_invalid else kept.where(F.col(SECOND).isNotNull())
