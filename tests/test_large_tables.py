@@ -6,8 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.made_up import rows_of, setting
+from visitweave.operators.periods import summarise_periods
 from visitweave.operators.skew import TASK_ROWS_SETTING, shuffle_partitions
-from visitweave.operators.timelines import Timelines
+from visitweave.operators.timelines import SECOND, Summary, Timelines
 from visitweave.queries.catalogue import all_queries
 from visitweave.schema import FACILITY
 from visitweave.sketches import patients
@@ -66,3 +67,21 @@ def test_more_visits_get_more_tasks_and_the_same_result(
     assert len(found) == len(expected)
     for row, wanted in zip(found, expected):
         assert row == tuple(pytest.approx(v) if isinstance(v, float) else v for v in wanted)
+
+
+def test_sparse_events_are_shuffled_once(spark):
+    row = F.col("id")
+    events = spark.range(400).select((row % 7).alias("clue"), (row * 3).alias(SECOND), row)
+    probes = spark.range(90).select(
+        row.alias("source_row"), (row % 9).alias("clue"), (row * 13).alias("period_start")
+    )
+    with setting(spark, TASK_ROWS_SETTING, 50):
+        found = summarise_periods(probes, events, 60, {"last": Summary(F.max, row)}, 400)
+    assert sum(SECOND in names for names in inputs_of("Exchange", plan_of(found))) == 1
+    last = {
+        probe: event
+        for probe in range(90)
+        for event in range(400)
+        if event % 7 == probe % 9 and 0 <= event * 3 - probe * 13 < 60
+    }
+    assert rows_of(found, "source_row", "last") == sorted(last.items())

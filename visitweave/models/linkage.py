@@ -33,6 +33,8 @@ from visitweave.storage import checkpoint
 from visitweave.visits import Visits
 
 _DECOY_SHIFT = 14 * SECONDS_PER_DAY
+# Some clues need a transfer or a diagnosis, so a visit has about this many.
+_CLUES_PER_VISIT = 5
 
 
 class Evidence(NamedTuple):
@@ -95,7 +97,8 @@ def _best_candidates(unidentified: DataFrame, identified: Visits) -> DataFrame:
     ranges = {f"lowest_{name}": Summary(F.min, F.col(value)) for name, value in values.items()}
     ranges |= {f"highest_{name}": Summary(F.max, F.col(value)) for name, value in values.items()}
     events = _with_clues(episodes, identified.rules, sent_on_if=-1)
-    found = summarise_periods(probes, events, SECONDS_PER_DAY, ranges)
+    size = _CLUES_PER_VISIT * identified.hot.table_rows
+    found = summarise_periods(probes, events, SECONDS_PER_DAY, ranges, sparse_events=size)
 
     # One patient's encounter numbers rise with time, so the nearest visit has the extreme of both.
     def nearest(name: str) -> Column:

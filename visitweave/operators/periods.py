@@ -2,7 +2,7 @@
 
 Time is cut into slots as long as the period, so every period is the end of one slot and the start
 of the next. Both are running aggregates over a slot. The work is therefore linear however crowded
-a period is, and no task sees more than one row per second of a slot.
+a period is, and no window holds more than one row per second of a slot.
 """
 
 from collections.abc import Mapping
@@ -10,12 +10,16 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from visitweave.operators.skew import salted_join
+from visitweave.operators.skew import in_bounded_tasks, salted_join
 from visitweave.operators.timelines import SECOND, Summary, so_far
 
 
 def summarise_periods(
-    probes: DataFrame, events: DataFrame, seconds: int, summaries: Mapping[str, Summary]
+    probes: DataFrame,
+    events: DataFrame,
+    seconds: int,
+    summaries: Mapping[str, Summary],
+    sparse_events: int = 0,
 ) -> DataFrame:
     """Give each probe the `summaries` of the events with its `clue` in its period.
 
@@ -23,6 +27,8 @@ def summarise_periods(
         probes: Rows with `source_row`, `clue` and `period_start`. They are read more than once.
         events: Rows with `clue` and `SECOND`.
         seconds: The length of every period, which includes its start and not its end.
+        sparse_events: About how many events there are, if clues are so specific that few share a
+            slot. Merging those of one second first would then only cost a second shuffle.
 
     Returns:
         The probes whose period holds an event.
@@ -37,10 +43,14 @@ def summarise_periods(
     )
     summaries = {"_any": Summary(F.max, F.lit(True)), **summaries}
     combined = [combine(F.col(name)).alias(name) for name, (combine, _) in summaries.items()]
-    line = (
+    points = (
         events.select(*moment, *(value.alias(name) for name, (_, value) in summaries.items()))
         .unionByName(marks, allowMissingColumns=True)
-        .groupBy(*moment)
+        .withColumn("slot", F.floor(F.col(SECOND) / seconds))
+    )
+    line = (
+        in_bounded_tasks(points, sparse_events, "clue", "slot")
+        .groupBy(*moment, "slot")
         .agg(F.max("opens").alias("opens"), F.max("closes").alias("closes"), *combined)
     )
 
@@ -55,8 +65,7 @@ def summarise_periods(
         half("closes", F.col(SECOND) - seconds, earlier),
     )
     periods = (
-        line.withColumn("slot", F.floor(F.col(SECOND) / seconds))
-        .select("clue", halves.alias("halves"))
+        line.select("clue", halves.alias("halves"))
         .select("clue", F.inline("halves"))
         .where("_any")
         .groupBy("clue", "period_start")
