@@ -3,12 +3,15 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tests.made_up import rows_of, setting
+from visitweave.functions.text import PackedText, clean_text
 from visitweave.operators.periods import summarise_periods
 from visitweave.operators.skew import TASK_ROWS_SETTING, shuffle_partitions
 from visitweave.operators.timelines import SECOND, Summary, Timelines
+from visitweave.plans.encounter_job import episodes_to_encounters, write_encounters
 from visitweave.queries.catalogue import all_queries
 from visitweave.schema import FACILITY
 from visitweave.sketches import patients
@@ -85,3 +88,40 @@ def test_sparse_events_are_shuffled_once(spark):
         if event % 7 == probe % 9 and 0 <= event * 3 - probe * 13 < 60
     }
     assert rows_of(found, "source_row", "last") == sorted(last.items())
+
+
+@pytest.fixture
+def written(spark, monkeypatch):
+    """The plan of each table that is saved, by path, when no join is small enough to broadcast."""
+    plans, parquet = {}, DataFrameWriter.parquet
+
+    def watched(writer, path, **options):
+        plans[path] = plan_of(writer._df)
+        parquet(writer, path, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", watched)
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", -1):
+        yield plans
+
+
+@pytest.mark.parametrize("clean", [False, True])
+def test_joined_text_comes_back_byte_for_byte(spark, clean):
+    # Made up for the test: the separators themselves, and bytes that aren't UTF-8.
+    odd = [b"\x1f", b"\x1e", b"a\xff"]
+    values = [None, b"", b"NA", b" NA", b"a ", b"\tb", b"a b", b"a\n", "é".encode(), *odd]
+    pairs = spark.createDataFrame([(a, b) for a in values for b in values], "a binary, b binary")
+    table = pairs.selectExpr("string(a) AS a", "string(b) AS b")
+    text = PackedText(table, clean=clean)
+    found, expected = (
+        rows_of(rows.select(F.hex("a"), F.hex("b")))
+        for rows in (text.unpack(text.rows), clean_text(table) if clean else table)
+    )
+    assert found == expected
+    assert text.rows.where("_texts IS NULL").count() == (len(values) - len(odd)) ** 2
+
+
+def test_rows_are_put_in_input_order_before_they_are_widened(spark, odd_dir, tmp_path, written):
+    visits = read_visits(spark, odd_dir)
+    saved = write_encounters(episodes_to_encounters(visits, by_position=True), str(tmp_path), True)
+    assert not any("text_dx" in names for names in inputs_of("Exchange", *written.values()))
+    assert rows_of(saved) == rows_of(episodes_to_encounters(visits))
