@@ -15,6 +15,7 @@ from visitweave.plans.encounter_job import episodes_to_encounters, write_encount
 from visitweave.queries.catalogue import all_queries
 from visitweave.schema import FACILITY
 from visitweave.sketches import patients
+from visitweave.sources.csv_records import join_into_records, read_lines
 from visitweave.sources.tables import read_visits
 
 
@@ -125,3 +126,10 @@ def test_rows_are_put_in_input_order_before_they_are_widened(spark, odd_dir, tmp
     saved = write_encounters(episodes_to_encounters(visits, by_position=True), str(tmp_path), True)
     assert not any("text_dx" in names for names in inputs_of("Exchange", *written.values()))
     assert rows_of(saved) == rows_of(episodes_to_encounters(visits))
+
+
+def test_whole_lines_are_not_shuffled(spark, tmp_path):
+    (tmp_path / "visits.csv").write_text('a,b\n1,"x,y"\n\n2,z\n')
+    records = join_into_records(read_lines(spark, str(tmp_path)))
+    assert not any("line" in names for names in inputs_of("Exchange", plan_of(records)))
+    assert rows_of(records, "record_no", "text") == [(0, "a,b"), (1, '1,"x,y"'), (2, "2,z")]
