@@ -133,3 +133,16 @@ def test_whole_lines_are_not_shuffled(spark, tmp_path):
     records = join_into_records(read_lines(spark, str(tmp_path)))
     assert not any("line" in names for names in inputs_of("Exchange", plan_of(records)))
     assert rows_of(records, "record_no", "text") == [(0, "a,b"), (1, '1,"x,y"'), (2, "2,z")]
+
+
+def test_ragged_records_are_followed_across_batches_and_splits(spark, tmp_path):
+    notes = ["", ",plain", ',"two\rlines"', ',"a ""b""\r\r"', ',"\r","\r"', ',5" cut']
+    texts = ["no,note", *(f"{n}{notes[n % len(notes)]}" for n in range(60))]
+    (tmp_path / "visits.csv").write_bytes("\r".join(texts).encode())
+    with (
+        setting(spark, "spark.sql.files.maxPartitionBytes", 70),
+        setting(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", 3),
+    ):
+        records = join_into_records(read_lines(spark, str(tmp_path)))
+        assert not any("line" in names for names in inputs_of("Exchange", plan_of(records)))
+        assert rows_of(records, "record_no", "text") == list(enumerate(texts))
