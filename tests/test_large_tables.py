@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tests.made_up import rows_of, setting
 from visitweave.functions.text import PackedText, clean_text
 from visitweave.operators.periods import summarise_periods
+from visitweave.operators.screening import possible_matches
 from visitweave.operators.skew import TASK_ROWS_SETTING, shuffle_partitions
 from visitweave.operators.timelines import SECOND, Summary, Timelines
 from visitweave.plans.encounter_job import episodes_to_encounters, write_encounters
@@ -146,3 +147,18 @@ def test_ragged_records_are_followed_across_batches_and_splits(spark, tmp_path):
         records = join_into_records(read_lines(spark, str(tmp_path)))
         assert not any("line" in names for names in inputs_of("Exchange", plan_of(records)))
         assert rows_of(records, "record_no", "text") == list(enumerate(texts))
+
+
+def test_screening_keeps_every_match_and_few_others(spark):
+    row = F.col("id")
+    rows = spark.range(20_000).select(F.when(row > 0, row).alias("key"))
+    side = rows.where("key IS NULL OR key % 50 = 0")
+    kept = possible_matches(rows, side, ["key"])
+    assert side.exceptAll(kept).isEmpty() and kept.count() < 410
+    narrower = side.select(F.col("key").cast("int"))
+    assert side.exceptAll(possible_matches(rows, narrower, ["key"])).isEmpty()
+
+
+def test_only_suspects_are_shuffled_for_the_quarantine(spark, odd_dir, written):
+    all_queries()["quarantine_episodes"](spark, odd_dir)
+    assert {"_word", "_bits"} in inputs_of("BroadcastExchange", *written.values())

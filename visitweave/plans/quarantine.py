@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from visitweave.functions.text import cleaned
 from visitweave.operators.prepare import VISIT_KEY, is_valid, parse_arrival, with_source_row
+from visitweave.operators.screening import possible_matches
 from visitweave.operators.skew import salted_join
 from visitweave.rules import DEFAULT_RULES, EncounterRules
 from visitweave.storage import checkpoint, save_new_table
@@ -29,7 +30,8 @@ def quarantine_episodes(
             F.min("source_row").alias("kept_row"), F.count("*").alias("copies")
         )
     )
-    troubled = groups.where((F.col("copies") > 1) | ~is_valid()).drop("copies")
+    troubled = checkpoint(groups.where((F.col("copies") > 1) | ~is_valid()).drop("copies"))
+    suspects = possible_matches(parsed, troubled, VISIT_KEY)
 
     dropped = F.col("source_row") != F.col("kept_row")
     incomplete = cleaned("arrival_date").isNull() | cleaned("arrival_time").isNull()
@@ -40,7 +42,7 @@ def quarantine_episodes(
         .otherwise("duplicate")
     )
     set_aside = (
-        salted_join(parsed, troubled, VISIT_KEY, nulls_match=True)
+        salted_join(suspects, troubled, VISIT_KEY, nulls_match=True)
         .where(dropped | ~is_valid())
         .withColumns({"dropped": dropped, "reason": reason})
         .drop("arrival_dtg")
