@@ -162,3 +162,10 @@ def test_screening_keeps_every_match_and_few_others(spark):
 def test_only_suspects_are_shuffled_for_the_quarantine(spark, odd_dir, written):
     all_queries()["quarantine_episodes"](spark, odd_dir)
     assert {"_word", "_bits"} in inputs_of("BroadcastExchange", *written.values())
+
+
+def test_records_without_updates_skip_the_shuffle_of_the_history(spark, odd_dir, written):
+    compared = all_queries()["encounters_as_of"](spark, odd_dir)
+    (history,) = (plan for path, plan in written.items() if "/history-" in path)
+    assert {"_word", "_bits"} in inputs_of("BroadcastExchange", history)
+    assert not inputs_of("SortAggregate", plan_of(compared))

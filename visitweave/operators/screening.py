@@ -11,6 +11,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from visitweave.operators.skew import salted_join
+
 _WORDS = 2**20
 _BITS_PER_KEY = 3
 
@@ -39,3 +41,13 @@ def _shifted(value: Column, places: Column) -> Column:
 def possible_matches(rows: DataFrame, side: DataFrame, keys: Sequence[str]) -> DataFrame:
     """All rows whose `keys` occur in `side`, null matching null, and those of a few other keys."""
     return _screened(rows, side, keys).where("_may_match").drop("_may_match")
+
+
+def sparse_left_join(
+    rows: DataFrame, side: DataFrame, keys: Sequence[str], spread_by: Column | str = "source_row"
+) -> DataFrame:
+    """A left `salted_join` in which most rows have no match, and so needn't be shuffled."""
+    screened = _screened(rows, side, keys)
+    joined = salted_join(screened.where("_may_match"), side, keys, "left", spread_by=spread_by)
+    others = screened.where("NOT _may_match")
+    return joined.unionByName(others, allowMissingColumns=True).drop("_may_match")

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from visitweave.functions.text import quoted
+from visitweave.operators.encounters import encounter_id
 from visitweave.operators.lookups import Lookups
 from visitweave.plans.encounter_job import episodes_to_encounters, write_encounters
 from visitweave.plans.history import current_episodes, episodes_as_of
@@ -59,16 +60,24 @@ def encounters_as_of(
         .when(differs("enctr"), "renumbered")
         .otherwise("unchanged")
     )
-    then, now = _digested(then, reported, "then"), _digested(now, reported, "now")
+    then, now = _digested(then, reported, "then", rules), _digested(now, reported, "now", rules)
     both = then.join(now, _ENCOUNTER, "full")
     shown = (f"{name}_{time}" for time in ("then", "now") for name in _SHOWN)
     return both.select(*_ENCOUNTER, *shown, change_kind.alias("change_kind"))
 
 
-def _digested(episodes: DataFrame, reported: list[str], time: str) -> DataFrame:
+def _digested(
+    episodes: DataFrame, reported: list[str], time: str, rules: EncounterRules
+) -> DataFrame:
     """One row per encounter. The digests are sums, so tasks reduce even the largest in parts."""
-    measures = {name: F.max(column) for name, column in _SHOWN.items()}
-    measures["arrivals"] = set_digest(F.xxhash64("arrival_dtg"))
-    measures["values"] = set_digest(row_hash(*(F.col(quoted(name)) for name in reported)))
-    named = (measure.alias(f"{name}_{time}") for name, measure in measures.items())
-    return episodes.dropna(subset="enctr").groupBy(*_ENCOUNTER).agg(*named)
+    # Aggregating a text would sort all episodes, so the id is put together again afterwards.
+    fields = (F.max(column).alias(column) for column in _SHOWN.values() if column != "enctr_id")
+    arrivals = set_digest(F.xxhash64("arrival_dtg"))
+    values = set_digest(row_hash(*(F.col(quoted(name)) for name in reported)))
+    return (
+        episodes.dropna(subset="enctr")
+        .groupBy(*_ENCOUNTER)
+        .agg(*fields, arrivals.alias(f"arrivals_{time}"), values.alias(f"values_{time}"))
+        .withColumn("enctr_id", encounter_id(rules.id_separator))
+        .withColumnsRenamed({column: f"{name}_{time}" for name, column in _SHOWN.items()})
+    )

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from visitweave.functions.clinical import holds
 from visitweave.functions.text import quoted
 from visitweave.functions.times import wall_clock
-from visitweave.operators.skew import salted_join
+from visitweave.operators.screening import sparse_left_join
 from visitweave.operators.timelines import so_far
 from visitweave.operators.updates import DELETE, FEED_COLUMNS, usable_updates, with_origin
 from visitweave.storage import save_new_table, work_table
@@ -34,7 +34,7 @@ def save_episode_history(
     usable = usable_updates(updates).dropDuplicates(["update_seq"]).withColumn("_run", run)
     usable = work_table(usable, "feed")
     ends = usable.groupBy(_RECORD).agg(F.min_by("received_at", "update_seq").alias("valid_to"))
-    originals = salted_join(with_origin(stored), ends, [_RECORD], "left", spread_by="origin_row")
+    originals = sparse_left_join(with_origin(stored), ends, [_RECORD], spread_by="origin_row")
     originals = originals.withColumns({"version_no": F.lit(0), "is_deleted": F.lit(False)})
     return save_new_table(originals.unionByName(_versions(usable), allowMissingColumns=True), path)
 
