@@ -18,6 +18,8 @@ from visitweave.schema import FACILITY
 from visitweave.sketches import patients
 from visitweave.sources.csv_records import join_into_records, read_lines
 from visitweave.sources.tables import read_visits
+from visitweave.streaming import alerts, episodes
+from visitweave.streaming.deliveries import Delivery
 
 
 def plan_of(rows):
@@ -169,3 +171,23 @@ def test_records_without_updates_skip_the_shuffle_of_the_history(spark, odd_dir,
     (history,) = (plan for path, plan in written.items() if "/history-" in path)
     assert {"_word", "_bits"} in inputs_of("BroadcastExchange", history)
     assert not inputs_of("SortAggregate", plan_of(compared))
+
+
+def delivered(kind, visits, folder, max_broadcast_keys):
+    job = kind(visits.raw.sparkSession, str(folder), visits.lookups)
+    early = F.col("source_row") <= visits.raw.agg(F.median("source_row")).first()[0]
+    for number, part in enumerate((early, ~early)):
+        rows = job.prepare(visits.raw.where(part))
+        job.apply(Delivery(rows, number, rows.count(), max_broadcast_keys))
+    return rows_of(job.current())
+
+
+def last_written(written, table):
+    return [plan for path, plan in written.items() if f"/{table}/data/" in path][-1]
+
+
+def test_a_large_delivery_finds_its_repeats_without_a_join(spark, odd_dir, tmp_path, written):
+    visits = read_visits(spark, odd_dir)
+    found = delivered(alerts.OverdueTransfers, visits, tmp_path / "large", 0)
+    assert len(inputs_of("Exchange", last_written(written, "episodes"))) == 2
+    assert found == delivered(alerts.OverdueTransfers, visits, tmp_path / "small", 10**6)

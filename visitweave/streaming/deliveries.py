@@ -69,6 +69,10 @@ class Delivery:
     size: int
     max_broadcast_keys: int = MAX_BROADCAST_KEYS
 
+    def is_small(self, keys_per_row: int = 1) -> bool:
+        """Whether so many keys from each row are few enough to broadcast."""
+        return self.size * keys_per_row <= self.max_broadcast_keys
+
     def among(self, keys: DataFrame, keys_per_row: int = 1) -> Callable[[DataFrame], DataFrame]:
         """A filter for saved rows that match one of `keys`, null matching null.
 
@@ -78,7 +82,7 @@ class Delivery:
 
         def matching(saved: DataFrame) -> DataFrame:
             names, wanted = keys.columns, keys.distinct()
-            if self.size * keys_per_row <= self.max_broadcast_keys:
+            if self.is_small(keys_per_row):
                 return null_safe_join(saved, F.broadcast(wanted), names, "left_semi")
             row = F.struct(*saved.columns)
             return salted_join(saved, wanted, names, "left_semi", spread_by=row, nulls_match=True)
@@ -87,13 +91,17 @@ class Delivery:
 
     def unseen(self, saved: VersionedTable, order: Sequence[str] = ("source_row",)) -> DataFrame:
         """The first row of each patient and arrival that no earlier delivery put in `saved`."""
-        first = first_per_key(self.rows, VISIT_KEY, *order).withColumn(MONTH, _month())
+        rows = self.rows.withColumn("_new", F.lit(True))
         seen = saved.read(before=self.number, near=self.rows)
-        if seen is None:
-            return first
-        nearby = seen.where(in_months_of(self.rows)).select(*VISIT_KEY)
-        repeated = self.among(self.rows.select(*VISIT_KEY))(nearby)
-        return null_safe_join(first, repeated, VISIT_KEY, "left_anti")
+        if seen is not None:
+            nearby = seen.where(in_months_of(self.rows)).select(*VISIT_KEY)
+            if self.is_small():
+                nearby = self.among(self.rows.select(*VISIT_KEY))(nearby)
+            # Saved keys come first among their duplicates, so one shuffle sorts out all repeats.
+            nearby = nearby.withColumn("_new", F.lit(False))
+            rows = rows.unionByName(nearby, allowMissingColumns=True)
+        first = first_per_key(rows, VISIT_KEY, "_new", *order)
+        return first.where("_new").drop("_new").withColumn(MONTH, _month())
 
 
 class StreamingJob(ABC):

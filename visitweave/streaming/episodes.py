@@ -15,6 +15,7 @@ from visitweave.functions.times import as_hours, epoch_seconds
 from visitweave.operators.encounters import assumed_end, encounter_id
 from visitweave.operators.lookups import Lookups
 from visitweave.operators.prepare import VISIT_KEY, only_valid, parse_arrival, parse_episodes
+from visitweave.operators.screening import possible_matches
 from visitweave.operators.timelines import so_far
 from visitweave.rules import DEFAULT_RULES, SECONDS_PER_DAY, EncounterRules
 from visitweave.schema import FACILITY, SEPARATION, own_names
@@ -183,8 +184,15 @@ class TransferMatches(_LabelledEpisodeJob):
             timed = episodes.withColumns({"second": second, "own_slot": own_slot})
             return timed.withColumn("slot", F.explode(F.array("own_slot", F.col("own_slot") - 1)))
 
-        touched = delivery.among(in_slots(new).select("ppn", "slot"), keys_per_row=2)
-        nearby = self.labelled(touched(in_slots(self.history_around(delivery, new, 2 * width))))
+        key = ["ppn", "slot"]
+        history = self.history_around(delivery, new, 2 * width)
+        slots, visits = in_slots(new).select(key), in_slots(history)
+        if not delivery.is_small(keys_per_row=2):
+            # Most slots hold no transfer, and so have nothing to match.
+            transfers = self.labelled(history).where(self.rules.is_transfer())
+            sent = transfers.select("ppn", own_slot.alias("slot"))
+            slots, visits = (possible_matches(rows, sent, key) for rows in (slots, visits))
+        nearby = self.labelled(delivery.among(slots, keys_per_row=2)(visits))
 
         # Walking back in time, a visit keeps the match of the next located visit as long as the
         # facility stays the same. Where it changes, that next visit is the match.
