@@ -191,3 +191,10 @@ def test_a_large_delivery_finds_its_repeats_without_a_join(spark, odd_dir, tmp_p
     found = delivered(alerts.OverdueTransfers, visits, tmp_path / "large", 0)
     assert len(inputs_of("Exchange", last_written(written, "episodes"))) == 2
     assert found == delivered(alerts.OverdueTransfers, visits, tmp_path / "small", 10**6)
+
+
+def test_slots_without_a_transfer_are_screened_out(spark, odd_dir, tmp_path, written):
+    visits = read_visits(spark, odd_dir)
+    found = delivered(episodes.TransferMatches, visits, tmp_path / "large", 0)
+    assert {"_word", "_bits"} in inputs_of("BroadcastExchange", last_written(written, "matches"))
+    assert found == delivered(episodes.TransferMatches, visits, tmp_path / "small", 10**6)
