@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tests.made_up import rows_of, setting
 from visitweave.functions.text import PackedText, clean_text
 from visitweave.operators.periods import summarise_periods
+from visitweave.operators.prepare import prepare_episodes
 from visitweave.operators.screening import possible_matches
 from visitweave.operators.skew import TASK_ROWS_SETTING, shuffle_partitions
 from visitweave.operators.timelines import SECOND, Summary, Timelines
@@ -198,3 +199,11 @@ def test_slots_without_a_transfer_are_screened_out(spark, odd_dir, tmp_path, wri
     found = delivered(episodes.TransferMatches, visits, tmp_path / "large", 0)
     assert {"_word", "_bits"} in inputs_of("BroadcastExchange", last_written(written, "matches"))
     assert found == delivered(episodes.TransferMatches, visits, tmp_path / "small", 10**6)
+
+
+def test_streamed_episodes_are_widened_after_their_last_shuffle(spark, odd_dir, tmp_path, written):
+    visits = read_visits(spark, odd_dir)
+    found = delivered(episodes.PreparedEpisodes, visits, tmp_path, 0)
+    shuffled = inputs_of("Exchange", *written.values())
+    assert shuffled and not any({"text_dx", FACILITY} & names for names in shuffled)
+    assert found == rows_of(prepare_episodes(visits.raw, visits.lookups))

@@ -135,12 +135,20 @@ class VersionedTable:
         rows = self._scan([self._commits()[version]])
         return rows.where((F.col(VERSION) == version) & ~F.col(_REMOVED)).drop(VERSION, _REMOVED)
 
-    def write(self, version: int, rows: DataFrame, removed: DataFrame | None = None) -> None:
+    def write(
+        self,
+        version: int,
+        rows: DataFrame,
+        removed: DataFrame | None = None,
+        widen: Callable[[DataFrame], DataFrame] | None = None,
+    ) -> None:
         """Commit a version, unless that has already been done.
 
         Args:
             rows: The new and changed rows.
             removed: Keys to remove, unless `rows` has them too.
+            widen: Completes each row on its own, as by adding labels. It is put off until the rows
+                are in the tasks that write them, unless they are merged with older folders.
         """
         versions = self.versions()
         if version in versions:
@@ -153,6 +161,8 @@ class VersionedTable:
 
         first = self._first_to_merge([*versions, version])
         if absorbed := [name for n, name in self._current_folders(version).items() if n >= first]:
+            if widen:
+                changes, widen = widen(changes), None
             changes = changes.unionByName(self._scan(absorbed))
             if self.key:
                 changes = self._newest(changes)
@@ -164,6 +174,8 @@ class VersionedTable:
             subfolders.append(_BUCKET)
         if subfolders:
             changes = changes.hint("rebalance", *subfolders)
+        if widen:
+            changes = widen(changes)
         if self.cluster_by:
             changes = changes.sortWithinPartitions(*subfolders, self.cluster_by)
         folder = f"{version:012d}-changes-{first}-{uuid.uuid4().hex}"

@@ -46,8 +46,10 @@ class PreparedEpisodes(DeliveryJob):
 
     def apply(self, delivery: Delivery) -> None:
         text = PackedText(delivery.rows)
-        new = text.unpack(replace(delivery, rows=text.rows).unseen(self.output))
-        self.output.write(delivery.number, self.lookups.decode(new))
+        new = replace(delivery, rows=text.rows).unseen(self.output)
+        self.output.write(
+            delivery.number, new, widen=lambda rows: self.lookups.decode(text.unpack(rows))
+        )
 
 
 class _ValidEpisodeJob(DeliveryJob):
