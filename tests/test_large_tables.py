@@ -17,6 +17,7 @@ from visitweave.plans.encounter_job import episodes_to_encounters, write_encount
 from visitweave.queries.catalogue import all_queries
 from visitweave.schema import FACILITY
 from visitweave.sketches import patients
+from visitweave.sources import versioned
 from visitweave.sources.csv_records import join_into_records, read_lines
 from visitweave.sources.tables import read_visits
 from visitweave.streaming import alerts, episodes
@@ -207,3 +208,15 @@ def test_streamed_episodes_are_widened_after_their_last_shuffle(spark, odd_dir,
     shuffled = inputs_of("Exchange", *written.values())
     assert shuffled and not any({"text_dx", FACILITY} & names for names in shuffled)
     assert found == rows_of(prepare_episodes(visits.raw, visits.lookups))
+
+
+def test_a_large_delivery_shuffles_the_outlines_once(
+    spark, odd_dir, tmp_path, written, monkeypatch
+):
+    visits = read_visits(spark, odd_dir)
+    expected = delivered(episodes.Encounters, visits, tmp_path / "small", 10**6)
+    monkeypatch.setattr(versioned, "MAX_BROADCAST_CHANGES", 0)
+    assert delivered(episodes.Encounters, visits, tmp_path / "large", 0) == expected
+    for table in ("outlines", "encounters"):
+        # The second shuffle deals the result into its buckets.
+        assert len(inputs_of("Exchange", last_written(written, table))) == 2

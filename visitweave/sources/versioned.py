@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from visitweave.operators.skew import null_safe_join
-from visitweave.storage import list_names, read_note, write_note
+from visitweave.storage import DENSE_CODEC, list_names, read_note, write_note
 
 # The version that last wrote a row.
 VERSION = "table_version"
@@ -104,8 +104,8 @@ class VersionedTable:
     ) -> DataFrame | None:
         """The rows with their `VERSION`; None if there is no version to read.
 
-        Only the changes since the oldest folder are sorted. While they are few, their keys are
-        broadcast and the bulk of the table isn't shuffled at all.
+        While the changes since the oldest folder are few, only they are sorted. Their keys are
+        broadcast and the bulk of the table isn't shuffled at all. Otherwise it is shuffled once.
 
         Args:
             before: Read the table as it was before this version.
@@ -120,12 +120,13 @@ class VersionedTable:
         wanted = self._near(near)
         if self.key and len(folders) > 1:
             changes = self._scan(folders[1:], wanted)
-            changed = changes.select(*self.key)
             if changes.count() <= MAX_BROADCAST_CHANGES:
-                changed = F.broadcast(changed)
-            oldest = among(self._scan(folders[:1], wanted))
-            untouched = null_safe_join(oldest, changed, self.key, "left_anti")
-            rows = untouched.unionByName(self._newest(among(changes)))
+                changed = F.broadcast(changes.select(*self.key))
+                oldest = among(self._scan(folders[:1], wanted))
+                untouched = null_safe_join(oldest, changed, self.key, "left_anti")
+                rows = untouched.unionByName(self._newest(among(changes)))
+            else:
+                rows = self._newest(among(self._scan(folders, wanted)))
         else:
             rows = among(self._scan(folders, wanted))
         return rows.where(~F.col(_REMOVED)).drop(_REMOVED)
@@ -179,7 +180,8 @@ class VersionedTable:
         if self.cluster_by:
             changes = changes.sortWithinPartitions(*subfolders, self.cluster_by)
         folder = f"{version:012d}-changes-{first}-{uuid.uuid4().hex}"
-        changes.write.partitionBy(*subfolders).parquet(f"{self.path}/data/{folder}")
+        writer = changes.write.partitionBy(*subfolders)
+        writer.parquet(f"{self.path}/data/{folder}", compression=DENSE_CODEC)
         write_note(self.spark, f"{self.path}/commits/{folder}", changes.schema.json())
 
     def _first_to_merge(self, versions: Sequence[int]) -> int:

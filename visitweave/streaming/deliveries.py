@@ -12,7 +12,7 @@ from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -89,6 +89,16 @@ class Delivery:
 
         return matching
 
+    def reached(self, saved: DataFrame, *keys: str) -> DataFrame:
+        """The `saved` rows that share their `keys` with one that this delivery has saved.
+
+        For a large delivery this spares the join of `among`, and later windows over the keys share
+        its shuffle. No key may have more rows than one task can hold.
+        """
+        latest = F.max(VERSION).over(Window.partitionBy(*keys))
+        marked = saved.withColumn("_reached", latest == self.number)
+        return marked.where("_reached").drop("_reached")
+
     def unseen(self, saved: VersionedTable, order: Sequence[str] = ("source_row",)) -> DataFrame:
         """The first row of each patient and arrival that no earlier delivery put in `saved`."""
         rows = self.rows.withColumn("_new", F.lit(True))

@@ -16,6 +16,7 @@ from visitweave.operators.encounters import assumed_end, encounter_id
 from visitweave.operators.lookups import Lookups
 from visitweave.operators.prepare import VISIT_KEY, only_valid, parse_arrival, parse_episodes
 from visitweave.operators.screening import possible_matches
+from visitweave.operators.skew import in_bounded_tasks
 from visitweave.operators.timelines import so_far
 from visitweave.rules import DEFAULT_RULES, SECONDS_PER_DAY, EncounterRules
 from visitweave.schema import FACILITY, SEPARATION, own_names
@@ -134,6 +135,11 @@ class OverlapEncounters(_ValidEpisodeJob):
         )
 
 
+def _partitioned(saved: DataFrame, *keys: str) -> DataFrame:
+    """Saved rows after the one shuffle that serves all windows over `keys`, or over more."""
+    return in_bounded_tasks(saved.repartition(*keys), saved.count(), *keys)
+
+
 class Encounters(_LabelledEpisodeJob):
     """Keeps the full encounter table current, transfers included.
 
@@ -149,10 +155,18 @@ class Encounters(_LabelledEpisodeJob):
     def changes(self, delivery: Delivery, new: DataFrame) -> DataFrame:
         slot = outline_slot(self.rules).alias("slot")
         history = self.history_around(delivery, new, self.rules.episode_seconds).select("*", slot)
-        touched = delivery.among(new.select("ppn", slot))(history)
+        if delivery.is_small():
+            touched = delivery.among(new.select("ppn", slot))(history)
+        else:
+            touched = delivery.reached(_partitioned(history, "ppn", "slot"), "ppn", "slot")
         outlines = self.table("outlines", key=["ppn", "slot"], cluster_by="ppn")
         outlines.write(delivery.number, outline(self.labelled(touched), self.rules))
-        patients = outlines.read(delivery.number + 1, delivery.among(new.select("ppn")), near=new)
+        following = delivery.number + 1
+        if delivery.is_small():
+            patients = outlines.read(following, delivery.among(new.select("ppn")), near=new)
+        else:
+            by_patient = outlines.read(following, lambda rows: _partitioned(rows, "ppn"))
+            patients = delivery.reached(by_patient, "ppn")
         return encounters_of(patients, self.rules).select(
             "ppn",
             "enctr",
