@@ -13,6 +13,7 @@ from visitweave.operators.prepare import prepare_episodes
 from visitweave.operators.screening import possible_matches
 from visitweave.operators.skew import TASK_ROWS_SETTING, shuffle_partitions
 from visitweave.operators.timelines import SECOND, Summary, Timelines
+from visitweave.plans import anonymous
 from visitweave.plans.encounter_job import episodes_to_encounters, write_encounters
 from visitweave.queries.catalogue import all_queries
 from visitweave.schema import FACILITY
@@ -222,3 +223,15 @@ def test_a_large_delivery_shuffles_the_outlines_once(
     for table in ("outlines", "encounters"):
         # The second shuffle deals the result into its buckets.
         assert len(inputs_of("Exchange", last_written(written, table))) == 2
+
+
+def test_the_release_is_numbered_without_its_working_columns(spark, odd_dir, monkeypatch):
+    number, carried = anonymous.number_sorted, []
+
+    def watched(rows, *order):
+        carried.extend(rows.columns)
+        return number(rows, *order)
+
+    monkeypatch.setattr(anonymous, "number_sorted", watched)
+    all_queries()["anonymous_release"](spark, odd_dir)
+    assert carried == ["ppn", "enctr", *anonymous.RELEASED_COLUMNS]

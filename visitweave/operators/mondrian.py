@@ -16,7 +16,6 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from visitweave.operators.skew import salted_join
 from visitweave.storage import checkpoint
 
 TASK_WITNESSES = 100_000
@@ -42,19 +41,20 @@ def mondrian_classes(
     points = checkpoint(witnesses.withColumn("part", F.col("pool")))
 
     def joined(side: DataFrame, how: str) -> DataFrame:
-        return salted_join(points, side, ["part"], how, spread_by=F.struct(*scales))
+        # Only large parts are listed, and there is at most one for every `task_witnesses` points.
+        return points.join(F.broadcast(side), "part", how)
 
     uncuttable = points.limit(0)
     while True:
-        sizes = points.groupBy("part").agg(
-            F.count("*").alias("size"), F.count_distinct("ppn").alias("patients")
-        )
+        sizes = points.groupBy("part").agg(F.count("*").alias("size"))
         large = checkpoint(sizes.where(F.col("size") > task_witnesses))
         if large.isEmpty():
             break
-        cuts = checkpoint(_cuts(joined(large, "left_semi"), scales, k))
+        crowded = joined(large, "left_semi")
+        cuts = checkpoint(_cuts(crowded, scales, k))
         if cuts.isEmpty():
-            uncuttable = joined(large.where(F.col("patients") >= k), "left_semi")
+            patients = crowded.groupBy("part").agg(F.count_distinct("ppn").alias("patients"))
+            uncuttable = joined(patients.where(F.col("patients") >= k), "left_semi")
             points = joined(large, "left_anti")
             break
         above = F.get(F.array(*scales), "dimension") > F.col("threshold")

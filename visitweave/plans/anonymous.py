@@ -53,10 +53,11 @@ def anonymous_release(
     cells = mondrian_classes(encounters, scales, min_patients, task_witnesses)
     encounter = F.struct("ppn", "enctr")
     members = salted_join(encounters, cells, ["pool", *scales], "left", spread_by=encounter)
-    members = checkpoint(members)
+    members = checkpoint(members.drop("pool", *scales))
     classes = _checked_classes(members.dropna(subset="part"), min_patients)
 
     rows = salted_join(members.drop("area"), classes, ["part"], spread_by=encounter)
+    rows = rows.select("ppn", "enctr", *RELEASED_COLUMNS)
     rows = number_sorted(rows, "release_row", "class_id", "max_episodes", "ppn", "enctr").rows
     withheld = members.where(F.col("part").isNull()).select("ppn", "enctr")
     key = rows.select("ppn", "enctr", "release_row").unionByName(withheld, allowMissingColumns=True)
