@@ -235,3 +235,10 @@ def test_the_release_is_numbered_without_its_working_columns(spark, odd_dir, mon
     monkeypatch.setattr(anonymous, "number_sorted", watched)
     all_queries()["anonymous_release"](spark, odd_dir)
     assert carried == ["ppn", "enctr", *anonymous.RELEASED_COLUMNS]
+
+
+def test_other_patients_are_screened_out_before_the_shuffle(spark, odd_dir):
+    visits, chosen = read_visits(spark, odd_dir), F.col("ppn") % 3 == 0
+    found = episodes_to_encounters(visits, visits.raw.where(chosen))
+    assert {"_word", "_bits"} in inputs_of("BroadcastExchange", plan_of(found))
+    assert rows_of(found) == rows_of(episodes_to_encounters(visits).where(chosen))
