@@ -60,6 +60,7 @@ def test_sketches_are_paired_without_a_broadcast(spark, odd_dir, monkeypatch, pe
         "visits_after_death",
         "transfer_rule_differences",
         "patient_summary",
+        "return_hazards",
     ],
 )
 def test_more_visits_get_more_tasks_and_the_same_result(
