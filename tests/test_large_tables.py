@@ -6,8 +6,10 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from tests import made_up
 from tests.made_up import rows_of, setting
 from visitweave.functions.text import PackedText, clean_text
+from visitweave.operators.identity import relink
 from visitweave.operators.periods import summarise_periods
 from visitweave.operators.prepare import prepare_episodes
 from visitweave.operators.screening import possible_matches
@@ -61,6 +63,7 @@ def test_sketches_are_paired_without_a_broadcast(spark, odd_dir, monkeypatch, pe
         "transfer_rule_differences",
         "patient_summary",
         "return_hazards",
+        "relinked_encounters",
     ],
 )
 def test_more_visits_get_more_tasks_and_the_same_result(
@@ -245,3 +248,11 @@ def test_other_patients_are_screened_out_before_the_shuffle(spark, odd_dir):
     found = episodes_to_encounters(visits, visits.raw.where(chosen))
     assert {"_word", "_bits"} in inputs_of("BroadcastExchange", plan_of(found))
     assert rows_of(found) == rows_of(episodes_to_encounters(visits).where(chosen))
+
+
+def test_visits_of_unlinked_patients_skip_the_join(spark):
+    visits = made_up.episodes(spark, [made_up.visit(ppn, 0) for ppn in (1, 2, 3, None)])
+    people = spark.createDataFrame([(1, 1), (2, 1)], "ppn bigint, person_ppn bigint")
+    merged = relink(visits, people)
+    assert {"_word", "_bits"} in inputs_of("BroadcastExchange", plan_of(merged))
+    assert rows_of(merged, "source_ppn", "ppn") == [(1, 1), (2, 1), (3, 3), (None, None)]

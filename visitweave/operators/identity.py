@@ -12,6 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from visitweave.operators.screening import sparse_left_join
 from visitweave.operators.skew import salted_join
 from visitweave.storage import checkpoint
 
@@ -102,6 +103,6 @@ def resolve_patient_links(notices: DataFrame, links_at_once: int = LINKS_AT_ONCE
 
 def relink(episodes: DataFrame, people: DataFrame) -> DataFrame:
     """Replace each `ppn` by its person's number, and keep the reported one as `source_ppn`."""
-    found = salted_join(episodes, people.select("ppn", "person_ppn"), ["ppn"], "left")
+    found = sparse_left_join(episodes, checkpoint(people.select("ppn", "person_ppn")), ["ppn"])
     renumbered = {"source_ppn": F.col("ppn"), "ppn": F.coalesce("person_ppn", "ppn")}
     return found.withColumns(renumbered).drop("person_ppn")
