@@ -15,7 +15,7 @@ from visitweave.operators.prepare import prepare_episodes
 from visitweave.operators.screening import possible_matches
 from visitweave.operators.skew import TASK_ROWS_SETTING, shuffle_partitions
 from visitweave.operators.timelines import SECOND, Summary, Timelines
-from visitweave.plans import anonymous
+from visitweave.plans import anonymous, refresh
 from visitweave.plans.encounter_job import episodes_to_encounters, write_encounters
 from visitweave.queries.catalogue import all_queries
 from visitweave.schema import FACILITY
@@ -256,3 +256,17 @@ def test_visits_of_unlinked_patients_skip_the_join(spark):
     merged = relink(visits, people)
     assert {"_word", "_bits"} in inputs_of("BroadcastExchange", plan_of(merged))
     assert rows_of(merged, "source_ppn", "ppn") == [(1, 1), (2, 1), (3, 3), (None, None)]
+
+
+def test_a_large_refresh_screens_the_saved_rows(spark, odd_dir, monkeypatch):
+    expected = rows_of(all_queries()["refresh_encounters"](spark, odd_dir))
+    join, strays = refresh.salted_join, []
+
+    def watched(rows, numbers, key, *how, **options):
+        strays.append(rows.join(numbers, key, "left_anti").count())
+        return join(rows, numbers, key, *how, **options)
+
+    monkeypatch.setattr(refresh, "MAX_BROADCAST_CHANGES", 0)
+    monkeypatch.setattr(refresh, "salted_join", watched)
+    assert rows_of(all_queries()["refresh_encounters"](spark, odd_dir)) == expected
+    assert max(strays) < 3

@@ -14,6 +14,7 @@ from visitweave.operators import updates as feed
 from visitweave.operators.lookups import Lookups
 from visitweave.operators.output import encounter_fields
 from visitweave.operators.prepare import VISIT_KEY, is_valid, parse_arrival
+from visitweave.operators.screening import possible_matches
 from visitweave.operators.skew import find_hot_keys, salted_join
 from visitweave.rules import DEFAULT_RULES, EncounterRules
 from visitweave.schema import GROUPING_COLUMNS, own_names
@@ -177,6 +178,7 @@ def _look_up(table: VersionedTable, wanted: DataFrame, before: int | None = None
     def among(rows: DataFrame) -> DataFrame:
         if few:
             return rows.join(F.broadcast(numbers), key, "left_semi")
+        rows = possible_matches(rows, wanted, key)
         return salted_join(rows, numbers, key, "left_semi", spread_by=F.struct(*rows.columns))
 
     return checkpoint(table.read(before, among, near=wanted).drop(VERSION))
