@@ -20,7 +20,7 @@ from visitweave.plans.encounter_job import episodes_to_encounters, write_encount
 from visitweave.queries.catalogue import all_queries
 from visitweave.schema import FACILITY
 from visitweave.sketches import patients
-from visitweave.sources import versioned
+from visitweave.sources import csv_files, versioned
 from visitweave.sources.csv_records import join_into_records, read_lines
 from visitweave.sources.tables import read_visits
 from visitweave.streaming import alerts, episodes
@@ -270,3 +270,13 @@ def test_a_large_refresh_screens_the_saved_rows(spark, odd_dir, monkeypatch):
     monkeypatch.setattr(refresh, "salted_join", watched)
     assert rows_of(all_queries()["refresh_encounters"](spark, odd_dir)) == expected
     assert max(strays) < 3
+
+
+@pytest.mark.parametrize("lenient", [False, True])
+def test_parsed_csv_is_kept_densely_compressed(spark, tmp_path, lenient):
+    visits = made_up.episodes(spark, [made_up.visit(ppn, 0) for ppn in (1, 2, None)])
+    csv_files.write_csv(visits, str(tmp_path / "in"), codec="gzip")
+    tolerance = csv_files.Tolerance(quarantine=str(tmp_path / "unfit") if lenient else None)
+    parsed = csv_files.read_episodes(spark, str(tmp_path / "in"), tolerance=tolerance)
+    assert {name.split(".")[-2] for name in parsed.inputFiles()} == {"zstd"}
+    assert rows_of(parsed) == rows_of(visits)
