@@ -280,3 +280,13 @@ def test_parsed_csv_is_kept_densely_compressed(spark, tmp_path, lenient):
     parsed = csv_files.read_episodes(spark, str(tmp_path / "in"), tolerance=tolerance)
     assert {name.split(".")[-2] for name in parsed.inputFiles()} == {"zstd"}
     assert rows_of(parsed) == rows_of(visits)
+
+
+def test_a_large_delivery_is_matched_in_one_narrow_shuffle(spark, odd_dir, tmp_path, written):
+    visits = read_visits(spark, odd_dir)
+    with setting(spark, TASK_ROWS_SETTING, visits.raw.count() // 12):
+        found = delivered(episodes.TransferMatches, visits, tmp_path / "large", 0)
+    shuffled = inputs_of("Exchange", last_written(written, "matches"))
+    (by_slot,) = (names for names in shuffled if "slot" in names)
+    assert not {"second", "own_slot", FACILITY} & by_slot
+    assert found == delivered(episodes.TransferMatches, visits, tmp_path / "small", 10**6)

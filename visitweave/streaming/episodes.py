@@ -197,18 +197,20 @@ class TransferMatches(_LabelledEpisodeJob):
         own_slot = F.floor(second / width)
 
         def in_slots(episodes: DataFrame) -> DataFrame:
-            timed = episodes.withColumns({"second": second, "own_slot": own_slot})
-            return timed.withColumn("slot", F.explode(F.array("own_slot", F.col("own_slot") - 1)))
+            return episodes.withColumn("slot", F.explode(F.array(own_slot, own_slot - 1)))
 
         key = ["ppn", "slot"]
         history = self.history_around(delivery, new, 2 * width)
-        slots, visits = in_slots(new).select(key), in_slots(history)
-        if not delivery.is_small(keys_per_row=2):
+        visits = in_slots(history)
+        if delivery.is_small(keys_per_row=2):
+            touched = delivery.among(in_slots(new).select(key), keys_per_row=2)(visits)
+        else:
             # Most slots hold no transfer, and so have nothing to match.
             transfers = self.labelled(history).where(self.rules.is_transfer())
             sent = transfers.select("ppn", own_slot.alias("slot"))
-            slots, visits = (possible_matches(rows, sent, key) for rows in (slots, visits))
-        nearby = self.labelled(delivery.among(slots, keys_per_row=2)(visits))
+            screened = possible_matches(visits, sent, key)
+            touched = delivery.reached(in_bounded_tasks(screened, history.count(), *key), *key)
+        nearby = self.labelled(touched).withColumns({"second": second, "own_slot": own_slot})
 
         # Walking back in time, a visit keeps the match of the next located visit as long as the
         # facility stays the same. Where it changes, that next visit is the match.
