@@ -15,7 +15,7 @@ from visitweave.operators.prepare import prepare_episodes
 from visitweave.operators.screening import possible_matches
 from visitweave.operators.skew import TASK_ROWS_SETTING, shuffle_partitions
 from visitweave.operators.timelines import SECOND, Summary, Timelines
-from visitweave.plans import anonymous, refresh
+from visitweave.plans import anonymous, publish, refresh
 from visitweave.plans.encounter_job import episodes_to_encounters, write_encounters
 from visitweave.queries.catalogue import all_queries
 from visitweave.schema import FACILITY
@@ -25,6 +25,7 @@ from visitweave.sources.csv_records import join_into_records, read_lines
 from visitweave.sources.tables import read_visits
 from visitweave.streaming import alerts, episodes
 from visitweave.streaming.deliveries import Delivery
+from visitweave.visits import Visits
 
 
 def plan_of(rows):
@@ -290,3 +291,13 @@ def test_a_large_delivery_is_matched_in_one_narrow_shuffle(spark, odd_dir, tmp_p
     (by_slot,) = (names for names in shuffled if "slot" in names)
     assert not {"second", "own_slot", FACILITY} & by_slot
     assert found == delivered(episodes.TransferMatches, visits, tmp_path / "small", 10**6)
+
+
+def test_a_small_share_of_the_table_is_split_once_it_fills_a_task(spark, lookups, hot_keys):
+    raw = made_up.episodes(spark, [made_up.visit(n if n % 20 else 0, n) for n in range(800)])
+    expected = rows_of(publish.encounter_table(Visits(raw, lookups)))
+    with setting(spark, TASK_ROWS_SETTING, 16):
+        visits = Visits(raw, lookups)
+        sizes = visits.timelines().short.groupBy(F.spark_partition_id()).count()
+        assert sizes.agg(F.max("count")).first()[0] <= 32
+        assert rows_of(publish.encounter_table(visits)) == expected

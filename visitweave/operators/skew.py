@@ -26,7 +26,7 @@ _MOST_TASKS = 20_000
 
 # Key sizes are estimated from a draw that sees a key at the limit this often: about 10% error.
 _SIGHTINGS_AT_LIMIT = 100
-# A key is left whole until it would fill a quarter of an average shuffle partition.
+# A key is left whole until it would fill a task, or a quarter of an average shuffle partition.
 _KEYS_PER_PARTITION = 4
 # Parts are hashed to tasks, so they must be small enough for a few to share one without harm.
 _PARTS_AT_LIMIT = 32
@@ -37,12 +37,16 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def _task_rows(spark: SparkSession) -> int:
+    return int(spark.conf.get(TASK_ROWS_SETTING, str(DEFAULT_TASK_ROWS)))
+
+
 def tasks_for(spark: SparkSession, size: int) -> int | None:
     """The tasks among which `size` rows come to about `spark.visitweave.taskRows` each.
 
     None if one task per core is enough, in which case the choice is best left to Spark.
     """
-    needed = size / int(spark.conf.get(TASK_ROWS_SETTING, str(DEFAULT_TASK_ROWS)))
+    needed = size / _task_rows(spark)
     partitions = shuffle_partitions(spark)
     wave = min(spark.sparkContext.defaultParallelism, partitions)
     if needed <= wave:
@@ -125,10 +129,10 @@ NO_HOT_KEYS = HotKeys({}, {})
 
 
 def find_hot_keys(rows: DataFrame, keys: Sequence[str], min_rows: int | None = None) -> HotKeys:
-    """Find the keys with over `min_rows` rows and over a quarter of a shuffle partition.
+    """Find the keys with over `min_rows` rows that fill a task or a quarter of a shuffle partition.
 
-    There can be at most four such keys per shuffle partition, whatever the size of the data. Null
-    counts as a key. `min_rows` defaults to the session's `spark.visitweave.hotKeyRows`.
+    At most four keys per shuffle partition are hot, the largest, whatever the size of the data.
+    Null counts as a key. `min_rows` defaults to the session's `spark.visitweave.hotKeyRows`.
     """
     spark = rows.sparkSession
     min_rows = min_rows or int(spark.conf.get(HOT_KEY_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
@@ -150,10 +154,12 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str], min_rows: int | None = N
     sightings = {row.key_hash: row.seen for row in largest}
     drawn = sightings.pop(None, 0)
     limit = max(min_rows * rate, drawn / most_keys)
+    # A share of a partition grows with the table, but the memory of a task doesn't.
+    full_task = max(min_rows, _task_rows(spark)) * rate
     parts = {
-        key_hash: _PARTS_AT_LIMIT * 2 ** math.ceil(math.log2(seen / limit))
+        key_hash: _PARTS_AT_LIMIT * 2 ** max(0, math.ceil(math.log2(seen / limit)))
         for key_hash, seen in sightings.items()
-        if seen > limit
+        if seen > min(limit, full_task)
     }
     values = {row.key_hash: row.value for row in largest if row.key_hash in parts}
     return HotKeys(key_types, parts, values if by_value else None, round(drawn / rate))
