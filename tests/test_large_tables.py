@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tests import made_up
 from tests.made_up import rows_of, setting
+from visitweave.functions.clinical import is_death
 from visitweave.functions.text import PackedText, clean_text
 from visitweave.operators.identity import relink
 from visitweave.operators.periods import summarise_periods
@@ -18,7 +19,7 @@ from visitweave.operators.timelines import SECOND, Summary, Timelines
 from visitweave.plans import anonymous, publish, refresh
 from visitweave.plans.encounter_job import episodes_to_encounters, write_encounters
 from visitweave.queries.catalogue import all_queries
-from visitweave.schema import FACILITY
+from visitweave.schema import FACILITY, SEPARATION
 from visitweave.sketches import patients
 from visitweave.sources import csv_files, versioned
 from visitweave.sources.csv_records import join_into_records, read_lines
@@ -301,3 +302,17 @@ def test_a_small_share_of_the_table_is_split_once_it_fills_a_task(spark, lookups
         sizes = visits.timelines().short.groupBy(F.spark_partition_id()).count()
         assert sizes.agg(F.max("count")).first()[0] <= 32
         assert rows_of(publish.encounter_table(visits)) == expected
+
+
+def test_only_patients_with_a_recorded_death_are_grouped(spark, odd_dir, monkeypatch):
+    arrange, grouped = Timelines.of, set()
+
+    def watched(*args, **options):
+        timelines = arrange(*args, **options)
+        grouped.update(rows_of(timelines.select("ppn")))
+        return timelines
+
+    monkeypatch.setattr(Timelines, "of", watched)
+    found = set(rows_of(all_queries()["visits_after_death"](spark, odd_dir), "ppn"))
+    deaths = read_visits(spark, odd_dir).records(SEPARATION).where(is_death(F.col(SEPARATION)))
+    assert found and found <= grouped <= set(rows_of(deaths, "ppn"))

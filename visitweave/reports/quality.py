@@ -170,7 +170,8 @@ def visits_after_death(visits: Visits) -> DataFrame:
             )
         )
 
-    deceased = visits.encounters(SEPARATION).per_patient(after_first_death)
+    reported = checkpoint(visits.records(SEPARATION).where(died).select("ppn"))
+    deceased = visits.encounters(SEPARATION, patients=reported).per_patient(after_first_death)
     return deceased.where(F.col("later_episodes") > 0)
 
 
