@@ -316,3 +316,8 @@ def test_only_patients_with_a_recorded_death_are_grouped(spark, odd_dir, monkeyp
     found = set(rows_of(all_queries()["visits_after_death"](spark, odd_dir), "ppn"))
     deaths = read_visits(spark, odd_dir).records(SEPARATION).where(is_death(F.col(SEPARATION)))
     assert found and found <= grouped <= set(rows_of(deaths, "ppn"))
+
+
+def test_the_transfer_rules_are_compared_in_one_sort(spark, odd_dir):
+    differences = all_queries()["transfer_rule_differences"](spark, odd_dir)
+    assert len(inputs_of("Sort", plan_of(differences))) == 1

@@ -29,7 +29,7 @@ def transfer_rule_differences(visits: Visits) -> DataFrame:
         }
     )
     gap = F.col("gap")
-    as_coded = F.col("enctr_episode") > 1
+    as_coded = ~F.col("opens_encounter")
     documented = (gap <= rules.episode_seconds) | (
         (gap < rules.transfer_seconds)
         & rules.is_transfer("previous_separation")
