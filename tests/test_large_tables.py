@@ -321,3 +321,8 @@ def test_only_patients_with_a_recorded_death_are_grouped(spark, odd_dir, monkeyp
 def test_the_transfer_rules_are_compared_in_one_sort(spark, odd_dir):
     differences = all_queries()["transfer_rule_differences"](spark, odd_dir)
     assert len(inputs_of("Sort", plan_of(differences))) == 1
+
+
+def test_patients_are_summarised_without_sorting_separation_labels(spark, odd_dir):
+    sorts = inputs_of("Sort", plan_of(all_queries()["patient_summary"](spark, odd_dir)))
+    assert sorts and not any(SEPARATION in names for names in sorts)

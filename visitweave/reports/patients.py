@@ -36,7 +36,7 @@ def patient_summary(visits: Visits) -> DataFrame:
             F.count("*").alias("visits"),
             F.max("enctr").alias("enctr"),
             F.max("max_episodes").alias("largest"),
-            F.count_if(visits.rules.is_transfer()).alias("sent_on"),
+            F.count_if("transferred").alias("sent_on"),
             F.min("arrival_dtg").alias("first"),
             F.max("arrival_dtg").alias("last"),
         )
@@ -53,7 +53,8 @@ def patient_summary(visits: Visits) -> DataFrame:
             (F.max(F.when(known, F.col("visits"))) / F.sum("visits")).alias("usual_share"),
         )
 
-    return visits.encounters(SEPARATION, FACILITY).per_patient(summarise)
+    marks = {"transferred": visits.rules.is_transfer()}
+    return visits.encounters(SEPARATION, FACILITY, marks=marks).per_patient(summarise)
 
 
 def _of_next_encounter(name: str) -> Column:

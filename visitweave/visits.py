@@ -130,11 +130,18 @@ class Visits:
         patients: DataFrame | None = None,
         keep_invalid: bool = False,
         totals: Mapping[str, Summary] | None = None,
+        marks: Mapping[str, Column] | None = None,
     ) -> Timelines:
-        """The episodes with their encounter columns; see `build_encounters`."""
+        """The episodes with their encounter columns; see `build_encounters`.
+
+        `marks` are further columns, computed from each episode before the grouping. Its sorts then
+        hold those in place of the long labels that they are read from.
+        """
         labels = (SEPARATION, FACILITY) if self.rules.uses_transfers else ()
         timelines = self.timelines(*columns, *labels, patients=patients, keep_invalid=keep_invalid)
         if labels:
             self.lookups.warn_if_no_transfers(self.rules)
+        if marks:
+            timelines = timelines.with_columns(marks)
         grouped = build_encounters(timelines, self.rules, totals)
         return blank_invalid(grouped) if keep_invalid else grouped
