@@ -10,6 +10,7 @@ from tests import made_up
 from tests.made_up import rows_of, setting
 from visitweave.functions.clinical import is_death
 from visitweave.functions.text import PackedText, clean_text
+from visitweave.models import hazards
 from visitweave.operators.identity import relink
 from visitweave.operators.periods import summarise_periods
 from visitweave.operators.prepare import prepare_episodes
@@ -326,3 +327,17 @@ def test_the_transfer_rules_are_compared_in_one_sort(spark, odd_dir):
 def test_patients_are_summarised_without_sorting_separation_labels(spark, odd_dir):
     sorts = inputs_of("Sort", plan_of(all_queries()["patient_summary"](spark, odd_dir)))
     assert sorts and not any(SEPARATION in names for names in sorts)
+
+
+def test_the_traits_of_an_encounter_travel_as_one_value(spark, odd_dir, monkeypatch):
+    plans = []
+
+    def watched(cases, *columns):
+        plans.append(plan_of(cases))
+        return hazards.CoxFit(0, 0, None, None)
+
+    monkeypatch.setattr(hazards, "fit_cox", watched)
+    all_queries()["return_hazards"](spark, odd_dir)
+    (plan,) = plans
+    assert plan.count("partial_max_by") == 1
+    assert not any(SEPARATION in names for names in inputs_of("Sort", plan))

@@ -58,10 +58,14 @@ def return_hazards(visits: Visits, follow_up_end: date) -> DataFrame:
         "did_not_wait": holds(separation == clinical.DID_NOT_WAIT),
         "injury": clinical.is_injury(F.col(DIAGNOSIS)),
     }
-    terms: dict[str, Column] = {name: of_last_episode(flag) for name, flag in of_last.items()}
+    # As bits of one number, the flags take a single value in every sort and aggregate.
+    traits = sum(F.shiftleft(flag.cast("int"), bit) for bit, flag in enumerate(of_last.values()))
+    terms: dict[str, Column] = {
+        name: F.bit_get(of_last_episode("traits"), F.lit(bit)) for bit, name in enumerate(of_last)
+    }
     terms |= {"multi_episode": F.count("*") > 1, "log_enctr": F.log("enctr")}
     episodes = visits.where(is_person()).encounters(
-        SEPARATION, DIAGNOSIS, "age_recode", "triage_category"
+        SEPARATION, DIAGNOSIS, "age_recode", "triage_category", marks={"traits": traits}
     )
     cases = episodes.per_patient(lambda rows: followed_up(rows, follow_up_end, **terms))
     fit = fit_cox(cases, list(terms), "day_no", "came_back")
