@@ -17,7 +17,7 @@ from visitweave.operators.prepare import prepare_episodes
 from visitweave.operators.screening import possible_matches
 from visitweave.operators.skew import TASK_ROWS_SETTING, shuffle_partitions
 from visitweave.operators.timelines import SECOND, Summary, Timelines
-from visitweave.plans import anonymous, publish, refresh
+from visitweave.plans import anonymous, encounter_job, publish, refresh
 from visitweave.plans.encounter_job import episodes_to_encounters, write_encounters
 from visitweave.queries.catalogue import all_queries
 from visitweave.schema import FACILITY, SEPARATION
@@ -341,3 +341,39 @@ def test_the_traits_of_an_encounter_travel_as_one_value(spark, odd_dir, monkeypa
     (plan,) = plans
     assert plan.count("partial_max_by") == 1
     assert not any(SEPARATION in names for names in inputs_of("Sort", plan))
+
+
+def test_linked_visits_are_sorted_and_shuffled_without_labels(spark, odd_dir, hot_keys):
+    visits = read_visits(spark, odd_dir)
+    found = episodes_to_encounters(visits)
+    moved = inputs_of("(?:Sort|Exchange)", plan_of(found))
+    assert moved and not any({SEPARATION, FACILITY} & names for names in moved)
+    shown = ("source_row", SEPARATION, FACILITY)
+    assert rows_of(found, *shown) == rows_of(prepare_episodes(visits.raw, visits.lookups), *shown)
+
+
+def test_the_main_job_reads_more_visits_with_more_tasks(
+    spark, odd_dir, tmp_path, hot_keys, monkeypatch
+):
+    tables = ("ed_episodes", "code_dictionary", "facility_list")
+    paths = [f"{odd_dir}/{name}.parquet" for name in tables]
+    visits, while_writing = read_visits(spark, odd_dir), []
+
+    def scan_tasks():
+        return spark.read.parquet(paths[0]).rdd.getNumPartitions()
+
+    def watched(*arguments):
+        while_writing.append(scan_tasks())
+        return write_encounters(*arguments)
+
+    monkeypatch.setattr(encounter_job, "write_encounters", watched)
+    with (
+        setting(spark, TASK_ROWS_SETTING, visits.raw.count() // 40),
+        setting(spark, "spark.sql.files.openCostInBytes", 100),
+    ):
+        usual = scan_tasks()
+        saved = encounter_job.run_encounter_job(
+            spark, *paths, str(tmp_path), input_format="parquet"
+        )
+        assert scan_tasks() == usual < 10 <= while_writing[0]
+    assert rows_of(saved) == rows_of(episodes_to_encounters(visits))
